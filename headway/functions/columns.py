@@ -17,6 +17,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def once_each(values: Mapping[str, Column]) -> Column:
+    """Select `once` for several ``values``, as one column each."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities."""
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
@@ -34,5 +39,5 @@ def matches(text: Column, pattern: str) -> Column:
 
 def failed_checks(checks: Mapping[str, Column]) -> Column:
     """The names of the ``checks`` that are false or null, in ascending order."""
-    names = [F.when(~checks[name].eqNullSafe(True), name) for name in sorted(checks)]
-    return F.array_remove(F.split(F.concat_ws(",", *names), ","), "")
+    names = [F.when(checks[name], "").otherwise(name) for name in sorted(checks)]
+    return F.array_remove(F.array(*names), "")

@@ -13,9 +13,9 @@ Variants would carry types too, but they refuse repeated keys; here a repeated k
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, MapType
 
 from headway.functions.columns import matches, once
 from headway.schemas import TEXT, record
@@ -33,37 +33,27 @@ def _replace_all(text: Column, *pairs: tuple[str, str]) -> Column:
     return text
 
 
-def _parse(value: Column, shape: DataType) -> Column:
-    marked = _replace_all(F.try_validate_utf8(value.cast("string")), *_ESCAPES, ('"', '"' + _MARK))
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
-    return once(F.from_json(wrapped, record(items=ArrayType(shape), broken=TEXT), _STRICT))
-
-
-def parse_members(value: Column, names: Iterable[str]) -> Column:
-    """Parse the bytes ``value`` for `is_object` and `member`. Select the result as a column first."""
-    return _parse(value, record(**{_MARK + name: TEXT for name in names}, end=TEXT))
-
-
-def parse_all_members(value: Column) -> Column:
-    """Parse the bytes ``value`` for `is_object` and `all_members`. Select the result as a column first."""
-    return _parse(value, MapType(TEXT, TEXT))
+def with_body(messages: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Add ``body``, which is null unless the bytes in ``value`` are exactly one UTF-8 JSON object.
 
-
-def is_object(parsed: Column) -> Column:
-    """Whether the parsed bytes were exactly one UTF-8 JSON object."""
-    body, ending = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-    return parsed["broken"].isNull() & body.isNotNull() & ending["end"].isNotNull()
+    It holds the members in ``names`` for `member`, or without them every member for `all_members`.
+    """
+    shape = MapType(TEXT, TEXT) if names is None else record(**{_MARK + name: TEXT for name in names}, end=TEXT)
+    marked = _replace_all(F.try_validate_utf8(F.col("value").cast("string")), *_ESCAPES, ('"', '"' + _MARK))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
+    parsed = F.from_json(wrapped, record(items=ArrayType(shape), broken=TEXT), _STRICT)
+    is_whole = F.col("body.broken").isNull() & F.get("body.items", 1)["end"].isNotNull()
+    return messages.withColumn("body", once(parsed)).withColumn("body", once(F.when(is_whole, F.get("body.items", 0))))
 
 
-def member(parsed: Column, name: str) -> Column:
-    """The token of the member ``name``; null if it is absent or null."""
-    return F.get(parsed["items"], 0)[_MARK + name]
+def member(name: str) -> Column:
+    """The token of the member ``name`` of ``body``; null if it is absent or null."""
+    return F.col("body")[_MARK + name]
 
 
-def all_members(parsed: Column) -> Column:
-    """An array with the ``name`` and last ``token`` of each distinct top-level key."""
-    entries = F.map_entries(F.get(parsed["items"], 0))
-    keys = F.map_keys(F.get(parsed["items"], 0))
+def all_members() -> Column:
+    """An array with the ``name`` and last ``token`` of each distinct key of ``body``."""
+    entries, keys = F.map_entries("body"), F.map_keys("body")
     last_of_each = F.filter(
         entries, lambda entry, index: index == F.size(keys) - F.array_position(F.reverse(keys), entry["key"])
     )
@@ -79,13 +69,18 @@ def json_type(token: Column) -> Column:
     return (
         F.when(token.isNull(), "null")
         .when(token.startswith(_MARK), "string")
-        .when(token.startswith("{"), "object")
+        .when(is_object(token), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
+def is_object(token: Column) -> Column:
+    """Whether the token is a JSON object."""
+    return token.startswith("{")
+
+
 def string_value(token: Column) -> Column:
     """The text of a JSON string; null for any other type."""
     return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))

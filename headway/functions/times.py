@@ -52,8 +52,8 @@ def parse_instant(text: Column) -> Column:
     """The time named by ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or an offset; null for any other text."""
     clock = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
     ahead = F.substring(text, 21, 2).try_cast("int") * HOUR + F.substring(text, 24, 2).try_cast("int") * MINUTE
-    zone = F.substring(text, 20, 1)
-    offset = F.when(zone == "+", ahead).when(zone == "-", -ahead).otherwise(0)
+    zone = F.substring(text, 20, 6)
+    offset = F.when(zone.isin("+00:00", "Z"), 0).when(zone.startswith("+"), ahead).otherwise(-ahead)
     return F.when(matches(text, INSTANT_PATTERN), F.timestamp_seconds(F.unix_seconds(clock) - offset))
 
 

@@ -54,10 +54,10 @@ def merge_into_silver(spark: SparkSession, source: Channel | str, silver_path: s
     events = station_events.accepted_events(read_messages(spark, source), "broker_time")
     arrivals = events.select(*STATION_EVENT.names, utc_date("broker_time").cast("string").alias("arrival"))
     with scratch_folder(spark) as folder:
-        loads = replace_layer(arrivals, folder, ["arrival"])
-        days_by_load = loads.groupBy("arrival").agg(F.collect_set(silver.layout.value))
-        for arrival, days in sorted(days_by_load.collect()):
-            silver.insert_unseen(loads.where(F.col("arrival") == arrival), STATION_EVENT_KEY, arrival, days)
+        loads = replace_layer(arrivals, folder, ["arrival"]).groupBy("arrival").agg(F.collect_set(silver.layout.value))
+        for arrival, days in sorted(loads.collect()):
+            load = read_layer(spark, f"{folder}/arrival={arrival}", STATION_EVENT)
+            silver.insert_unseen(load, STATION_EVENT_KEY, arrival, days)
             log.info("Merged the messages of %s into %d days of silver", arrival, len(days))
     return silver.read_with_loads().select(*STATION_EVENT.names, F.col("load").try_cast("date").alias("loaded_on"))
 

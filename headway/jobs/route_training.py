@@ -3,10 +3,8 @@
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -27,8 +25,6 @@ from headway.sources.workspace import cached, small_frame
 
 log = logging.getLogger(__name__)
 
-PARALLEL_FITS = 4
-
 FIT_REPORT = record(rows_seen=LONG, **dict.fromkeys(BASELINE_NUMBERS.values(), DOUBLE), mae=DOUBLE, rmse=DOUBLE)
 SELECTION_REPORT = record(
     place=LONG,
@@ -98,15 +94,16 @@ def select_route_model(
     check_paths(spark, features=features_path, versions=versions_path)
     registry, now = open_warehouse(warehouse), utc_time(run_time)
     last_run = _last_route_run(spark, registry)
-    with cached(route_model.fill_missing(route_model.labelled_hours(read_route_gold(spark, features_path)))) as rows:
+    labelled = route_model.fill_missing(route_model.labelled_hours(read_route_gold(spark, features_path)))
+    with cached(labelled.hint("rebalance")) as rows:
         dates = sorted(rows.agg(F.collect_set("event_date")).first()[0])
         span = min(TEST_DAYS, len(dates) // 3)
         if not span:
             log.warning("%s has too few dates to select a model", features_path)
             return small_frame(spark, [], SELECTION_REPORT)
         known, holdout = _split(rows, dates[-span])
-        ranking = _rank(candidates, *_split(known, dates[-2 * span]))
-        winner = route_search.fit_candidate(ranking[0][0], known, route_search.route_offsets(known))
+        ranking = route_search.rank_candidates(candidates, *_split(known, dates[-2 * span]))
+        winner = route_search.fit_candidate(ranking[0][0], known)
         rows_seen, mean = known.agg(F.count("*"), F.avg(LABEL)).first()
         winner_mae = route_search.mean_absolute_error(winner, holdout, mean)
         saved_mae = route_search.mean_absolute_error(_saved_model(last_run, known), holdout, mean)
@@ -118,10 +115,10 @@ def select_route_model(
         ModelRun(now, route_model.MODEL_NAME, features_path, rows_seen, winner_mae, path).append_to_log(spark, registry)
     log.info("Holdout error %.2f s against %.2f s for the saved model; promoted: %s", winner_mae, saved_mae, promoted)
     saved = (last_run.mae if last_run else None, saved_mae)
-    report = [
-        (place, *astuple(candidate), mae, *saved, *((winner_mae, promoted, path) if place == 1 else (None, False, None)))
-        for place, (candidate, mae) in enumerate(ranking, 1)
-    ]
+    report = []
+    for place, (candidate, mae) in enumerate(ranking, 1):
+        verdict = (winner_mae, promoted, path) if place == 1 else (None, False, None)
+        report.append((place, *astuple(candidate), mae, *saved, *verdict))
     return small_frame(spark, report, SELECTION_REPORT)
 
 
@@ -129,19 +126,6 @@ def _split(rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("event_date") < date), rows.where(F.col("event_date") >= date)
 
 
-def _rank(candidates: Sequence[Candidate], training: DataFrame, validation: DataFrame) -> list[tuple[Candidate, float]]:
-    """The candidates with their error on ``validation``, best first."""
-    offsets = route_search.route_offsets(training)
-
-    @inheritable_thread_target(training.sparkSession)
-    def validate(candidate: Candidate) -> tuple[Candidate, float]:
-        model = route_search.fit_candidate(candidate, training, offsets)
-        return candidate, route_search.mean_absolute_error(model, validation, fallback=0.0)
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return sorted(pool.map(validate, candidates), key=lambda result: result[1])
-
-
 def _last_route_run(spark: SparkSession, registry: Warehouse) -> Row | None:
     runs = registry.read(spark, RUN_LOG).where(F.col("model_name") == route_model.MODEL_NAME)
     return runs.orderBy(F.desc("run_ts"), "mae").select("mae", "artifact_path").first()

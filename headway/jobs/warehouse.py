@@ -64,13 +64,19 @@ def upsert_route_features(
         replace_layer(lines.where(~F.col("good")).select(*LINE_KEY, "line_text"), bad_lines_path)
         restated = conform(lines.where("good").withColumn("event_hour", F.col("hour_text")), *LINE_KEY)
         winners = materialize(latest_per_key(restated, ROUTE_KEY, LINE_KEY).drop(*LINE_KEY))
-    stored_keys = destination.read(spark, table).select(*ROUTE_KEY).distinct().withColumn("change", F.lit("updated"))
-    changes = join_null_safe(winners.select(*ROUTE_KEY), stored_keys, ROUTE_KEY, "left")
-    report = materialize(changes.fillna("inserted", ["change"]))
+    report = materialize(_changes(destination.read(spark, table), winners))
     destination.upsert(winners, table, ROUTE_KEY)
     return report
 
 
+def _changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Whether each key of ``winners`` is ``stored``. The warehouse is asked only for their range of dates."""
+    date = F.col("event_date")
+    nearby = stored.where(date.isNull() | date.between(*winners.agg(F.min(date), F.max(date)).first()))
+    known = nearby.select(*ROUTE_KEY, F.lit("updated").alias("change")).distinct()
+    return join_null_safe(winners.select(*ROUTE_KEY), known, ROUTE_KEY, "left").fillna("inserted", ["change"])
+
+
 def _insert_conformed(features: DataFrame, warehouse: Warehouse, table: str) -> int:
     warehouse.create_if_missing(features.sparkSession, table, ROUTE_FEATURES)
     return _append(conform(features), warehouse, table)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from headway.models.line import require_model
 from headway.operators.merging import join_null_safe
 from headway.schemas import DOUBLE, INT, TEXT, record
-from headway.sources.workspace import materialize, small_frame
+from headway.sources.workspace import materialize, small_frame, spool
 
 # The direct solver takes this many levels, and combinations of levels, beside the absorbed category.
 MAX_DENSE_LEVELS = 2_000
@@ -223,12 +223,12 @@ def _fit_iteratively(table: DataFrame, label: str, categories: Sequence[str], nu
         return state.agg(F.sum(product)).first()[0]
 
     state = per_term(centred, F.sum(value * F.col(label)).alias("residual"), F.sum(value * value).alias("diagonal"))
-    state = materialize(state.withColumns({"solution": F.lit(0.0), "direction": preconditioned}))
+    state = spool(state.withColumns({"solution": F.lit(0.0), "direction": preconditioned}))
     gradient = first_gradient = total(state, residual * preconditioned)
     while gradient > CONVERGED_SHARE * first_gradient:
         moved = as_model(state, "direction").predict(centred, "move")
         image = per_term(moved, F.sum(value * F.col("move")).alias("image"))
-        state = materialize(join_null_safe(state.drop("image"), image, ["term", "level"]))
+        state = spool(join_null_safe(state.drop("image"), image, ["term", "level"]))
         step = gradient / total(state, direction * F.col("image"))
         state = state.withColumns(
             {"solution": F.col("solution") + step * direction, "residual": residual - step * F.col("image")}

@@ -8,6 +8,7 @@ from headway.functions.csv_fields import parse_integer
 from headway.functions.times import parse_date, parse_hour
 from headway.models.additive import AdditiveModel, fit_additive
 from headway.models.line import fit_lines_with_error
+from headway.sources.workspace import materialize
 
 MODEL_NAME = "route_delay_model"
 LABEL, PREDICTION = "avg_delay_seconds", "predicted_avg_delay"
@@ -69,7 +70,7 @@ def days_before_latest(rows: DataFrame, date: str) -> Column:
 
 def holdout_errors(route_hours: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Per date of the last ``test_days``: the error of `fit_without_maximum` and of the training mean."""
-    rows = labelled_hours(route_hours)
+    rows = materialize(labelled_hours(route_hours))
     is_test = days_before_latest(rows, "day") < test_days
     training, test = rows.where(~is_test), rows.where(is_test)
     model = fit_without_maximum(training)

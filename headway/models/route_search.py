@@ -3,35 +3,41 @@
 None of them sees the maximum delay, which would give the label away.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.times import parse_date
 from headway.models.additive import AdditiveModel
 from headway.models.line import require_model
 from headway.models.route_model import COUNTS, LABEL
-from headway.schemas import TEXT, record
 from headway.sources import filesystem
-from headway.sources.workspace import materialize, small_frame
+from headway.sources.workspace import cached, materialize
 
 # A route's offset is shrunk toward 0 as if it had this many further rows at the overall mean.
 PRIOR_ROWS = 10
 
-# What each set of features adds to the route's offset, the hour of day and the weekend flag.
-FEATURE_SETS = {"calendar": (), "traffic": COUNTS}
+PARALLEL_FITS = 4
+
+_HOURS = [f"hour_{hour}" for hour in range(24)]
+_INPUTS = ["route_offset", "weekend", *_HOURS, *COUNTS]
+
+FEATURE_SETS = {"calendar": ["route_offset", "weekend", *_HOURS], "calendar_and_traffic": _INPUTS}
 
 # Each family's estimator for a penalty. For trees the penalty is the fewest rows that a leaf may hold.
 FAMILIES: dict[str, Callable[[float], Estimator]] = {
     "ridge": lambda penalty: LinearRegression(regParam=penalty),
     "lasso": lambda penalty: LinearRegression(regParam=penalty, elasticNetParam=1.0),
-    "tree": lambda penalty: DecisionTreeRegressor(minInstancesPerNode=int(penalty), maxDepth=6, seed=0),
-    "forest": lambda penalty: RandomForestRegressor(minInstancesPerNode=int(penalty), maxDepth=6, seed=0),
+    "forest": lambda penalty: RandomForestRegressor(minInstancesPerNode=int(penalty), numTrees=10, seed=0),
 }
 
 
@@ -43,6 +49,12 @@ class Candidate:
     features: str
     penalty: float
 
+    def pipeline(self) -> Pipeline:
+        """The stages that pick this candidate's features from ``inputs`` and fit its family."""
+        picked = [_INPUTS.index(name) for name in FEATURE_SETS[self.features]]
+        slicer = VectorSlicer(inputCol="inputs", outputCol="features", indices=picked)
+        return Pipeline(stages=[slicer, FAMILIES[self.family](self.penalty).setLabelCol(LABEL)])
+
 
 DEFAULT_CANDIDATES = tuple(
     Candidate(family, features, penalty)
@@ -55,19 +67,17 @@ DEFAULT_CANDIDATES = tuple(
 class SearchedModel:
     """A fitted candidate. Routes enter through a table of ``offsets``, so there can be any number."""
 
-    features: str
     offsets: DataFrame
     regressor: PipelineModel
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction for filled features as ``output``. An unseen route counts as an average one."""
-        scored = self.regressor.transform(_with_features(rows, self.offsets, self.features))
+        scored = self.regressor.transform(with_inputs(rows, self.offsets))
         return scored.select(*rows.columns, F.col("prediction").alias(output))
 
     def save(self, path: str) -> None:
         """Store the model in the new folder ``path``."""
         self.offsets.write.parquet(f"{path}/offsets")
-        small_frame(self.offsets.sparkSession, [(self.features,)], record(name=TEXT)).write.parquet(f"{path}/features")
         self.regressor.save(f"{path}/regressor")
 
 
@@ -76,8 +86,7 @@ def load_route_model(spark: SparkSession, path: str) -> AdditiveModel | Searched
     require_model(spark, path)
     if not filesystem.exists(spark, f"{path}/regressor"):
         return AdditiveModel.load(spark, path)
-    features = spark.read.parquet(f"{path}/features").first().name
-    return SearchedModel(features, spark.read.parquet(f"{path}/offsets"), PipelineModel.load(f"{path}/regressor"))
+    return SearchedModel(spark.read.parquet(f"{path}/offsets"), PipelineModel.load(f"{path}/regressor"))
 
 
 def route_offsets(training: DataFrame) -> DataFrame:
@@ -87,25 +96,45 @@ def route_offsets(training: DataFrame) -> DataFrame:
     return materialize(routes.select("route_id", (excess / (F.col("rows") + PRIOR_ROWS)).alias("route_offset")))
 
 
-def fit_candidate(candidate: Candidate, training: DataFrame, offsets: DataFrame) -> SearchedModel:
-    """Fit ``candidate`` to filled ``training`` rows, whose `route_offsets` are given."""
-    stages = [FAMILIES[candidate.family](candidate.penalty).setLabelCol(LABEL)]
-    regressor = Pipeline(stages=stages).fit(_with_features(training, offsets, candidate.features))
-    return SearchedModel(candidate.features, offsets, regressor)
+def with_inputs(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add ``inputs``, the vector from which each candidate picks its features."""
+    values = {
+        "route_offset": F.zeroifnull("route_offset"),
+        "weekend": (F.weekday(parse_date(F.col("event_date"))) >= 5).eqNullSafe(True),
+        **{name: F.col("event_hour") == hour for hour, name in enumerate(_HOURS)},
+        **{name: F.col(name) for name in COUNTS},
+    }
+    vector = array_to_vector(F.array(*(values[name].cast("double") for name in _INPUTS)))
+    return rows.join(offsets, "route_id", "left").withColumn("inputs", vector)
 
 
-def mean_absolute_error(model: AdditiveModel | SearchedModel, rows: DataFrame, fallback: float) -> float:
-    """The error of ``model`` on all ``rows``, with ``fallback`` standing in where it has no prediction."""
-    predicted = F.coalesce("predicted", F.lit(fallback))
-    return model.predict(rows, "predicted").agg(F.avg(F.abs(F.col(LABEL) - predicted))).first()[0]
+def fit_candidate(candidate: Candidate, training: DataFrame) -> SearchedModel:
+    """Fit ``candidate`` to filled ``training`` rows."""
+    offsets = route_offsets(training)
+    with cached(with_inputs(training, offsets).select("inputs", LABEL)) as examples:
+        return SearchedModel(offsets, candidate.pipeline().fit(examples))
+
 
+def rank_candidates(
+    candidates: Sequence[Candidate], training: DataFrame, validation: DataFrame
+) -> list[tuple[Candidate, float]]:
+    """Each candidate with its mean absolute error on ``validation`` when fitted to ``training``, best first."""
+    offsets = route_offsets(training)
+    evaluator = RegressionEvaluator(labelCol=LABEL, metricName="mae")
+    with (
+        cached(with_inputs(training, offsets).select("inputs", LABEL)) as examples,
+        cached(with_inputs(validation, offsets).select("inputs", LABEL)) as unseen,
+        ThreadPoolExecutor(PARALLEL_FITS) as pool,
+    ):
 
-def _with_features(rows: DataFrame, offsets: DataFrame, features: str) -> DataFrame:
-    return rows.join(offsets, "route_id", "left").withColumn("features", _vector(features))
+        @inheritable_thread_target(training.sparkSession)
+        def validate(candidate: Candidate) -> tuple[Candidate, float]:
+            return candidate, evaluator.evaluate(candidate.pipeline().fit(examples).transform(unseen))
 
+        return sorted(pool.map(validate, candidates), key=lambda result: result[1])
 
-def _vector(features: str) -> Column:
-    weekend = (F.weekday(parse_date(F.col("event_date"))) >= 5).cast("double")
-    numbers = F.array(*(F.zeroifnull(value) for value in ("route_offset", weekend, *FEATURE_SETS[features])))
-    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: (F.col("event_hour") == hour).cast("double"))
-    return array_to_vector(F.concat(numbers, hours))
+
+def mean_absolute_error(model: AdditiveModel | SearchedModel, rows: DataFrame, fallback: float) -> float:
+    """The error of ``model`` on all ``rows``, with ``fallback`` standing in where it has no prediction."""
+    predicted = F.coalesce("predicted", F.lit(fallback))
+    return model.predict(rows, "predicted").agg(F.avg(F.abs(F.col(LABEL) - predicted))).first()[0]

@@ -18,6 +18,8 @@ NOTICE_SECONDS = 10 * MINUTE
 SIGNIFICANT_DELAYS = "3"
 BAD_DELAY_SECONDS = 15 * MINUTE
 
+_POLLS = {"polls": F.sum}
+
 
 def cause_effect_counts(events: DataFrame) -> DataFrame:
     """Per day, cause and effect: ``sightings``, distinct ``alerts``, and the share of the day's sightings."""
@@ -55,24 +57,27 @@ def onset_impact(events: DataFrame, seconds: int = 30 * MINUTE) -> DataFrame:
 
 
 def sightings(events: DataFrame) -> DataFrame:
-    """The distinct times at which each alert was fetched. Works on streams too."""
-    return with_fetch_time(service_alerts(events)).select("entity_id", "fetched_at").distinct()
+    """The alert and the time of each fetch that saw one."""
+    return with_fetch_time(service_alerts(events)).select("entity_id", "fetched_at")
 
 
-def add_sightings(episodes: DataFrame, new_sightings: DataFrame) -> DataFrame:
-    """``episodes`` after sightings that they do not count yet, which may open, extend or join them."""
-    measures = {"polls": F.sum}
-    points = new_sightings.withColumn("polls", F.lit(1))
-    added = sessionize(points, ["entity_id"], F.unix_seconds("fetched_at"), EPISODE_GAP_SECONDS, measures)
-    known = episodes.select(
-        "entity_id", F.unix_seconds("first_seen").alias("first"), F.unix_seconds("last_seen").alias("last"), "polls"
-    )
-    return merge_spans(known.unionByName(added), ["entity_id"], EPISODE_GAP_SECONDS, measures).select(
-        "entity_id",
-        F.timestamp_seconds("first").alias("first_seen"),
-        F.timestamp_seconds("last").alias("last_seen"),
-        "polls",
+def episodes(distinct_sightings: DataFrame) -> DataFrame:
+    """The periods in which each alert was seen without a long pause, with the number of ``polls`` in each."""
+    points = distinct_sightings.withColumn("polls", F.lit(1))
+    return _as_episodes(sessionize(points, ["entity_id"], F.unix_seconds("fetched_at"), EPISODE_GAP_SECONDS, _POLLS))
+
+
+def join_episodes(known: DataFrame, added: DataFrame) -> DataFrame:
+    """The `episodes` of two sets of sightings together, given those of each; the sets must not overlap."""
+    spans = known.unionByName(added).withColumns(
+        {"first": F.unix_seconds("first_seen"), "last": F.unix_seconds("last_seen")}
     )
+    return _as_episodes(merge_spans(spans, ["entity_id"], EPISODE_GAP_SECONDS, _POLLS))
+
+
+def _as_episodes(spans: DataFrame) -> DataFrame:
+    first, last = F.timestamp_seconds("first"), F.timestamp_seconds("last")
+    return spans.select("entity_id", first.alias("first_seen"), last.alias("last_seen"), "polls")
 
 
 def context_facts(events: DataFrame) -> DataFrame:

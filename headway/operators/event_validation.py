@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import json_objects as json
-from headway.functions.columns import all_of, failed_checks, once
+from headway.functions.columns import failed_checks, once, once_each
 from headway.schemas import FEED_EVENT, SERVICE_ALERT, TRIP_UPDATE
 
 REQUIRED_TEXT = ("feed_timestamp_utc", "entity_id")
@@ -16,38 +16,31 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
     The only violation of a value that is not a JSON object is ``message``. Any text passes as a time.
     """
-    parsed = F.col("parsed")
-    token = {name: json.member(parsed, name) for name in FEED_EVENT.names}
-    fields = {name: json.string_value(token[name]) for name in FEED_EVENT.names}
-    fields["delay_seconds"] = json.whole_value(token["delay_seconds"])
-    fields["raw"] = json.text_value(token["raw"])
+    fields = {name: json.string_value(json.member(name)) for name in ("event_type", *REQUIRED_TEXT, *OPTIONAL_TEXT)}
+    fields["delay_seconds"] = json.whole_value(json.member("delay_seconds"))
     checks = {
-        "event_type": fields["event_type"].isin(TRIP_UPDATE, SERVICE_ALERT),
-        "raw": json.json_type(token["raw"]) == "object",
-        **{name: fields[name].isNotNull() for name in REQUIRED_TEXT},
-        **{name: token[name].isNull() | fields[name].isNotNull() for name in (*OPTIONAL_TEXT, "delay_seconds")},
+        **_required_checks(),
+        **{name: json.member(name).isNull() | F.col(name).isNotNull() for name in (*OPTIONAL_TEXT, "delay_seconds")},
+        "raw": json.is_object(json.member("raw")),
     }
-    violations = F.when(json.is_object(parsed), _violations(checks)).otherwise(F.array(F.lit("message")))
+    violations = F.when(F.col("body").isNull(), F.lit(["message"])).otherwise(failed_checks(checks))
     return (
-        messages.withColumn("parsed", json.parse_members(F.col("value"), FEED_EVENT.names))
-        .withColumn("violations", once(violations))
-        .withColumns(fields)
-        .drop("parsed")
+        json.with_body(messages, FEED_EVENT.names)
+        .select("*", once_each(fields))
+        .select("*", once(violations).alias("violations"), json.text_value(json.member("raw")).alias("raw"))
+        .drop("body")
     )
 
 
 def validate_events(events: DataFrame) -> DataFrame:
     """Add ``violations`` to events whose columns already have the right types."""
-    checks = {
-        "event_type": F.col("event_type").isin(TRIP_UPDATE, SERVICE_ALERT),
-        "raw": F.json_object_keys("raw").isNotNull(),
-        **{name: F.col(name).isNotNull() for name in REQUIRED_TEXT},
-    }
-    return events.withColumn("violations", once(_violations(checks)))
+    checks = {**_required_checks(), "raw": F.json_object_keys("raw").isNotNull()}
+    return events.withColumn("violations", once(failed_checks(checks)))
 
 
-def _violations(checks: dict[str, Column]) -> Column:
-    return F.when(all_of(checks.values()), F.array().cast("array<string>")).otherwise(failed_checks(checks))
+def _required_checks() -> dict[str, Column]:
+    known_type = F.col("event_type").isin(TRIP_UPDATE, SERVICE_ALERT)
+    return {"event_type": known_type, **{name: F.col(name).isNotNull() for name in REQUIRED_TEXT}}
 
 
 def valid_rows(validated: DataFrame, *carried: str) -> DataFrame:

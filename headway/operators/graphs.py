@@ -11,15 +11,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.sources.workspace import materialize
+from headway.sources.workspace import materialize, spool
 
-# How many steps a PageRank walk, and how many hops a search, takes between two checkpoints.
-WALK_STEPS = 8
-SEARCH_HOPS = 4
+# How many steps a walk or a search takes between two checkpoints.
+STEPS_PER_CYCLE = 6
+
+# Loops are partitioned by the size of the graph: on a small one, scheduling tasks would be all of the cost.
+EDGES_PER_TASK = 200_000
+
+
+def _partitioned(rows: DataFrame, edges: int) -> DataFrame:
+    return rows.repartition(edges // EDGES_PER_TASK + 1, "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` with an edge to another, equal exactly within a component.
+    """A ``label`` for each ``node`` with an edge, equal exactly within a component.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
     its neighbourhood with the lowest hash. The graph shrinks by a constant factor on each pass, however
@@ -27,12 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour")
     merges: list[DataFrame] = []
-    remaining = _undirected(edges)
+    remaining = edges.select("src", "dst")
     while not merges or not remaining.isEmpty():
         lowest = F.min(F.least(_ranked("node", len(merges)), _ranked("neighbour", len(merges))))
-        merged = remaining.select(both_ways).groupBy("node").agg(lowest["id"].alias("label"))
+        merged = spool(remaining.select(both_ways).groupBy("node").agg(lowest["id"].alias("label")))
         merges.append(merged)
-        remaining = materialize(_undirected(_relabel(_relabel(remaining, "src", merged), "dst", merged)))
+        remaining = spool(_undirected(_relabel(_relabel(remaining, "src", merged), "dst", merged)))
     return reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(merges))
 
 
@@ -52,17 +58,29 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any ``node`` of ``sources`` to each node that can be reached."""
-    steps = edges.select("src", "dst")
-    frontier = reached = sources.select("node", F.lit(0).alias("hops")).distinct()
-    hops = 0
-    while not frontier.isEmpty():
-        hops += 1
-        onward = steps.join(frontier.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node"))
-        frontier = materialize(onward.distinct().join(reached, "node", "left_anti"))
-        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        if hops % SEARCH_HOPS == 0:
-            reached = materialize(reached)
-    return reached
+    moves = spool(_with_stays(edges.select("src", "dst"), sources))
+    size, stays = moves.count(), F.col("stays")
+    nearest = F.min(F.col("hops") + F.when(stays, 0).otherwise(1)).alias("hops")
+    newly_reached = F.bool_and(~stays).alias("frontier")
+    reached = sources.select("node", F.lit(0).alias("hops"), F.lit(True).alias("frontier"))
+    while not reached.where("frontier").isEmpty():
+        reached = _partitioned(reached, size)
+        for _ in range(STEPS_PER_CYCLE):
+            taken = reached.join(moves, F.col("node") == F.col("src")).where(stays | F.col("frontier"))
+            reached = taken.groupBy(F.col("dst").alias("node")).agg(nearest, newly_reached)
+        reached = materialize(reached)
+    return reached.drop("frontier")
+
+
+def _with_stays(edges: DataFrame, *more_nodes: DataFrame) -> DataFrame:
+    """``edges``, and for each node a move on which it ``stays``.
+
+    Staying moves carry a node's state through a step. A union would do the same, but would use the state
+    twice and so double the plan with every step.
+    """
+    nodes = reduce(DataFrame.unionByName, more_nodes, edges.select(F.explode(F.array("src", "dst")).alias("node")))
+    in_place = nodes.distinct().select("node", "node", F.lit(True)).toDF("src", "dst", "stays")
+    return edges.withColumn("stays", F.lit(False)).unionByName(in_place, allowMissingColumns=True)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -74,15 +92,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     residual (restarted GMRES). That needs about a third of the steps of power iteration, to which it
     falls back whenever it lags behind the rate that power iteration guarantees.
     """
-    moves = materialize(_moves(edges, damping))
-    state = moves.where("stays").select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
-    steps = [F.col(f"step_{index}") for index in range(WALK_STEPS + 1)]
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    moves = spool(_with_stays(edges.join(outflow, "src").select("src", "dst", share)).fillna(0.0, ["share"]))
+    size = moves.count()
+    state = moves.where("stays").select("src", F.lit(0.0), F.lit(1.0)).toDF("node", "visits", "residual")
+    steps = [F.col(f"step_{index}") for index in range(STEPS_PER_CYCLE + 1)]
     allowance = 1.0
     while True:
-        walk = materialize(_walk(moves, state))
+        walk = materialize(_walk(moves, _partitioned(state, size)))
         gram, mean_residual, largest = _measure(walk, steps)
         finished = largest <= tolerance / 2
-        mix = np.ones(WALK_STEPS) if finished or mean_residual > allowance else _best_mix(gram)
+        mix = np.ones(STEPS_PER_CYCLE) if finished or mean_residual > allowance else _best_mix(gram)
         terms = list(zip(mix.tolist(), steps, steps[1:], strict=False))
         state = walk.select(
             "node",
@@ -91,27 +112,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         )
         if finished:
             return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
-        allowance *= damping**WALK_STEPS
-
-
-def _moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a node's visits that each edge passes on, and a move on which each node ``stays``."""
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    along = edges.join(outflow, "src").select(
-        F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    in_place = nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    return along.withColumn("stays", F.lit(False)).unionByName(in_place.withColumn("stays", F.lit(True)))
+        allowance *= damping**STEPS_PER_CYCLE
 
 
 def _walk(moves: DataFrame, state: DataFrame) -> DataFrame:
-    """Add the residual after each step. Staying moves carry the earlier columns, which keeps the plan linear."""
+    """``state`` with its residual as ``step_0``, and with where that has flowed after each further step."""
     walk = state.withColumnRenamed("residual", "step_0")
-    for index in range(WALK_STEPS):
-        carried = [F.max(F.when(F.col("stays"), F.col(name))).alias(name) for name in walk.columns[1:]]
-        arriving = F.sum(F.col("share") * F.col(f"step_{index}")).alias(f"step_{index + 1}")
-        walk = moves.join(walk, "node").groupBy(F.col("dst").alias("node")).agg(*carried, arriving)
+    carried = [F.expr("max(if(stays, visits, NULL)) AS visits")]
+    for index in range(STEPS_PER_CYCLE):
+        carried.append(F.expr(f"max(if(stays, step_{index}, NULL)) AS step_{index}"))
+        arriving = F.expr(f"sum(share * step_{index}) AS step_{index + 1}")
+        walk = walk.join(moves, F.expr("node = src")).groupBy(F.col("dst").alias("node")).agg(*carried, arriving)
     return walk
 
 

@@ -11,6 +11,7 @@ from headway.functions.times import hour_start, utc_date, utc_hour
 from headway.operators.feed_events import service_alerts, trip_updates, with_fetch_time
 from headway.operators.merging import upserted
 from headway.schemas import DOUBLE, ROUTE_FEATURES, ROUTE_KEY, SERVICE_ALERT, TRIP_UPDATE
+from headway.sources.workspace import materialize
 
 HOUR_KEY = ["event_date", "event_hour"]
 
@@ -50,8 +51,11 @@ def features_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def hourly_features(events: DataFrame) -> DataFrame:
-    """The features of the ``events`` that have a fetch time. An entity counts once per poll."""
-    return features_from_totals(hourly_totals(events))
+    """The features of the ``events`` that have a fetch time. An entity counts once per poll.
+
+    The totals are needed three times, so they are stored and the events are read only once.
+    """
+    return features_from_totals(materialize(hourly_totals(events)))
 
 
 def apply_totals(features: DataFrame, changed_totals: DataFrame) -> DataFrame:

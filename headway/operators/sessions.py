@@ -29,7 +29,7 @@ def sessionize(points: DataFrame, keys: Sequence[str], time: Column, gap: int, m
         .withColumn("block", F.col("cell") - F.pmod("cell", width))
     )
     local = merge_spans(cells, [*keys, "block"], gap, measures)
-    at_edge = (F.col("first") - F.col("block") < gap) | (F.col("block") + width - F.col("last") <= gap)
+    at_edge = F.least(F.col("first") - F.col("block"), F.col("block") + width - F.col("last")) <= gap
     stitched = merge_spans(local.where(at_edge), keys, gap, measures)
     return local.where(~at_edge).drop("block").unionByName(stitched)
 

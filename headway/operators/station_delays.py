@@ -58,7 +58,7 @@ def worst_stations(silver: DataFrame, places: int = 10, min_events: int = 3) ->
 
 def rolling_delay(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Each dated event with the count and mean delay of its station in the ``seconds`` strictly before."""
-    events = dated(silver).withColumn("second", F.unix_seconds("event_time"))
+    events = silver.withColumn("second", F.unix_seconds("event_time")).where(F.col("second").isNotNull())
     series = events.groupBy("station", "second").agg(
         F.count("*").alias("events"), F.sum("delay_minutes").alias("delay")
     )
@@ -68,6 +68,34 @@ def rolling_delay(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
+def sliding_windows(silver: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
+    """The count, total and maximum of each station's delays in the windows that start at every ``step``."""
+    return (
+        silver.select("station", F.window("event_time", length, step), "delay_minutes")
+        .groupBy("station", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+        .agg(
+            F.count("*").alias("num_events"),
+            F.sum("delay_minutes").alias("total_delay"),
+            F.max("delay_minutes").alias("max_delay"),
+        )
+    )
+
+
+def add_windows(board: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``board`` after the `sliding_windows` of events that it does not count yet, with ``avg_delay``."""
+    return (
+        board.drop("avg_delay")
+        .unionByName(windows)
+        .groupBy("station", "window_start", "window_end")
+        .agg(
+            F.sum("num_events").alias("num_events"),
+            F.sum("total_delay").alias("total_delay"),
+            F.max("max_delay").alias("max_delay"),
+        )
+        .withColumn("avg_delay", F.col("total_delay") / F.col("num_events"))
+    )
+
+
 def delay_quantiles(silver: DataFrame, shares: Mapping[str, Fraction]) -> DataFrame:
     """Per station and named share, the smallest delay with at least that share of events at or below it.
 

@@ -4,29 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import json_objects as json
-from headway.functions.columns import is_finite
+from headway.functions.columns import is_finite, once_each
 from headway.functions.times import from_epoch
 from headway.schemas import MAX_DELAY_MINUTES, MIN_DELAY_MINUTES, STATION_EVENT, STATION_EVENT_KEY
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the three event fields, each null if it is absent or of the wrong type."""
-    parsed = F.col("parsed")
-    fields = {"station": json.text_value, "delay_minutes": json.int_value, "timestamp": json.number_value}
-    return (
-        messages.withColumn("parsed", json.parse_members(F.col("value"), fields))
-        .withColumn("is_object", json.is_object(parsed))
-        .withColumns(
-            {name: F.when(F.col("is_object"), read(json.member(parsed, name))) for name, read in fields.items()}
-        )
-        .drop("parsed")
-    )
+    readers = {"station": json.text_value, "delay_minutes": json.int_value, "timestamp": json.number_value}
+    fields = once_each({name: read(json.member(name)) for name, read in readers.items()})
+    is_object = F.col("body").isNotNull().alias("is_object")
+    return json.with_body(messages, readers).select(*messages.columns, is_object, fields)
 
 
 def drop_incomplete(parsed: DataFrame) -> DataFrame:
     """The parsed messages that have all three event fields."""
-    station, delay, timestamp = (F.col(name).isNotNull() for name in STATION_EVENT_KEY)
-    return parsed.where(station & delay & timestamp)
+    return parsed.dropna(subset=list(STATION_EVENT_KEY))
 
 
 def with_event_time(events: DataFrame) -> DataFrame:

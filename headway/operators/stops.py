@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from headway.functions.times import utc_date
 from headway.operators import graphs
 from headway.schemas import TRIPS_FEED
-from headway.sources.workspace import materialize
+from headway.sources.workspace import spool
 
 
 def _stop_lists(decoded: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def forecast_error(decoded: DataFrame) -> DataFrame:
 
 def _network(decoded: DataFrame) -> DataFrame:
     """Distinct links with their ``weight`` and the ``delay`` at their origin; ``dst`` is null at a list's end."""
-    return materialize(
+    return spool(
         stop_steps(decoded)
         .groupBy(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"))
         .agg(F.count("*").alias("weight"), F.sum(F.greatest("from_delay", F.lit(0))).alias("delay"))
@@ -98,7 +98,7 @@ def network_components(decoded: DataFrame) -> DataFrame:
     """Each stop's sub-network, named for its smallest stop id, with its number of stops."""
     network = _network(decoded)
     linked = graphs.connected_components(_links(network))
-    stops = materialize(
+    stops = spool(
         network.select(F.col("src").alias("node"))
         .distinct()
         .join(linked, "node", "left")
@@ -118,7 +118,7 @@ def stop_importance(decoded: DataFrame) -> DataFrame:
 def downstream_of_worst_stop(decoded: DataFrame) -> DataFrame:
     """The stops that can be reached from the stop with the most delay, and in how many ``hops``."""
     network = _network(decoded)
-    worst = materialize(
+    worst = spool(
         network.groupBy(F.col("src").alias("node"))
         .agg(F.sum("delay").alias("delay"), F.count("dst").alias("links"))
         .where(F.col("links") > 0)

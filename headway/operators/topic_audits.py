@@ -14,20 +14,26 @@ EXPECTED_TYPES = {"station": "string", "delay_minutes": "number", "timestamp": "
 # Names for how late a message is, each with the longest lag in seconds that it covers.
 LAG_BANDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
+# A live board takes events up to an hour older, or five minutes newer, than their arrival.
+MAX_LAG_SECONDS, MAX_LEAD_SECONDS = HOUR, 5 * MINUTE
+
 
 def lag_micros() -> Column:
     """How long after its ``event_time`` a message reached the topic."""
     return F.unix_micros("broker_time") - F.unix_micros("event_time")
 
 
+def is_timely() -> Column:
+    """Whether a message's ``event_time`` is close enough to its arrival for a live board."""
+    return lag_micros().between(-MAX_LEAD_SECONDS * MICROS, MAX_LAG_SECONDS * MICROS).eqNullSafe(True)
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in use: how often, from when to when, and whether it is expected."""
-    parsed = F.col("parsed")
     expected_type = F.create_map(*(F.lit(part) for entry in EXPECTED_TYPES.items() for part in entry))
     return (
-        messages.select("broker_time", json.parse_all_members(F.col("value")).alias("parsed"))
-        .where(json.is_object(parsed))
-        .select("broker_time", F.inline(json.all_members(parsed)))
+        json.with_body(messages)
+        .select("broker_time", F.inline(json.all_members()))
         .groupBy(F.col("name").alias("field_name"), json.json_type(F.col("token")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

@@ -18,13 +18,13 @@ from headway.sources.layers import read_layer, replace_layer
 from headway.sources.tables import read_table, table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import new_paths
-from headway.streaming.running import CATCH_UP, parquet_writer, run_streams
+from headway.streaming.running import CATCH_UP, parquet_writer, run_stream
 
 
 def _drained(stream: DataFrame) -> DataFrame:
     spark = stream.sparkSession
     sink, checkpoint = new_paths(spark, "sink", "checkpoint")
-    run_streams(spark, {checkpoint: parquet_writer(stream, sink)}, CATCH_UP)
+    run_stream(spark, parquet_writer(stream, sink), checkpoint, CATCH_UP)
     return read_layer(spark, sink, stream.schema)
 
 

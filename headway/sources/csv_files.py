@@ -56,4 +56,5 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with CSV files that have a header, and return the rows as written."""
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_DIALECT).csv(path)
+    # Under the default null value, the reader would turn quoted empty text into null as well.
+    return rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, nullValue="\0").csv(path)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headway.operators.merging import join_null_safe, upserted
+from headway.operators.merging import upserted
 from headway.sources import filesystem
 from headway.sources.layers import partitioned_writer, read_layer, replace_partitions
 from headway.sources.workspace import cached, small_frame
@@ -86,7 +86,7 @@ class InsertOnlyTable(PartitionedTable):
     def insert_unseen(
         self, rows: DataFrame, keys: Sequence[str], load: str, partitions: Collection[str] | None = None
     ) -> None:
-        """Append one row for each key that the table lacks. Rows with equal ``keys`` must be copies.
+        """Append one row for each key that the table lacks. ``keys`` are never null, and identify copies.
 
         Whatever part of a failed attempt was stored counts as seen, so any load can be run again.
         A caller that knows the `partitions_of` the rows saves a pass by giving them.
@@ -96,7 +96,9 @@ class InsertOnlyTable(PartitionedTable):
             with cached(rows):
                 self.insert_unseen(rows, keys, load, self.partitions_of(rows))
             return
-        unseen = join_null_safe(rows.distinct(), self.read(partitions or []).select(*keys), keys, "left_anti")
+        # Narrowing the table to the load's keys first spares it a shuffle whenever Spark can broadcast the load.
+        seen = self.read(partitions or []).join(rows, list(keys), "left_semi")
+        unseen = rows.distinct().join(seen, list(keys), "left_anti")
         labelled = self._laid_out(unseen).withColumn("load", F.lit(load))
         writer = partitioned_writer(labelled, [self.layout.column]).partitionBy(self.layout.column, "load")
         writer.mode("append").parquet(self.path)

@@ -50,6 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, so that later joins are planned from its measured size.
+
+    A checkpoint inherits an estimate instead, which a loop of self-joins would square on every pass.
+    """
+    (path,) = new_paths(rows.sparkSession, "spool")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost partitions are computed again."""

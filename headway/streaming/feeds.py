@@ -14,9 +14,9 @@ from headway.operators.merging import latest_per_key
 from headway.schemas import LONG, MESSAGE_KEY, TEXT, TIME, record
 from headway.sources.channels import Channel, open_channel, publish, stream_messages, stream_snapshots, stream_table
 from headway.sources.layers import check_paths, read_layer, replace_partitions
-from headway.sources.partitioned import DEFAULT_BUCKETS, MergeTable, by_day, by_hash
+from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, by_day, by_hash
 from headway.sources.workspace import cached
-from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, run_streams, upsert_writer, write_batch
+from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, run_stream, upsert_writer, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def ingest_snapshots(
         published += count
         log.info("Published %d events in batch %s", count, batch)
 
-    run_streams(spark, {checkpoint_path: batch_writer(stream_snapshots(spark, source), handle)}, trigger)
+    run_stream(spark, batch_writer(stream_snapshots(spark, source), handle), checkpoint_path, trigger)
     return published
 
 
@@ -69,7 +69,7 @@ def land_events(
             write_batch(events, events_path, batch)
             write_batch(rejects, quarantine_path, batch)
 
-    run_streams(spark, {checkpoint_path: batch_writer(stream_messages(spark, source), handle)}, trigger)
+    run_stream(spark, batch_writer(stream_messages(spark, source), handle), checkpoint_path, trigger)
     return read_layer(spark, events_path, schemas.LANDED_EVENT)
 
 
@@ -81,7 +81,7 @@ def maintain_route_features(
     features = MergeTable(spark, features_path, schemas.ROUTE_FEATURES, by_day(F.col("event_date")))
     totals = route_features.hourly_totals(valid_events(stream_messages(spark, source)))
     writer = batch_writer(totals, lambda changed, batch: features.merge(changed, route_features.apply_totals, batch))
-    run_streams(spark, {checkpoint_path: writer}, trigger)
+    run_stream(spark, writer, checkpoint_path, trigger)
     return features.read()
 
 
@@ -100,7 +100,7 @@ def maintain_trip_status(
     updates = feed_events.with_fetch_time(feed_events.trip_updates(events, "trip_id")).select(*shown, *arrival)
     latest = latest_per_key(updates, ["trip_id"], ["fetched_at", *arrival]).select(*shown)
     status = MergeTable(spark, status_path, latest.schema, by_hash("trip_id", buckets))
-    run_streams(spark, {checkpoint_path: upsert_writer(latest, status, ["trip_id"])}, trigger)
+    run_stream(spark, upsert_writer(latest, status, ["trip_id"]), checkpoint_path, trigger)
     return status.read()
 
 
@@ -112,12 +112,21 @@ def track_alert_episodes(
     trigger: str = DEFAULT_TRIGGER,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep the periods in which each alert was in force current. A late sighting can join two of them."""
+    """Keep the periods in which each alert was in force current. A late sighting can join two of them.
+
+    Session windows would need a watermark, which drops late rows. New sightings are instead merged into
+    the stored episodes, and those already counted are kept with the checkpoint.
+    """
     check_paths(spark, episodes=episodes_path, checkpoint=checkpoint_path)
     episodes = MergeTable(spark, episodes_path, ALERT_EPISODE, by_hash("entity_id", buckets))
     sightings = alerts.sightings(stream_table(spark, events, schemas.FEED_EVENT))
-    writer = batch_writer(sightings, lambda new, batch: episodes.merge(new, alerts.add_sightings, batch))
-    run_streams(spark, {checkpoint_path: writer}, trigger)
+    counted = InsertOnlyTable(spark, f"{checkpoint_path}/counted", sightings.schema, by_day(utc_date("fetched_at")))
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        counted.insert_unseen(rows, rows.columns, batch)
+        episodes.merge(alerts.episodes(counted.read_load(batch)), alerts.join_episodes, batch)
+
+    run_stream(spark, batch_writer(sightings, handle), f"{checkpoint_path}/stream", trigger)
     return episodes.read()
 
 
@@ -140,5 +149,5 @@ def match_delays_with_alerts(
         context = alerts.delays_in_context(facts.read(days))
         replace_partitions(context.withColumn("day", utc_date("fetched_at")), context_path, "day")
 
-    run_streams(spark, {f"{checkpoint_path}/stream": batch_writer(stream, handle)}, trigger)
+    run_stream(spark, batch_writer(stream, handle), f"{checkpoint_path}/stream", trigger)
     return read_layer(spark, context_path, DELAY_IN_CONTEXT)

@@ -9,7 +9,7 @@ from headway.models.station_model import predict_by_date
 from headway.schemas import DOUBLE, LONG, PREDICTION_REQUEST, record
 from headway.sources.channels import Channel, stream_table
 from headway.sources.layers import check_paths, read_layer
-from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, run_streams, write_batch
+from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, run_stream, write_batch
 
 DATED_PREDICTION = record(request_id=LONG, num_events=LONG, model_date=DateType(), predicted_delay=DOUBLE)
 
@@ -30,5 +30,5 @@ def serve_predictions(
         write_batch(predict_by_date(rows, read_layer(spark, models_path, DAILY_MODEL)), predictions_path, batch)
 
     stream = stream_table(spark, requests, PREDICTION_REQUEST)
-    run_streams(spark, {checkpoint_path: batch_writer(stream, handle)}, trigger)
+    run_stream(spark, batch_writer(stream, handle), checkpoint_path, trigger)
     return read_layer(spark, predictions_path, DATED_PREDICTION)

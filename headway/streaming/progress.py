@@ -143,8 +143,8 @@ def ingest_bronze_monitored(
     """
     check_paths(spark, bronze=bronze_path, progress=progress_path, checkpoint=checkpoint_path)
     channel, rows = open_channel(source), F.count("*").alias("rows")
-    messages = stream_messages(spark, channel).observe("read", rows, F.min(F.unix_micros("broker_time")).alias("oldest"))
-    events = accepted_events(messages).observe("accepted", rows)
+    oldest = F.min(F.unix_micros("broker_time")).alias("oldest")
+    events = accepted_events(stream_messages(spark, channel).observe("read", rows, oldest)).observe("accepted", rows)
     with running(spark, parquet_writer(events, bronze_path), checkpoint_path, trigger) as query:
         monitor = IngestMonitor(spark, query, channel, progress_path, stall_seconds)
         try:

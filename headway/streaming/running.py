@@ -1,8 +1,8 @@
 """Starting, awaiting and writing streams in a way that survives restarts."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -77,12 +77,10 @@ def running(
         raise
 
 
-def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], trigger: str) -> None:
-    """Run ``writers``, given by checkpoint path, until all have ended. If one fails, all are stopped."""
-    with ExitStack() as stack:
-        queries = [stack.enter_context(running(spark, writer, path, trigger)) for path, writer in writers.items()]
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, trigger: str) -> None:
+    """Keep the query of ``writer`` `running` until it has caught up, is stopped or fails."""
+    with running(spark, writer, checkpoint_path, trigger) as query:
+        query.awaitTermination()
 
 
 @contextmanager

@@ -2,24 +2,43 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.times import HOUR, MICROS, MINUTE, utc_date
+from headway.functions.times import utc_date
 from headway.jobs.incremental import add_to_gold, gold_table, silver_table
 from headway.operators import topic_audits
-from headway.operators.station_delays import delay_quantiles
+from headway.operators.station_delays import add_windows, delay_quantiles, sliding_windows
 from headway.operators.station_events import accepted_events, distinct_events
-from headway.schemas import INT, MAX_DELAY_MINUTES, MESSAGE_KEY, STATION_EVENT, STATION_EVENT_KEY, TEXT, record
+from headway.schemas import (
+    DOUBLE,
+    INT,
+    LONG,
+    MAX_DELAY_MINUTES,
+    MESSAGE_KEY,
+    STATION_EVENT,
+    STATION_EVENT_KEY,
+    TEXT,
+    TIME,
+    record,
+)
 from headway.sources import filesystem
 from headway.sources.channels import Channel, stream_messages, stream_table
 from headway.sources.layers import check_paths, read_layer, replace_layer
 from headway.sources.partitioned import DEFAULT_BUCKETS, MergeTable, by_day
-from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, parquet_writer, run_streams, upsert_writer
-
-# A live board takes events up to an hour older, or five minutes newer, than their arrival.
-MAX_LAG_SECONDS, MAX_LEAD_SECONDS = HOUR, 5 * MINUTE
-WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
+from headway.sources.workspace import cached
+from headway.streaming.running import (
+    DEFAULT_TRIGGER,
+    batch_writer,
+    parquet_writer,
+    run_stream,
+    upsert_writer,
+    write_batch,
+)
+
+DELAY_WINDOW = record(
+    station=TEXT, window_start=TIME, window_end=TIME, num_events=LONG, avg_delay=DOUBLE, max_delay=INT, total_delay=LONG
+)
 
 # An alarm needs a delay above this share of the station's history.
 USUAL_SHARE = Fraction(99, 100)
@@ -31,7 +50,7 @@ def ingest_bronze(
     """Append the event of every usable station message to bronze, exactly once."""
     check_paths(spark, bronze=bronze_path, checkpoint=checkpoint_path)
     events = accepted_events(stream_messages(spark, source))
-    run_streams(spark, {checkpoint_path: parquet_writer(events, bronze_path)}, trigger)
+    run_stream(spark, parquet_writer(events, bronze_path), checkpoint_path, trigger)
     return read_layer(spark, bronze_path, STATION_EVENT)
 
 
@@ -47,7 +66,7 @@ def feed_silver(
     silver = silver_table(spark, silver_path)
     events = accepted_events(stream_messages(spark, source))
     writer = batch_writer(events, lambda rows, batch: silver.insert_unseen(rows, STATION_EVENT_KEY, batch))
-    run_streams(spark, {checkpoint_path: writer}, trigger)
+    run_stream(spark, writer, checkpoint_path, trigger)
     return silver.read()
 
 
@@ -65,14 +84,10 @@ def maintain_gold(
     silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path, buckets)
     events = stream_table(spark, bronze, STATION_EVENT)
     writer = batch_writer(events, lambda rows, batch: add_to_gold(rows, silver, gold, batch))
-    run_streams(spark, {checkpoint_path: writer}, trigger)
+    run_stream(spark, writer, checkpoint_path, trigger)
     return gold.read().select("station", "avg_delay", "num_events", "last_event_time")
 
 
-def _is_timely() -> Column:
-    return topic_audits.lag_micros().between(-MAX_LEAD_SECONDS * MICROS, MAX_LAG_SECONDS * MICROS).eqNullSafe(True)
-
-
 def maintain_delay_board(
     spark: SparkSession,
     source: Channel | str,
@@ -80,35 +95,25 @@ def maintain_delay_board(
     untimely_path: str,
     checkpoint_path: str,
     trigger: str = DEFAULT_TRIGGER,
-    retention: str | None = None,
 ) -> DataFrame:
     """Keep sliding one-hour figures per station current, and set untimely messages aside.
 
-    State is kept for ever by default, which is right in any order of reading. If the topic is read in
-    arrival order, a ``retention`` such as ``"1 day"`` expires old state without changing a figure.
+    Timeliness depends only on a message's own arrival. With a watermark it would depend on the other
+    messages, and so on batch boundaries. The events already counted are kept with the checkpoint.
     """
     check_paths(spark, board=board_path, untimely=untimely_path, checkpoint=checkpoint_path)
+    counted = silver_table(spark, f"{checkpoint_path}/counted")
+    board = MergeTable(spark, board_path, DELAY_WINDOW, by_day(utc_date("window_start")))
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            write_batch(rows.where(~topic_audits.is_timely()), untimely_path, batch)
+            counted.insert_unseen(rows.where(topic_audits.is_timely()), STATION_EVENT_KEY, batch)
+        board.merge(sliding_windows(counted.read_load(batch)), add_windows, batch)
+
     events = accepted_events(stream_messages(spark, source), *MESSAGE_KEY, "broker_time")
-    timely = events.where(_is_timely()).select(*STATION_EVENT.names)
-    windows = (
-        (timely.withWatermark("event_time", retention) if retention else timely)
-        .dropDuplicates()
-        .groupBy("station", F.window("event_time", WINDOW_LENGTH, WINDOW_STEP))
-        .agg(
-            F.count("*").alias("num_events"),
-            F.avg("delay_minutes").alias("avg_delay"),
-            F.max("delay_minutes").alias("max_delay"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select("station", "window_start", "window_end", "num_events", "avg_delay", "max_delay")
-    )
-    board = MergeTable(spark, board_path, windows.schema, by_day(utc_date("window_start")))
-    writers = {
-        f"{checkpoint_path}/board": upsert_writer(windows, board, ["station", "window_start"]),
-        f"{checkpoint_path}/untimely": parquet_writer(events.where(~_is_timely()), untimely_path),
-    }
-    run_streams(spark, writers, trigger)
-    return board.read()
+    run_stream(spark, batch_writer(events, handle), f"{checkpoint_path}/stream", trigger)
+    return board.read().drop("total_delay")
 
 
 def monitor_quality(
@@ -118,7 +123,7 @@ def monitor_quality(
     check_paths(spark, report=report_path, checkpoint=checkpoint_path)
     hours = topic_audits.hourly_quality(stream_messages(spark, source))
     report = MergeTable(spark, report_path, hours.schema, by_day(utc_date("hour_start")))
-    run_streams(spark, {checkpoint_path: upsert_writer(hours, report, ["hour_start"])}, trigger)
+    run_stream(spark, upsert_writer(hours, report, ["hour_start"]), checkpoint_path, trigger)
     return report.read()
 
 
@@ -132,8 +137,8 @@ def raise_alarms(
 ) -> DataFrame:
     """Append one alarm for each live event whose delay is above what is usual at its station.
 
-    Thresholds come from bronze at the first start and are kept with the checkpoint, so a restart judges
-    by the same ones. A station without history has the upper bound of the quality rule. Only alarms are
+    Thresholds come from bronze at the first start and are kept with the checkpoint, so a restart applies
+    the same ones. A station without history has the upper bound of the quality rule. Only alarms are
     remembered to suppress retries.
     """
     check_paths(spark, bronze=bronze_path, alarms=alarms_path, checkpoint=checkpoint_path)
@@ -145,7 +150,7 @@ def raise_alarms(
         .select(*STATION_EVENT_KEY, "threshold")
         .dropDuplicates(list(STATION_EVENT_KEY))
     )
-    run_streams(spark, {f"{checkpoint_path}/alarms": parquet_writer(alarms, alarms_path)}, trigger)
+    run_stream(spark, parquet_writer(alarms, alarms_path), f"{checkpoint_path}/stream", trigger)
     return read_layer(spark, alarms_path, alarms.schema)
 
 
