@@ -16,7 +16,14 @@ from headway.sources.channels import Channel, open_channel, publish, stream_mess
 from headway.sources.layers import check_paths, read_layer, replace_partitions
 from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, by_day, by_hash
 from headway.sources.workspace import cached
-from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, run_stream, upsert_writer, write_batch
+from headway.streaming.running import (
+    DEFAULT_TRIGGER,
+    batch_writer,
+    changes_writer,
+    run_stream,
+    upsert_writer,
+    write_batch,
+)
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +87,7 @@ def maintain_route_features(
     check_paths(spark, features=features_path, checkpoint=checkpoint_path)
     features = MergeTable(spark, features_path, schemas.ROUTE_FEATURES, by_day(F.col("event_date")))
     totals = route_features.hourly_totals(valid_events(stream_messages(spark, source)))
-    writer = batch_writer(totals, lambda changed, batch: features.merge(changed, route_features.apply_totals, batch))
+    writer = changes_writer(totals, lambda changed, batch: features.merge(changed, route_features.apply_totals, batch))
     run_stream(spark, writer, checkpoint_path, trigger)
     return features.read()
 

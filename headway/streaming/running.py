@@ -34,7 +34,7 @@ def parquet_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def batch_writer(rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """A sink that calls ``handle`` with the new or changed rows of each batch, and the batch's name.
+    """A sink that calls ``handle`` with the rows of each batch, and the batch's name.
 
     A batch may come again after a failure, under the same name. No other checkpoint uses that name.
     """
@@ -43,12 +43,26 @@ def batch_writer(rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{number}")
 
-    return rows.writeStream.outputMode("update").foreachBatch(handle_named)
+    return rows.writeStream.foreachBatch(handle_named)
 
 
-def upsert_writer(rows: DataFrame, table: MergeTable, keys: Sequence[str]) -> DataStreamWriter:
-    """A sink that upserts the changed groups of the streaming aggregate ``rows`` into ``table``."""
-    return batch_writer(rows, lambda changed, batch: table.upsert(changed, keys, batch))
+def changes_writer(aggregate: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    """A `batch_writer` for the changed groups of a streaming ``aggregate``.
+
+    Spark saves its state only as a batch is computed, so that is done even if ``handle`` skips a replay.
+    """
+
+    def compute_and_handle(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            log.info("Batch %s changed %d groups", batch, changed.count())
+            handle(changed, batch)
+
+    return batch_writer(aggregate, compute_and_handle).outputMode("update")
+
+
+def upsert_writer(aggregate: DataFrame, table: MergeTable, keys: Sequence[str]) -> DataStreamWriter:
+    """A sink that upserts the changed groups of a streaming ``aggregate`` into ``table``."""
+    return changes_writer(aggregate, lambda changed, batch: table.upsert(changed, keys, batch))
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
