@@ -4,10 +4,8 @@ None of them sees the maximum delay, which would give the label away.
 """
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorSlicer
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from headway.functions.times import parse_date
 from headway.models.additive import AdditiveModel
 from headway.models.line import require_model
+from headway.models.parallel import fit_each
 from headway.models.route_model import COUNTS, LABEL
 from headway.sources import filesystem
 from headway.sources.workspace import cached, materialize
@@ -26,8 +25,6 @@ from headway.sources.workspace import cached, materialize
 # A route's offset is shrunk toward 0 as if it had this many further rows at the overall mean.
 PRIOR_ROWS = 10
 
-PARALLEL_FITS = 4
-
 _HOURS = [f"hour_{hour}" for hour in range(24)]
 _INPUTS = ["route_offset", "weekend", *_HOURS, *COUNTS]
 
@@ -124,14 +121,12 @@ def rank_candidates(
     with (
         cached(with_inputs(training, offsets).select("inputs", LABEL)) as examples,
         cached(with_inputs(validation, offsets).select("inputs", LABEL)) as unseen,
-        ThreadPoolExecutor(PARALLEL_FITS) as pool,
     ):
 
-        @inheritable_thread_target(training.sparkSession)
         def validate(candidate: Candidate) -> tuple[Candidate, float]:
             return candidate, evaluator.evaluate(candidate.pipeline().fit(examples).transform(unseen))
 
-        return sorted(pool.map(validate, candidates), key=lambda result: result[1])
+        return sorted(fit_each(training.sparkSession, validate, candidates), key=lambda result: result[1])
 
 
 def mean_absolute_error(model: AdditiveModel | SearchedModel, rows: DataFrame, fallback: float) -> float:

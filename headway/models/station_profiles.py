@@ -1,12 +1,13 @@
 """Models that compare stations: their own level of delay, and the time of day at which it peaks."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.times import utc_date, utc_hour
 from headway.models.additive import fit_additive
+from headway.models.parallel import fit_each
 from headway.operators.station_events import dated, has_plausible_delay, station_metrics
 from headway.sources.workspace import cached, materialize
 
@@ -49,14 +50,16 @@ def daily_profiles(silver: DataFrame, min_events: int = 24) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each station's k-means ``cluster``, and the ``distance`` of its profile from that cluster's mean."""
-    stations = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    shapes = stations.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
-    few = shapes.select("profile").take(clusters + 1)
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
+    """Each station's k-means ``cluster``, and the ``distance`` of its profile from that cluster's mean.
+
+    A few unusual stations can trap one run of k-means, so the best of several ``starts`` is taken.
+    """
+    stations = materialize(profiles)
+    shapes = stations.groupBy("profile").count()
+    few = shapes.take(clusters + 1)
     if len(few) > clusters:
-        kmeans = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500, weightCol="count", predictionCol="cluster")
-        assigned = kmeans.fit(shapes).transform(stations)
+        assigned = _best_kmeans(shapes, clusters, starts).transform(_with_features(stations))
     else:
         known = F.lit(sorted(row.profile for row in few)).cast("array<array<double>>")
         assigned = stations.withColumn("cluster", (F.array_position(known, F.col("profile")) - 1).cast("int"))
@@ -65,3 +68,17 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     return assigned.join(assigned.groupBy("cluster").agg(centre.alias("centre")), "cluster").select(
         "station", "num_events", "cluster", F.sqrt(sum(squares)).alias("distance")
     )
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector("profile"))
+
+
+def _best_kmeans(shapes: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    with cached(_with_features(shapes.hint("rebalance"))) as points:
+
+        def fit(seed: int) -> KMeansModel:
+            kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=1_000, weightCol="count")
+            return kmeans.setPredictionCol("cluster").fit(points)
+
+        return min(fit_each(shapes.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)

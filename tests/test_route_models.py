@@ -175,7 +175,8 @@ def test_forecasts_do_not_see_their_own_hour_or_later_ones(spark, awkward_dir):
     from_eight = F.concat("event_date", "event_hour") >= "2025-09-1408"
     changed = hours.withColumn(LABEL, F.col(LABEL) + F.when(from_eight, 1_000).otherwise(0))
     until_eight = "hour_start <= '2025-09-14T08:00:00Z'"
-    assert_rows(*(forecasting.next_hour_forecast(rows).where(until_eight).drop("actual_delay") for rows in (hours, changed)))
+    before, after = (forecasting.next_hour_forecast(rows).where(until_eight) for rows in (hours, changed))
+    assert_rows(after.drop("actual_delay"), before.drop("actual_delay"))
 
 
 def test_late_trip_classifier(spark, tables_dir):

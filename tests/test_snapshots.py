@@ -122,7 +122,8 @@ def test_damage_deep_inside_rejects_the_snapshot_but_bad_text_and_unknown_fields
 
 
 def test_zero_delays_can_be_kept(spark):
-    decoded = decode(spark, wire.encode({"entity": [{"trip_update": {"stop_time_update": [{"arrival": {"delay": 0}}]}}]}))
+    on_time = {"trip_update": {"stop_time_update": [{"arrival": {"delay": 0}}]}}
+    decoded = decode(spark, wire.encode({"entity": [on_time]}))
     assert_rows(normalize(decoded).select("delay_seconds"), [(None,)])
     assert_rows(normalize(decoded, keep_zero_delay=True).select("delay_seconds"), [(0,)])
 

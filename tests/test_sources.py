@@ -80,7 +80,8 @@ def test_warehouse_addresses():
     assert open_warehouse("hdfs://cluster/tables") == FolderWarehouse("hdfs://cluster/tables")
     url = "jdbc:postgresql://db.example/transit"
     assert open_warehouse(url).table_options("gold") == {"url": url, "dbtable": "gold"}
-    assert open_warehouse("connector:bigquery?dataset=rail").table_options("gold") == {"dataset": "rail", "table": "gold"}
+    bigquery = open_warehouse("connector:bigquery?dataset=rail")
+    assert bigquery.table_options("gold") == {"dataset": "rail", "table": "gold"}
     assert "made-up" not in repr(open_warehouse("connector:snowflake?sfPassword=made-up"))
 
 

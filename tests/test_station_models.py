@@ -78,7 +78,8 @@ def test_daily_models_are_added_as_their_dates_begin(spark, awkward_dir, at):
     stepwise, at_once = at("stepwise", "at_once")
     early = records(station_training.store_daily_models(spark, *history, stepwise, dt.date(2025, 11, 2)))
     assert sorted(row["model_date"] for row in early) == [dt.date.min, dt.date(2025, 11, 2)]
-    assert_rows(*(station_training.store_daily_models(spark, *history, path, dt.date.max) for path in (stepwise, at_once)))
+    final = [station_training.store_daily_models(spark, *history, path, dt.date.max) for path in (stepwise, at_once)]
+    assert_rows(*final)
 
 
 def least_absolute_error(x: np.ndarray, y: np.ndarray) -> float:
@@ -107,7 +108,12 @@ def test_least_absolute_delay_fit(spark, tables_dir):
 
 @pytest.mark.parametrize(
     "points",
-    [[(3, 1.0)], [(5, 1.0), (5, 2.0), (5, 90.0)], [(1, 0.1), (2, 0.2), (7, 0.7)], [(1, 1.0), (2, 2.0)] * 9 + [(3, 1e6)]],
+    [
+        [(3, 1.0)],
+        [(5, 1.0), (5, 2.0), (5, 90.0)],
+        [(1, 0.1), (2, 0.2), (7, 0.7)],
+        [(1, 1.0), (2, 2.0)] * 9 + [(3, 1e6)],
+    ],
     ids=["one row", "constant feature", "exact line", "wild outlier"],
 )
 def test_least_absolute_fit_of_degenerate_points(spark, points):
@@ -136,7 +142,7 @@ def test_station_profile_clusters(spark, sample_dir):
     by_station = events.groupby("station").delay
     bands = events.groupby(["station", events.hour // 4]).delay.mean().unstack()
     profiles = bands.sub(by_station.mean(), axis=0).fillna(0)[by_station.size() >= 24]
-    result = stations.station_profile_clusters(spark, sample_dir).toArrow().to_pandas().set_index("station").sort_index()
+    result = stations.station_profile_clusters(spark, sample_dir).toPandas().set_index("station").sort_index()
     assert result.num_events.to_dict() == by_station.size()[profiles.index].to_dict()
     assert set(result.cluster) == {0, 1, 2, 3}
     centres = profiles.groupby(result.cluster).mean().to_numpy()
