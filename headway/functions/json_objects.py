@@ -39,7 +39,9 @@ def with_body(messages: DataFrame, names: Iterable[str] | None = None) -> DataFr
     It holds the members in ``names`` for `member`, or without them every member for `all_members`.
     """
     shape = MapType(TEXT, TEXT) if names is None else record(**{_MARK + name: TEXT for name in names}, end=TEXT)
-    marked = _replace_all(F.try_validate_utf8(F.col("value").cast("string")), *_ESCAPES, ('"', '"' + _MARK))
+    text = F.col("value").cast("string")
+    unescaped = F.when(text.contains('\\"'), _replace_all(text, *_ESCAPES)).otherwise(text)
+    marked = _replace_all(F.try_validate_utf8(unescaped), ('"', '"' + _MARK))
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     parsed = F.from_json(wrapped, record(items=ArrayType(shape), broken=TEXT), _STRICT)
     is_whole = F.col("body.broken").isNull() & F.get("body.items", 1)["end"].isNotNull()

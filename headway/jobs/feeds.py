@@ -12,10 +12,14 @@ from headway.operators.event_validation import rejected_rows, valid_rows, valida
 from headway.operators.feed_decoding import decode_snapshots
 from headway.schemas import DECODED_SNAPSHOT, FEED_EVENT, FEED_SNAPSHOT, MESSAGE, MESSAGE_KEY
 from headway.sources.channels import Channel, read_messages
-from headway.sources.layers import check_paths, replace_layer
+from headway.sources.layers import check_paths, replace_layer, spread_single_file
 from headway.sources.workspace import cached
 
 
+def _read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    return spread_single_file(spark.read.schema(FEED_SNAPSHOT).parquet(path), path)
+
+
 def _undecodable(decoded: DataFrame) -> DataFrame:
     broken = decoded.where(F.col("decode_error").isNotNull())
     return broken.select(*FEED_SNAPSHOT.names, F.col("decode_error").alias("reason"))
@@ -41,7 +45,7 @@ def valid_and_rejected(messages: DataFrame) -> Iterator[tuple[DataFrame, DataFra
 def archive_snapshots(spark: SparkSession, snapshots_path: str, decoded_path: str, rejects_path: str) -> DataFrame:
     """Replace the archive of decoded snapshots, with all their stops, and set the undecodable ones aside."""
     check_paths(spark, snapshots=snapshots_path, decoded=decoded_path, rejects=rejects_path)
-    with cached(decode_snapshots(spark.read.schema(FEED_SNAPSHOT).parquet(snapshots_path))) as decoded:
+    with cached(decode_snapshots(_read_snapshots(spark, snapshots_path))) as decoded:
         replace_layer(_undecodable(decoded), rejects_path)
         sound = decoded.where(F.col("decode_error").isNull())
         return replace_layer(sound.select(*DECODED_SNAPSHOT.names), decoded_path)
@@ -61,7 +65,7 @@ def extract_events(
 ) -> DataFrame:
     """Replace a lake table with the validated events of binary snapshots, and set the rest aside."""
     check_paths(spark, snapshots=snapshots_path, events=events_path, rejects=rejects_path)
-    snapshots = spark.read.schema(FEED_SNAPSHOT).parquet(snapshots_path)
+    snapshots = _read_snapshots(spark, snapshots_path)
     with events_and_rejects(snapshots, keep_zero_delay) as (events, rejects):
         replace_layer(rejects, rejects_path)
         return replace_layer(events, events_path)

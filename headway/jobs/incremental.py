@@ -12,7 +12,7 @@ from headway.operators.event_validation import valid_events
 from headway.schemas import DOUBLE, LONG, MESSAGE_KEY, STATION_EVENT, STATION_EVENT_KEY, TEXT, TIME, record
 from headway.sources.channels import Channel, read_messages
 from headway.sources.layers import check_paths, read_layer, replace_layer, replace_partitions
-from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, by_day, by_hash
+from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, Layout, MergeTable, by_day, by_hash
 from headway.sources.workspace import cached, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -28,9 +28,14 @@ RUNNING_GOLD = record(
 )
 
 
+def by_event_day() -> Layout:
+    """The day of a station event's ``timestamp``. A copy shares it, so a load checks only its own days."""
+    return by_day(utc_date(from_epoch(F.col("timestamp"))))
+
+
 def silver_table(spark: SparkSession, path: str) -> InsertOnlyTable:
-    """Silver laid out by event day. A copy shares its original's day, so a load checks only its own days."""
-    return InsertOnlyTable(spark, path, STATION_EVENT, by_day(utc_date(from_epoch(F.col("timestamp")))))
+    """Silver in the layout that takes loads."""
+    return InsertOnlyTable(spark, path, STATION_EVENT, by_event_day())
 
 
 def gold_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> MergeTable:

@@ -10,7 +10,7 @@ from headway.functions.times import utc_date
 from headway.operators import quality, station_events
 from headway.schemas import STATION_EVENT
 from headway.sources.channels import Channel, publish, read_messages
-from headway.sources.layers import check_paths, replace_layer
+from headway.sources.layers import check_paths, replace_layer, spread_single_file
 from headway.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,10 @@ def check_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     gold = spark.read.parquet(gold_path)
     sample = "\n".join(str(row.asDict()) for row in gold.take(PREVIEW_ROWS))
     log.info("Gold at %s:\n%s%s", gold_path, gold.schema.treeString(), sample)
-    return station_events.rows_per_station(gold)
+    counts = station_events.rows_per_station(gold)
+    if repeated := counts.where(F.col("row_count") > 1).count():
+        log.warning("%d stations stand more than once in %s", repeated, gold_path)
+    return counts
 
 
 def refresh_layers(
@@ -129,7 +132,8 @@ def keep_rejected_messages(spark: SparkSession, source: Channel | str, dead_lett
 def publish_events(spark: SparkSession, layer_path: str, destination: Channel | str) -> None:
     """Replay the events of bronze or silver into a topic, as unkeyed JSON messages."""
     check_paths(spark, layer=layer_path)
-    publish(station_events.to_messages(spark.read.parquet(layer_path)), destination)
+    events = spread_single_file(spark.read.parquet(layer_path), layer_path)
+    publish(station_events.to_messages(events), destination)
 
 
 def compact_bronze(spark: SparkSession, bronze_path: str, compacted_path: str) -> DataFrame:

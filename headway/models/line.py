@@ -6,6 +6,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators.merging import join_summary
 from headway.schemas import DOUBLE, LONG, record
 from headway.sources import filesystem
 from headway.sources.workspace import small_frame
@@ -69,7 +70,7 @@ def fit_lines_with_error(rows: DataFrame, x: str, y: str, keys: Sequence[str]) -
     """`fit_lines` with ``mae``, the mean absolute error of each line on its own group."""
     error = F.col(y) - (F.col("intercept") + F.col("slope") * F.col(x))
     return (
-        rows.join(fit_lines(rows, x, y, keys), list(keys))
+        join_summary(rows, fit_lines(rows, x, y, keys), keys)
         .groupBy(*keys, *LINE.names)
         .agg(F.avg(F.abs(error)).alias("mae"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headway.functions.times import MICROS
 from headway.operators.feed_decoding import decode_snapshots
 from headway.operators.feed_events import belongs_to_feed
+from headway.operators.merging import join_summary
 from headway.operators.sessions import sessionize
 from headway.schemas import ALERTS_FEED, TRIPS_FEED
 from headway.sources.workspace import materialize
@@ -40,7 +41,7 @@ def audit_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(F.col("entities") == 0, "empty")
         .otherwise("ok")
     )
-    return summaries.join(first_served, ["feed", "digest"], "left").select(
+    return join_summary(summaries, first_served, ["feed", "digest"]).select(
         "snapshot_id", status.alias("status"), "entities", "ignored_entities"
     )
 

@@ -1,7 +1,7 @@
 """Graph algorithms on an edge table with ``src`` and ``dst``, as joins and aggregates.
 
 Each runs until it has converged, and cuts its lineage with checkpoints on the way. Neighbours are only
-ever aggregated, never listed, so a hub needs no more memory than any other node.
+ever aggregated, never listed, and joins are null-safe so that Spark can split a hub (see `join_summary`).
 """
 
 from functools import reduce
@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators.merging import join_null_safe, join_summary
 from headway.sources.workspace import materialize, spool
 
 # How many steps a walk or a search takes between two checkpoints.
@@ -58,7 +59,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any ``node`` of ``sources`` to each node that can be reached."""
-    moves = spool(_with_stays(edges.select("src", "dst"), sources))
+    moves = spool(_moves(edges.select("src", "dst"), sources))
     size, stays = moves.count(), F.col("stays")
     nearest = F.min(F.col("hops") + F.when(stays, 0).otherwise(1)).alias("hops")
     newly_reached = F.bool_and(~stays).alias("frontier")
@@ -66,21 +67,22 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while not reached.where("frontier").isEmpty():
         reached = _partitioned(reached, size)
         for _ in range(STEPS_PER_CYCLE):
-            taken = reached.join(moves, F.col("node") == F.col("src")).where(stays | F.col("frontier"))
+            taken = join_null_safe(reached, moves, ["node"]).where(stays | F.col("frontier"))
             reached = taken.groupBy(F.col("dst").alias("node")).agg(nearest, newly_reached)
         reached = materialize(reached)
     return reached.drop("frontier")
 
 
-def _with_stays(edges: DataFrame, *more_nodes: DataFrame) -> DataFrame:
-    """``edges``, and for each node a move on which it ``stays``.
+def _moves(edges: DataFrame, *more_nodes: DataFrame) -> DataFrame:
+    """A move from a ``node`` to ``dst`` along each of ``edges``, and for each node a move on which it ``stays``.
 
     Staying moves carry a node's state through a step. A union would do the same, but would use the state
     twice and so double the plan with every step.
     """
     nodes = reduce(DataFrame.unionByName, more_nodes, edges.select(F.explode(F.array("src", "dst")).alias("node")))
-    in_place = nodes.distinct().select("node", "node", F.lit(True)).toDF("src", "dst", "stays")
-    return edges.withColumn("stays", F.lit(False)).unionByName(in_place, allowMissingColumns=True)
+    in_place = nodes.distinct().withColumns({"dst": F.col("node"), "stays": F.lit(True)})
+    along = edges.withColumnRenamed("src", "node").withColumn("stays", F.lit(False))
+    return along.unionByName(in_place, allowMissingColumns=True)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -94,9 +96,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    moves = spool(_with_stays(edges.join(outflow, "src").select("src", "dst", share)).fillna(0.0, ["share"]))
+    shares = join_summary(edges, outflow, ["src"]).select("src", "dst", share)
+    moves = spool(_moves(shares).fillna(0.0, ["share"]))
     size = moves.count()
-    state = moves.where("stays").select("src", F.lit(0.0), F.lit(1.0)).toDF("node", "visits", "residual")
+    state = moves.where("stays").select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
     steps = [F.col(f"step_{index}") for index in range(STEPS_PER_CYCLE + 1)]
     allowance = 1.0
     while True:
@@ -122,7 +125,7 @@ def _walk(moves: DataFrame, state: DataFrame) -> DataFrame:
     for index in range(STEPS_PER_CYCLE):
         carried.append(F.expr(f"max(if(stays, step_{index}, NULL)) AS step_{index}"))
         arriving = F.expr(f"sum(share * step_{index}) AS step_{index + 1}")
-        walk = walk.join(moves, F.expr("node = src")).groupBy(F.col("dst").alias("node")).agg(*carried, arriving)
+        walk = join_null_safe(walk, moves, ["node"]).groupBy(F.col("dst").alias("node")).agg(*carried, arriving)
     return walk
 
 

@@ -1,4 +1,4 @@
-"""Combining stored rows with changes, by keys in which null matches null."""
+"""Joining rows with their changes or their summaries, by keys in which null matches null."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each of ``rows`` with the one ``summary`` row of its key, in a join that Spark can split for a hot key.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for it and nothing after it
+    relies on its partitioning. A plain join would reuse the partitioning of the summary's aggregate and
+    leave a hot key in one task. Null-safe keys hash differently, which meets both conditions.
+    """
+    return join_null_safe(rows, summary, keys)
+
+
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of each changed key replaced by that key's ``changes``."""
     return join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)

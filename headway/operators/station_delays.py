@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.text import folded_name
 from headway.functions.times import HOUR, MINUTE, utc_date, utc_hour
+from headway.operators.merging import join_summary
 from headway.operators.sessions import sessionize
 from headway.operators.station_events import dated
 from headway.operators.time_ranges import range_totals
@@ -58,12 +59,12 @@ def worst_stations(silver: DataFrame, places: int = 10, min_events: int = 3) ->
 
 def rolling_delay(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Each dated event with the count and mean delay of its station in the ``seconds`` strictly before."""
-    events = silver.withColumn("second", F.unix_seconds("event_time")).where(F.col("second").isNotNull())
+    events = dated(silver).withColumn("second", F.unix_seconds("event_time"))
     series = events.groupBy("station", "second").agg(
         F.count("*").alias("events"), F.sum("delay_minutes").alias("delay")
     )
     prior = range_totals(series, ["station"], ["events", "delay"], {"prior": (-seconds, -1)})
-    return events.join(prior, ["station", "second"]).select(
+    return join_summary(events, prior, ["station", "second"]).select(
         *STATION_EVENT.names, "prior_events", F.try_divide("prior_delay", "prior_events").alias("prior_avg_delay")
     )
 
@@ -121,7 +122,7 @@ def delay_outliers(silver: DataFrame, spreads: int = 3) -> DataFrame:
     low, high = F.col("q1").cast("long"), F.col("q3").cast("long")
     margin = spreads * (high - low)
     return (
-        silver.join(quartiles, "station")
+        join_summary(silver, quartiles, ["station"])
         .where(~F.col("delay_minutes").between(low - margin, high + margin))
         .select(*STATION_EVENT_KEY, "q1", "q3")
     )
@@ -187,4 +188,4 @@ def name_variants(silver: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") > 1)
     )
-    return spellings.join(groups, "name").select("station", "main_station", "num_events", "group_events")
+    return join_summary(spellings, groups, ["name"]).select("station", "main_station", "num_events", "group_events")

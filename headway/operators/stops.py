@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.times import utc_date
 from headway.operators import graphs
+from headway.operators.merging import join_summary
 from headway.schemas import TRIPS_FEED
 from headway.sources.workspace import spool
 
@@ -70,7 +71,7 @@ def forecast_error(decoded: DataFrame) -> DataFrame:
     finals = estimates.groupBy(*arrival).agg(F.max(F.struct("fetched_at", "delay")).alias("final"))
     error = F.col("delay") - F.col("final.delay")
     return (
-        estimates.join(finals, arrival)
+        join_summary(estimates, finals, arrival)
         .where(F.col("fetched_at") < F.col("final.fetched_at"))
         .groupBy("stops_ahead")
         .agg(
@@ -107,7 +108,7 @@ def network_components(decoded: DataFrame) -> DataFrame:
     components = stops.groupBy("label").agg(
         F.min("stop_id").alias("component"), F.count("*").alias("component_stops")
     )
-    return stops.join(components, "label").drop("label")
+    return join_summary(stops, components, ["label"]).drop("label")
 
 
 def stop_importance(decoded: DataFrame) -> DataFrame:

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import feed_audits, topic_audits
-from headway.sources.tables import read_table
+from headway.sources.tables import read_table, read_topic
 
 
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic against bronze by event date: copies, replays, and events that have not landed."""
-    bronze, messages = read_table(spark, sf_dir, "bronze_events"), read_table(spark, sf_dir, "station_messages")
+    bronze, messages = read_table(spark, sf_dir, "bronze_events"), read_topic(spark, sf_dir, "station_messages")
     return topic_audits.reconcile(bronze, messages)
 
 
 def station_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys and value types that senders really use, and when each was first and last seen."""
-    return topic_audits.schema_drift(read_table(spark, sf_dir, "station_messages"))
+    return topic_audits.schema_drift(read_topic(spark, sf_dir, "station_messages"))
 
 
 def ingest_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late station events reach the topic, by arrival date."""
-    return topic_audits.lateness(read_table(spark, sf_dir, "station_messages"))
+    return topic_audits.lateness(read_topic(spark, sf_dir, "station_messages"))
 
 
 def feed_snapshot_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.jobs import feeds, incremental, warehouse
-from headway.operators.event_validation import validate_messages
 from headway.operators.feature_lines import LINE_KEY, parse_lines
 from headway.operators.merging import join_null_safe
-from headway.schemas import MESSAGE_KEY, ROUTE_FEATURES, ROUTE_KEY
+from headway.schemas import ROUTE_FEATURES, ROUTE_KEY
 from headway.sources.tables import read_table, table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import new_paths
@@ -37,8 +36,8 @@ def normalize_decoded_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_event_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each feed message meets the event schema, and which fields do not."""
-    validated = validate_messages(read_table(spark, sf_dir, "feed_messages"))
-    return validated.select(*MESSAGE_KEY, (F.size("violations") == 0).alias("valid"), "violations")
+    outputs = new_paths(spark, "events", "rejects")
+    return feeds.sort_out_messages(spark, table_path(sf_dir, "feed_messages"), *outputs)
 
 
 def route_hourly_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.models import station_model, station_profiles
 from headway.operators import station_delays
 from headway.operators.station_events import accepted_events, distinct_events
-from headway.sources.tables import read_table
+from headway.sources.tables import read_table, read_topic
 
 
 def _silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def station_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def station_delay_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each station's delays in the topic have moved from those in its history."""
-    recent = distinct_events(accepted_events(read_table(spark, sf_dir, "station_messages")))
+    recent = distinct_events(accepted_events(read_topic(spark, sf_dir, "station_messages")))
     return station_delays.delay_drift(_silver(spark, sf_dir), recent)
 
 

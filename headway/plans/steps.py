@@ -15,7 +15,7 @@ from headway.operators.feature_lines import good_lines
 from headway.sources.channels import publish, stream_messages, stream_table
 from headway.sources.csv_files import replace_csv
 from headway.sources.layers import read_layer, replace_layer
-from headway.sources.tables import read_table, table_path
+from headway.sources.tables import read_table, read_topic, table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import new_paths
 from headway.streaming.running import CATCH_UP, parquet_writer, run_stream
@@ -54,7 +54,7 @@ def layer_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_station_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three fields of every station message, null where they are absent or of the wrong type."""
-    parsed = station_events.parse_messages(read_table(spark, sf_dir, "station_messages"))
+    parsed = station_events.parse_messages(read_topic(spark, sf_dir, "station_messages"))
     return parsed.select(*schemas.MESSAGE_KEY, *schemas.STATION_EVENT_KEY)
 
 

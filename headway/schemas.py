@@ -32,7 +32,7 @@ def record(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-MESSAGE = record(msg_offset=LONG, msg_partition=LONG, broker_time=TIME, value=BYTES)
+MESSAGE = record(msg_offset=LONG, msg_partition=LONG, broker_time=TIME, msg_key=TEXT, value=BYTES)
 OUTGOING_MESSAGE = record(msg_key=TEXT, value=BYTES)
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 

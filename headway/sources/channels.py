@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from headway import schemas
 from headway.sources import filesystem
+from headway.sources.layers import spread_single_file
 
 KAFKA, PARQUET, TEXT, BINARY = "kafka", "parquet", "text", "binaryFile"
 
@@ -53,27 +54,31 @@ def stream_table(spark: SparkSession, source: Channel | str, schema: StructType)
     """Stream the files of ``source`` from the oldest, taking new ones as they land."""
     channel = open_channel(source)
     path = channel.location
-    if filesystem.is_file(spark, path):
+    # Subfolders may appear at any time, so their names are read only if they hold one of the columns.
+    folders_matter = filesystem.any_match(spark, f"{path}/{{{','.join(schema.names)}}}=*")
+    if filesystem.file_size(spark, path) is not None:
         # File streams accept a folder or a pattern, but not the plain name of one file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.format(channel.format).schema(schema).options(**channel.options).load(path)
+    reader = spark.readStream.format(channel.format).schema(schema).option("recursiveFileLookup", not folders_matter)
+    return reader.options(**channel.options).load(path).select(*schema.names)
 
 
 def stream_messages(spark: SparkSession, source: Channel | str) -> DataFrame:
     """Stream a topic, or its Parquet archive, from the earliest offset as `schemas.MESSAGE` rows."""
     channel = open_channel(source)
     if channel.format != KAFKA:
-        return stream_table(spark, _archive(channel), schemas.MESSAGE)
-    return from_kafka_records(spark.readStream.format(KAFKA).options(**subscription(channel)).load())
+        return spread_single_file(stream_table(spark, _archive(channel), schemas.MESSAGE), channel.location)
+    return from_kafka_records(spark.readStream.format(KAFKA).options(**subscription(spark, channel)).load())
 
 
 def read_messages(spark: SparkSession, source: Channel | str) -> DataFrame:
     """What a topic, or its Parquet archive, holds now, as `schemas.MESSAGE` rows."""
     channel = open_channel(source)
     if channel.format != KAFKA:
-        return spark.read.schema(schemas.MESSAGE).options(**channel.options).parquet(_archive(channel).location)
-    return from_kafka_records(spark.read.format(KAFKA).options(**subscription(channel)).load())
+        archive = spark.read.schema(schemas.MESSAGE).options(**channel.options).parquet(_archive(channel).location)
+        return spread_single_file(archive.select(*schemas.MESSAGE.names), channel.location)
+    return from_kafka_records(spark.read.format(KAFKA).options(**subscription(spark, channel)).load())
 
 
 def _archive(channel: Channel) -> Channel:
@@ -82,16 +87,16 @@ def _archive(channel: Channel) -> Channel:
     return channel
 
 
-def subscription(channel: Channel) -> dict[str, str]:
-    """The options with which Spark reads the Kafka ``channel``."""
-    return {"subscribe": channel.location, "startingOffsets": "earliest", **channel.options}
+def subscription(spark: SparkSession, channel: Channel) -> dict[str, str]:
+    """The options with which Spark reads the Kafka ``channel``, splitting a busy partition over tasks."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {"subscribe": channel.location, "startingOffsets": "earliest", "minPartitions": tasks, **channel.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as `schemas.MESSAGE` rows."""
-    return records.select("offset", F.col("partition").cast("long"), "timestamp", "value").toDF(
-        *schemas.MESSAGE.names
-    )
+    columns = "offset", F.col("partition").cast("long"), "timestamp", F.col("key").cast("string"), "value"
+    return records.select(*columns).toDF(*schemas.MESSAGE.names)
 
 
 def stream_snapshots(spark: SparkSession, source: Channel | str) -> DataFrame:
@@ -101,7 +106,7 @@ def stream_snapshots(spark: SparkSession, source: Channel | str) -> DataFrame:
     """
     channel = open_channel(source)
     if channel.format != BINARY:
-        return stream_table(spark, channel, schemas.FEED_SNAPSHOT)
+        return spread_single_file(stream_table(spark, channel, schemas.FEED_SNAPSHOT), channel.location)
     files = Channel(BINARY, channel.location, {"recursiveFileLookup": "true", **channel.options})
     return stream_table(spark, files, _BINARY_FILE).select(
         F.xxhash64("path").alias("snapshot_id"),

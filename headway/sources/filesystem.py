@@ -24,10 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether there is a single file at ``path``."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the single file at ``path``; None if it is a folder or missing."""
     storage, location = _locate(spark, path)
-    return storage.isFile(location)
+    return storage.getFileStatus(location).getLen() if storage.isFile(location) else None
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob ``pattern``."""
+    storage, location = _locate(spark, pattern)
+    return bool(storage.globStatus(location))
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from headway.sources import filesystem
 from headway.sources.workspace import small_frame
 
+# A rough size of a compressed Parquet row group, the least that one task reads.
+ROW_GROUP_BYTES = 16 * 2**20
+
 
 def check_paths(spark: SparkSession, **paths: str) -> None:
     """Refuse missing paths, and paths that overlap so that writing one would destroy another."""
@@ -28,6 +31,12 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Ready the ``rows`` at ``path`` for costly parsing, if they are one file too small to occupy all cores."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, filesystem.file_size(rows.sparkSession, path)
+    return rows.repartition(cores) if size is not None and size < cores * ROW_GROUP_BYTES else rows
+
+
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that leaves few files in each partition, and splits large partitions over tasks."""
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)

@@ -97,8 +97,9 @@ class InsertOnlyTable(PartitionedTable):
                 self.insert_unseen(rows, keys, load, self.partitions_of(rows))
             return
         # Narrowing the table to the load's keys first spares it a shuffle whenever Spark can broadcast the load.
-        seen = self.read(partitions or []).join(rows, list(keys), "left_semi")
-        unseen = rows.distinct().join(seen, list(keys), "left_anti")
+        distinct = rows.distinct()
+        seen = self.read(partitions or []).join(distinct, list(keys), "left_semi")
+        unseen = distinct.join(seen, list(keys), "left_anti")
         labelled = self._laid_out(unseen).withColumn("load", F.lit(load))
         writer = partitioned_writer(labelled, [self.layout.column]).partitionBy(self.layout.column, "load")
         writer.mode("append").parquet(self.path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headway import schemas
+from headway.sources.channels import read_messages
 
 TABLES = {
     "station_messages": schemas.MESSAGE,
@@ -27,3 +28,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def read_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the archived topic ``name``, ready to be parsed."""
+    return read_messages(spark, table_path(folder, name))

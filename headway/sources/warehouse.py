@@ -85,8 +85,7 @@ class FolderWarehouse(Warehouse):
         return by_day(parse_date(F.col("event_date").cast("string")))
 
     def _exists(self, spark: SparkSession, table: str) -> bool:
-        names = filesystem.child_names(spark, table_path(self.root, table))
-        return any(not name.startswith(("_", ".")) for name in names)
+        return filesystem.any_match(spark, f"{table_path(self.root, table)}/[^_.]*")
 
     def _check_columns(self, rows: DataFrame, table: str) -> None:
         stored = self.read(rows.sparkSession, table).dtypes

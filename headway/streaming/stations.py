@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.times import utc_date
-from headway.jobs.incremental import add_to_gold, gold_table, silver_table
+from headway.jobs.incremental import add_to_gold, by_event_day, gold_table, silver_table
 from headway.operators import topic_audits
 from headway.operators.station_delays import add_windows, delay_quantiles, sliding_windows
 from headway.operators.station_events import accepted_events, distinct_events
@@ -25,7 +25,7 @@ from headway.schemas import (
 from headway.sources import filesystem
 from headway.sources.channels import Channel, stream_messages, stream_table
 from headway.sources.layers import check_paths, read_layer, replace_layer
-from headway.sources.partitioned import DEFAULT_BUCKETS, MergeTable, by_day
+from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, by_day
 from headway.sources.workspace import cached
 from headway.streaming.running import (
     DEFAULT_TRIGGER,
@@ -39,6 +39,7 @@ from headway.streaming.running import (
 DELAY_WINDOW = record(
     station=TEXT, window_start=TIME, window_end=TIME, num_events=LONG, avg_delay=DOUBLE, max_delay=INT, total_delay=LONG
 )
+ALARM = record(station=TEXT, delay_minutes=INT, timestamp=DOUBLE, threshold=INT)
 
 # An alarm needs a delay above this share of the station's history.
 USUAL_SHARE = Fraction(99, 100)
@@ -138,20 +139,20 @@ def raise_alarms(
     """Append one alarm for each live event whose delay is above what is usual at its station.
 
     Thresholds come from bronze at the first start and are kept with the checkpoint, so a restart applies
-    the same ones. A station without history has the upper bound of the quality rule. Only alarms are
-    remembered to suppress retries.
+    the same ones. A station without history has the upper bound of the quality rule. The join runs inside
+    the batch, where Spark can split a busy station; in the plan of a stream it could not.
     """
     check_paths(spark, bronze=bronze_path, alarms=alarms_path, checkpoint=checkpoint_path)
-    alarms = (
-        accepted_events(stream_messages(spark, source))
-        .join(_thresholds(spark, bronze_path, f"{checkpoint_path}/thresholds"), "station", "left")
-        .fillna(MAX_DELAY_MINUTES, ["threshold"])
-        .where(F.col("delay_minutes") > F.col("threshold"))
-        .select(*STATION_EVENT_KEY, "threshold")
-        .dropDuplicates(list(STATION_EVENT_KEY))
-    )
-    run_stream(spark, parquet_writer(alarms, alarms_path), f"{checkpoint_path}/stream", trigger)
-    return read_layer(spark, alarms_path, alarms.schema)
+    thresholds = _thresholds(spark, bronze_path, f"{checkpoint_path}/thresholds")
+    alarms = InsertOnlyTable(spark, alarms_path, ALARM, by_event_day())
+
+    def handle(events: DataFrame, batch: str) -> None:
+        compared = events.join(thresholds, "station", "left").fillna(MAX_DELAY_MINUTES, ["threshold"])
+        alarms.insert_unseen(compared.where(F.col("delay_minutes") > F.col("threshold")), STATION_EVENT_KEY, batch)
+
+    writer = batch_writer(accepted_events(stream_messages(spark, source)), handle)
+    run_stream(spark, writer, f"{checkpoint_path}/stream", trigger)
+    return alarms.read()
 
 
 def _thresholds(spark: SparkSession, bronze_path: str, path: str) -> DataFrame:

@@ -36,7 +36,7 @@ def event(station: str, delay: int, timestamp: float) -> tuple:
 
 
 def message(offset: int, value: dict | bytes | None, arrival: float = MIDNIGHT) -> tuple:
-    return offset, offset % 3, instant(arrival), json.dumps(value).encode() if isinstance(value, dict) else value
+    return offset, offset % 3, instant(arrival), None, json.dumps(value).encode() if isinstance(value, dict) else value
 
 
 def station_message(offset: int, station: str, delay: int, timestamp: float, arrival: float = MIDNIGHT) -> tuple:

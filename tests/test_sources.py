@@ -87,16 +87,17 @@ def test_warehouse_addresses():
 
 def test_a_kafka_topic_is_read_from_its_earliest_offset(spark):
     topic = channels.open_channel("kafka://a.example:9092,b.example:9092/delays?maxOffsetsPerTrigger=10")
-    assert channels.subscription(topic) == {
+    assert channels.subscription(spark, topic) == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "delays",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "10",
     }
-    record = spark.sql("SELECT X'7B7D' AS value, 2 AS partition, 9L AS offset, timestamp_seconds(5) AS timestamp")
-    messages = channels.from_kafka_records(record)
+    columns = "binary('k') key, binary('{}') value, 2 partition, 9L offset, timestamp_seconds(5) timestamp"
+    messages = channels.from_kafka_records(spark.sql(f"SELECT {columns}"))
     assert messages.schema.toNullable() == schemas.MESSAGE
-    assert_rows(messages, [(9, 2, awkward.instant(5), b"{}")])
+    assert_rows(messages, [(9, 2, awkward.instant(5), "k", b"{}")])
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
