@@ -16,7 +16,7 @@ from headway.models.additive import AdditiveModel
 from headway.models.route_model import BASELINE_NUMBERS, LABEL, PREDICTION, TEST_DAYS
 from headway.models.route_search import DEFAULT_CANDIDATES, Candidate, SearchedModel
 from headway.operators.feature_lines import good_lines
-from headway.schemas import DOUBLE, LONG, TEXT, record
+from headway.schemas import DOUBLE, LONG, MODEL_RUN, TEXT, record
 from headway.sources import filesystem
 from headway.sources.csv_files import read_csv_lines, replace_csv
 from headway.sources.layers import check_paths
@@ -127,6 +127,7 @@ def _split(rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _last_route_run(spark: SparkSession, registry: Warehouse) -> Row | None:
+    registry.create_if_missing(spark, RUN_LOG, MODEL_RUN)
     runs = registry.read(spark, RUN_LOG).where(F.col("model_name") == route_model.MODEL_NAME)
     return runs.orderBy(F.desc("run_ts"), "mae").select("mae", "artifact_path").first()
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from headway.models.line import require_model
+from headway.models.line import read_model
 from headway.operators.merging import join_null_safe
 from headway.schemas import DOUBLE, INT, TEXT, record
 from headway.sources.workspace import materialize, small_frame, spool
@@ -62,8 +62,7 @@ class AdditiveModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
         """The model stored at ``path``."""
-        require_model(spark, path)
-        return cls.from_coefficients(spark.read.parquet(path))
+        return cls.from_coefficients(read_model(spark, path, COEFFICIENT))
 
     @classmethod
     def from_coefficients(cls, table: DataFrame) -> "AdditiveModel":

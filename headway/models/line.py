@@ -5,6 +5,7 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headway.operators.merging import join_summary
 from headway.schemas import DOUBLE, LONG, record
@@ -41,8 +42,7 @@ class Line:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Line":
         """The line stored at ``path``."""
-        require_model(spark, path)
-        return cls(*spark.read.parquet(path).select(*LINE.names).first())
+        return cls(*read_model(spark, path, LINE).first())
 
 
 def require_model(spark: SparkSession, path: str) -> None:
@@ -51,6 +51,15 @@ def require_model(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"There is no saved model at {path}; train one first")
 
 
+def read_model(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table of a saved model, which must be of the kind that has ``schema``."""
+    require_model(spark, path)
+    table = spark.read.parquet(path)
+    if table.columns != schema.names:
+        raise ValueError(f"{path} holds another kind of model, with the columns {table.columns}")
+    return table
+
+
 def fit_lines(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
     """The line of ``y`` on ``x`` in each group of ``keys``. Where ``x`` is constant it is flat, at the mean."""
     feature = F.col(x).cast("double")

@@ -8,6 +8,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -32,6 +33,9 @@ LAYOUT = {
     "Alert": [("cause", 6, "int32"), ("effect", 7, "int32")],
 }
 
+# Python objects take far more memory than the wire format, so a task converts this much at a time.
+SLICE_BYTES = 2**20
+
 # Tasks carry these functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,7 +52,7 @@ def decode_snapshots(snapshots: DataFrame, first_stop_only: bool = False) -> Dat
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         feed_message = _feed_message_class()
-        for batch in batches:
+        for batch in _in_slices(batches):
             contents = batch["content"].to_pylist()
             results = [_decode(feed_message, content, first_stop_only) for content in contents]
             kept = [content if error else None for content, (_, error) in zip(contents, results, strict=True)]
@@ -62,6 +66,16 @@ def decode_snapshots(snapshots: DataFrame, first_stop_only: bool = False) -> Dat
     return snapshots.mapInArrow(decode, schema.toNullable())
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start = filled = 0
+        for end, size in enumerate(pc.binary_length(batch["content"]).to_pylist(), 1):
+            filled += size or 0
+            if filled >= SLICE_BYTES or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, filled = end, 0
+
+
 def _feed_message_class() -> type:
     field_type = descriptor_pb2.FieldDescriptorProto
     scalars = {"bytes": field_type.TYPE_BYTES, "int32": field_type.TYPE_INT32}

@@ -14,6 +14,10 @@ from headway.sources.layers import spread_single_file
 
 KAFKA, PARQUET, TEXT, BINARY = "kafka", "parquet", "text", "binaryFile"
 
+# How much a micro-batch takes for each core, so that a long backlog is committed in steps.
+BATCH_BYTES_PER_CORE = 512 * 2**20
+BATCH_MESSAGES_PER_CORE = 5_000_000
+
 _BINARY_FILE = schemas.record(
     path=schemas.TEXT, modificationTime=schemas.TIME, length=schemas.LONG, content=schemas.BYTES
 )
@@ -61,6 +65,8 @@ def stream_table(spark: SparkSession, source: Channel | str, schema: StructType)
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.format(channel.format).schema(schema).option("recursiveFileLookup", not folders_matter)
+    if "maxfilespertrigger" not in map(str.lower, channel.options):
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return reader.options(**channel.options).load(path).select(*schema.names)
 
 
@@ -89,8 +95,14 @@ def _archive(channel: Channel) -> Channel:
 
 def subscription(spark: SparkSession, channel: Channel) -> dict[str, str]:
     """The options with which Spark reads the Kafka ``channel``, splitting a busy partition over tasks."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return {"subscribe": channel.location, "startingOffsets": "earliest", "minPartitions": tasks, **channel.options}
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "subscribe": channel.location,
+        "startingOffsets": "earliest",
+        "minPartitions": str(cores),
+        "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * cores),
+        **channel.options,
+    }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

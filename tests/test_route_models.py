@@ -14,6 +14,7 @@ from headway.jobs import route_training
 from headway.jobs.station_training import ModelRun
 from headway.models import forecasting
 from headway.models.additive import AdditiveModel, fit_additive
+from headway.models.line import Line
 from headway.models.route_model import BASELINE_CATEGORIES, BASELINE_NUMBERS, COUNTS, LABEL
 from headway.models.route_search import Candidate
 from headway.plans import models
@@ -157,6 +158,18 @@ def test_only_a_better_model_is_promoted(spark, sample_dir, at):
     assert lines.count() == lines.dropna().count() > 0
 
 
+def test_a_first_selection_needs_no_run_log(spark, awkward_dir, at):
+    features, candidates = table_path(awkward_dir, "route_hours"), [Candidate("ridge", "calendar", 1e4)]
+    report = route_training.select_route_model(spark, features, *at("warehouse", "versions"), candidates=candidates)
+    assert_rows(report.select("saved_model_logged_mae", "promoted"), [(None, False)])
+
+
+def test_a_station_model_is_not_taken_for_a_route_model(spark, at):
+    Line(1, 0.0, 0.0).save(spark, *at("model"))
+    with pytest.raises(ValueError, match="another kind of model"):
+        route_training.score_features(spark, *at("features", "model", "scored"))
+
+
 def test_next_hour_delay_forecast(spark, tables_dir):
     sql = f"""WITH hours AS (
             SELECT route_id, (event_date || ' ' || event_hour || ':00')::TIMESTAMPTZ AS hour_start, is_test,

@@ -10,7 +10,7 @@ import pytest
 
 from headway import schemas
 from headway.jobs import feeds as feed_jobs
-from headway.operators.feed_decoding import decode_snapshots
+from headway.operators.feed_decoding import SLICE_BYTES, decode_snapshots
 from headway.operators.feed_events import normalize
 from headway.plans import audits, feeds, streams
 from headway.sources.tables import read_table, table_path
@@ -121,6 +121,13 @@ def test_damage_deep_inside_rejects_the_snapshot_but_bad_text_and_unknown_fields
     assert_rows(decoded, [(0, "broken wire format", None), (1, None, ["a\ufffd"])])
 
 
+def test_large_snapshots_are_decoded_whole_and_stay_with_their_rows(spark):
+    padding = wire.field(99, bytes(SLICE_BYTES // 2))
+    contents = [padding + wire.encode({"entity": [{"id": "e"}] * count}) for count in range(40)]
+    decoded = decode(spark, *contents).selectExpr("snapshot_id", "size(entity)")
+    assert_rows(decoded, [(count, count) for count in range(40)])
+
+
 def test_zero_delays_can_be_kept(spark):
     on_time = {"trip_update": {"stop_time_update": [{"arrival": {"delay": 0}}]}}
     decoded = decode(spark, wire.encode({"entity": [on_time]}))
