@@ -11,8 +11,16 @@ from headway.operators import route_features, station_events
 from headway.operators.event_validation import valid_events
 from headway.schemas import DOUBLE, LONG, MESSAGE_KEY, STATION_EVENT, STATION_EVENT_KEY, TEXT, TIME, record
 from headway.sources.channels import Channel, read_messages
-from headway.sources.layers import check_paths, read_layer, replace_layer, replace_partitions
-from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, Layout, MergeTable, by_day, by_hash
+from headway.sources.layers import check_paths, read_layer, replace_partitions
+from headway.sources.partitioned import (
+    DEFAULT_BUCKETS,
+    InsertOnlyTable,
+    Layout,
+    MergeTable,
+    PartitionedTable,
+    by_day,
+    by_hash,
+)
 from headway.sources.workspace import cached, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -57,13 +65,12 @@ def merge_into_silver(spark: SparkSession, source: Channel | str, silver_path: s
     check_paths(spark, silver=silver_path)
     silver = silver_table(spark, silver_path)
     events = station_events.accepted_events(read_messages(spark, source), "broker_time")
-    arrivals = events.select(*STATION_EVENT.names, utc_date("broker_time").cast("string").alias("arrival"))
     with scratch_folder(spark) as folder:
-        loads = replace_layer(arrivals, folder, ["arrival"]).groupBy("arrival").agg(F.collect_set(silver.layout.value))
-        for arrival, days in sorted(loads.collect()):
-            load = read_layer(spark, f"{folder}/arrival={arrival}", STATION_EVENT)
-            silver.insert_unseen(load, STATION_EVENT_KEY, arrival, days)
-            log.info("Merged the messages of %s into %d days of silver", arrival, len(days))
+        loads = PartitionedTable(spark, folder, STATION_EVENT, by_day(utc_date("broker_time")))
+        loads.replace_partitions(events)
+        for arrival in sorted(loads.stored_partitions()):
+            silver.insert_unseen(loads.read([arrival]), STATION_EVENT_KEY, arrival)
+            log.info("Merged the messages of %s into silver", arrival)
     return silver.read_with_loads().select(*STATION_EVENT.names, F.col("load").try_cast("date").alias("loaded_on"))
 
 
@@ -117,7 +124,7 @@ def restate_route_features(
     with cached(valid_events(read_messages(spark, source), *MESSAGE_KEY)) as events:
         arrived = events.where(fetch_date.isNotNull())
         dates = late.partitions_of(arrived)
-        late.insert_unseen(arrived, MESSAGE_KEY, "restatement", dates)
+        late.insert_unseen(arrived, MESSAGE_KEY, "restatement")
     if dates:
         lake = spark.read.schema(schemas.FEED_EVENT).parquet(events_path).where(_stamped_near(dates))
         known = lake.select(*schemas.FEED_EVENT.names).unionByName(late.read(dates).drop(*MESSAGE_KEY))

@@ -85,13 +85,15 @@ def fit_additive(
     The first of ``categories`` should have the most levels; its effects hold the intercept. No value may
     be null. ``rows`` is read several times, so cache it if it is costly.
     """
-    table = rows.select(
-        *(F.col(name).cast("string") for name in categories),
-        *(F.col(name).cast("double") for name in (*numbers, label)),
-    )
+    table = rows.select(*categories, *(F.col(name).cast("double") for name in (*numbers, label)))
     sums = F.array(*(F.sum(name) for name in (*numbers, label)))
-    totals = table.groupBy(*categories[1:]).agg(F.count("*").alias("rows"), sums.alias("sums"))
-    cells = totals.where(F.col("rows") > 0).take(MAX_DENSE_CELLS + 1)
+    cells = (
+        table.groupBy(*categories[1:])
+        .agg(F.count("*").alias("rows"), sums.alias("sums"))
+        .where(F.col("rows") > 0)
+        .withColumns({name: F.col(name).cast("string") for name in categories[1:]})
+        .take(MAX_DENSE_CELLS + 1)
+    )
     if not cells:
         return None
     levels = sorted({(name, cell[name]) for cell in cells for name in categories[1:]})
@@ -120,8 +122,9 @@ def _fit_directly(
     effect_at = F.lit(np.append(level_effects, 0.0))
     of_levels = F.aggregate("mix", F.lit(0.0), lambda total, part: total + part["share"] * effect_at[part["index"]])
     explained = sum((slope * F.col("means")[at] for at, slope in enumerate(slopes)), of_levels)
-    absorbed = groups.select(F.lit(categories[0]), categories[0], F.col("means")[len(numbers)] - explained)
-    others = [(*level, effect) for level, effect in zip(levels, level_effects.tolist(), strict=True)]
+    level = F.col(categories[0]).cast("string")
+    absorbed = groups.select(F.lit(categories[0]), level, F.col("means")[len(numbers)] - explained)
+    others = [(*named, effect) for named, effect in zip(levels, level_effects.tolist(), strict=True)]
     effects = absorbed.toDF(*COEFFICIENT.names).unionByName(small_frame(table.sparkSession, others, COEFFICIENT))
     return AdditiveModel(categories, effects, dict(zip(numbers, slopes, strict=True)))
 
@@ -138,7 +141,7 @@ def _group_summaries(
     table: DataFrame, categories: Sequence[str], measures: Sequence[str], levels: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Per absorbed level: its rows, the means and covariances of ``measures``, and its ``mix`` of ``levels``."""
-    absorbed = categories[0]
+    absorbed, *dense = categories
     covariances = [F.covar_pop(*sorted((left, right))) for left in measures for right in measures]
     moments = table.groupBy(absorbed).agg(
         F.count("*").alias("rows"),
@@ -147,10 +150,10 @@ def _group_summaries(
     )
     numbered = [(*level, index) for index, level in enumerate(levels)]
     mixes = (
-        table.select(absorbed, _entries(categories[1:]))
-        .join(small_frame(table.sparkSession, numbered, record(term=TEXT, level=TEXT, index=INT)), ["term", "level"])
-        .groupBy(absorbed, "index")
+        table.groupingSets([[absorbed, name] for name in dense] or [[absorbed]], *categories)
         .count()
+        .select(absorbed, "count", _entries(dense))
+        .join(small_frame(table.sparkSession, numbered, record(term=TEXT, level=TEXT, index=INT)), ["term", "level"])
         .groupBy(absorbed)
         .agg(F.collect_list(F.struct("index", "count")).alias("counts"))
     )

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +17,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Create the session, or return the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("headway").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply, inside the block only, those of ``settings`` that the user has not chosen."""
+    supplied = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in supplied.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in supplied:
+            spark.conf.unset(key)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from headway.operators.merging import upserted
 from headway.sources import filesystem
-from headway.sources.layers import partitioned_writer, read_layer, replace_partitions
+from headway.sources.layers import read_layer, replace_partitions
 from headway.sources.workspace import cached, small_frame
 
 DEFAULT_BUCKETS = 16
@@ -67,6 +67,10 @@ class PartitionedTable:
         """The partitions that ``rows`` fall into: at most one per calendar day or hash bucket."""
         return [row[0] for row in rows.select(self.layout.value).distinct().collect()]
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Leave only ``rows`` in the partitions that they fall into."""
+        replace_partitions(self._laid_out(rows), self.path, self.layout.column)
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.column}={partition}"
 
@@ -83,26 +87,19 @@ class PartitionedTable:
 class InsertOnlyTable(PartitionedTable):
     """A table that admits each key once, and records in ``load`` which load brought it."""
 
-    def insert_unseen(
-        self, rows: DataFrame, keys: Sequence[str], load: str, partitions: Collection[str] | None = None
-    ) -> None:
+    def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: str) -> None:
         """Append one row for each key that the table lacks. ``keys`` are never null, and identify copies.
 
         Whatever part of a failed attempt was stored counts as seen, so any load can be run again.
-        A caller that knows the `partitions_of` the rows saves a pass by giving them.
         """
-        rows = rows.select(*self.schema.names)
-        if partitions is None and self.stored_partitions():
-            with cached(rows):
-                self.insert_unseen(rows, keys, load, self.partitions_of(rows))
+        distinct = rows.select(*self.schema.names).distinct()
+        if not self.stored_partitions():
+            self._append(distinct, load)
             return
-        # Narrowing the table to the load's keys first spares it a shuffle whenever Spark can broadcast the load.
-        distinct = rows.distinct()
-        seen = self.read(partitions or []).join(distinct, list(keys), "left_semi")
-        unseen = distinct.join(seen, list(keys), "left_anti")
-        labelled = self._laid_out(unseen).withColumn("load", F.lit(load))
-        writer = partitioned_writer(labelled, [self.layout.column]).partitionBy(self.layout.column, "load")
-        writer.mode("append").parquet(self.path)
+        with cached(distinct):
+            # Narrowing the table to the load's keys spares it a shuffle whenever the load can be broadcast.
+            seen = self.read(self.partitions_of(distinct)).join(distinct, list(keys), "left_semi")
+            self._append(distinct.join(seen, list(keys), "left_anti"), load)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that ``load`` inserted."""
@@ -113,6 +110,10 @@ class InsertOnlyTable(PartitionedTable):
         """All rows, each with the ``load`` that inserted it."""
         return read_layer(self.spark, self.path, StructType(list(self.schema)).add("load", "string"))
 
+    def _append(self, rows: DataFrame, load: str) -> None:
+        labelled = self._laid_out(rows).hint("rebalance", self.layout.column).withColumn("load", F.lit(load))
+        labelled.write.partitionBy(self.layout.column, "load").mode("append").parquet(self.path)
+
 
 class MergeTable(PartitionedTable):
     """A table whose rows change. Each merge takes effect exactly once, wherever its job is stopped.
@@ -155,7 +156,7 @@ class MergeTable(PartitionedTable):
             self._publish(staged, merge_id)
 
     def _publish(self, staged: str, merge_id: str) -> None:
-        replace_partitions(self._laid_out(self._read_folders([staged])), self.path, self.layout.column)
+        self.replace_partitions(self._read_folders([staged]))
         filesystem.touch(self.spark, f"{self.path}/_applied/{merge_id}")
 
     def _finish_interrupted(self) -> None:

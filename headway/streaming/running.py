@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from headway.session import default_settings
 from headway.sources.partitioned import MergeTable
 from headway.sources.workspace import cached
 
@@ -18,7 +19,7 @@ DEFAULT_TRIGGER = "5 seconds"
 CATCH_UP = "catch-up"
 
 # State that no watermark expires must not live on the heap. RocksDB keeps it on disk, and checkpoints
-# only what changed.
+# only what changed. A query copies these settings when it starts.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,7 +82,7 @@ def running(
     """
     paced = writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
     try:
-        with _state_on_disk(spark):
+        with default_settings(spark, _STATE_SETTINGS):
             query = paced.option("checkpointLocation", checkpoint_path).start()
         try:
             yield query
@@ -96,16 +97,3 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: s
     """Keep the query of ``writer`` `running` until it has caught up, is stopped or fails."""
     with running(spark, writer, checkpoint_path, trigger) as query:
         query.awaitTermination()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the user has not chosen. A query copies them when it starts."""
-    supplied = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in supplied.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in supplied:
-            spark.conf.unset(key)
