@@ -13,6 +13,7 @@ from headway.operators.feed_decoding import decode_snapshots
 from headway.schemas import DECODED_SNAPSHOT, FEED_EVENT, FEED_SNAPSHOT, MESSAGE, MESSAGE_KEY
 from headway.sources.channels import Channel, read_messages
 from headway.sources.layers import check_paths, replace_layer, spread_single_file
+from headway.sources.partitioned import DAY_PARTITION
 from headway.sources.workspace import cached
 
 
@@ -104,7 +105,7 @@ def validate_route_features(spark: SparkSession, features_path: str, strict: boo
 
 def read_route_gold(spark: SparkSession, path: str) -> DataFrame:
     """Gold Parquet with the columns that it has. An ``event_date`` read from folder names stays text."""
-    gold = spark.read.parquet(path)
+    gold = spark.read.parquet(path).drop(DAY_PARTITION)
     if dict(gold.dtypes).get("event_date") != "date":
         return gold
     others = [name for name in gold.columns if name != "event_date"]

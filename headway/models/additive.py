@@ -28,6 +28,7 @@ COLLINEAR_SHARE = 1e-10
 
 # Conjugate gradients stop when the squared gradient has fallen to this share of its first value.
 CONVERGED_SHARE = 1e-24
+MAX_GRADIENT_STEPS = 5_000
 
 # A number's slope has a null level.
 COEFFICIENT = record(term=TEXT, level=TEXT, coefficient=DOUBLE)
@@ -227,13 +228,17 @@ def _fit_iteratively(table: DataFrame, label: str, categories: Sequence[str], nu
     state = per_term(centred, F.sum(value * F.col(label)).alias("residual"), F.sum(value * value).alias("diagonal"))
     state = spool(state.withColumns({"solution": F.lit(0.0), "direction": preconditioned}))
     gradient = first_gradient = total(state, residual * preconditioned)
+    steps = 0
     while gradient > CONVERGED_SHARE * first_gradient:
+        steps += 1
+        if steps > MAX_GRADIENT_STEPS:
+            raise ArithmeticError(f"The fit of {label} did not converge in {MAX_GRADIENT_STEPS} steps")
         moved = as_model(state, "direction").predict(centred, "move")
         image = per_term(moved, F.sum(value * F.col("move")).alias("image"))
         state = spool(join_null_safe(state.drop("image"), image, ["term", "level"]))
-        step = gradient / total(state, direction * F.col("image"))
+        stride = gradient / total(state, direction * F.col("image"))
         state = state.withColumns(
-            {"solution": F.col("solution") + step * direction, "residual": residual - step * F.col("image")}
+            {"solution": F.col("solution") + stride * direction, "residual": residual - stride * F.col("image")}
         )
         gradient, previous = total(state, residual * preconditioned), gradient
         state = state.withColumn("direction", preconditioned + gradient / previous * direction)

@@ -41,6 +41,23 @@ def predict(rows: DataFrame, model: Line) -> DataFrame:
     return rows.where(F.col(FEATURE).isNotNull()).withColumn("predicted_delay", model.at(FEATURE))
 
 
+def request_coverage(requests: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per day, the requests that cannot be answered, and those outside the range that the model has seen."""
+    rows, feature = training_rows(gold), F.col(FEATURE)
+    seen = {"lowest": rows.agg(F.min(FEATURE)).scalar(), "highest": rows.agg(F.max(FEATURE)).scalar()}
+    return (
+        requests.withColumns(seen)
+        .groupBy(utc_date("requested_at").alias("request_date"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(feature.isNull()).alias("rejected"),
+            F.count_if(feature < F.col("lowest")).alias("below_training"),
+            F.count_if(feature > F.col("highest")).alias("above_training"),
+            (F.count_if(feature.between(F.col("lowest"), F.col("highest"))) / F.count("*")).alias("covered_share"),
+        )
+    )
+
+
 def least_absolute_fit(gold: DataFrame) -> DataFrame:
     """The line with the least ``mae``, beside the error of least squares. No row without training rows."""
     rows = training_rows(gold)

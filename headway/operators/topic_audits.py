@@ -92,3 +92,26 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
         .select(F.col("window.start").alias("hour_start"), "*", (F.col("out_of_range") == 0).alias("success"))
         .drop("window")
     )
+
+
+def partition_health(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its share of the load, the offsets missing from its range, and its rejects.
+
+    ``idle_seconds`` is how long before the topic's last message the partition fell silent.
+    """
+    first, last, newest = F.min("msg_offset"), F.max("msg_offset"), F.max(F.unix_micros("broker_time"))
+    return (
+        station_events.parse_messages(messages)
+        .groupBy("msg_partition")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count(station_events.rejection_reason()).alias("rejected"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - first + 1 - F.count("*")).alias("missing_offsets"),
+            newest.alias("newest"),
+        )
+        .withColumn("share", F.col("messages") / messages.agg(F.count("*")).scalar())
+        .withColumn("idle_seconds", (messages.agg(newest).scalar() - F.col("newest")) / MICROS)
+        .drop("newest")
+    )

@@ -86,6 +86,22 @@ def punctuality(events: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFram
     )
 
 
+def on_time_bias(events: DataFrame) -> DataFrame:
+    """Per day and route, the mean delay as gold reports it, and as it is once on-time updates count as 0."""
+    reported, overall = F.avg("delay_seconds"), F.avg(F.zeroifnull("delay_seconds"))
+    return (
+        with_fetch_time(trip_updates(events))
+        .groupBy(utc_date("fetched_at").alias("event_date"), "route_id")
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if(F.col("delay_seconds").isNull()).alias("updates_without_delay"),
+            reported.alias("reported_avg_delay"),
+            overall.alias("overall_avg_delay"),
+            (reported - overall).alias("bias_seconds"),
+        )
+    )
+
+
 def delay_quantiles(events: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of the reported delays of each route."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

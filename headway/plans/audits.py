@@ -22,6 +22,11 @@ def ingest_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic_audits.lateness(read_topic(spark, sf_dir, "station_messages"))
 
 
+def topic_partition_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether a partition of the station topic is overloaded, silent, missing offsets or full of rejects."""
+    return topic_audits.partition_health(read_topic(spark, sf_dir, "station_messages"))
+
+
 def feed_snapshot_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fetched snapshot graded as unknown, undecodable, stale, empty or sound."""
     return feed_audits.audit_snapshots(read_table(spark, sf_dir, "feed_snapshots"))

@@ -39,6 +39,13 @@ SELECT *, messages / sum(messages) OVER (PARTITION BY arrival_date) AS share FRO
     FROM (SELECT *, (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS lag FROM {ACCEPTED})
     GROUP BY ALL)"""
 
+TOPIC_PARTITION_HEALTH = f"""
+SELECT msg_partition, count(*) AS messages, count(*) - count(station) AS rejected,
+    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+    last_offset - first_offset + 1 - messages AS missing_offsets, count(*) / sum(count(*)) OVER () AS share,
+    (max(max(epoch_us(broker_time))) OVER () - max(epoch_us(broker_time))) / 1e6 AS idle_seconds
+FROM station_messages LEFT JOIN {ACCEPTED} USING (msg_partition, msg_offset, broker_time) GROUP BY msg_partition"""
+
 FEED_POLL_GAPS = """
 SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds FROM (
     SELECT feed, fetched_at AS gap_start, lead(fetched_at) OVER (PARTITION BY feed ORDER BY fetched_at) AS gap_end

@@ -72,6 +72,12 @@ def predict_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return station_training.answer_requests(spark, requests, model, predictions, rejects)
 
 
+def prediction_request_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each day's requests ask the unclamped station model to extrapolate."""
+    requests, gold = read_table(spark, sf_dir, "prediction_requests"), read_table(spark, sf_dir, "warehouse_stations")
+    return station_model.request_coverage(requests, gold)
+
+
 def bronze_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's predicted delay, after bronze was carried through gold, the warehouse and training."""
     outputs = new_paths(spark, "silver", "gold", "warehouse", "model", "metrics")

@@ -7,6 +7,17 @@ PREDICT_REQUESTS = f"""
 SELECT * FROM (SELECT request_id, num_events, {PREDICTED_DELAY} AS predicted_delay FROM prediction_requests)
 WHERE predicted_delay IS NOT NULL"""
 
+PREDICTION_REQUEST_COVERAGE = f"""
+SELECT timezone('UTC', requested_at)::DATE AS request_date, count(*) AS requests,
+    count(*) - count(num_events) AS rejected, count(*) FILTER (num_events < lowest) AS below_training,
+    count(*) FILTER (num_events > highest) AS above_training,
+    count(*) FILTER (num_events BETWEEN lowest AND highest) / count(*) AS covered_share
+FROM (
+    SELECT *, (SELECT min(num_events) FROM {TRAINING_ROWS}) AS lowest,
+        (SELECT max(num_events) FROM {TRAINING_ROWS}) AS highest
+    FROM prediction_requests)
+GROUP BY request_date"""
+
 BRONZE_TO_PREDICTIONS = f"""
 WITH gold AS ({STATION_METRICS}), line AS (SELECT {line_of("avg_delay", "num_events")} FROM gold)
 SELECT *, avg(abs(avg_delay - predicted_delay)) OVER () AS mae FROM (

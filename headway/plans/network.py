@@ -18,6 +18,11 @@ def route_punctuality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trips.punctuality(read_table(spark, sf_dir, "feed_events"))
 
 
+def route_on_time_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each route's daily mean delay is overstated because on-time trips are stored without one."""
+    return trips.on_time_bias(read_table(spark, sf_dir, "feed_events"))
+
+
 def route_delay_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median and tail delays of each route, which a mean and a maximum hide."""
     return trips.delay_quantiles(read_table(spark, sf_dir, "feed_events"))

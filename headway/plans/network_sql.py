@@ -38,6 +38,12 @@ SELECT day AS event_date, route_id, count(*) AS runs, count(*) FILTER (final_del
     on_time_runs / count(*) AS on_time_share, avg(final_delay) AS avg_final_delay
 FROM runs GROUP BY day, route_id"""
 
+ROUTE_ON_TIME_BIAS = f"""
+SELECT day AS event_date, route_id, count(*) AS updates, count(*) - count(delay_seconds) AS updates_without_delay,
+    avg(delay_seconds) AS reported_avg_delay, avg(coalesce(delay_seconds, 0)) AS overall_avg_delay,
+    reported_avg_delay - overall_avg_delay AS bias_seconds
+FROM {TIMED_TRIPS} GROUP BY day, route_id"""
+
 FREQUENT_DELAYED_STOPS = """
 SELECT stop_id, count(*) AS late_updates, (sum(count(*)) OVER ())::BIGINT AS total_late
 FROM feed_events WHERE event_type = 'TRIP_UPDATE' AND stop_id IS NOT NULL AND delay_seconds > 300

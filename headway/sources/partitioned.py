@@ -17,7 +17,7 @@ from headway.sources.layers import read_layer, replace_partitions
 from headway.sources.workspace import cached, small_frame
 
 DEFAULT_BUCKETS = 16
-UNDATED = "undated"
+DAY_PARTITION, UNDATED = "partition_day", "undated"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -32,7 +32,7 @@ class Layout:
 
 def by_day(date: Column) -> Layout:
     """One partition per date, and one for rows without a date."""
-    return Layout("day", F.coalesce(date.cast("string"), F.lit(UNDATED)))
+    return Layout(DAY_PARTITION, F.coalesce(date.cast("string"), F.lit(UNDATED)))
 
 
 def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
@@ -57,11 +57,12 @@ class PartitionedTable:
         return self._read_folders([self._folder(value) for value in stored])
 
     def stored_partitions(self) -> set[str]:
-        """The partitions that the table has."""
-        folders = [name.split("=", 1) for name in filesystem.child_names(self.spark, self.path) if "=" in name]
-        if any(column != self.layout.column for column, _ in folders):
+        """The partitions that the table has. Any other data in its folder would go unseen, so it is refused."""
+        names = [name for name in filesystem.child_names(self.spark, self.path) if not name.startswith(("_", "."))]
+        prefix = f"{self.layout.column}="
+        if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.path} is not laid out by {self.layout.column}")
-        return {value for _, value in folders}
+        return {name.removeprefix(prefix) for name in names}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one per calendar day or hash bucket."""

@@ -55,19 +55,20 @@ class FolderWarehouse(Warehouse):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.option("recursiveFileLookup", "true").parquet(table_path(self.root, table))
 
+    def create_if_missing(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        if not self._exists(spark, table):
+            self.append(small_frame(spark, [], schema), table)
+
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         spark, path = rows.sparkSession, table_path(self.root, table)
-        if mode != "overwrite" and self._exists(spark, table):
-            if mode == "ignore":
-                return
+        if mode == "append" and self._exists(spark, table):
             self._check_columns(rows, table)
         if "event_date" not in rows.columns:
-            rows.write.mode("overwrite" if mode == "overwrite" else "append").parquet(path)
+            rows.write.mode(mode).parquet(path)
             return
         layout = self._layout()
         writer = partitioned_writer(rows.withColumn(layout.column, layout.value), [layout.column])
-        writer.mode("overwrite" if mode == "overwrite" else "append").option("partitionOverwriteMode", "static")
-        writer.parquet(path)
+        writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
         if not self._exists(spark, table):
             # Without rows there is no partition, so an empty file has to carry the schema.
             small_frame(spark, [], rows.schema).write.parquet(f"{path}/{layout.column}={UNDATED}")

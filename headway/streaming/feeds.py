@@ -13,8 +13,8 @@ from headway.operators.event_validation import valid_events
 from headway.operators.merging import latest_per_key
 from headway.schemas import LONG, MESSAGE_KEY, TEXT, TIME, record
 from headway.sources.channels import Channel, open_channel, publish, stream_messages, stream_snapshots, stream_table
-from headway.sources.layers import check_paths, read_layer, replace_partitions
-from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, by_day, by_hash
+from headway.sources.layers import check_paths, read_layer
+from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, PartitionedTable, by_day, by_hash
 from headway.sources.workspace import cached
 from headway.streaming.running import (
     DEFAULT_TRIGGER,
@@ -148,13 +148,13 @@ def match_delays_with_alerts(
     check_paths(spark, context=context_path, checkpoint=checkpoint_path)
     stream = alerts.context_facts(stream_table(spark, events, schemas.FEED_EVENT))
     facts = MergeTable(spark, f"{checkpoint_path}/facts", stream.schema, by_day(utc_date(F.timestamp_seconds("cell"))))
+    context = PartitionedTable(spark, context_path, DELAY_IN_CONTEXT, by_day(utc_date("fetched_at")))
 
     def handle(rows: DataFrame, batch: str) -> None:
         with cached(alerts.condense_facts(rows)) as new:
             days = facts.partitions_of(new)
             facts.merge(new, lambda stored, added: alerts.condense_facts(stored.unionByName(added)), batch)
-        context = alerts.delays_in_context(facts.read(days))
-        replace_partitions(context.withColumn("day", utc_date("fetched_at")), context_path, "day")
+        context.replace_partitions(alerts.delays_in_context(facts.read(days)))
 
     run_stream(spark, batch_writer(stream, handle), f"{checkpoint_path}/stream", trigger)
-    return read_layer(spark, context_path, DELAY_IN_CONTEXT)
+    return context.read()

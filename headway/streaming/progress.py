@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import logging
 from dataclasses import astuple, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from headway.functions.times import MICROS
 from headway.operators.station_events import accepted_events
-from headway.schemas import DOUBLE, LONG, TEXT, TIME, record
+from headway.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, record
 from headway.sources.channels import KAFKA, Channel, open_channel, read_messages, stream_messages
 from headway.sources.layers import check_paths, read_layer
 from headway.sources.workspace import small_frame
@@ -58,12 +59,17 @@ class Reading:
 
 
 class IngestMonitor:
-    """Turns the progress reports of one running query into rows of a progress table."""
+    """Turns the progress reports of one running query into rows of a progress table.
+
+    Kafka reports its own backlog. That of a folder is its messages less those that the table has recorded,
+    so the table must cover every batch of the checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, query: StreamingQuery, source: Channel, path: str, stall_seconds: float):
         self._spark, self._query, self._source, self._path = spark, query, source, path
         self._patience = dt.timedelta(seconds=stall_seconds)
         self._quiet_since = dt.datetime.now(dt.UTC)
+        self._files, self._landed = set(), 0
         earlier = read_layer(spark, path, PROGRESS).where(F.col("query_id") == query.id)
         self._last_batch, self._consumed, self._backlog = earlier.agg(
             F.coalesce(F.max("batch_id"), F.lit(-1)),
@@ -78,7 +84,7 @@ class IngestMonitor:
             for progress in self._query.recentProgress
             if progress.batchId > self._last_batch and "addBatch" in progress.durationMs
         ]
-        landed = None if self._source.format == KAFKA else read_messages(self._spark, self._source).count()
+        landed = None if self._source.format == KAFKA else self._count_landed()
         readings = [self._committed(progress, landed) for progress in batches] or self._stalls(landed)
         for reading in readings:
             level = logging.WARNING if reading.status in ("stalled", "overloaded") else logging.INFO
@@ -88,6 +94,14 @@ class IngestMonitor:
             rows.hint("rebalance").write.mode("append").parquet(self._path)
             self._quiet_since = readings[-1].recorded_at
 
+    def _count_landed(self) -> int:
+        """The messages in the source folder, from the footers of the files that are new since the last call."""
+        new_files = set(read_messages(self._spark, self._source).inputFiles()) - self._files
+        if new_files:
+            self._landed += self._spark.read.schema(MESSAGE).parquet(*map(unquote, new_files)).count()
+            self._files |= new_files
+        return self._landed
+
     def _committed(self, progress: StreamingQueryProgress, landed: int | None) -> Reading:
         read, accepted = progress.observedMetrics["read"], progress.observedMetrics["accepted"]
         seconds = progress.durationMs["triggerExecution"] / 1_000

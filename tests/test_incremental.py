@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from headway.jobs import feeds, incremental, warehouse
+from headway.jobs import feeds, incremental, layers, warehouse
 from headway.plans import feeds_sql, layers_sql
 from headway.schemas import LONG, TEXT, record
 from headway.sources import partitioned
@@ -68,6 +68,12 @@ def test_a_table_refuses_another_layout(spark, tally):
         MergeTable(spark, tally.path, TALLY, by_hash("key", 4)).upsert(small_frame(spark, [("a", 5)], TALLY), ["key"])
 
 
+def test_messages_are_not_merged_into_a_silver_that_was_not_seeded_for_it(spark, awkward_dir, at):
+    layers.build_silver(spark, table_path(awkward_dir, "bronze_events"), *at("silver"))
+    with pytest.raises(ValueError, match="not laid out by partition_day"):
+        incremental.merge_into_silver(spark, table_path(awkward_dir, "station_messages"), *at("silver"))
+
+
 def test_a_load_inserts_only_unseen_keys(spark, at):
     table = InsertOnlyTable(spark, *at("seen"), TALLY, by_hash("key", 2))
     table.insert_unseen(small_frame(spark, [("a", 1), ("a", 1)], TALLY), ["key"], "first")
@@ -81,7 +87,7 @@ def test_a_silver_merge_that_stopped_midway_can_be_repeated(spark, awkward_dir,
     topic = table_path(awkward_dir, "station_messages")
     incremental.seed_silver(spark, table_path(awkward_dir, "bronze_events"), silver)
     incremental.merge_into_silver(spark, topic, silver)
-    next(Path(silver).glob("day=2025-11-02/load=2025-11-02/part-*")).unlink()
+    next(Path(silver).glob("partition_day=2025-11-02/load=2025-11-02/part-*")).unlink()
     merged = incremental.merge_into_silver(spark, topic, silver)
     assert_matches_sql(merged, layers_sql.SILVER_INCREMENTAL_MERGE, awkward_dir)
 
