@@ -64,7 +64,8 @@ def rolling_delay(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
         F.count("*").alias("events"), F.sum("delay_minutes").alias("delay")
     )
     prior = range_totals(series, ["station"], ["events", "delay"], {"prior": (-seconds, -1)})
-    return join_summary(events, prior, ["station", "second"]).select(
+    # There are nearly as many seconds as events, so neither side is worth broadcasting.
+    return join_summary(events, prior.hint("merge"), ["station", "second"]).select(
         *STATION_EVENT.names, "prior_events", F.try_divide("prior_delay", "prior_events").alias("prior_avg_delay")
     )
 

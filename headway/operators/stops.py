@@ -70,8 +70,9 @@ def forecast_error(decoded: DataFrame) -> DataFrame:
     )
     finals = estimates.groupBy(*arrival).agg(F.max(F.struct("fetched_at", "delay")).alias("final"))
     error = F.col("delay") - F.col("final.delay")
+    # Both sides are far larger than the nested table from which Spark would estimate them for a broadcast.
     return (
-        join_summary(estimates, finals, arrival)
+        join_summary(estimates, finals.hint("merge"), arrival)
         .where(F.col("fetched_at") < F.col("final.fetched_at"))
         .groupBy("stops_ahead")
         .agg(
