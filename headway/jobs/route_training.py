@@ -107,12 +107,14 @@ def select_route_model(
         rows_seen, mean = known.agg(F.count("*"), F.avg(LABEL)).first()
         winner_mae = route_search.mean_absolute_error(winner, holdout, mean)
         saved_mae = route_search.mean_absolute_error(_saved_model(last_run, known), holdout, mean)
+        promoted = winner_mae < saved_mae
+        path = f"{versions_path}/{now:%Y%m%dT%H%M%S%f}" if promoted else None
+        if promoted:
+            winner.save(path)
+            training_mae = route_search.mean_absolute_error(winner, known, mean)
+            run = ModelRun(now, route_model.MODEL_NAME, features_path, rows_seen, training_mae, path)
+            run.append_to_log(spark, registry)
 
-    promoted = winner_mae < saved_mae
-    path = f"{versions_path}/{now:%Y%m%dT%H%M%S%f}" if promoted else None
-    if promoted:
-        winner.save(path)
-        ModelRun(now, route_model.MODEL_NAME, features_path, rows_seen, winner_mae, path).append_to_log(spark, registry)
     log.info("Holdout error %.2f s against %.2f s for the saved model; promoted: %s", winner_mae, saved_mae, promoted)
     saved = (last_run.mae if last_run else None, saved_mae)
     report = []

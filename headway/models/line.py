@@ -60,11 +60,16 @@ def read_model(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table
 
 
+def line_slope(x: str, y: str) -> Column:
+    """An aggregate for the least-squares slope of ``y`` on ``x``, which is 0 where ``x`` is constant."""
+    feature = F.col(x).cast("double")
+    return F.when(F.min(feature) < F.max(feature), F.regr_slope(y, feature)).otherwise(0.0)
+
+
 def fit_lines(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
     """The line of ``y`` on ``x`` in each group of ``keys``. Where ``x`` is constant it is flat, at the mean."""
-    feature = F.col(x).cast("double")
-    slope = F.when(F.min(feature) < F.max(feature), F.regr_slope(y, feature)).otherwise(0.0)
-    intercept = F.avg(y) - slope * F.avg(feature)
+    slope = line_slope(x, y)
+    intercept = F.avg(y) - slope * F.avg(x)
     lines = rows.groupBy(*keys).agg(F.count("*"), slope, intercept).toDF(*keys, *LINE.names)
     return lines.where(F.col("rows_seen") > 0)
 

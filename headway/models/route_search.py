@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 
 from headway.functions.times import parse_date
 from headway.models.additive import AdditiveModel
-from headway.models.line import require_model
+from headway.models.line import line_slope, require_model
 from headway.models.parallel import fit_each
 from headway.models.route_model import COUNTS, LABEL
 from headway.sources import filesystem
 from headway.sources.workspace import cached, materialize
 
-# A route's offset is shrunk toward 0 as if it had this many further rows at the overall mean.
+# A route's own figures are shrunk toward 0 as if it had this many further rows that show no effect.
 PRIOR_ROWS = 10
 
 _HOURS = [f"hour_{hour}" for hour in range(24)]
-_INPUTS = ["route_offset", "weekend", *_HOURS, *COUNTS]
+_CALENDAR = ["route_offset", "weekend", *_HOURS]
+_INPUTS = [*_CALENDAR, *COUNTS, "route_alert_effect"]
 
-FEATURE_SETS = {"calendar": ["route_offset", "weekend", *_HOURS], "calendar_and_traffic": _INPUTS}
+# Each set of features extends the one before.
+FEATURE_SETS = {"calendar": _CALENDAR, "traffic": [*_CALENDAR, *COUNTS], "route_sensitivity": _INPUTS}
 
 # Each family's estimator for a penalty. For trees the penalty is the fewest rows that a leaf may hold.
 FAMILIES: dict[str, Callable[[float], Estimator]] = {
@@ -53,28 +55,28 @@ class Candidate:
         return Pipeline(stages=[slicer, FAMILIES[self.family](self.penalty).setLabelCol(LABEL)])
 
 
-DEFAULT_CANDIDATES = tuple(
-    Candidate(family, features, penalty)
-    for features in FEATURE_SETS
-    for family, penalty in [("ridge", 0.1), ("ridge", 20.0), ("lasso", 1.0), ("forest", 20.0)]
+DEFAULT_CANDIDATES = (
+    *(Candidate("ridge", features, penalty) for features in FEATURE_SETS for penalty in (0.1, 20.0)),
+    Candidate("lasso", "route_sensitivity", 1.0),
+    Candidate("forest", "route_sensitivity", 20.0),
 )
 
 
 @dataclass(frozen=True)
 class SearchedModel:
-    """A fitted candidate. Routes enter through a table of ``offsets``, so there can be any number."""
+    """A fitted candidate. Routes enter through a table of ``traits``, so there can be any number."""
 
-    offsets: DataFrame
+    traits: DataFrame
     regressor: PipelineModel
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction for filled features as ``output``. An unseen route counts as an average one."""
-        scored = self.regressor.transform(with_inputs(rows, self.offsets))
+        scored = self.regressor.transform(with_inputs(rows, self.traits))
         return scored.select(*rows.columns, F.col("prediction").alias(output))
 
     def save(self, path: str) -> None:
         """Store the model in the new folder ``path``."""
-        self.offsets.write.parquet(f"{path}/offsets")
+        self.traits.write.parquet(f"{path}/traits")
         self.regressor.save(f"{path}/regressor")
 
 
@@ -83,44 +85,51 @@ def load_route_model(spark: SparkSession, path: str) -> AdditiveModel | Searched
     require_model(spark, path)
     if not filesystem.exists(spark, f"{path}/regressor"):
         return AdditiveModel.load(spark, path)
-    return SearchedModel(spark.read.parquet(f"{path}/offsets"), PipelineModel.load(f"{path}/regressor"))
+    return SearchedModel(spark.read.parquet(f"{path}/traits"), PipelineModel.load(f"{path}/regressor"))
 
 
-def route_offsets(training: DataFrame) -> DataFrame:
-    """How far each route's mean delay lies above that of all ``training`` rows."""
-    routes = training.groupBy("route_id").agg(F.sum(LABEL).alias("total"), F.count("*").alias("rows"))
-    excess = F.col("total") - F.col("rows") * training.agg(F.avg(LABEL)).scalar()
-    return materialize(routes.select("route_id", (excess / (F.col("rows") + PRIOR_ROWS)).alias("route_offset")))
+def route_traits(training: DataFrame) -> DataFrame:
+    """How far each route's mean delay lies above that of all ``training`` rows, and how it rises with alerts."""
+    trust = F.count("*") / (F.count("*") + PRIOR_ROWS)
+    routes = training.groupBy("route_id").agg(
+        trust.alias("trust"),
+        F.avg(LABEL).alias("usual_delay"),
+        F.avg("alerts_count").alias("usual_alerts"),
+        (trust * line_slope("alerts_count", LABEL)).alias("alert_slope"),
+    )
+    offset = F.col("trust") * (F.col("usual_delay") - training.agg(F.avg(LABEL)).scalar())
+    return materialize(routes.select("route_id", offset.alias("route_offset"), "usual_alerts", "alert_slope"))
 
 
-def with_inputs(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+def with_inputs(rows: DataFrame, traits: DataFrame) -> DataFrame:
     """Add ``inputs``, the vector from which each candidate picks its features."""
     values = {
         "route_offset": F.zeroifnull("route_offset"),
+        "route_alert_effect": F.zeroifnull(F.col("alert_slope") * (F.col("alerts_count") - F.col("usual_alerts"))),
         "weekend": (F.weekday(parse_date(F.col("event_date"))) >= 5).eqNullSafe(True),
         **{name: F.col("event_hour") == hour for hour, name in enumerate(_HOURS)},
         **{name: F.col(name) for name in COUNTS},
     }
     vector = array_to_vector(F.array(*(values[name].cast("double") for name in _INPUTS)))
-    return rows.join(offsets, "route_id", "left").withColumn("inputs", vector)
+    return rows.join(traits, "route_id", "left").withColumn("inputs", vector)
 
 
 def fit_candidate(candidate: Candidate, training: DataFrame) -> SearchedModel:
     """Fit ``candidate`` to filled ``training`` rows."""
-    offsets = route_offsets(training)
-    with cached(with_inputs(training, offsets).select("inputs", LABEL)) as examples:
-        return SearchedModel(offsets, candidate.pipeline().fit(examples))
+    traits = route_traits(training)
+    with cached(with_inputs(training, traits).select("inputs", LABEL)) as examples:
+        return SearchedModel(traits, candidate.pipeline().fit(examples))
 
 
 def rank_candidates(
     candidates: Sequence[Candidate], training: DataFrame, validation: DataFrame
 ) -> list[tuple[Candidate, float]]:
     """Each candidate with its mean absolute error on ``validation`` when fitted to ``training``, best first."""
-    offsets = route_offsets(training)
+    traits = route_traits(training)
     evaluator = RegressionEvaluator(labelCol=LABEL, metricName="mae")
     with (
-        cached(with_inputs(training, offsets).select("inputs", LABEL)) as examples,
-        cached(with_inputs(validation, offsets).select("inputs", LABEL)) as unseen,
+        cached(with_inputs(training, traits).select("inputs", LABEL)) as examples,
+        cached(with_inputs(validation, traits).select("inputs", LABEL)) as unseen,
     ):
 
         def validate(candidate: Candidate) -> tuple[Candidate, float]:

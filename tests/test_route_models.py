@@ -128,14 +128,17 @@ def test_real_files_are_trained_on_and_scored_with_or_without_the_label(spark, a
     assert_rows(scored, [(2, "A", 10.0), (2, "B", 20.0), (4, "C", None)])
 
 
-def test_route_model_selection_ranks_all_candidates(spark, awkward_dir):
-    report = records(models.route_model_selection(spark, awkward_dir).orderBy("place"))
+def test_route_model_selection_finds_that_routes_differ_in_their_response_to_alerts(spark, tmp_path):
+    tables = awkward.tables()
+    hours = [(*row[:3], 9.0 * (row[6] or 0), *row[4:]) if row[2] == "CORE" else row for row in tables["route_hours"]]
+    folder = awkward.write_tables(tmp_path, route_hours=hours, model_runs=tables["model_runs"])
+    report = records(models.route_model_selection(spark, folder).orderBy("place"))
     errors = [row["validation_mae"] for row in report]
     assert errors == sorted(errors)
     assert {row["family"] for row in report} == {"ridge", "lasso", "forest"}
     winner = report[0]
-    assert winner["features"] == "calendar_and_traffic"
-    assert winner["promoted"] == (winner["holdout_mae"] < winner["saved_model_holdout_mae"])
+    assert winner["features"] == "route_sensitivity"
+    assert winner["promoted"] and winner["holdout_mae"] < winner["saved_model_holdout_mae"]
 
 
 def test_only_a_better_model_is_promoted(spark, sample_dir, at):
@@ -146,7 +149,7 @@ def test_only_a_better_model_is_promoted(spark, sample_dir, at):
     ModelRun(awkward.instant(0), "route_delay_model", "route_hours", 1, 0.0, weak).append_to_log(spark, registry)
 
     def select(day: int, penalty: float):
-        candidates = [Candidate("ridge", "calendar_and_traffic", penalty)]
+        candidates = [Candidate("ridge", "traffic", penalty)]
         now = dt.datetime(2026, 1, day)
         return route_training.select_route_model(spark, features, root, versions, now, candidates=candidates).first()
 
