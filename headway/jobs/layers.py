@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.times import utc_date
@@ -139,14 +139,23 @@ def publish_events(spark: SparkSession, layer_path: str, destination: Channel |
 def compact_bronze(spark: SparkSession, bronze_path: str, compacted_path: str) -> DataFrame:
     """Replace a copy of bronze that has a few large files per event date, and return its manifest.
 
-    Fails if the copy does not hold as many rows as were read. Bronze itself is left alone.
+    Fails unless the copy has the row count and checksum of what was read. Bronze itself is left alone.
     """
     check_paths(spark, bronze=bronze_path, compacted=compacted_path)
     bronze = spark.read.schema(STATION_EVENT).parquet(bronze_path)
     copy = replace_layer(bronze.withColumn("event_date", utc_date("event_time")), compacted_path, ["event_date"])
-    read, written = bronze.count(), copy.count()
+    read, written = _fingerprint(bronze), _fingerprint(copy)
     if read != written:
-        raise QualityError(f"Compaction read {read} rows but wrote {written}")
+        raise QualityError(f"Compaction read {read} but wrote {written}")
+    return _manifest(copy)
+
+
+def _fingerprint(events: DataFrame) -> Row:
+    checksum = F.sum(F.hash(*STATION_EVENT.names).cast("decimal(10,0)"))
+    return events.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+
+
+def _manifest(copy: DataFrame) -> DataFrame:
     return (
         copy.groupBy("event_date", "station", F.col("_metadata.file_name").alias("file"))
         .agg(

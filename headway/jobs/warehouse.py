@@ -13,7 +13,7 @@ from headway.schemas import ROUTE_FEATURES, ROUTE_KEY
 from headway.sources.csv_files import read_csv_lines
 from headway.sources.layers import check_paths, replace_layer
 from headway.sources.warehouse import Warehouse, open_warehouse
-from headway.sources.workspace import cached, materialize
+from headway.sources.workspace import cached, materialize, spool
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def upsert_route_features(
     with cached(parse_lines(read_csv_lines(spark, csv_path))) as lines:
         replace_layer(lines.where(~F.col("good")).select(*LINE_KEY, "line_text"), bad_lines_path)
         restated = conform(lines.where("good").withColumn("event_hour", F.col("hour_text")), *LINE_KEY)
-        winners = materialize(latest_per_key(restated, ROUTE_KEY, LINE_KEY).drop(*LINE_KEY))
+        winners = spool(latest_per_key(restated, ROUTE_KEY, LINE_KEY).drop(*LINE_KEY))
     report = materialize(_changes(destination.read(spark, table), winners))
     destination.upsert(winners, table, ROUTE_KEY)
     return report

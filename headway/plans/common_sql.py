@@ -117,17 +117,27 @@ CSV_LINES = f"""(
     FROM present)"""
 
 
+def is_nan(column: str) -> str:
+    """Tests the text, because DuckDB can fold ``isnan`` away by Parquet statistics, which leave NaN out."""
+    return f"({column}::VARCHAR LIKE '%nan')"
+
+
+def is_finite(column: str) -> str:
+    """``isfinite`` with the same care as `is_nan`."""
+    return f"(isfinite({column}) AND NOT {is_nan(column)})"
+
+
 def conformed(features: str) -> str:
     """``features`` in the warehouse's seven columns, with 0 for a missing measure."""
     return f"""
 SELECT event_date, event_hour, route_id,
-    if(NOT isnan(avg_delay_seconds), avg_delay_seconds, 0) AS avg_delay_seconds,
-    if(NOT isnan(max_delay_seconds), max_delay_seconds, 0) AS max_delay_seconds,
+    if(NOT {is_nan("avg_delay_seconds")}, avg_delay_seconds, 0) AS avg_delay_seconds,
+    if(NOT {is_nan("max_delay_seconds")}, max_delay_seconds, 0) AS max_delay_seconds,
     coalesce(tu_events, 0) AS tu_events, coalesce(alerts_count, 0) AS alerts_count
 FROM {features}"""
 
 
-TRAINING_ROWS = "(SELECT * FROM warehouse_stations WHERE num_events IS NOT NULL AND isfinite(avg_delay))"
+TRAINING_ROWS = f"(SELECT * FROM warehouse_stations WHERE num_events IS NOT NULL AND {is_finite('avg_delay')})"
 
 
 def line_of(y: str, x: str) -> str:

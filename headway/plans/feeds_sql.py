@@ -6,6 +6,8 @@ from headway.plans.common_sql import (
     RAW_PAYLOAD,
     VALID_FEED_MESSAGES,
     conformed,
+    is_finite,
+    is_nan,
     route_features_of,
     timed,
 )
@@ -37,16 +39,16 @@ ROUTE_FEATURES_LATE_RESTATE = f"""
 SELECT *, event_date IN (SELECT day::VARCHAR FROM {timed(VALID_FEED_MESSAGES)}) AS restated
 FROM ({route_features_of(f"(FROM feed_events UNION ALL BY NAME FROM {VALID_FEED_MESSAGES})")})"""
 
-VALIDATE_ROUTE_FEATURES = """
+VALIDATE_ROUTE_FEATURES = f"""
 WITH counts AS (
     SELECT count(*) AS checked_rows,
         count(*) FILTER (
             try_cast(event_date AS DATE) IS NULL OR event_date LIKE '0000%'
-            OR NOT regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) AS date_valid,
+            OR NOT regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) AS date_valid,
         count(*) FILTER (regexp_full_match(event_hour, '[01][0-9]|2[0-3]') IS NOT TRUE) AS hour_valid,
         count(*) FILTER (key_rows > 1) AS key_unique,
-        count(*) FILTER (isnan(avg_delay_seconds) OR isnan(max_delay_seconds)) AS delays_not_nan,
-        count(*) FILTER (isfinite(avg_delay_seconds) AND isfinite(max_delay_seconds)
+        count(*) FILTER ({is_nan("avg_delay_seconds")} OR {is_nan("max_delay_seconds")}) AS delays_not_nan,
+        count(*) FILTER ({is_finite("avg_delay_seconds")} AND {is_finite("max_delay_seconds")}
             AND max_delay_seconds < avg_delay_seconds) AS max_covers_mean,
         count(*) FILTER ((tu_events >= 0 AND alerts_count >= 0) IS NOT TRUE) AS counts_valid
     FROM (SELECT *, count(*) OVER (PARTITION BY event_date, event_hour, route_id) AS key_rows FROM route_hours)

@@ -1,6 +1,6 @@
 """The results of `headway.plans.models`, in DuckDB SQL."""
 
-from headway.plans.common_sql import PREDICTED_DELAY, TRAINING_ROWS, line_of
+from headway.plans.common_sql import PREDICTED_DELAY, TRAINING_ROWS, is_finite, line_of
 from headway.plans.layers_sql import STATION_METRICS
 
 PREDICT_REQUESTS = f"""
@@ -35,7 +35,7 @@ FROM {TRAINING_ROWS} LEFT JOIN lines ON station IS NOT DISTINCT FROM held_out GR
 
 ROUTE_ALERT_MODELS = f"""
 WITH usable AS (
-    FROM route_hours WHERE route_id IS NOT NULL AND alerts_count IS NOT NULL AND isfinite(avg_delay_seconds)
+    FROM route_hours WHERE route_id IS NOT NULL AND alerts_count IS NOT NULL AND {is_finite("avg_delay_seconds")}
 ), lines AS (
     SELECT route_id, {line_of("avg_delay_seconds", "alerts_count")} FROM usable GROUP BY route_id
 )

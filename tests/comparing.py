@@ -20,6 +20,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, over those of the tables that ``folder`` holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave NaN out, and this optimizer would trust them.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLES:
             path = Path(table_path(folder, name))
             if path.exists():

@@ -12,6 +12,7 @@ from headway.jobs import feeds, layers
 from headway.operators import quality
 from headway.plans import feeds_sql
 from headway.plans import layers as layer_queries
+from headway.sources.layers import replace_layer
 from headway.sources.tables import read_table, table_path
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_rows, records, run_sql
@@ -96,6 +97,15 @@ def test_compaction_replaces_an_earlier_copy_and_leaves_its_source_alone(spark,
     assert set(Path(source).iterdir()) == files
 
 
+def test_compaction_notices_a_changed_row(spark, bronze, at, monkeypatch):
+    def write_with_a_flaw(rows, *where):
+        return replace_layer(rows.replace(61, 62, "delay_minutes"), *where)
+
+    monkeypatch.setattr(layers, "replace_layer", write_with_a_flaw)
+    with pytest.raises(layers.QualityError, match="Compaction read"):
+        layers.compact_bronze(spark, bronze, *at("compacted"))
+
+
 def test_dead_letters_keep_their_bytes(spark, awkward_dir, at):
     rejects = layers.keep_rejected_messages(spark, table_path(awkward_dir, "station_messages"), *at("dead"))
     originals = read_table(spark, awkward_dir, "station_messages").join(rejects, "msg_offset", "left_semi")
