@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +60,35 @@ def spool(rows: DataFrame) -> DataFrame:
     A checkpoint inherits an estimate instead, which a loop of self-joins would square on every pass.
     """
     (path,) = new_paths(rows.sparkSession, "spool")
+    return _written(rows, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTables(ExitStack):
+    """Spooled tables that are removed at the end of a ``with`` block, or sooner once a loop has left them behind."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, into a new folder."""
+        folder = self.enter_context(ExitStack())
+        table = _written(rows, f"{folder.enter_context(scratch_folder(rows.sparkSession))}/rows")
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove those of ``tables`` that `store` returned."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).close()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost partitions are computed again."""
