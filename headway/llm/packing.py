@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.tokenizing import SEQUENCE_TOKENS
+from headway.llm.tokenizing import SEQUENCE_TOKENS, token_pieces
 from headway.sources.workspace import spool
 
 OPEN_BINS = 512
@@ -89,6 +89,12 @@ def pack_pieces(
     return placed.select("piece.*", "place.*")
 
 
+def pack_layout(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Tokenize and pack ``docs``, carrying the checksum ``ids_crc32`` of each piece in place of its tokens."""
+    pieces = token_pieces(docs, tokenizer_path, capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each sequence with its concatenated ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

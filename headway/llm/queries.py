@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.corpus import in_fold, read_corpus_table, whole_text
+from headway.llm.embedding_dedup import embedding_duplicates
 from headway.llm.exact_dedup import exact_duplicates
 from headway.llm.language_id import fit_language_model, identify_languages
+from headway.llm.lm_scoring import fit_ngram_model, score_texts
 from headway.llm.mixing import cycling_weights, plan_mix
-from headway.llm.packing import pack_pieces
-from headway.llm.tokenizing import token_pieces
+from headway.llm.near_dedup import ChosenPaths, near_duplicates
+from headway.llm.packing import pack_layout
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,6 +20,12 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_fold(predicted.drop("probabilities"), held_out)
 
 
+def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is under a trigram model that never saw the ``held_out`` tenth."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(10, 0)
+    return _with_fold(score_texts(docs, fit_ngram_model(docs.where(~held_out))), held_out)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays, the number of copies and the text's SHA-256."""
     digest = F.sha2(whole_text(), 256).alias("text_sha256")
@@ -31,8 +39,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = token_pieces(read_corpus_table(spark, sf_dir, "documents"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_layout(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector, how many others of its label have a cosine of 0.98 or more with it, and its group."""
+    return embedding_duplicates(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its group of texts whose three-word shingles overlap by 0.85 or more."""
+    return near_duplicates(read_corpus_table(spark, sf_dir, "documents"), ChosenPaths(shingle_words=3, threshold=0.85))
 
 
 def _with_fold(rows: DataFrame, held_out: Column) -> DataFrame:
