@@ -1,8 +1,11 @@
 """Named queries: each applies one corpus operator, with its production settings, to a folder of tables."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm import pii_labelers, secret_scan
 from headway.llm.corpus import in_fold, read_corpus_table, whole_text
 from headway.llm.embedding_dedup import embedding_duplicates
 from headway.llm.exact_dedup import exact_duplicates
@@ -11,6 +14,9 @@ from headway.llm.lm_scoring import fit_ngram_model, score_texts
 from headway.llm.mixing import cycling_weights, plan_mix
 from headway.llm.near_dedup import ChosenPaths, near_duplicates
 from headway.llm.packing import pack_layout
+from headway.llm.pii import find_personal_data
+from headway.llm.spans import span_text
+from headway.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,12 +26,31 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_fold(predicted.drop("probabilities"), held_out)
 
 
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that never saw the labels of the ``held_out`` third."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return _with_fold(score_toxicity(docs, model), held_out)
+
+
 def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable every document is under a trigram model that never saw the ``held_out`` tenth."""
     docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(10, 0)
     return _with_fold(score_texts(docs, fit_ngram_model(docs.where(~held_out))), held_out)
 
 
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in every document: those of a base kind, and others that look live.
+
+    A document stands for a repository and its source for the owner.
+    """
+    kinds = list(secret_scan.BASE_PATTERNS)
+    found = secret_scan.scan_secrets(read_corpus_table(spark, sf_dir, "documents"))
+    reported = F.filter("findings", lambda span: span["base"] | (span["verdict"] == "live"))
+    verdicts = [_tally(F.col("findings"), "verdict", verdict) for verdict in ("live", "example", "placeholder")]
+    return found.select(*_span_report(reported, kinds, lambda span: [span["start"], _rank(span, kinds)]), *verdicts)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays, the number of copies and the text's SHA-256."""
     digest = F.sha2(whole_text(), 256).alias("text_sha256")
@@ -52,5 +77,28 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_corpus_table(spark, sf_dir, "documents"), ChosenPaths(shingle_words=3, threshold=0.85))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document: that of a base kind, and what the trained classifier adds."""
+    kinds = list(pii_labelers.BASE_PATTERNS)
+    found = find_personal_data(read_corpus_table(spark, sf_dir, "documents"))
+    return found.select(*_span_report(F.col("findings"), kinds, lambda span: [_rank(span, kinds), span["start"]]))
+
+
+def _span_report(findings: Column, kinds: Sequence[str], order: Callable[[Column], list[Column]]) -> list[Column]:
+    base = F.filter(findings, lambda span: span["base"])
+    digest = F.sha2(span_text(base, order), 256).alias("base_sha256")
+    counts = [_tally(base, "kind", kind) for kind in kinds]
+    return [F.col("doc_id"), *counts, digest, span_text(findings, order).alias("spans")]
+
+
+def _tally(findings: Column, field: str, value: str) -> Column:
+    return F.size(F.filter(findings, lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
+
+
+def _rank(span: Column, kinds: Sequence[str]) -> Column:
+    """The place of a span's kind in ``kinds``; others come last."""
+    return F.array_position(F.array_append(F.lit(kinds), span["kind"]), span["kind"])
+
+
 def _with_fold(rows: DataFrame, held_out: Column) -> DataFrame:
     return rows.select("doc_id", held_out.alias("held_out"), *rows.columns[1:])
