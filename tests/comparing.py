@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from headway.sources.tables import TABLES, table_path
-
 
 def sql_of(query) -> str | None:
     """The SQL statement that stands beside the named ``query``, if it has one."""
@@ -17,16 +15,14 @@ def sql_of(query) -> str | None:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """The result of ``sql`` in DuckDB, over those of the tables that ``folder`` holds."""
+    """The result of ``sql`` in DuckDB, over the tables that ``folder`` holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         # Parquet statistics leave NaN out, and this optimizer would trust them.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for name in TABLES:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
