@@ -67,9 +67,11 @@ class LanguageModel:
         return segmented(_bytes_if_lettered(text))
 
     def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The lanes are always filled up, so that rounding does not depend on which other texts are in the batch."""
         for start in range(0, len(windows), LANES):
             lanes = slice(start, start + LANES)
-            yield lanes, position_probabilities(self.weights, windows[lanes].T)
+            filled = np.resize(windows[lanes], (LANES, WINDOW_BYTES))
+            yield lanes, position_probabilities(self.weights, filled.T)[..., : len(windows) - start]
 
     def _pool(self, texts: pa.Array) -> np.ndarray:
         windows, owners = _windows(texts)
