@@ -1,12 +1,21 @@
 """Small general-purpose expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import and_
+from itertools import pairwise
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A filter with more ranges than this would cost more to plan and evaluate than it saves.
+MAX_RANGES = 48
+
+
+def named(name: str) -> Column:
+    """The column ``name``, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
 
 def once(value: Column) -> Column:
     """Select an expensive ``value`` so that it is computed once per row.
@@ -24,7 +33,8 @@ def once_each(values: Mapping[str, Column]) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+    number = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -32,6 +42,18 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def in_ranges(value: Column, ranges: Iterable[tuple], literal: Callable[[object], Column] = F.lit) -> Column:
+    """A filter that Parquet can skip by, and that holds at least within each ``(position, lowest, highest)``.
+
+    Ranges at adjacent whole-number positions are joined, and so are the nearest ones beyond `MAX_RANGES`.
+    """
+    ranges = sorted(ranges)
+    gaps = sorted((after[0] - before[0], place) for place, (before, after) in enumerate(pairwise(ranges), 1))
+    cuts = sorted({0, len(ranges), *(place for gap, place in gaps[1 - MAX_RANGES :] if gap > 1)})
+    tests = (value.between(literal(ranges[start][1]), literal(ranges[end - 1][2])) for start, end in pairwise(cuts))
+    return reduce(or_, tests, F.lit(False))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` matches ``pattern``."""
     return text.rlike(rf"\A(?:{pattern})\z")

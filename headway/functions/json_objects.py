@@ -8,6 +8,9 @@ follows the first value. Two edits to the message make up for that:
 * The message is wrapped in a list that ends with an unmarked key, which no message can contain. That
   key is only reached if the message is exactly one value.
 
+A number with a fraction or an exponent passes through a double. Where its exact value matters, a third
+edit turns it into a string with another mark, which keeps its digits.
+
 Variants would carry types too, but they refuse repeated keys; here a repeated key takes its last value.
 """
 
@@ -20,12 +23,18 @@ from pyspark.sql.types import ArrayType, MapType
 from headway.functions.columns import matches, once
 from headway.schemas import TEXT, record
 
-_MARK = " "
+_MARK, _NUMBER_MARK = " ", "#"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # The two escapes that obscure which quotes delimit strings, each with an equivalent that does not.
 _ESCAPES = (("\\\\", "\\u005c"), ('\\"', "\\u0022"))
 
+# Whole strings, integers and punctuation from the end of the last match on, then any other number that is a value.
+_UP_TO_DECIMAL = (
+    r'\G((?:[^"0-9-]++|"[^"]*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+
 
 def _replace_all(text: Column, *pairs: tuple[str, str]) -> Column:
     for old, new in pairs:
@@ -33,15 +42,18 @@ def _replace_all(text: Column, *pairs: tuple[str, str]) -> Column:
     return text
 
 
-def with_body(messages: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+def with_body(messages: DataFrame, names: Iterable[str] | None = None, exact_numbers: bool = False) -> DataFrame:
     """Add ``body``, which is null unless the bytes in ``value`` are exactly one UTF-8 JSON object.
 
     It holds the members in ``names`` for `member`, or without them every member for `all_members`.
+    `whole_value` needs ``exact_numbers``, with which `text_value` also keeps numbers as they were written.
     """
     shape = MapType(TEXT, TEXT) if names is None else record(**{_MARK + name: TEXT for name in names}, end=TEXT)
     text = F.col("value").cast("string")
     unescaped = F.when(text.contains('\\"'), _replace_all(text, *_ESCAPES)).otherwise(text)
     marked = _replace_all(F.try_validate_utf8(unescaped), ('"', '"' + _MARK))
+    if exact_numbers:
+        marked = F.regexp_replace(marked, _UP_TO_DECIMAL, f'$1"{_NUMBER_MARK}$2"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     parsed = F.from_json(wrapped, record(items=ArrayType(shape), broken=TEXT), _STRICT)
     is_whole = F.col("body.broken").isNull() & F.get("body.items", 1)["end"].isNotNull()
@@ -91,7 +103,8 @@ def string_value(token: Column) -> Column:
 def text_value(token: Column) -> Column:
     """The text of a JSON string, or the compact JSON of any other value."""
     restored = [(new, old) for old, new in reversed(_ESCAPES)]
-    return F.coalesce(string_value(token), _replace_all(token, *_ESCAPES, ('"' + _MARK, '"'), *restored))
+    unquoted = F.regexp_replace(_replace_all(token, *_ESCAPES), f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.coalesce(string_value(token), _replace_all(unquoted, ('"' + _MARK, '"'), *restored))
 
 
 def int_value(token: Column) -> Column:
@@ -102,12 +115,17 @@ def int_value(token: Column) -> Column:
 def number_value(token: Column) -> Column:
     """A JSON number as a double; null for any other type."""
     # A number beyond the range of doubles comes back as a quoted, unmarked "Infinity".
-    return F.when(~token.startswith(_MARK), _replace_all(token, ('"', ""))).try_cast("double")
+    return F.when(~token.startswith(_MARK), F.btrim(token, F.lit('"' + _NUMBER_MARK))).try_cast("double")
 
 
 def whole_value(token: Column) -> Column:
-    """A whole number within 64 bits, written like ``120``, ``120.0`` or ``"120"``; otherwise null."""
-    number = number_value(token)
-    return F.when(
-        matches(token, rf"{_MARK}?[+-]?[0-9]+(?:\.0+)?"), F.substring_index(token, ".", 1).try_cast("long")
-    ).when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("long"))
+    """A whole number within 64 bits, written like ``120``, ``120.0``, ``1.2e2`` or ``"120"``; otherwise null."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(token, r"(-?)([0-9]++)\.?([0-9]*+)[eE]?(.*+)", group) for group in range(1, 5)
+    )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("double")) + F.length(whole) - F.length(digits)
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    decimal = F.when(digits == "", "0").when(zeros.between(0, 18), written_out)
+    plain = F.when(matches(token, rf"{_MARK}?[+-]?[0-9]+(?:\.0+)?"), F.substring_index(token, ".", 1))
+    return plain.when(token.startswith(_NUMBER_MARK), decimal).try_cast("long")

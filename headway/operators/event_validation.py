@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import json_objects as json
-from headway.functions.columns import failed_checks, once, once_each
+from headway.functions.columns import all_of, failed_checks, once, once_each
 from headway.schemas import FEED_EVENT, SERVICE_ALERT, TRIP_UPDATE
 
 REQUIRED_TEXT = ("feed_timestamp_utc", "entity_id")
@@ -25,7 +25,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     }
     violations = F.when(F.col("body").isNull(), F.lit(["message"])).otherwise(failed_checks(checks))
     return (
-        json.with_body(messages, FEED_EVENT.names)
+        json.with_body(messages, FEED_EVENT.names, exact_numbers=True)
         .select("*", once_each(fields))
         .select("*", once(violations).alias("violations"), json.text_value(json.member("raw")).alias("raw"))
         .drop("body")
@@ -38,6 +38,11 @@ def validate_events(events: DataFrame) -> DataFrame:
     return events.withColumn("violations", once(failed_checks(checks)))
 
 
+def has_required_fields() -> Column:
+    """Whether a typed event is valid, given that its ``raw`` is known to be an object."""
+    return all_of(_required_checks().values()).eqNullSafe(True)
+
+
 def _required_checks() -> dict[str, Column]:
     known_type = F.col("event_type").isin(TRIP_UPDATE, SERVICE_ALERT)
     return {"event_type": known_type, **{name: F.col(name).isNotNull() for name in REQUIRED_TEXT}}

@@ -58,15 +58,19 @@ def lateness(messages: DataFrame) -> DataFrame:
 
 
 def reconcile(bronze: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per event date: the rows on each side, and the distinct events on both sides or on one."""
+    """Per event date: the rows on each side, and the distinct events on both sides or on one.
+
+    An event that the topic has is dated by the topic, whatever time bronze has stored for it.
+    """
+    time = F.max(F.struct(~F.col("landed"), "event_time"))["event_time"]
     topic = station_events.accepted_events(messages)
     in_bronze, in_topic = F.col("bronze") > 0, F.col("topic") > 0
     return (
         bronze.withColumn("landed", F.lit(True))
         .unionByName(topic.withColumn("landed", F.lit(False)))
-        .groupBy(utc_date("event_time").alias("event_date"), *STATION_EVENT_KEY)
-        .agg(F.count_if("landed").alias("bronze"), F.count_if(~F.col("landed")).alias("topic"))
-        .groupBy("event_date")
+        .groupBy(*STATION_EVENT_KEY)
+        .agg(F.count_if("landed").alias("bronze"), F.count_if(~F.col("landed")).alias("topic"), time.alias("time"))
+        .groupBy(utc_date("time").alias("event_date"))
         .agg(
             F.sum("bronze").alias("bronze_rows"),
             F.sum("topic").alias("topic_rows"),

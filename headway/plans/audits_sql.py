@@ -5,10 +5,10 @@ from headway.schemas import FEED_EVENT
 
 LAYER_RECONCILIATION = f"""
 WITH events AS (
-    SELECT timezone('UTC', event_time)::DATE AS event_date, station, delay_minutes, "timestamp",
+    SELECT timezone('UTC', first(event_time ORDER BY landed, event_time DESC NULLS LAST))::DATE AS event_date,
         count(*) FILTER (landed) AS bronze, count(*) FILTER (NOT landed) AS topic
     FROM (SELECT *, true AS landed FROM bronze_events UNION ALL SELECT *, false FROM {TOPIC_EVENTS})
-    GROUP BY ALL
+    GROUP BY station, delay_minutes, "timestamp"
 )
 SELECT event_date, sum(bronze)::BIGINT AS bronze_rows, sum(topic)::BIGINT AS topic_rows,
     count(*) FILTER (bronze > 0 AND topic > 0) AS in_both,

@@ -75,6 +75,12 @@ def test_schema_drift_counts_the_last_value_of_each_key(spark):
     assert_rows(drift, [(*group, count) for group, count in expected.items()])
 
 
+def test_the_topic_dates_an_event_whose_time_bronze_has_lost(spark):
+    bronze = small_frame(spark, [("Hub", 1, 90_000.5, None)] * 2 + [("Hub", 2, 90_000.5, None)], schemas.STATION_EVENT)
+    messages = small_frame(spark, [awkward.station_message(0, "Hub", 1, 90_000.5)], schemas.MESSAGE)
+    assert_rows(topic_audits.reconcile(bronze, messages), [(dt.date(1970, 1, 2), 2, 1, 1, 0, 0), (None, 1, 0, 0, 1, 0)])
+
+
 def whole_number(value) -> int | None:
     if isinstance(value, str) and value.isdigit() or type(value) in (int, float) and value == int(value):
         return int(value) if -(2**63) <= int(value) < 2**63 else None
@@ -101,6 +107,19 @@ def test_feed_validation_agrees_with_python(spark):
             assert row["delay_seconds"] == whole_number(event.get("delay_seconds"))
 
 
+def test_numbers_keep_their_exact_value(spark):
+    delays = {"9223372036854775807.0": 2**63 - 1, "-9.223372036854775808E18": -(2**63), "9007199254740993.0": 2**53 + 1}
+    delays |= {"12000e-2": 120, "0.0012e+5": 120, "-0.0": 0, "0e99999999999": 0, "1" + "0" * 40 + "e-40": 1}
+    delays |= dict.fromkeys(["120.00000000000000001", "1e-400", "1e400", "9223372036854775808.0", "1e19", '"#1.0"'])
+    raw = '{"a":1e400,"b":[0.12345678901234567890123,-1.50E-3],"c":"#1.5","#2.5":"2.5,\\"#3.5\\""}'
+    members = [{**FEED, "delay_seconds": literal, "raw": raw} for literal in delays]
+    values = [("{" + ", ".join(f'"{key}": {text}' for key, text in own.items()) + "}").encode() for own in members]
+    rows = records(event_validation.validate_messages(as_frame(spark, values)).orderBy("msg_offset"))
+    assert [row["delay_seconds"] for row in rows] == list(delays.values())
+    assert [row["violations"] for row in rows] == [["delay_seconds"] * (delay is None) for delay in delays.values()]
+    assert {row["raw"] for row in rows} == {raw}
+
+
 def test_typed_events_need_only_their_four_required_fields(spark):
     rows = [
         ("TRIP_UPDATE", "any text", "e1", *[None] * 6, '{"note": 1}'),
