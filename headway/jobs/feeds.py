@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 
 from headway.jobs.layers import run_suite
 from headway.operators import feed_events, quality, route_features, trips
-from headway.operators.event_validation import rejected_rows, valid_rows, validate_events, validate_messages
+from headway.operators.event_validation import (
+    has_required_fields,
+    rejected_rows,
+    valid_rows,
+    validate_events,
+    validate_messages,
+)
+from headway.operators.feed_changes import entity_changes
 from headway.operators.feed_decoding import decode_snapshots
 from headway.schemas import DECODED_SNAPSHOT, FEED_EVENT, FEED_SNAPSHOT, MESSAGE, MESSAGE_KEY
-from headway.sources.channels import Channel, read_messages
-from headway.sources.layers import check_paths, replace_layer, spread_single_file
-from headway.sources.partitioned import DAY_PARTITION
+from headway.sources.channels import Channel, read_files, read_messages
+from headway.sources.layers import check_paths, replace_layer
+from headway.sources.partitioned import DAY_PARTITION, HOUR_PARTITION
 from headway.sources.workspace import cached
 
 
-def _read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spread_single_file(spark.read.schema(FEED_SNAPSHOT).parquet(path), path)
-
-
 def _undecodable(decoded: DataFrame) -> DataFrame:
     broken = decoded.where(F.col("decode_error").isNotNull())
     return broken.select(*FEED_SNAPSHOT.names, F.col("decode_error").alias("reason"))
@@ -28,11 +31,14 @@ def _undecodable(decoded: DataFrame) -> DataFrame:
 
 @contextmanager
 def events_and_rejects(snapshots: DataFrame, keep_zero_delay: bool = False) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The valid events of ``snapshots``, and the snapshots and events to set aside, from one decoding."""
+    """The valid events of ``snapshots``, and the snapshots and events to set aside, from one decoding.
+
+    Catalyst reduces the check to the snapshot's own columns, so each entity is unpacked for only one of the two.
+    """
     with cached(decode_snapshots(snapshots, first_stop_only=True)) as decoded:
-        events = validate_events(feed_events.normalize(decoded, keep_zero_delay))
-        invalid = rejected_rows(events, "snapshot_id", "entity_id")
-        yield valid_rows(events, "snapshot_id"), _undecodable(decoded).unionByName(invalid, allowMissingColumns=True)
+        events, valid = feed_events.normalize(decoded, keep_zero_delay), has_required_fields()
+        invalid = rejected_rows(validate_events(events.where(~valid)), "snapshot_id", "entity_id")
+        yield events.where(valid), _undecodable(decoded).unionByName(invalid, allowMissingColumns=True)
 
 
 @contextmanager
@@ -46,7 +52,7 @@ def valid_and_rejected(messages: DataFrame) -> Iterator[tuple[DataFrame, DataFra
 def archive_snapshots(spark: SparkSession, snapshots_path: str, decoded_path: str, rejects_path: str) -> DataFrame:
     """Replace the archive of decoded snapshots, with all their stops, and set the undecodable ones aside."""
     check_paths(spark, snapshots=snapshots_path, decoded=decoded_path, rejects=rejects_path)
-    with cached(decode_snapshots(_read_snapshots(spark, snapshots_path))) as decoded:
+    with cached(decode_snapshots(read_files(spark, snapshots_path, FEED_SNAPSHOT))) as decoded:
         replace_layer(_undecodable(decoded), rejects_path)
         sound = decoded.where(F.col("decode_error").isNull())
         return replace_layer(sound.select(*DECODED_SNAPSHOT.names), decoded_path)
@@ -61,12 +67,18 @@ def backfill_events(
     return replace_layer(feed_events.normalize(decoded, keep_zero_delay), events_path)
 
 
+def build_change_feed(spark: SparkSession, decoded_path: str, changes_path: str) -> DataFrame:
+    """Replace the log of added, changed and removed entities, from which every poll can be restored."""
+    check_paths(spark, decoded=decoded_path, changes=changes_path)
+    return replace_layer(entity_changes(spark.read.schema(DECODED_SNAPSHOT).parquet(decoded_path)), changes_path)
+
+
 def extract_events(
     spark: SparkSession, snapshots_path: str, events_path: str, rejects_path: str, keep_zero_delay: bool = False
 ) -> DataFrame:
     """Replace a lake table with the validated events of binary snapshots, and set the rest aside."""
     check_paths(spark, snapshots=snapshots_path, events=events_path, rejects=rejects_path)
-    snapshots = _read_snapshots(spark, snapshots_path)
+    snapshots = read_files(spark, snapshots_path, FEED_SNAPSHOT)
     with events_and_rejects(snapshots, keep_zero_delay) as (events, rejects):
         replace_layer(rejects, rejects_path)
         return replace_layer(events, events_path)
@@ -105,7 +117,7 @@ def validate_route_features(spark: SparkSession, features_path: str, strict: boo
 
 def read_route_gold(spark: SparkSession, path: str) -> DataFrame:
     """Gold Parquet with the columns that it has. An ``event_date`` read from folder names stays text."""
-    gold = spark.read.parquet(path).drop(DAY_PARTITION)
+    gold = spark.read.parquet(path).drop(DAY_PARTITION, HOUR_PARTITION)
     if dict(gold.dtypes).get("event_date") != "date":
         return gold
     others = [name for name in gold.columns if name != "event_date"]

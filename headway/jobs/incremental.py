@@ -1,54 +1,38 @@
 """Keeping silver, station gold and route features current without rebuilding their history."""
 
+import datetime as dt
 import logging
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import schemas
-from headway.functions.times import from_epoch, parse_instant, utc_date
+from headway.functions.columns import in_ranges
+from headway.functions.times import parse_instant, utc_date
 from headway.operators import route_features, station_events
 from headway.operators.event_validation import valid_events
-from headway.schemas import DOUBLE, LONG, MESSAGE_KEY, STATION_EVENT, STATION_EVENT_KEY, TEXT, TIME, record
+from headway.operators.message_repair import recovery_outcomes, repair_messages
+from headway.schemas import LONG, MESSAGE_KEY, STATION_EVENT, STATION_EVENT_KEY, TEXT, TIME, record
 from headway.sources.channels import Channel, read_messages
-from headway.sources.layers import check_paths, read_layer, replace_partitions
-from headway.sources.partitioned import (
-    DEFAULT_BUCKETS,
-    InsertOnlyTable,
-    Layout,
-    MergeTable,
-    PartitionedTable,
-    by_day,
-    by_hash,
-)
-from headway.sources.workspace import cached, scratch_folder
+from headway.sources.layers import check_paths, read_layer, replace_layer, replace_partitions
+from headway.sources.partitioned import ChangeTable, InsertOnlyTable, PartitionedTable, by_clock, by_day, undivided
+from headway.sources.workspace import cached, scratch_folder, spool
 
 log = logging.getLogger(__name__)
 
-RUNNING_GOLD = record(
-    station=TEXT,
-    avg_delay=DOUBLE,
-    num_events=LONG,
-    last_event_time=TIME,
-    total_delay=LONG,
-    last_load=TEXT,
-    last_load_events=LONG,
-)
-
-
-def by_event_day() -> Layout:
-    """The day of a station event's ``timestamp``. A copy shares it, so a load checks only its own days."""
-    return by_day(utc_date(from_epoch(F.col("timestamp"))))
+STATION_TOTALS = record(station=TEXT, total_delay=LONG, events=LONG, last_event_time=TIME)
 
 
 def silver_table(spark: SparkSession, path: str) -> InsertOnlyTable:
-    """Silver in the layout that takes loads."""
-    return InsertOnlyTable(spark, path, STATION_EVENT, by_event_day())
+    """Silver in the layout that takes loads. A copy has the same ``timestamp``, so a load checks only its own times."""
+    return InsertOnlyTable(spark, path, STATION_EVENT, by_clock("timestamp"))
 
 
-def gold_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> MergeTable:
-    """Station gold with the running totals that an upsert needs."""
-    return MergeTable(spark, path, RUNNING_GOLD, by_hash("station", buckets))
+def gold_table(spark: SparkSession, path: str) -> ChangeTable:
+    """Station gold as the totals that each load has added."""
+    return ChangeTable(spark, path, STATION_TOTALS, undivided(), ["station"], station_events.sum_station_totals)
 
 
 def seed_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
@@ -74,40 +58,82 @@ def merge_into_silver(spark: SparkSession, source: Channel | str, silver_path: s
     return silver.read_with_loads().select(*STATION_EVENT.names, F.col("load").try_cast("date").alias("loaded_on"))
 
 
-def add_to_gold(events: DataFrame, silver: InsertOnlyTable, gold: MergeTable, load: str) -> None:
-    """Add the ``events`` that ``silver`` lacks to both tables. Nothing else may write to this silver.
+def recover_dead_letters(
+    spark: SparkSession, source: Channel | str, silver_path: str, dead_letter_path: str
+) -> DataFrame:
+    """Add to silver the accepted station messages, then the events that can be won back from rejected ones.
 
-    Silver labels the new rows with ``load``, and gold takes the rows with that label exactly once, so a
-    failure between the two steps is repaired by running ``load`` again.
+    Messages beyond repair are kept with their bytes. Returns the outcome of each rejected message. A second run
+    adds nothing to either table and reports the same.
+    """
+    check_paths(spark, silver=silver_path, dead_letter=dead_letter_path)
+    silver, messages = silver_table(spark, silver_path), read_messages(spark, source)
+    rejected = station_events.rejection_reason().isNotNull()
+    with cached(station_events.parse_messages(messages).withColumn("value", F.when(rejected, F.col("value")))) as parsed:
+        silver.insert_unseen(station_events.with_event_time(parsed.where(~rejected)), STATION_EVENT_KEY, "accepted")
+        repaired = spool(repair_messages(parsed.where(rejected).select(*messages.columns)))
+    dead_letters = InsertOnlyTable(spark, dead_letter_path, schemas.MESSAGE, by_clock("broker_time"))
+    dead_letters.insert_unseen(repaired.where(F.col("station").isNull()), MESSAGE_KEY, "recovery")
+    recovered = silver.insert_unseen(repaired.where(F.col("station").isNotNull()), STATION_EVENT_KEY, "recovery")
+    return recovery_outcomes(repaired, recovered)
+
+
+def compact_silver(spark: SparkSession, silver_path: str) -> int:
+    """Merge the small files of every day of an incremental silver, while no other job writes to it.
+
+    Loads compact the days that they crowd; this also tidies the others. Returns the number of days rewritten.
     """
-    silver.insert_unseen(events, STATION_EVENT_KEY, load)
-    added = station_events.station_totals(silver.read_load(load))
-    gold.merge(added, lambda stored, totals: station_events.add_totals(stored, totals, load), load)
+    check_paths(spark, silver=silver_path)
+    silver = silver_table(spark, silver_path)
+    return len(silver.compact(silver.stored_partitions(), spare_files=1))
+
 
+def _add_to_gold(events: DataFrame, silver: InsertOnlyTable, gold: ChangeTable) -> str:
+    """Add the ``events`` that ``silver`` lacks to both tables, and return the name of that load.
 
-def seed_gold(
-    spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
+    Silver labels the new rows with the load, and gold takes whatever it lacks of the rows with that label.
+    So the next run repairs a failure at any point, whichever events it brings itself.
+    """
+    with gold.next_load() as load:
+        silver.insert_unseen(events, STATION_EVENT_KEY, load)
+        gold.recover()
+        due = station_events.station_totals(silver.read_with_loads().where(F.col("load") == load))
+        counted = gold.read_with_loads().where(F.col("load").startswith(load)).drop("load")
+        taken_back = counted.withColumns({name: -F.col(name) for name in ("total_delay", "events")})
+        lacking = station_events.sum_station_totals(due.unionByName(taken_back)).where(F.col("events") > 0)
+        gold.add(lacking, f"{load}-{uuid.uuid4().hex}")
+    return load
+
+
+def seed_gold(spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str) -> None:
     """Start an incremental gold table, and the silver that records what it counts, from bronze."""
     check_paths(spark, bronze=bronze_path, silver=silver_path, gold=gold_path)
-    gold = gold_table(spark, gold_path, buckets)
-    add_to_gold(spark.read.parquet(bronze_path), silver_table(spark, silver_path), gold, gold.next_merge_id())
+    _add_to_gold(spark.read.parquet(bronze_path), silver_table(spark, silver_path), gold_table(spark, gold_path))
 
 
-def upsert_gold(
-    spark: SparkSession, source: Channel | str, silver_path: str, gold_path: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_gold(spark: SparkSession, source: Channel | str, silver_path: str, gold_path: str) -> DataFrame:
     """Add the new events among station messages to gold, and return gold with each station's ``change``."""
     check_paths(spark, silver=silver_path, gold=gold_path)
-    gold = gold_table(spark, gold_path, buckets)
-    load = gold.next_merge_id()
-    events = station_events.accepted_events(read_messages(spark, source))
-    add_to_gold(events, silver_table(spark, silver_path), gold, load)
-    new_events = F.when(F.col("last_load") == load, F.col("last_load_events")).otherwise(0)
-    change = F.when(new_events == 0, "unchanged").when(new_events == F.col("num_events"), "inserted")
-    return gold.read().select(
-        *schemas.STATION_GOLD.names, new_events.alias("new_events"), change.otherwise("updated").alias("change")
-    )
+    gold, events = gold_table(spark, gold_path), station_events.accepted_events(read_messages(spark, source))
+    load = _add_to_gold(events, silver_table(spark, silver_path), gold)
+    added = F.sum(F.when(F.col("load").startswith(load), F.col("events")).otherwise(0)).alias("new_events")
+    change = F.when(F.col("new_events") == 0, "unchanged").when(F.col("new_events") == F.col("events"), "inserted")
+    totals = station_events.sum_station_totals(gold.read_with_loads(), added)
+    return station_events.metrics_from_totals(totals, "new_events", change.otherwise("updated").alias("change"))
+
+
+def read_gold(spark: SparkSession, gold_path: str, output_path: str | None = None) -> DataFrame:
+    """Resolve an incremental gold table to one row per station; ``output_path`` gets a plain copy."""
+    gold = station_events.metrics_from_totals(gold_table(spark, gold_path).current(), "last_event_time")
+    return exported(gold, gold_path, output_path)
+
+
+def exported(rows: DataFrame, table_path: str, output_path: str | None) -> DataFrame:
+    """The resolved ``rows`` of a table of changes, which replace the folder ``output_path`` if one is given."""
+    if output_path is None:
+        return rows
+    check_paths(rows.sparkSession, table=table_path, output=output_path)
+    return replace_layer(rows, output_path)
 
 
 def restate_route_features(
@@ -123,20 +149,21 @@ def restate_route_features(
     late = InsertOnlyTable(spark, late_events_path, schemas.LANDED_EVENT, by_day(fetch_date))
     with cached(valid_events(read_messages(spark, source), *MESSAGE_KEY)) as events:
         arrived = events.where(fetch_date.isNotNull())
-        dates = late.partitions_of(arrived)
+        dates = dict(arrived.select(late.layout.value, F.unix_date(fetch_date)).distinct().collect())
         late.insert_unseen(arrived, MESSAGE_KEY, "restatement")
     if dates:
-        lake = spark.read.schema(schemas.FEED_EVENT).parquet(events_path).where(_stamped_near(dates))
+        lake = spark.read.schema(schemas.FEED_EVENT).parquet(events_path).where(stamped_near(dates.values()))
         known = lake.select(*schemas.FEED_EVENT.names).unionByName(late.read(dates).drop(*MESSAGE_KEY))
-        features = route_features.hourly_features(known).where(F.col("event_date").isin(dates))
+        features = route_features.hourly_features(known).where(F.col("event_date").isin(list(dates)))
         replace_partitions(features, features_path, "event_date")
     log.info("Restated the route features of %d dates", len(dates))
     stored = read_layer(spark, features_path, schemas.ROUTE_FEATURES)
-    return stored.withColumn("restated", F.col("event_date").isin(dates))
+    return stored.withColumn("restated", F.col("event_date").isin(list(dates)))
 
 
-def _stamped_near(dates: list[str]) -> Column:
-    """A range of the fetch stamp's text that holds ``dates`` at any offset, and that Parquet can skip by."""
-    first, last = (F.lit(date).cast("date") for date in (min(dates), min(max(dates), "9999-12-30")))
-    end = F.concat(F.date_add(last, 1).cast("string"), F.lit("T24"))
-    return F.col("feed_timestamp_utc").between(F.date_sub(first, 1).cast("string"), end)
+def stamped_near(days: Iterable[int]) -> Column:
+    """Ranges of the fetch stamp's text that hold the UTC ``days`` since 1970, whatever the stamp's offset."""
+    epoch = dt.date(1970, 1, 1).toordinal()
+    ordinals = {epoch + day + shift for day in days for shift in (-1, 0, 1)}
+    dates = [dt.date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= dt.date.max.toordinal()]
+    return in_ranges(F.col("feed_timestamp_utc"), [(date.toordinal(), f"{date}T00", f"{date}T24") for date in dates])

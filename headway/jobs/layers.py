@@ -10,7 +10,7 @@ from headway.functions.times import utc_date
 from headway.operators import quality, station_events
 from headway.schemas import STATION_EVENT
 from headway.sources.channels import Channel, publish, read_messages
-from headway.sources.layers import check_paths, replace_layer, spread_single_file
+from headway.sources.layers import check_paths, replace_layer
 from headway.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -129,11 +129,10 @@ def keep_rejected_messages(spark: SparkSession, source: Channel | str, dead_lett
     return replace_layer(station_events.rejected_messages(read_messages(spark, source)), dead_letter_path)
 
 
-def publish_events(spark: SparkSession, layer_path: str, destination: Channel | str) -> None:
-    """Replay the events of bronze or silver into a topic, as unkeyed JSON messages."""
+def publish_events(spark: SparkSession, layer_path: str, destination: Channel | str) -> int:
+    """Replay the events of bronze or silver into a topic, as unkeyed JSON messages. Returns their number."""
     check_paths(spark, layer=layer_path)
-    events = spread_single_file(spark.read.parquet(layer_path), layer_path)
-    publish(station_events.to_messages(events), destination)
+    return publish(station_events.to_messages(spark.read.parquet(layer_path)), destination)
 
 
 def compact_bronze(spark: SparkSession, bronze_path: str, compacted_path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.times import MINUTE, utc_date
+from headway.functions.times import MINUTE, hour_start, utc_date
 from headway.operators.feed_events import service_alerts, trip_updates, with_fetch_time
 from headway.operators.sessions import merge_spans, sessionize
 from headway.operators.time_ranges import range_totals
@@ -67,11 +67,9 @@ def episodes(distinct_sightings: DataFrame) -> DataFrame:
     return _as_episodes(sessionize(points, ["entity_id"], F.unix_seconds("fetched_at"), EPISODE_GAP_SECONDS, _POLLS))
 
 
-def join_episodes(known: DataFrame, added: DataFrame) -> DataFrame:
-    """The `episodes` of two sets of sightings together, given those of each; the sets must not overlap."""
-    spans = known.unionByName(added).withColumns(
-        {"first": F.unix_seconds("first_seen"), "last": F.unix_seconds("last_seen")}
-    )
+def join_episodes(parts: DataFrame) -> DataFrame:
+    """The `episodes` of several sets of sightings together, given those of each; the sets must not overlap."""
+    spans = parts.withColumns({"first": F.unix_seconds("first_seen"), "last": F.unix_seconds("last_seen")})
     return _as_episodes(merge_spans(spans, ["entity_id"], EPISODE_GAP_SECONDS, _POLLS))
 
 
@@ -94,12 +92,13 @@ def context_facts(events: DataFrame) -> DataFrame:
     cover = F.stack(F.lit(2), cell, second, never, cell + NOTICE_SECONDS, never, second + NOTICE_SECONDS)
     trips = with_fetch_time(delayed).select(cell.alias("cell"), "trip_id", second.alias("second"), "delay_seconds")
     covers = with_fetch_time(announced).select("entity_id", cover.alias("cell", "since", "until"))
-    return trips.unionByName(covers, allowMissingColumns=True)
+    facts = trips.unionByName(covers, allowMissingColumns=True)
+    return facts.withColumn("hour", hour_start(F.timestamp_seconds("cell")))
 
 
 def condense_facts(facts: DataFrame) -> DataFrame:
     """One fact per trip and second, and per alert and cell. Copies and order change nothing."""
-    return facts.groupBy("cell", "trip_id", "second", "entity_id").agg(
+    return facts.groupBy("hour", "cell", "trip_id", "second", "entity_id").agg(
         F.max("delay_seconds").alias("delay_seconds"), F.min("since").alias("since"), F.max("until").alias("until")
     )
 

@@ -7,46 +7,57 @@ over routes. An hour with alerts but no trip updates has one row with a null rou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.times import hour_start, utc_date, utc_hour
+from headway.functions.columns import is_finite
+from headway.functions.times import at_hour, hour_start, parse_date, parse_hour, utc_date, utc_hour
 from headway.operators.feed_events import service_alerts, trip_updates, with_fetch_time
-from headway.operators.merging import upserted
 from headway.schemas import DOUBLE, ROUTE_FEATURES, ROUTE_KEY, SERVICE_ALERT, TRIP_UPDATE
-from headway.sources.workspace import materialize
+from headway.sources.workspace import spool
 
-HOUR_KEY = ["event_date", "event_hour"]
+TOTALS_KEY = ("hour", "event_type", "route_id")
+
+# The six-hour bands of a day, from midnight.
+DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
 
 def hourly_totals(events: DataFrame) -> DataFrame:
-    """Delays and ``events`` per UTC hour, event type and route. Works on streams too."""
+    """The sum, number and maximum of delays, and the ``events``, per UTC hour, event type and route."""
     route = F.when(F.col("event_type") == TRIP_UPDATE, F.col("route_id"))
     return (
         with_fetch_time(events.where(F.col("event_type").isin(TRIP_UPDATE, SERVICE_ALERT)))
         .groupBy(hour_start("fetched_at").alias("hour"), "event_type", route.alias("route_id"))
         .agg(
-            F.avg("delay_seconds").alias("avg_delay_seconds"),
-            F.max("delay_seconds").cast("double").alias("max_delay_seconds"),
+            F.sum(F.col("delay_seconds").cast("double")).alias("total_delay"),
+            F.count("delay_seconds").alias("delays"),
             F.count("*").alias("events"),
+            F.max("delay_seconds").alias("max_delay"),
         )
-        .withColumn("event_date", utc_date("hour").cast("string"))
-        .withColumn("event_hour", F.lpad(utc_hour("hour").cast("string"), 2, "0"))
-        .drop("hour")
     )
 
 
+def sum_hourly_totals(totals: DataFrame) -> DataFrame:
+    """The `hourly_totals` of several sets of events together, given those of each."""
+    sums = (F.sum(name).alias(name) for name in ("total_delay", "delays", "events"))
+    return totals.groupBy(*TOTALS_KEY).agg(*sums, F.max("max_delay").alias("max_delay"))
+
+
 def features_from_totals(totals: DataFrame) -> DataFrame:
     """Turn `hourly_totals` into feature rows.
 
     Left and anti joins stand in for one full outer join, which Spark could neither broadcast nor split,
     so that all routes of an hour would meet in one task.
     """
-    routes = trip_updates(totals).withColumnRenamed("events", "tu_events")
-    alerts = service_alerts(totals).select(*HOUR_KEY, F.col("events").alias("alerts_count"))
-    alerts_only = alerts.join(routes.select(*HOUR_KEY).distinct(), HOUR_KEY, "left_anti")
-    return (
-        routes.join(alerts, HOUR_KEY, "left")
-        .unionByName(alerts_only, allowMissingColumns=True)
-        .fillna(0, ["tu_events", "alerts_count"])
-        .select(*ROUTE_FEATURES.names)
+    routes = trip_updates(totals)
+    alerts = service_alerts(totals).select("hour", F.col("events").alias("alerts"))
+    alerts_only = alerts.join(routes.select("hour").distinct(), "hour", "left_anti")
+    rows = routes.join(alerts, "hour", "left").unionByName(alerts_only, allowMissingColumns=True)
+    return rows.select(
+        utc_date("hour").cast("string").alias("event_date"),
+        F.lpad(utc_hour("hour").cast("string"), 2, "0").alias("event_hour"),
+        "route_id",
+        F.try_divide("total_delay", "delays").alias("avg_delay_seconds"),
+        F.col("max_delay").cast("double").alias("max_delay_seconds"),
+        F.zeroifnull("events").alias("tu_events"),
+        F.zeroifnull("alerts").alias("alerts_count"),
     )
 
 
@@ -55,23 +66,20 @@ def hourly_features(events: DataFrame) -> DataFrame:
 
     The totals are needed three times, so they are stored and the events are read only once.
     """
-    return features_from_totals(materialize(hourly_totals(events)))
+    return features_from_totals(spool(hourly_totals(events)))
 
 
-def apply_totals(features: DataFrame, changed_totals: DataFrame) -> DataFrame:
-    """``features`` after some of the `hourly_totals` behind them have taken new values."""
-    routes = (
-        features.where(F.col("tu_events") > 0)
-        .withColumns({"event_type": F.lit(TRIP_UPDATE), "events": F.col("tu_events")})
-        .drop("tu_events", "alerts_count")
-    )
-    alerts = (
-        features.where(F.col("alerts_count") > 0)
-        .select(*HOUR_KEY, F.lit(SERVICE_ALERT).alias("event_type"), F.col("alerts_count").alias("events"))
-        .distinct()
+def with_time_context(features: DataFrame) -> DataFrame:
+    """The rows with a route and a real hour, with its ``day_part`` and the route's mean delay one hour earlier."""
+    date, hour = parse_date(F.col("event_date")), parse_hour(F.col("event_hour"))
+    keyed = features.withColumn("hour_start", at_hour(date, hour)).dropna(subset=["route_id", "hour_start"])
+    earlier = (
+        keyed.where(is_finite("avg_delay_seconds"))
+        .groupBy("route_id", at_hour(date, hour + 1).alias("hour_start"))
+        .agg(F.avg("avg_delay_seconds").alias("previous_delay"))
     )
-    totals = routes.unionByName(alerts, allowMissingColumns=True)
-    return features_from_totals(upserted(totals, changed_totals, [*ROUTE_KEY, "event_type"]))
+    day_part = F.get(F.lit(DAY_PARTS), (hour / 6).cast("int")).alias("day_part")
+    return keyed.join(earlier, ["route_id", "hour_start"], "left").select(*features.columns, day_part, "previous_delay")
 
 
 def conform(features: DataFrame, *carried: str) -> DataFrame:

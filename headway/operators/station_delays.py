@@ -83,19 +83,11 @@ def sliding_windows(silver: DataFrame, length: str = "1 hour", step: str = "15 m
     )
 
 
-def add_windows(board: DataFrame, windows: DataFrame) -> DataFrame:
-    """The ``board`` after the `sliding_windows` of events that it does not count yet, with ``avg_delay``."""
-    return (
-        board.drop("avg_delay")
-        .unionByName(windows)
-        .groupBy("station", "window_start", "window_end")
-        .agg(
-            F.sum("num_events").alias("num_events"),
-            F.sum("total_delay").alias("total_delay"),
-            F.max("max_delay").alias("max_delay"),
-        )
-        .withColumn("avg_delay", F.col("total_delay") / F.col("num_events"))
-    )
+def sum_windows(windows: DataFrame) -> DataFrame:
+    """The `sliding_windows` of several sets of events together, given those of each."""
+    measures = {"num_events": F.sum, "total_delay": F.sum, "max_delay": F.max}
+    keys = [name for name in windows.columns if name not in measures]
+    return windows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in measures.items()))
 
 
 def delay_quantiles(silver: DataFrame, shares: Mapping[str, Fraction]) -> DataFrame:

@@ -85,26 +85,19 @@ def rows_per_station(gold: DataFrame) -> DataFrame:
 def station_totals(events: DataFrame) -> DataFrame:
     """What ``events`` add to the gold figures of each of their stations."""
     return events.groupBy("station").agg(
-        F.sum("delay_minutes").alias("added_delay"),
-        F.count("*").alias("added_events"),
-        F.max("event_time").alias("added_time"),
+        F.sum("delay_minutes").alias("total_delay"),
+        F.count("*").alias("events"),
+        F.max("event_time").alias("last_event_time"),
     )
 
 
-def add_totals(gold: DataFrame, added: DataFrame, load: str) -> DataFrame:
-    """Running gold after the `station_totals` of ``load``.
-
-    The exact ``total_delay`` is kept, so the mean equals that of a rebuild after any number of loads.
-    ``last_load`` is the latest load that changed a station, and ``last_load_events`` what that added.
-    """
-    total_delay = F.zeroifnull("total_delay") + F.zeroifnull("added_delay")
-    num_events = F.zeroifnull("num_events") + F.zeroifnull("added_events")
-    return gold.join(added, "station", "full").select(
-        "station",
-        (total_delay / num_events).alias("avg_delay"),
-        num_events.alias("num_events"),
-        F.greatest("last_event_time", "added_time").alias("last_event_time"),
-        total_delay.alias("total_delay"),
-        F.when(F.col("added_events").isNull(), F.col("last_load")).otherwise(load).alias("last_load"),
-        F.coalesce("added_events", "last_load_events").alias("last_load_events"),
-    )
+def sum_station_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """One row of `station_totals` per station, with any ``more`` aggregates."""
+    sums = (F.sum(name).alias(name) for name in ("total_delay", "events"))
+    return totals.groupBy("station").agg(*sums, F.max("last_event_time").alias("last_event_time"), *more)
+
+
+def metrics_from_totals(totals: DataFrame, *more: Column | str) -> DataFrame:
+    """Gold from one row of totals per station. They are exact, so the mean equals that of a rebuild."""
+    mean = (F.col("total_delay") / F.col("events")).alias("avg_delay")
+    return totals.select("station", mean, F.col("events").alias("num_events"), *more)

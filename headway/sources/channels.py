@@ -1,5 +1,7 @@
 """Where streams come from and messages go: a Kafka topic, or files that keep arriving in a folder."""
 
+import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway import schemas
+from headway.functions.columns import all_of
 from headway.sources import filesystem
-from headway.sources.layers import spread_single_file
+from headway.sources.layers import send_counted, write_counted
 
 KAFKA, PARQUET, TEXT, BINARY = "kafka", "parquet", "text", "binaryFile"
 
@@ -18,6 +21,9 @@ KAFKA, PARQUET, TEXT, BINARY = "kafka", "parquet", "text", "binaryFile"
 BATCH_BYTES_PER_CORE = 512 * 2**20
 BATCH_MESSAGES_PER_CORE = 5_000_000
 
+# Spark ignores a file that is much older than the newest one it has seen. No file is as old as this.
+MAX_FILE_AGE = "3650000d"
+
 _BINARY_FILE = schemas.record(
     path=schemas.TEXT, modificationTime=schemas.TIME, length=schemas.LONG, content=schemas.BYTES
 )
@@ -35,7 +41,8 @@ class Channel:
 def open_channel(address: Channel | str) -> Channel:
     """Understand ``kafka://servers/topic``, ``text:PATH``, ``binaryFile:PATH`` or a Parquet path.
 
-    Options may follow as in a URL: ``/lake/topic?maxFilesPerTrigger=100``.
+    Options may follow as in a URL: ``/lake/topic?maxFilesPerTrigger=100``. For files that are too few to
+    occupy the cluster, ``tasks=N`` deals their rows to so many tasks before they are parsed.
     """
     if isinstance(address, Channel):
         return address
@@ -55,7 +62,7 @@ def open_channel(address: Channel | str) -> Channel:
 
 
 def stream_table(spark: SparkSession, source: Channel | str, schema: StructType) -> DataFrame:
-    """Stream the files of ``source`` from the oldest, taking new ones as they land."""
+    """Stream the files of ``source`` from the oldest, taking new ones as they land, whatever their age."""
     channel = open_channel(source)
     path = channel.location
     # Subfolders may appear at any time, so their names are read only if they hold one of the columns.
@@ -67,14 +74,26 @@ def stream_table(spark: SparkSession, source: Channel | str, schema: StructType)
     reader = spark.readStream.format(channel.format).schema(schema).option("recursiveFileLookup", not folders_matter)
     if "maxfilespertrigger" not in map(str.lower, channel.options):
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return reader.options(**channel.options).load(path).select(*schema.names)
+    rows = reader.option("maxFileAge", MAX_FILE_AGE).options(**channel.options).load(path)
+    return _dealt(rows.select(*schema.names), channel)
+
+
+def read_files(spark: SparkSession, source: Channel | str, schema: StructType) -> DataFrame:
+    """The rows that the files of ``source`` hold now."""
+    channel = open_channel(source)
+    rows = spark.read.format(channel.format).schema(schema).options(**channel.options).load(channel.location)
+    return _dealt(rows.select(*schema.names), channel)
+
+
+def _dealt(rows: DataFrame, channel: Channel) -> DataFrame:
+    return rows.repartition(int(channel.options["tasks"])) if "tasks" in channel.options else rows
 
 
 def stream_messages(spark: SparkSession, source: Channel | str) -> DataFrame:
     """Stream a topic, or its Parquet archive, from the earliest offset as `schemas.MESSAGE` rows."""
     channel = open_channel(source)
     if channel.format != KAFKA:
-        return spread_single_file(stream_table(spark, _archive(channel), schemas.MESSAGE), channel.location)
+        return _positioned(stream_table(spark, _archive(channel), schemas.MESSAGE))
     return from_kafka_records(spark.readStream.format(KAFKA).options(**subscription(spark, channel)).load())
 
 
@@ -82,8 +101,7 @@ def read_messages(spark: SparkSession, source: Channel | str) -> DataFrame:
     """What a topic, or its Parquet archive, holds now, as `schemas.MESSAGE` rows."""
     channel = open_channel(source)
     if channel.format != KAFKA:
-        archive = spark.read.schema(schemas.MESSAGE).options(**channel.options).parquet(_archive(channel).location)
-        return spread_single_file(archive.select(*schemas.MESSAGE.names), channel.location)
+        return _positioned(read_files(spark, _archive(channel), schemas.MESSAGE))
     return from_kafka_records(spark.read.format(KAFKA).options(**subscription(spark, channel)).load())
 
 
@@ -93,6 +111,14 @@ def _archive(channel: Channel) -> Channel:
     return channel
 
 
+def _positioned(messages: DataFrame) -> DataFrame:
+    """Make a job fail if it uses the position or arrival time of a message that was stored without any."""
+    position = (*schemas.MESSAGE_KEY, "broker_time")
+    unplaced = all_of(F.col(name).isNull() for name in position)
+    complaint = F.raise_error("These messages were stored without partition, offset and arrival time")
+    return messages.withColumns({name: F.when(unplaced, complaint).otherwise(F.col(name)) for name in position})
+
+
 def subscription(spark: SparkSession, channel: Channel) -> dict[str, str]:
     """The options with which Spark reads the Kafka ``channel``, splitting a busy partition over tasks."""
     cores = spark.sparkContext.defaultParallelism
@@ -118,7 +144,7 @@ def stream_snapshots(spark: SparkSession, source: Channel | str) -> DataFrame:
     """
     channel = open_channel(source)
     if channel.format != BINARY:
-        return spread_single_file(stream_table(spark, channel, schemas.FEED_SNAPSHOT), channel.location)
+        return stream_table(spark, channel, schemas.FEED_SNAPSHOT)
     files = Channel(BINARY, channel.location, {"recursiveFileLookup": "true", **channel.options})
     return stream_table(spark, files, _BINARY_FILE).select(
         F.xxhash64("path").alias("snapshot_id"),
@@ -128,19 +154,26 @@ def stream_snapshots(spark: SparkSession, source: Channel | str) -> DataFrame:
     )
 
 
-def publish(messages: DataFrame, destination: Channel | str, batch: str | None = None) -> None:
-    """Send `schemas.OUTGOING_MESSAGE` rows to ``destination``. Text files keep only the values.
+def publish(messages: DataFrame, destination: Channel | str, batch: str | None = None) -> int:
+    """Send `schemas.OUTGOING_MESSAGE` rows to ``destination``, and return how many were sent.
 
-    In a folder, a ``batch`` that is sent again replaces itself; a topic receives it twice.
+    A Parquet folder gets whole `schemas.MESSAGE` rows, so that it can be consumed like a topic; text files keep
+    only the values. A folder that holds all of ``batch`` is left as it is, while a topic receives it twice.
     """
     channel = open_channel(destination)
     if channel.format == KAFKA:
-        writer = messages.withColumnRenamed("msg_key", "key").write.format(KAFKA)
-        writer.options(topic=channel.location, **channel.options).save()
-        return
-    rows = messages.select(F.col("value").cast("string")) if channel.format == TEXT else messages
-    writer = rows.write.format(channel.format).options(**channel.options)
-    if batch is None:
-        writer.mode("append").save(channel.location)
-    else:
-        writer.mode("overwrite").save(f"{channel.location}/batch={batch}")
+        keyed, options = messages.withColumnRenamed("msg_key", "key"), {"topic": channel.location, **channel.options}
+        return send_counted(keyed, lambda writer: writer.save(format=KAFKA, mode="append", **options))
+    folder = f"{channel.location}/batch={batch or uuid.uuid4().hex}"
+    if filesystem.exists(messages.sparkSession, f"{folder}/_SUCCESS"):
+        return 0
+    rows = messages.select(F.col("value").cast("string")) if channel.format == TEXT else _as_received(messages)
+    return write_counted(rows, lambda writer: writer.save(folder, channel.format, "overwrite", **channel.options))
+
+
+def _as_received(messages: DataFrame) -> DataFrame:
+    """Each task is a partition. Offsets count on from the time in nanoseconds, so they rise from batch to batch."""
+    now, partition = time.time_ns(), F.spark_partition_id().cast("long")
+    offset = F.monotonically_increasing_id() - F.shiftleft(partition, 33) + now
+    arrival = F.timestamp_micros(F.lit(now // 1_000))
+    return messages.select(offset, partition, arrival, "msg_key", "value").toDF(*schemas.MESSAGE.names)

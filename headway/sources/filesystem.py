@@ -2,9 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +30,18 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return storage.getFileStatus(location).getLen() if storage.isFile(location) else None
 
 
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under ``path``, and their bytes."""
+    storage, location = _locate(spark, path)
+    summary = storage.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the glob ``pattern``."""
     storage, location = _locate(spark, pattern)
@@ -50,6 +62,22 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return ""
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location)) as stream:
+        stream.write(text.encode())
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """A new folder ``parent/label.<random>``, removed if the block succeeds and kept if it fails."""

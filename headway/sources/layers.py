@@ -1,16 +1,14 @@
 """Parquet folders in the lake that are read and replaced as a whole, or partition by partition."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway.sources import filesystem
-from headway.sources.workspace import small_frame
-
-# A rough size of a compressed Parquet row group, the least that one task reads.
-ROW_GROUP_BYTES = 16 * 2**20
+from headway.sources.workspace import cached, small_frame
 
 
 def check_paths(spark: SparkSession, **paths: str) -> None:
@@ -31,10 +29,18 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Ready the ``rows`` at ``path`` for costly parsing, if they are one file too small to occupy all cores."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, filesystem.file_size(rows.sparkSession, path)
-    return rows.repartition(cores) if size is not None and size < cores * ROW_GROUP_BYTES else rows
+def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """``save`` ``rows`` as files, and return how many passed through the writer."""
+    written = Observation()
+    save(rows.observe(written, F.count("*").alias("rows")).write)
+    return written.get["rows"]
+
+
+def send_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """`write_counted` for a connector, which may run its own jobs and never report an observation."""
+    with cached(rows):
+        save(rows.write)
+        return rows.count()
 
 
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:

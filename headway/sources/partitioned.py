@@ -1,33 +1,39 @@
-"""Parquet tables that take changes by reading and writing only the partitions that they touch.
+"""Parquet tables in ordinary ``name=value`` folders, whose cost of a change follows the change.
 
-A table has one writer at a time. Its partitions are ordinary ``name=value`` folders, so any Parquet
-reader can use it.
+A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headway.operators.merging import upserted
+from headway.functions.columns import in_ranges
+from headway.functions.times import FIRST_SECOND, HOUR, LAST_SECOND, from_epoch, utc_date, utc_hour
+from headway.operators.merging import join_null_safe, upserted
 from headway.sources import filesystem
-from headway.sources.layers import read_layer, replace_partitions
+from headway.sources.layers import read_layer
 from headway.sources.workspace import cached, small_frame
 
-DEFAULT_BUCKETS = 16
-DAY_PARTITION, UNDATED = "partition_day", "undated"
+DAY_PARTITION, HOUR_PARTITION, UNDATED = "partition_day", "partition_hour", "undated"
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# A partition is compacted once it has this many files, plus one for every so many of its bytes. However large
+# it is, compaction therefore rewrites at most that many bytes for each file that was appended.
+SPARE_FILES = 32
+BYTES_PER_FILE = 8 * 2**20
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The name of a partition column, and its text as a function of a row's key."""
+    """The name of a partition column, its text as a function of a row, and the ``clock`` that files are sorted by."""
 
     column: str
     value: Column
+    clock: str | None = None
 
 
 def by_day(date: Column) -> Layout:
@@ -35,9 +41,24 @@ def by_day(date: Column) -> Layout:
     return Layout(DAY_PARTITION, F.coalesce(date.cast("string"), F.lit(UNDATED)))
 
 
-def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
-    """``buckets`` partitions by the hash of ``key``. The number is fixed for the life of a table."""
-    return Layout(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), buckets).cast("string"))
+def by_clock(clock: str) -> Layout:
+    """One partition per day of the time or epoch seconds in ``clock``, within which Parquet can skip to a time."""
+    return Layout(DAY_PARTITION, by_day(utc_date(from_epoch(F.col(clock).cast("double")))).value, clock)
+
+
+def by_hour(date: Column, hour: Column) -> Layout:
+    """One partition per hour of each date."""
+    return Layout(HOUR_PARTITION, F.concat_ws("h", date.cast("string"), F.lpad(hour.cast("string"), 2, "0")))
+
+
+def by_hour_of(time: str) -> Layout:
+    """One partition per UTC hour of the column ``time``."""
+    return by_hour(utc_date(time), utc_hour(time))
+
+
+def undivided() -> Layout:
+    """One partition, for keys that change again at any later time."""
+    return Layout("partition", F.lit("all"))
 
 
 @dataclass(frozen=True)
@@ -51,10 +72,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``partitions`` without listing the files of any other."""
-        if partitions is None:
-            return read_layer(self.spark, self.path, self.schema)
-        stored = sorted(self.stored_partitions().intersection(partitions))
-        return self._read_folders([self._folder(value) for value in stored])
+        return self._stored(partitions).select(*self.schema.names)
 
     def stored_partitions(self) -> set[str]:
         """The partitions that the table has. Any other data in its folder would go unseen, so it is refused."""
@@ -65,103 +83,159 @@ class PartitionedTable:
         return {name.removeprefix(prefix) for name in names}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: at most one per calendar day or hash bucket."""
+        """The partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self.layout.value).distinct().collect()]
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Leave only ``rows`` in the partitions that they fall into."""
-        replace_partitions(self._laid_out(rows), self.path, self.layout.column)
+        """Leave only ``rows``, which must not come from this table, in the partitions that they fall into."""
+        self._write(rows, "overwrite")
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the stored rows of each key in ``changes``, and add the keys that are new."""
+        self.recover()
+        with cached(changes.select(*self.schema.names)) as rows:
+            self._rewrite(upserted(self.read(self.partitions_of(rows)), rows, keys))
+
+    def recover(self) -> None:
+        """Finish a rewrite that was cut short. Every writer does this first, so that no later row is overwritten."""
+        for name in filesystem.child_names(self.spark, f"{self.path}/_staged"):
+            staged = f"{self.path}/_staged/{name}"
+            marks = [filesystem.exists(self.spark, f"{staged}/{mark}") for mark in ("_COMPLETE", "_PUBLISHED")]
+            if marks == [True, False]:
+                self._publish(staged)
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Spark swaps partitions in one after another, so ``rows`` are first stored in full for `recover`."""
+        with filesystem.staging_folder(self.spark, f"{self.path}/_staged", "rewrite") as staged:
+            rows.write.mode("append").parquet(staged)
+            filesystem.touch(self.spark, f"{staged}/_COMPLETE")
+            self._publish(staged)
+
+    def _publish(self, staged: str) -> None:
+        self.replace_partitions(self._read_folders([staged]))
+        filesystem.touch(self.spark, f"{staged}/_PUBLISHED")
+
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+    def _stored(self, partitions: Collection[str] | None) -> DataFrame:
+        if partitions is None:
+            return read_layer(self.spark, self.path, self._stored_schema())
+        return self._read_folders([self._folder(name) for name in sorted(self.stored_partitions() & set(partitions))])
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.column}={partition}"
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*folders)
+            return small_frame(self.spark, [], self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).option("recursiveFileLookup", "true").parquet(*folders)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.layout.value.alias(self.layout.column))
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        column = self.layout.column
+        laid_out = rows.select(*self._stored_schema().names, self.layout.value.alias(column)).hint("rebalance", column)
+        writer = laid_out.sortWithinPartitions(column, self.layout.clock or column).write.partitionBy(column)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
-class InsertOnlyTable(PartitionedTable):
-    """A table that admits each key once, and records in ``load`` which load brought it."""
+class LoadedTable(PartitionedTable):
+    """A table that grows by appended files. Each row has the name of its ``load``, and small files are compacted."""
 
-    def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: str) -> None:
+    def read_with_loads(self) -> DataFrame:
+        """All rows, each with the ``load`` that brought it."""
+        return self._stored(None)
+
+    @contextmanager
+    def next_load(self) -> Iterator[str]:
+        """A name for a load, which stays the same from run to run until the block has succeeded."""
+        marker = f"{self.path}/_UNFINISHED_LOAD"
+        if not (load := filesystem.read_text(self.spark, marker)):
+            filesystem.write_text(self.spark, marker, load := uuid.uuid4().hex)
+        yield load
+        filesystem.write_text(self.spark, marker, "")
+
+    def compact(self, partitions: Collection[str], spare_files: int, open_load: str | None = None) -> list[str]:
+        """Merge the files of those ``partitions`` that have more than ``spare_files`` to spare, and name them."""
+        self.recover()
+        stored = sorted(self.stored_partitions() & set(partitions))
+        sizes = {name: filesystem.folder_size(self.spark, self._folder(name)) for name in stored}
+        crowded = [name for name, (files, size) in sizes.items() if files > spare_files + size / BYTES_PER_FILE]
+        for name in crowded:
+            self._rewrite(self._compacted(self._stored([name]), open_load))
+        return crowded
+
+    def _compacted(self, rows: DataFrame, open_load: str | None) -> DataFrame:
+        return rows
+
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add("load", "string")
+
+    def _load(self, rows: DataFrame, load: str, unseen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append ``unseen(stored rows near rows)``, and return the rows near ``rows`` as they are afterwards."""
+        with cached(rows):
+            partitions, near = self._surroundings(rows)
+            self.compact(partitions, SPARE_FILES, load)
+            self._write(unseen(self._stored(partitions).where(near)).withColumn("load", F.lit(load)), "append")
+        return self._stored(partitions).where(near)
+
+    def _surroundings(self, rows: DataFrame) -> tuple[set[str], Column]:
+        """The partitions of ``rows``, and a filter for the stretch of each hour that they span."""
+        if self.layout.clock is None:
+            return set(self.partitions_of(rows)), F.lit(True)
+        clock, kind = F.col(self.layout.clock), self.schema[self.layout.clock].dataType
+        seconds = clock.cast("double")
+        hour = F.floor(F.greatest(F.least(seconds, F.lit(LAST_SECOND + 1)), F.lit(FIRST_SECOND - 1)) / HOUR)
+        hours = rows.groupBy(hour).agg(F.min(seconds) - 1e-3, F.max(seconds) + 1e-3, F.collect_set(self.layout.value))
+        spans = hours.collect()
+        near = in_ranges(clock, [span[:3] for span in spans], lambda bound: F.lit(bound).cast(kind))
+        return {name for span in spans for name in span[3]}, near
+
+
+class InsertOnlyTable(LoadedTable):
+    """A table that admits each key once."""
+
+    def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
         """Append one row for each key that the table lacks. ``keys`` are never null, and identify copies.
 
-        Whatever part of a failed attempt was stored counts as seen, so any load can be run again.
+        Whatever part of a failed attempt was stored counts as seen, so any load can be run again. Returns
+        those of ``rows`` that ``load`` has inserted, in this attempt or an earlier one.
         """
         distinct = rows.select(*self.schema.names).distinct()
-        if not self.stored_partitions():
-            self._append(distinct, load)
-            return
-        with cached(distinct):
-            # Narrowing the table to the load's keys spares it a shuffle whenever the load can be broadcast.
-            seen = self.read(self.partitions_of(distinct)).join(distinct, list(keys), "left_semi")
-            self._append(distinct.join(seen, list(keys), "left_anti"), load)
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that ``load`` inserted."""
-        folders = [f"{self._folder(value)}/load={load}" for value in sorted(self.stored_partitions())]
-        return self._read_folders([folder for folder in folders if filesystem.exists(self.spark, folder)])
-
-    def read_with_loads(self) -> DataFrame:
-        """All rows, each with the ``load`` that inserted it."""
-        return read_layer(self.spark, self.path, StructType(list(self.schema)).add("load", "string"))
+        def unseen(stored: DataFrame) -> DataFrame:
+            # Narrowing the table to the load's keys spares it a shuffle whenever the load can be broadcast.
+            return distinct.join(stored.join(distinct, list(keys), "left_semi"), list(keys), "left_anti")
 
-    def _append(self, rows: DataFrame, load: str) -> None:
-        labelled = self._laid_out(rows).hint("rebalance", self.layout.column).withColumn("load", F.lit(load))
-        labelled.write.partitionBy(self.layout.column, "load").mode("append").parquet(self.path)
+        return self._load(distinct, load, unseen).where(F.col("load") == load).drop("load")
 
 
-class MergeTable(PartitionedTable):
-    """A table whose rows change. Each merge takes effect exactly once, wherever its job is stopped.
+@dataclass(frozen=True)
+class ChangeTable(LoadedTable):
+    """A table that is upserted by appending what changed, and resolved when it is read.
 
-    Spark swaps partitions in one after another, so the merged rows are first written in full under
-    ``_staged``. If the swap is cut short, the next merge repeats it from there. An empty file under
-    ``_applied`` records each finished merge.
+    ``resolve`` turns changes into the fewest changes with the same effect, such as sums or the latest row of
+    each key. ``keys`` tell the rows of one load apart.
     """
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], merge_id: str | None = None) -> None:
-        """Replace the stored rows of each key in ``changes``, and add the keys that are new."""
-        rows = changes.select(*self.schema.names)
-        self.merge(rows, lambda stored, new: upserted(stored, new, keys), merge_id)
+    keys: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame]
 
-    def merge(self, changes: DataFrame, combine: Combine, merge_id: str | None = None) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
+    def current(self) -> DataFrame:
+        """The table after all its changes."""
+        return self.resolve(self.read())
 
-        ``combine`` must leave at least one row in each. A ``merge_id`` that was applied is skipped.
-        """
-        self._finish_interrupted()
-        merge_id = merge_id or self.next_merge_id()
-        if self._is_applied(merge_id):
-            return
-        with cached(changes):
-            touched = self.partitions_of(changes) if self.stored_partitions() else []
-            self._commit(combine(self.read(touched), changes), merge_id)
-
-    def next_merge_id(self) -> str:
-        """An id that stays the same until a merge succeeds."""
-        self._finish_interrupted()
-        return f"merge-{len(filesystem.child_names(self.spark, f'{self.path}/_applied'))}"
-
-    def _is_applied(self, merge_id: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/_applied/{merge_id}")
-
-    def _commit(self, rows: DataFrame, merge_id: str) -> None:
-        with filesystem.staging_folder(self.spark, f"{self.path}/_staged", merge_id) as staged:
-            rows.select(*self.schema.names).write.mode("append").parquet(staged)
-            filesystem.touch(self.spark, f"{staged}/_COMPLETE")
-            self._publish(staged, merge_id)
+    def add(self, changes: DataFrame, load: str) -> DataFrame:
+        """Append ``changes`` once, even if the latest ``load`` is run again. Returns the current rows near them."""
 
-    def _publish(self, staged: str, merge_id: str) -> None:
-        self.replace_partitions(self._read_folders([staged]))
-        filesystem.touch(self.spark, f"{self.path}/_applied/{merge_id}")
+        def unseen(stored: DataFrame) -> DataFrame:
+            return join_null_safe(changes, stored.where(F.col("load") == load), self.keys, "left_anti")
 
-    def _finish_interrupted(self) -> None:
-        for name in filesystem.child_names(self.spark, f"{self.path}/_staged"):
-            staged, merge_id = f"{self.path}/_staged/{name}", name.rpartition(".")[0]
-            if filesystem.exists(self.spark, f"{staged}/_COMPLETE") and not self._is_applied(merge_id):
-                self._publish(staged, merge_id)
+        return self.resolve(self._load(changes, load, unseen).drop("load"))
+
+    def _compacted(self, rows: DataFrame, open_load: str | None) -> DataFrame:
+        """Changes are resolved for good only if it is known which load may still be run again."""
+        if open_load is None:
+            return rows
+        is_open = F.col("load") == open_load
+        resolved = self.resolve(rows.where(~is_open).drop("load")).withColumn("load", F.lit("resolved"))
+        return rows.where(is_open).unionByName(resolved)

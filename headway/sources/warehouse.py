@@ -11,11 +11,26 @@ from pyspark.sql.types import StructType
 
 from headway.functions.times import parse_date
 from headway.operators.merging import upserted
+from headway.session import forced_settings
 from headway.sources import filesystem
-from headway.sources.layers import partitioned_writer
-from headway.sources.partitioned import UNDATED, Layout, MergeTable, by_day
+from headway.sources.layers import send_counted, write_counted
+from headway.sources.partitioned import DAY_PARTITION, UNDATED, Layout, PartitionedTable, by_day
 from headway.sources.tables import table_path
-from headway.sources.workspace import materialize, small_frame
+from headway.sources.workspace import ScratchTables, small_frame
+
+_WHOLE_TABLE = {"partitionOverwriteMode": "static"}
+_TOUCHED_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+
+
+def _by_event_date() -> Layout:
+    return by_day(parse_date(F.col("event_date").cast("string")))
+
+
+def _laid_out(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` as they are stored, with their partition columns: the day, if they have an ``event_date``."""
+    if "event_date" not in rows.columns:
+        return rows, []
+    return rows.withColumn(DAY_PARTITION, _by_event_date().value).hint("rebalance", DAY_PARTITION), [DAY_PARTITION]
 
 
 class Warehouse(ABC):
@@ -26,16 +41,16 @@ class Warehouse(ABC):
         """All rows of ``table``."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write ``rows`` with the Spark save ``mode``: append, overwrite or ignore."""
+    def write(self, rows: DataFrame, table: str, mode: str) -> int:
+        """Write ``rows`` with the Spark save ``mode``, and return how many they were."""
 
+    @abstractmethod
     def create_if_missing(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Create ``table`` without rows, unless it exists."""
-        self.write(small_frame(spark, [], schema), table, "ignore")
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add ``rows`` to those of earlier loads."""
-        self.write(rows, table, "append")
+    def append(self, rows: DataFrame, table: str) -> int:
+        """Add ``rows`` to those of earlier loads, and return how many they were."""
+        return self.write(rows, table, "append")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Leave only ``rows`` in ``table``."""
@@ -43,7 +58,8 @@ class Warehouse(ABC):
 
     def upsert(self, changes: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Replace the rows of each key in ``changes``. Spark's writers cannot update, so this rewrites."""
-        self.replace(materialize(upserted(self.read(changes.sparkSession, table), changes, keys)), table)
+        with ScratchTables() as scratch:
+            self.replace(scratch.store(upserted(self.read(changes.sparkSession, table), changes, keys)), table)
 
 
 @dataclass(frozen=True)
@@ -56,34 +72,32 @@ class FolderWarehouse(Warehouse):
         return spark.read.option("recursiveFileLookup", "true").parquet(table_path(self.root, table))
 
     def create_if_missing(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        self._by_day(spark, table, schema).recover()
         if not self._exists(spark, table):
             self.append(small_frame(spark, [], schema), table)
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def write(self, rows: DataFrame, table: str, mode: str) -> int:
         spark, path = rows.sparkSession, table_path(self.root, table)
-        if mode == "append" and self._exists(spark, table):
-            self._check_columns(rows, table)
-        if "event_date" not in rows.columns:
-            rows.write.mode(mode).parquet(path)
-            return
-        layout = self._layout()
-        writer = partitioned_writer(rows.withColumn(layout.column, layout.value), [layout.column])
-        writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
+        if mode == "append":
+            if self._exists(spark, table):
+                self._check_columns(rows, table)
+            self._by_day(spark, table, rows.schema).recover()
+        stored, by = _laid_out(rows)
+        count = write_counted(stored, lambda writer: writer.save(path, "parquet", mode, by, **_WHOLE_TABLE))
         if not self._exists(spark, table):
             # Without rows there is no partition, so an empty file has to carry the schema.
-            small_frame(spark, [], rows.schema).write.parquet(f"{path}/{layout.column}={UNDATED}")
+            small_frame(spark, [], rows.schema).write.parquet(f"{path}/{DAY_PARTITION}={UNDATED}")
+        return count
 
     def upsert(self, changes: DataFrame, table: str, keys: Sequence[str]) -> None:
         self._check_columns(changes, table)
-        if "event_date" not in keys:
+        if "event_date" in keys:
+            self._by_day(changes.sparkSession, table, changes.schema).upsert(changes, keys)
+        else:
             super().upsert(changes, table, keys)
-            return
-        path = table_path(self.root, table)
-        MergeTable(changes.sparkSession, path, changes.schema, self._layout()).upsert(changes, keys)
 
-    @staticmethod
-    def _layout() -> Layout:
-        return by_day(parse_date(F.col("event_date").cast("string")))
+    def _by_day(self, spark: SparkSession, table: str, schema: StructType) -> PartitionedTable:
+        return PartitionedTable(spark, table_path(self.root, table), schema, _by_event_date())
 
     def _exists(self, spark: SparkSession, table: str) -> bool:
         return filesystem.any_match(spark, f"{table_path(self.root, table)}/[^_.]*")
@@ -96,15 +110,39 @@ class FolderWarehouse(Warehouse):
 
 @dataclass(frozen=True)
 class CatalogWarehouse(Warehouse):
-    """Tables in a ``namespace`` of one of the session's catalogs."""
+    """Tables in a ``namespace`` of one of the session's catalogs. New ones are laid out like those in a folder."""
 
     namespace: str
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.table(f"{self.namespace}.{table}")
+        return spark.read.table(self._name(table)).drop(DAY_PARTITION)
+
+    def create_if_missing(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        if not self._columns(spark, table):
+            self.append(small_frame(spark, [], schema), table)
+
+    def write(self, rows: DataFrame, table: str, mode: str) -> int:
+        columns = self._columns(rows.sparkSession, table)
+        stored, by = _laid_out(rows) if not columns or DAY_PARTITION in columns else (rows, [])
+        return write_counted(stored, lambda writer: writer.saveAsTable(self._name(table), None, mode, by or None))
+
+    def upsert(self, changes: DataFrame, table: str, keys: Sequence[str]) -> None:
+        spark = changes.sparkSession
+        stored = spark.read.table(self._name(table))
+        if "event_date" not in keys or DAY_PARTITION not in stored.columns:
+            super().upsert(changes, table, keys)
+            return
+        days = changes.agg(F.collect_set(_by_event_date().value)).first()[0]
+        touched = stored.where(F.col(DAY_PARTITION).isin(days)).drop(DAY_PARTITION)
+        with ScratchTables() as scratch, forced_settings(spark, _TOUCHED_PARTITIONS):
+            merged, _ = _laid_out(scratch.store(upserted(touched, changes, keys)))
+            merged.select(*stored.columns).write.insertInto(self._name(table), overwrite=True)
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.mode(mode).saveAsTable(f"{self.namespace}.{table}")
+    def _name(self, table: str) -> str:
+        return f"{self.namespace}.{table}"
+
+    def _columns(self, spark: SparkSession, table: str) -> list[str]:
+        return spark.read.table(self._name(table)).columns if spark.catalog.tableExists(self._name(table)) else []
 
 
 @dataclass(frozen=True)
@@ -115,18 +153,27 @@ class ConnectorWarehouse(Warehouse):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.format(self.format).options(**self.table_options(table)).load()
+        return spark.read.options(**self.table_options(table)).load(format=self.format)
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format(self.format).options(**self.table_options(table)).mode(mode).save()
+    def create_if_missing(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        self.write(small_frame(spark, [], schema), table, "ignore")
+
+    def write(self, rows: DataFrame, table: str, mode: str) -> int:
+        options = self.table_options(table)
+        return send_counted(rows, lambda writer: writer.options(**options).save(format=self.format, mode=mode))
 
     def table_options(self, table: str) -> dict[str, str]:
-        """The connection options, with ``table`` under the key that the connector expects."""
-        return {**self.options, "table" if self.format == "bigquery" else "dbtable": table}
+        """The shared options, those given as ``table/option``, and ``table`` under the connector's key for it."""
+        shared = {key: value for key, value in self.options.items() if "/" not in key}
+        own = {key.partition("/")[2]: value for key, value in self.options.items() if key.startswith(f"{table}/")}
+        return {**shared, **own, "table" if self.format == "bigquery" else "dbtable": table}
 
 
 def open_warehouse(address: Warehouse | str) -> Warehouse:
-    """Understand ``catalog:NAMESPACE``, a ``jdbc:`` URL, ``connector:FORMAT?option=value`` or a folder."""
+    """Understand ``catalog:NAMESPACE``, a ``jdbc:`` URL, ``connector:FORMAT?option=value`` or a folder.
+
+    Spark's options may follow a JDBC URL after ``#``, such as ``gold/partitionColumn=id`` to read in parallel.
+    """
     if isinstance(address, Warehouse):
         return address
     if not (address or "").strip():
@@ -135,7 +182,8 @@ def open_warehouse(address: Warehouse | str) -> Warehouse:
     if prefix == "catalog":
         return CatalogWarehouse(rest)
     if prefix == "jdbc":
-        return ConnectorWarehouse("jdbc", {"url": address})
+        url, _, options = address.partition("#")
+        return ConnectorWarehouse("jdbc", {"url": url, **dict(parse_qsl(options))})
     if prefix == "connector":
         name, _, query = rest.partition("?")
         return ConnectorWarehouse(name, dict(parse_qsl(query)))

@@ -4,29 +4,32 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headway import schemas
-from headway.functions.times import utc_date
 from headway.jobs.feeds import events_and_rejects, valid_and_rejected
+from headway.jobs.incremental import exported
 from headway.operators import alerts, feed_events, route_features
 from headway.operators.event_validation import valid_events
 from headway.operators.merging import latest_per_key
-from headway.schemas import LONG, MESSAGE_KEY, TEXT, TIME, record
+from headway.schemas import LONG, TEXT, TIME, record
 from headway.sources.channels import Channel, open_channel, publish, stream_messages, stream_snapshots, stream_table
 from headway.sources.layers import check_paths, read_layer
-from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, PartitionedTable, by_day, by_hash
-from headway.sources.workspace import cached
-from headway.streaming.running import (
-    DEFAULT_TRIGGER,
-    batch_writer,
-    changes_writer,
-    run_stream,
-    upsert_writer,
-    write_batch,
+from headway.sources.partitioned import (
+    ChangeTable,
+    InsertOnlyTable,
+    PartitionedTable,
+    by_clock,
+    by_hour,
+    by_hour_of,
+    undivided,
 )
+from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, run_stream, write_batch
 
 log = logging.getLogger(__name__)
 
+TRIP_STATUS = record(trip_id=TEXT, fetched_at=TIME, route_id=TEXT, stop_id=TEXT, delay_seconds=LONG)
+ARRIVAL = record(broker_time=TIME, msg_partition=LONG, msg_offset=LONG)
 ALERT_EPISODE = record(entity_id=TEXT, first_seen=TIME, last_seen=TIME, polls=LONG)
 DELAY_IN_CONTEXT = record(trip_id=TEXT, fetched_at=TIME, delay_seconds=LONG, delay_alerts=LONG)
 
@@ -51,8 +54,7 @@ def ingest_snapshots(
         nonlocal published
         with events_and_rejects(snapshots, keep_zero_delay) as (events, rejects):
             write_batch(rejects, rejects_path, batch)
-            publish(feed_events.to_messages(events), topic, batch)
-            count = events.count()
+            count = publish(feed_events.to_messages(events), topic, batch)
         published += count
         log.info("Published %d events in batch %s", count, batch)
 
@@ -83,58 +85,83 @@ def land_events(
 def maintain_route_features(
     spark: SparkSession, source: Channel | str, features_path: str, checkpoint_path: str, trigger: str = DEFAULT_TRIGGER
 ) -> DataFrame:
-    """Keep hourly route features current from the feed topic. A late message corrects its past hour."""
+    """Keep hourly route features current from the feed topic. A late message corrects its past hour.
+
+    Each batch appends its totals to a table beside the checkpoint, and replaces only the hours that it changes.
+    """
     check_paths(spark, features=features_path, checkpoint=checkpoint_path)
-    features = MergeTable(spark, features_path, schemas.ROUTE_FEATURES, by_day(F.col("event_date")))
-    totals = route_features.hourly_totals(valid_events(stream_messages(spark, source)))
-    writer = changes_writer(totals, lambda changed, batch: features.merge(changed, route_features.apply_totals, batch))
-    run_stream(spark, writer, checkpoint_path, trigger)
+    events = valid_events(stream_messages(spark, source))
+    shape, key = route_features.hourly_totals(events).schema, route_features.TOTALS_KEY
+    totals = ChangeTable(
+        spark, f"{checkpoint_path}/totals", shape, by_clock("hour"), key, route_features.sum_hourly_totals
+    )
+    hourly = by_hour(F.col("event_date"), F.col("event_hour"))
+    features = PartitionedTable(spark, features_path, schemas.ROUTE_FEATURES, hourly)
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        hours = totals.add(route_features.hourly_totals(rows), batch)
+        features.replace_partitions(route_features.features_from_totals(hours))
+
+    run_stream(spark, batch_writer(events, handle), f"{checkpoint_path}/stream", trigger)
     return features.read()
 
 
 def maintain_trip_status(
-    spark: SparkSession,
-    source: Channel | str,
-    status_path: str,
-    checkpoint_path: str,
-    trigger: str = DEFAULT_TRIGGER,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, source: Channel | str, status_path: str, checkpoint_path: str, trigger: str = DEFAULT_TRIGGER
 ) -> DataFrame:
-    """Keep each trip's latest stop and delay current. The fetch time decides, not the order of arrival."""
+    """Keep each trip's latest stop and delay current. The fetch time decides, not the order of arrival.
+
+    A batch appends the latest update of each of its trips; `read_trip_status` resolves those.
+    """
     check_paths(spark, status=status_path, checkpoint=checkpoint_path)
-    arrival, shown = ["broker_time", *MESSAGE_KEY], ["trip_id", "fetched_at", "route_id", "stop_id", "delay_seconds"]
-    events = valid_events(stream_messages(spark, source), *arrival)
-    updates = feed_events.with_fetch_time(feed_events.trip_updates(events, "trip_id")).select(*shown, *arrival)
-    latest = latest_per_key(updates, ["trip_id"], ["fetched_at", *arrival]).select(*shown)
-    status = MergeTable(spark, status_path, latest.schema, by_hash("trip_id", buckets))
-    run_stream(spark, upsert_writer(latest, status, ["trip_id"]), checkpoint_path, trigger)
-    return status.read()
+    status, events = _status_table(spark, status_path), valid_events(stream_messages(spark, source), *ARRIVAL.names)
+    updates = feed_events.with_fetch_time(feed_events.trip_updates(events, "trip_id")).select(*status.schema.names)
+    writer = batch_writer(updates, lambda rows, batch: status.add(_latest_updates(rows), batch))
+    run_stream(spark, writer, checkpoint_path, trigger)
+    return read_trip_status(spark, status_path)
+
+
+def read_trip_status(spark: SparkSession, status_path: str, output_path: str | None = None) -> DataFrame:
+    """Resolve the status table to one row per trip; ``output_path`` gets a plain copy."""
+    return exported(_status_table(spark, status_path).current().select(*TRIP_STATUS.names), status_path, output_path)
+
+
+def _status_table(spark: SparkSession, path: str) -> ChangeTable:
+    return ChangeTable(spark, path, StructType([*TRIP_STATUS, *ARRIVAL]), undivided(), ["trip_id"], _latest_updates)
+
+
+def _latest_updates(updates: DataFrame) -> DataFrame:
+    return latest_per_key(updates, ["trip_id"], ["fetched_at", *ARRIVAL.names])
 
 
 def track_alert_episodes(
-    spark: SparkSession,
-    events: Channel | str,
-    episodes_path: str,
-    checkpoint_path: str,
-    trigger: str = DEFAULT_TRIGGER,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, events: Channel | str, episodes_path: str, checkpoint_path: str, trigger: str = DEFAULT_TRIGGER
 ) -> DataFrame:
     """Keep the periods in which each alert was in force current. A late sighting can join two of them.
 
-    Session windows would need a watermark, which drops late rows. New sightings are instead merged into
-    the stored episodes, and those already counted are kept with the checkpoint.
+    Session windows would need a watermark, which drops late rows. A batch instead appends the periods of its
+    new sightings, which `read_alert_episodes` joins. Sightings already counted are kept with the checkpoint.
     """
     check_paths(spark, episodes=episodes_path, checkpoint=checkpoint_path)
-    episodes = MergeTable(spark, episodes_path, ALERT_EPISODE, by_hash("entity_id", buckets))
+    episodes = _episode_table(spark, episodes_path)
     sightings = alerts.sightings(stream_table(spark, events, schemas.FEED_EVENT))
-    counted = InsertOnlyTable(spark, f"{checkpoint_path}/counted", sightings.schema, by_day(utc_date("fetched_at")))
+    counted = InsertOnlyTable(spark, f"{checkpoint_path}/counted", sightings.schema, by_clock("fetched_at"))
 
     def handle(rows: DataFrame, batch: str) -> None:
-        counted.insert_unseen(rows, rows.columns, batch)
-        episodes.merge(alerts.episodes(counted.read_load(batch)), alerts.join_episodes, batch)
+        episodes.add(alerts.episodes(counted.insert_unseen(rows, rows.columns, batch)), batch)
 
     run_stream(spark, batch_writer(sightings, handle), f"{checkpoint_path}/stream", trigger)
-    return episodes.read()
+    return read_alert_episodes(spark, episodes_path)
+
+
+def read_alert_episodes(spark: SparkSession, episodes_path: str, output_path: str | None = None) -> DataFrame:
+    """Resolve the episode table to one row per episode; ``output_path`` gets a plain copy."""
+    return exported(_episode_table(spark, episodes_path).current(), episodes_path, output_path)
+
+
+def _episode_table(spark: SparkSession, path: str) -> ChangeTable:
+    key = ["entity_id", "first_seen"]
+    return ChangeTable(spark, path, ALERT_EPISODE, by_clock("first_seen"), key, alerts.join_episodes)
 
 
 def match_delays_with_alerts(
@@ -143,18 +170,16 @@ def match_delays_with_alerts(
     """Keep a table of badly delayed trips current, each with the number of alerts that announced delays.
 
     An outer join of two streams needs a watermark, which would drop late alerts. Both sides are instead
-    condensed into a table beside the checkpoint, and the days that a batch touches are worked out again.
+    condensed into a table beside the checkpoint, and the hours that a batch touches are worked out again.
     """
     check_paths(spark, context=context_path, checkpoint=checkpoint_path)
     stream = alerts.context_facts(stream_table(spark, events, schemas.FEED_EVENT))
-    facts = MergeTable(spark, f"{checkpoint_path}/facts", stream.schema, by_day(utc_date(F.timestamp_seconds("cell"))))
-    context = PartitionedTable(spark, context_path, DELAY_IN_CONTEXT, by_day(utc_date("fetched_at")))
+    key = ["cell", "trip_id", "second", "entity_id"]
+    facts = ChangeTable(spark, f"{checkpoint_path}/facts", stream.schema, by_clock("hour"), key, alerts.condense_facts)
+    context = PartitionedTable(spark, context_path, DELAY_IN_CONTEXT, by_hour_of("fetched_at"))
 
     def handle(rows: DataFrame, batch: str) -> None:
-        with cached(alerts.condense_facts(rows)) as new:
-            days = facts.partitions_of(new)
-            facts.merge(new, lambda stored, added: alerts.condense_facts(stored.unionByName(added)), batch)
-        context.replace_partitions(alerts.delays_in_context(facts.read(days)))
+        context.replace_partitions(alerts.delays_in_context(facts.add(alerts.condense_facts(rows), batch)))
 
     run_stream(spark, batch_writer(stream, handle), f"{checkpoint_path}/stream", trigger)
     return context.read()

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import logging
 from dataclasses import astuple, dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from headway.functions.times import MICROS
 from headway.operators.station_events import accepted_events
 from headway.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, record
-from headway.sources.channels import KAFKA, Channel, open_channel, read_messages, stream_messages
+from headway.sources import filesystem
+from headway.sources.channels import KAFKA, Channel, open_channel, stream_messages
 from headway.sources.layers import check_paths, read_layer
 from headway.sources.workspace import small_frame
 from headway.streaming.running import DEFAULT_TRIGGER, parquet_writer, running
@@ -58,6 +58,27 @@ class Reading:
     commit_lag_seconds: float | None = None
 
 
+class LandedMessages:
+    """Counts the messages in a folder from the footers of its newest files, and remembers only three numbers."""
+
+    def __init__(self, spark: SparkSession, source: Channel):
+        self._spark, self._source = spark, source
+        self._files = self._messages = self._newest = 0
+
+    def count(self) -> int:
+        """The messages now. All files are counted again only if some have landed with an earlier time."""
+        folder = self._spark.read.schema(MESSAGE).options(**self._source.options).parquet(self._source.location)
+        if (files := filesystem.count_input_files(folder)) != self._files:
+            modified = F.unix_micros("_metadata.file_modification_time")
+            figures = F.count_distinct("_metadata.file_path"), F.count("*"), F.zeroifnull(F.max(modified))
+            new_files, new_messages, newest = folder.where(modified > self._newest).agg(*figures).first()
+            messages = self._messages + new_messages
+            if self._files + new_files != files:
+                _, messages, newest = folder.agg(*figures).first()
+            self._files, self._messages, self._newest = files, messages, newest
+        return self._messages
+
+
 class IngestMonitor:
     """Turns the progress reports of one running query into rows of a progress table.
 
@@ -69,7 +90,7 @@ class IngestMonitor:
         self._spark, self._query, self._source, self._path = spark, query, source, path
         self._patience = dt.timedelta(seconds=stall_seconds)
         self._quiet_since = dt.datetime.now(dt.UTC)
-        self._files, self._landed = set(), 0
+        self._landed = LandedMessages(spark, source)
         earlier = read_layer(spark, path, PROGRESS).where(F.col("query_id") == query.id)
         self._last_batch, self._consumed, self._backlog = earlier.agg(
             F.coalesce(F.max("batch_id"), F.lit(-1)),
@@ -84,7 +105,7 @@ class IngestMonitor:
             for progress in self._query.recentProgress
             if progress.batchId > self._last_batch and "addBatch" in progress.durationMs
         ]
-        landed = None if self._source.format == KAFKA else self._count_landed()
+        landed = None if self._source.format == KAFKA else self._landed.count()
         readings = [self._committed(progress, landed) for progress in batches] or self._stalls(landed)
         for reading in readings:
             level = logging.WARNING if reading.status in ("stalled", "overloaded") else logging.INFO
@@ -94,14 +115,6 @@ class IngestMonitor:
             rows.hint("rebalance").write.mode("append").parquet(self._path)
             self._quiet_since = readings[-1].recorded_at
 
-    def _count_landed(self) -> int:
-        """The messages in the source folder, from the footers of the files that are new since the last call."""
-        new_files = set(read_messages(self._spark, self._source).inputFiles()) - self._files
-        if new_files:
-            self._landed += self._spark.read.schema(MESSAGE).parquet(*map(unquote, new_files)).count()
-            self._files |= new_files
-        return self._landed
-
     def _committed(self, progress: StreamingQueryProgress, landed: int | None) -> Reading:
         read, accepted = progress.observedMetrics["read"], progress.observedMetrics["accepted"]
         seconds = progress.durationMs["triggerExecution"] / 1_000

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from headway.session import default_settings
-from headway.sources.partitioned import MergeTable
-from headway.sources.workspace import cached
+from headway.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -48,23 +47,9 @@ def batch_writer(rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(handle_named)
 
 
-def changes_writer(aggregate: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """A `batch_writer` for the changed groups of a streaming ``aggregate``.
-
-    Spark saves its state only as a batch is computed, so that is done even if ``handle`` skips a replay.
-    """
-
-    def compute_and_handle(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            log.info("Batch %s changed %d groups", batch, changed.count())
-            handle(changed, batch)
-
-    return batch_writer(aggregate, compute_and_handle).outputMode("update")
-
-
-def upsert_writer(aggregate: DataFrame, table: MergeTable, keys: Sequence[str]) -> DataStreamWriter:
+def upsert_writer(aggregate: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> DataStreamWriter:
     """A sink that upserts the changed groups of a streaming ``aggregate`` into ``table``."""
-    return changes_writer(aggregate, lambda changed, batch: table.upsert(changed, keys, batch))
+    return batch_writer(aggregate, lambda changed, _: table.upsert(changed, keys)).outputMode("update")
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:

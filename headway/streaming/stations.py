@@ -5,11 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.times import utc_date
-from headway.jobs.incremental import add_to_gold, by_event_day, gold_table, silver_table
+from headway.functions.times import hour_start, utc_date
+from headway.jobs.incremental import gold_table, read_gold, silver_table
 from headway.operators import topic_audits
-from headway.operators.station_delays import add_windows, delay_quantiles, sliding_windows
-from headway.operators.station_events import accepted_events, distinct_events
+from headway.operators.station_delays import delay_quantiles, sliding_windows, sum_windows
+from headway.operators.station_events import accepted_events, distinct_events, station_totals
 from headway.schemas import (
     DOUBLE,
     INT,
@@ -25,7 +25,7 @@ from headway.schemas import (
 from headway.sources import filesystem
 from headway.sources.channels import Channel, stream_messages, stream_table
 from headway.sources.layers import check_paths, read_layer, replace_layer
-from headway.sources.partitioned import DEFAULT_BUCKETS, InsertOnlyTable, MergeTable, by_day
+from headway.sources.partitioned import ChangeTable, InsertOnlyTable, PartitionedTable, by_clock, by_day, by_hour_of
 from headway.sources.workspace import cached
 from headway.streaming.running import (
     DEFAULT_TRIGGER,
@@ -36,9 +36,10 @@ from headway.streaming.running import (
     write_batch,
 )
 
-DELAY_WINDOW = record(
-    station=TEXT, window_start=TIME, window_end=TIME, num_events=LONG, avg_delay=DOUBLE, max_delay=INT, total_delay=LONG
+WINDOW_TOTALS = record(
+    hour=TIME, station=TEXT, window_start=TIME, window_end=TIME, num_events=LONG, total_delay=LONG, max_delay=INT
 )
+DELAY_BOARD = record(station=TEXT, window_start=TIME, window_end=TIME, num_events=LONG, avg_delay=DOUBLE, max_delay=INT)
 ALARM = record(station=TEXT, delay_minutes=INT, timestamp=DOUBLE, threshold=INT)
 
 # An alarm needs a delay above this share of the station's history.
@@ -61,7 +62,7 @@ def feed_silver(
     """Append the first occurrence of each event in the station topic to silver.
 
     A copy may come any time later. Silver itself is the memory of what was seen, so there is no state
-    that grows with history, and a batch reads only the days of its own events.
+    that grows with history, and a batch reads only around the times of its own events.
     """
     check_paths(spark, silver=silver_path, checkpoint=checkpoint_path)
     silver = silver_table(spark, silver_path)
@@ -78,15 +79,19 @@ def maintain_gold(
     gold_path: str,
     checkpoint_path: str,
     trigger: str = DEFAULT_TRIGGER,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep silver and station gold equal to a full rebuild as bronze grows, upserting changed stations."""
+    """Keep silver and station gold equal to a full rebuild as bronze grows, upserting changed stations.
+
+    A batch appends what its new events add to their stations; `read_gold` resolves that to gold.
+    """
     check_paths(spark, silver=silver_path, gold=gold_path, checkpoint=checkpoint_path)
-    silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path, buckets)
-    events = stream_table(spark, bronze, STATION_EVENT)
-    writer = batch_writer(events, lambda rows, batch: add_to_gold(rows, silver, gold, batch))
-    run_stream(spark, writer, checkpoint_path, trigger)
-    return gold.read().select("station", "avg_delay", "num_events", "last_event_time")
+    silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path)
+
+    def handle(events: DataFrame, batch: str) -> None:
+        gold.add(station_totals(silver.insert_unseen(events, STATION_EVENT_KEY, batch)), batch)
+
+    run_stream(spark, batch_writer(stream_table(spark, bronze, STATION_EVENT), handle), checkpoint_path, trigger)
+    return read_gold(spark, gold_path)
 
 
 def maintain_delay_board(
@@ -100,21 +105,25 @@ def maintain_delay_board(
     """Keep sliding one-hour figures per station current, and set untimely messages aside.
 
     Timeliness depends only on a message's own arrival. With a watermark it would depend on the other
-    messages, and so on batch boundaries. The events already counted are kept with the checkpoint.
+    messages, and so on batch boundaries. The events already counted and their totals are kept with the
+    checkpoint, and a batch replaces only the hours of the board that it changes.
     """
     check_paths(spark, board=board_path, untimely=untimely_path, checkpoint=checkpoint_path)
     counted = silver_table(spark, f"{checkpoint_path}/counted")
-    board = MergeTable(spark, board_path, DELAY_WINDOW, by_day(utc_date("window_start")))
+    key = ["station", "window_start"]
+    totals = ChangeTable(spark, f"{checkpoint_path}/totals", WINDOW_TOTALS, by_clock("hour"), key, sum_windows)
+    board = PartitionedTable(spark, board_path, DELAY_BOARD, by_hour_of("window_start"))
 
     def handle(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             write_batch(rows.where(~topic_audits.is_timely()), untimely_path, batch)
-            counted.insert_unseen(rows.where(topic_audits.is_timely()), STATION_EVENT_KEY, batch)
-        board.merge(sliding_windows(counted.read_load(batch)), add_windows, batch)
+            new = counted.insert_unseen(rows.where(topic_audits.is_timely()), STATION_EVENT_KEY, batch)
+        hours = totals.add(sliding_windows(new).withColumn("hour", hour_start("window_start")), batch)
+        board.replace_partitions(hours.withColumn("avg_delay", F.col("total_delay") / F.col("num_events")))
 
     events = accepted_events(stream_messages(spark, source), *MESSAGE_KEY, "broker_time")
     run_stream(spark, batch_writer(events, handle), f"{checkpoint_path}/stream", trigger)
-    return board.read().drop("total_delay")
+    return board.read()
 
 
 def monitor_quality(
@@ -123,7 +132,7 @@ def monitor_quality(
     """Keep a report of each arrival hour's rejected, out-of-range and undated messages current."""
     check_paths(spark, report=report_path, checkpoint=checkpoint_path)
     hours = topic_audits.hourly_quality(stream_messages(spark, source))
-    report = MergeTable(spark, report_path, hours.schema, by_day(utc_date("hour_start")))
+    report = PartitionedTable(spark, report_path, hours.schema, by_day(utc_date("hour_start")))
     run_stream(spark, upsert_writer(hours, report, ["hour_start"]), checkpoint_path, trigger)
     return report.read()
 
@@ -144,7 +153,7 @@ def raise_alarms(
     """
     check_paths(spark, bronze=bronze_path, alarms=alarms_path, checkpoint=checkpoint_path)
     thresholds = _thresholds(spark, bronze_path, f"{checkpoint_path}/thresholds")
-    alarms = InsertOnlyTable(spark, alarms_path, ALARM, by_event_day())
+    alarms = InsertOnlyTable(spark, alarms_path, ALARM, by_clock("timestamp"))
 
     def handle(events: DataFrame, batch: str) -> None:
         compared = events.join(thresholds, "station", "left").fillna(MAX_DELAY_MINUTES, ["threshold"])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from headway.jobs import feeds, incremental, layers, warehouse
 from headway.plans import feeds_sql, layers_sql
-from headway.schemas import LONG, TEXT, record
+from headway.schemas import LONG, STATION_EVENT_KEY, TEXT, record
+from headway.session import forced_settings
 from headway.sources import partitioned
-from headway.sources.partitioned import InsertOnlyTable, Layout, MergeTable, by_hash
+from headway.sources.partitioned import ChangeTable, InsertOnlyTable, Layout, PartitionedTable, undivided
 from headway.sources.tables import table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import small_frame
@@ -32,40 +33,92 @@ def data_files(path: str) -> set[Path]:
     return set(Path(path).rglob("part-*.parquet"))
 
 
-def add_up(stored, changes):
-    return stored.unionByName(changes).groupBy("key").agg(F.sum("total").alias("total"))
+def add_up(changes):
+    return changes.groupBy("key").agg(F.sum("total").alias("total"))
 
 
 @pytest.fixture
-def tally(spark, at) -> MergeTable:
-    table = MergeTable(spark, *at("tally"), TALLY, Layout("part", F.col("key")))
-    table.merge(small_frame(spark, [("a", 1), ("b", 1)], TALLY), add_up)
+def tally(spark, at) -> ChangeTable:
+    table = ChangeTable(spark, *at("tally"), TALLY, Layout("part", F.col("key")), ["key"], add_up)
+    table.add(small_frame(spark, [("a", 1), ("b", 1)], TALLY), "one")
     return table
 
 
-def test_a_merge_takes_effect_once_and_only_in_its_own_partitions(spark, tally):
-    untouched = data_files(f"{tally.path}/part=b")
+def test_a_change_takes_effect_once_and_leaves_earlier_files_alone(spark, tally):
+    earlier = data_files(tally.path)
     for _ in range(2):
-        tally.merge(small_frame(spark, [("a", 10)], TALLY), add_up, "ten")
-    assert_rows(tally.read(), [("a", 11), ("b", 1)])
-    assert untouched and data_files(f"{tally.path}/part=b") == untouched
-    assert not data_files(f"{tally.path}/_staged")
+        tally.add(small_frame(spark, [("a", 10)], TALLY), "ten")
+    assert_rows(tally.current(), [("a", 11), ("b", 1)])
+    assert earlier < data_files(tally.path) and len(data_files(tally.path)) == 3
+
+
+def test_a_change_that_was_stored_in_part_is_completed(spark, tally):
+    changes, earlier = small_frame(spark, [("a", 10), ("b", 10)], TALLY), data_files(tally.path)
+    tally.add(changes, "ten")
+    (data_files(tally.path) - earlier).pop().unlink()
+    tally.add(changes, "ten")
+    assert_rows(tally.current(), [("a", 11), ("b", 11)])
+
+
+def test_compaction_bounds_files_and_rows_even_if_every_load_is_repeated(spark, tally, monkeypatch):
+    monkeypatch.setattr(partitioned, "SPARE_FILES", 2)
+    for load in sorted([*"uvwxyz"] * 2):
+        tally.add(small_frame(spark, [("a", 10)], TALLY), load)
+        assert len(data_files(f"{tally.path}/part=a")) <= 3
+    assert tally.read().count() <= 5 and not data_files(f"{tally.path}/_staged")
+    assert_rows(tally.current(), [("a", 61), ("b", 1)])
 
 
 def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(spark, tally, monkeypatch):
     changes = small_frame(spark, [("a", 10), ("b", 10)], TALLY)
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(partitioned, "replace_partitions", crash)
-        tally.merge(changes, add_up, "ten")
+        patch.setattr(partitioned, "SPARE_FILES", 0)
+        patch.setattr(PartitionedTable, "replace_partitions", crash)
+        tally.add(changes, "ten")
     shutil.rmtree(f"{tally.path}/part=a")
-    tally.merge(changes, add_up, "ten")
-    tally.merge(changes, add_up, "ten more")
-    assert_rows(tally.read(), [("a", 21), ("b", 21)])
+    tally.add(changes, "ten")
+    tally.add(changes, "ten more")
+    assert_rows(tally.current(), [("a", 21), ("b", 21)])
+
+
+def test_rows_appended_after_a_crashed_upsert_survive_its_retry(spark, at, monkeypatch):
+    store, schema = FolderWarehouse(*at("warehouse")), record(event_date=TEXT, key=TEXT, figure=LONG)
+    store.append(small_frame(spark, [("2025-09-01", "a", 1)], schema), "figures")
+    changes = small_frame(spark, [("2025-09-01", "a", 2)], schema)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(PartitionedTable, "replace_partitions", crash)
+        store.upsert(changes, "figures", ["event_date", "key"])
+    store.append(small_frame(spark, [("2025-09-01", "b", 3)], schema), "figures")
+    store.upsert(changes, "figures", ["event_date", "key"])
+    assert_rows(store.read(spark, "figures"), [("2025-09-01", "a", 2), ("2025-09-01", "b", 3)])
 
 
 def test_a_table_refuses_another_layout(spark, tally):
-    with pytest.raises(ValueError, match="not laid out by bucket_of_4"):
-        MergeTable(spark, tally.path, TALLY, by_hash("key", 4)).upsert(small_frame(spark, [("a", 5)], TALLY), ["key"])
+    with pytest.raises(ValueError, match="not laid out by partition"):
+        PartitionedTable(spark, tally.path, TALLY, undivided()).upsert(small_frame(spark, [("a", 5)], TALLY), ["key"])
+
+
+def test_the_rows_that_a_load_scans_stay_flat_as_its_day_fills(spark, at):
+    silver, scanned = incremental.silver_table(spark, *at("silver")), []
+    for batch in range(6):
+        seconds = spark.range(1_762_000_000 + 100 * batch, 1_762_000_100 + 100 * batch)
+        events = seconds.selectExpr("'Hub' station", "1 delay_minutes", "double(id) timestamp", "timestamp(id) event_time")
+        inserted = silver.insert_unseen(events, STATION_EVENT_KEY, "one name, so that only times can be skipped by")
+        with forced_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert len(inserted.collect()) == 100
+        scan = inserted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+    assert scanned == [100] * 6
+    assert incremental.compact_silver(spark, silver.path) == len(data_files(silver.path)) == 1
+    assert silver.read().distinct().count() == silver.read().count() == 600
+
+
+def test_copies_with_absurd_clocks_are_recognised(spark, at):
+    clocks = [-awkward.INF, -4e27, -0.5, 0.0, 1e-9, 253402300799.9, 1.7e12, awkward.INF, float("nan")]
+    clocks += [1_700_000_000.25 + 20_000 * step for step in range(60)]
+    silver = incremental.silver_table(spark, *at("silver"))
+    events = small_frame(spark, [("Hub", 1, clock, None) for clock in clocks], silver.schema)
+    assert [silver.insert_unseen(events, STATION_EVENT_KEY, load).count() for load in "ab"] == [69, 0]
 
 
 def test_messages_are_not_merged_into_a_silver_that_was_not_seeded_for_it(spark, awkward_dir, at):
@@ -75,32 +128,78 @@ def test_messages_are_not_merged_into_a_silver_that_was_not_seeded_for_it(spark,
 
 
 def test_a_load_inserts_only_unseen_keys(spark, at):
-    table = InsertOnlyTable(spark, *at("seen"), TALLY, by_hash("key", 2))
+    table = InsertOnlyTable(spark, *at("seen"), TALLY, undivided())
     table.insert_unseen(small_frame(spark, [("a", 1), ("a", 1)], TALLY), ["key"], "first")
-    table.insert_unseen(small_frame(spark, [("a", 1), ("b", 2)], TALLY), ["key"], "second")
+    second = table.insert_unseen(small_frame(spark, [("a", 1), ("b", 2)], TALLY), ["key"], "second")
     assert_rows(table.read_with_loads(), [("a", 1, "first"), ("b", 2, "second")])
-    assert_rows(table.read_load("second"), [("b", 2)])
+    assert_rows(second, [("b", 2)])
 
 
 def test_a_silver_merge_that_stopped_midway_can_be_repeated(spark, awkward_dir, at):
     (silver,) = at("silver")
     topic = table_path(awkward_dir, "station_messages")
     incremental.seed_silver(spark, table_path(awkward_dir, "bronze_events"), silver)
+    seeded = data_files(silver)
     incremental.merge_into_silver(spark, topic, silver)
-    next(Path(silver).glob("partition_day=2025-11-02/load=2025-11-02/part-*")).unlink()
+    max(data_files(silver) - seeded, key=lambda path: path.stat().st_mtime_ns).unlink()
     merged = incremental.merge_into_silver(spark, topic, silver)
     assert_matches_sql(merged, layers_sql.SILVER_INCREMENTAL_MERGE, awkward_dir)
 
 
+def test_events_are_won_back_once_from_badly_written_messages(spark, tmp_path, at):
+    # Made-up messages, most of them deliberately malformed, with their outcome and delay.
+    cases = [
+        ('{"station": "A", "delay_minutes": 1, "timestamp": 9.5}', None, None),
+        ('{"station": "A", "delay_minutes": "1", "timestamp": 9.5}', "known", 1),
+        ('{"station": "A", "delay_minutes": 2.0, "timestamp": 9.5}', "known", 2),
+        (' [ {"STATION": "B", "Station": "A", "delay_minutes": "-03", "timestamp": 9.5} ]\n', "recovered", -3),
+        ('{"station": "A", "Station": "B", "Delay_Minutes": -30e-1, "timestamp": 95e-1}', "copy", -3),
+        ('{"station": null, "Station": "A", "delay_minutes": 4, "timestamp": 9.5}', "unrepairable", None),
+        ('[{"station": "A", "delay_minutes": 4, "timestamp": 9.5}, {}]', "unrepairable", None),
+        ('[[{"station": "A", "delay_minutes": 4, "timestamp": 9.5}]]', "unrepairable", None),
+        ('{"station": "A", "delay_minutes": 4, "timestamp": "9.5"}', "unrepairable", None),
+    ]
+    for delay in ('"+4"', '"4.0"', '" 4"', "4.5", "2147483648.0", "true"):
+        cases.append((f'{{"station": "A", "delay_minutes": {delay}, "timestamp": 9.5}}', "unrepairable", None))
+    cases = [(text.encode(), *rest) for text, *rest in cases]
+    cases += [(value, "unrepairable", None) for value in awkward.BROKEN_MESSAGES]
+    messages = [awkward.message(offset, case[0], awkward.MIDNIGHT + offset) for offset, case in enumerate(cases)]
+    folder = awkward.write_tables(tmp_path, station_messages=messages, bronze_events=[awkward.event("A", 2, 9.5)])
+    silver, dead_letters = at("silver", "dead_letters")
+    incremental.seed_silver(spark, table_path(folder, "bronze_events"), silver)
+    for _ in range(2):
+        report = incremental.recover_dead_letters(spark, table_path(folder, "station_messages"), silver, dead_letters)
+        expected = [(offset, *case[1:]) for offset, case in enumerate(cases) if case[1]]
+        assert_rows(report.select("msg_offset", "outcome", "delay_minutes"), expected)
+    assert_rows(incremental.silver_table(spark, silver).read(), [awkward.event("A", delay, 9.5) for delay in (1, 2, -3)])
+    assert_rows(spark.read.parquet(dead_letters).select("value"), [case[:1] for case in cases if "unrepairable" in case])
+
+
 def test_a_gold_upsert_recovers_and_counts_no_message_twice(spark, awkward_dir, at, monkeypatch):
     topic, outputs = table_path(awkward_dir, "station_messages"), at("silver", "gold")
     incremental.seed_gold(spark, table_path(awkward_dir, "bronze_events"), *outputs)
+    seeded = data_files(outputs[1])
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(MergeTable, "merge", crash)
+        patch.setattr(ChangeTable, "add", crash)
         incremental.upsert_gold(spark, topic, *outputs)
     assert_matches_sql(incremental.upsert_gold(spark, topic, *outputs), layers_sql.GOLD_INCREMENTAL_UPSERT, awkward_dir)
     same = f"SELECT * REPLACE (0 AS new_events, 'unchanged' AS change) FROM ({layers_sql.GOLD_INCREMENTAL_UPSERT})"
     assert_rows(incremental.upsert_gold(spark, topic, *outputs), run_sql(same, awkward_dir))
+    assert seeded < data_files(outputs[1])
+    exported = incremental.read_gold(spark, outputs[1], *at("plain")).drop("last_event_time")
+    assert_rows(exported, run_sql(same, awkward_dir).drop(["new_events", "change"]))
+
+
+def test_stamps_at_the_ends_of_the_calendar_leave_stored_history_intact(spark, tmp_path, at):
+    stamps = ["2025-10-27T08:00:00Z", "9999-12-31T23:30:00-01:00", "0001-01-01T00:30:00+01:00"]
+    event = {"event_type": "TRIP_UPDATE", "entity_id": "e", "route_id": "R", "raw": {}}
+    messages = [awkward.message(offset, {**event, "feed_timestamp_utc": stamp}) for offset, stamp in enumerate(stamps)]
+    lake = [("TRIP_UPDATE", stamp, "e", None, "R", *[None] * 4, "{}") for stamp in [*stamps, "2025-10-26T23:00:00-09:00"]]
+    folder = awkward.write_tables(tmp_path / "input", feed_events=lake * 2, feed_messages=messages)
+    events, (late, features) = table_path(folder, "feed_events"), at("late", "features")
+    feeds.build_route_features(spark, events, features)
+    restated = incremental.restate_route_features(spark, table_path(folder, "feed_messages"), events, late, features)
+    assert_rows(restated.select("event_date", "tu_events"), [("2025-10-27", 5), ("+10000-01-01", 3), ("0000-12-31", 3)])
 
 
 def test_overlapping_restatements_count_each_message_once_and_spare_other_dates(spark, awkward_dir, tmp_path, at):

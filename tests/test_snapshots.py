@@ -158,3 +158,15 @@ def test_fetched_files_are_published_once_as_they_land(spark, at):
     sent = [json.loads(row.value) for row in spark.read.text(topic).collect()]
     assert sorted(event["entity_id"] for event in sent) == ["a", "b", "c"]
     assert {event["feed_timestamp_utc"] for event in sent} == {"2025-11-02T00:00:00+00:00"}
+
+
+def test_replaying_the_change_feed_restores_every_poll(spark, awkward_dir, at):
+    changes = records(feed_jobs.build_change_feed(spark, table_path(awkward_dir, "decoded_snapshots"), *at("changes")))
+    snapshots = read_table(spark, awkward_dir, "decoded_snapshots").dropna().orderBy("fetched_at", "snapshot_id")
+    for feed, kind in KIND_OF_FEED.items():
+        state, own = {}, [row for row in changes if row["feed"] == feed]
+        polls = {row["fetched_at"]: row["entity"] for row in records(snapshots) if row["feed"] == feed}
+        for time, entities in polls.items():
+            state |= {row["entity_id"]: row[kind] for row in own if row["fetched_at"] == time}
+            polled = {entity["id"]: entity[kind] for entity in entities if entity and entity["id"] and entity[kind]}
+            assert {name: content for name, content in state.items() if content} == polled

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 import random
 import threading
 import time
@@ -10,9 +11,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from headway.jobs.layers import publish_events
 from headway.plans import streams, streams_sql
 from headway.plans.common_sql import ACCEPTED
-from headway.sources.channels import open_channel, stream_messages
+from headway.sources.channels import open_channel, read_messages, stream_messages
 from headway.sources.tables import read_table, table_path
 from headway.streaming import feeds, progress, stations
 from headway.streaming.running import CATCH_UP, batch_writer, running
@@ -76,10 +78,53 @@ def test_the_row_of_an_alert_only_hour_gives_way_to_a_late_trip(spark, tmp_path,
     assert_rows(send(0, event_type="SERVICE_ALERT", delay_seconds=9), [("2025-10-29", "02", None, None, None, 0, 1)])
     late = send(1, event_type="TRIP_UPDATE", route_id="R1", delay_seconds=60)
     assert_rows(late, [("2025-10-29", "02", "R1", 60.0, 60.0, 1, 1)])
+    earlier = set(tmp_path.glob("features/**/part-*"))
+    assert send(2, event_type="SERVICE_ALERT", feed_timestamp_utc="2025-10-29T03:10:00Z").count() == 2
+    assert earlier < set(tmp_path.glob("features/**/part-*"))
+
+
+def test_state_that_never_expires_is_kept_off_the_heap(spark, awkward_dir, at):
+    stations.monitor_quality(spark, table_path(awkward_dir, "station_messages"), *at("report", "checkpoint"), CATCH_UP)
     assert "RocksDBStateStoreProvider" in Path(*at("checkpoint"), "offsets", "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def backdate(path: Path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_month_old_file_that_lands_late_reaches_bronze_once(spark, tmp_path, at):
+    topic = table_path(tmp_path, "station_messages")
+    landed = progress.LandedMessages(spark, open_channel(topic))
+    for number, age in enumerate([0, 30, 0]):
+        awkward.write_tables(tmp_path, station_messages=[awkward.station_message(number, "Hub", number, 1.5)])
+        backdate(Path(topic, f"part-{number}.parquet"), age)
+        bronze = stations.ingest_bronze(spark, topic, *at("bronze", "checkpoint"), CATCH_UP)
+        assert landed.count() == number + 1
+    assert_rows(bronze.select("delay_minutes"), [(0,), (1,), (2,)])
+
+
+def test_a_month_old_snapshot_that_lands_late_is_published_once(spark, tmp_path, at):
+    (tmp_path / "landing/alerts").mkdir(parents=True)
+    # One entity with the id "a" and an empty alert.
+    content, published = bytes.fromhex("12050a01612a00"), []
+    for number, age in enumerate([0, 30, 0]):
+        (tmp_path / f"landing/alerts/{number}.pb").write_bytes(content)
+        backdate(tmp_path / f"landing/alerts/{number}.pb", age)
+        outputs = at("topic", "rejects", "checkpoint")
+        published.append(feeds.ingest_snapshots(spark, f"binaryFile:{tmp_path}/landing", *outputs, CATCH_UP))
+    assert published == [1, 1, 1]
+
+
+def test_a_published_folder_is_consumed_in_full(spark, awkward_dir, at):
+    topic, report, checkpoint = at("topic", "report", "checkpoint")
+    sent = sum(publish_events(spark, table_path(awkward_dir, "bronze_events"), topic) for _ in range(2))
+    assert sent == 2 * len(awkward.tables()["bronze_events"])
+    assert read_messages(spark, topic).select("msg_partition", "msg_offset").distinct().count() == sent
+    hours = records(stations.monitor_quality(spark, topic, report, checkpoint, CATCH_UP))
+    assert sum(hour["messages"] for hour in hours) == sent
+
+
 def test_each_feed_message_lands_in_exactly_one_table(spark, awkward_dir, at):
     events, quarantine, checkpoint = at("events", "quarantine", "checkpoint")
     lake = feeds.land_events(spark, table_path(awkward_dir, "feed_messages"), events, quarantine, checkpoint, CATCH_UP)
