@@ -7,24 +7,28 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DateType
 
 from headway.jobs.feeds import read_route_gold
 from headway.jobs.station_training import RUN_LOG, ModelRun, utc_time
 from headway.models import route_model, route_search
 from headway.models.additive import AdditiveModel
-from headway.models.route_model import BASELINE_NUMBERS, LABEL, PREDICTION, TEST_DAYS
+from headway.models.features import Features, with_inferred_numbers
+from headway.models.route_model import BASELINE_CATEGORIES, BASELINE_NUMBERS, LABEL, PREDICTION, TEST_DAYS
 from headway.models.route_search import DEFAULT_CANDIDATES, Candidate, SearchedModel
-from headway.operators.feature_lines import good_lines
-from headway.schemas import DOUBLE, LONG, MODEL_RUN, TEXT, record
+from headway.operators.feature_lines import LINE_KEY, REQUIRED, good_lines
+from headway.operators.route_features import with_time_context
+from headway.schemas import DOUBLE, LONG, MODEL_RUN, ROUTE_FEATURES, TEXT, record
 from headway.sources import filesystem
-from headway.sources.csv_files import read_csv_lines, replace_csv
+from headway.sources.csv_files import read_csv_lines, read_csv_table, replace_csv
 from headway.sources.layers import check_paths
 from headway.sources.warehouse import Warehouse, open_warehouse
 from headway.sources.workspace import cached, small_frame
 
 log = logging.getLogger(__name__)
 
+MIN_SPAN_ROWS = 30
+
 FIT_REPORT = record(rows_seen=LONG, **dict.fromkeys(BASELINE_NUMBERS.values(), DOUBLE), mae=DOUBLE, rmse=DOUBLE)
 SELECTION_REPORT = record(
     place=LONG,
@@ -32,6 +36,9 @@ SELECTION_REPORT = record(
     features=TEXT,
     penalty=DOUBLE,
     validation_mae=DOUBLE,
+    holdout_end=DateType(),
+    holdout_rows=LONG,
+    opponent=TEXT,
     saved_model_logged_mae=DOUBLE,
     saved_model_holdout_mae=DOUBLE,
     holdout_mae=DOUBLE,
@@ -40,40 +47,70 @@ SELECTION_REPORT = record(
 )
 
 
-def train_route_model(spark: SparkSession, csv_path: str, model_path: str) -> DataFrame:
-    """Fit the baseline route model to feature CSV files, save it, and report its slopes and errors."""
+def train_route_model(spark: SparkSession, csv_path: str, model_path: str, features: str | None = None) -> DataFrame:
+    """Fit the baseline route model to feature CSV files, save it, and report its usual slopes and its errors.
+
+    ``features`` names its inputs, separated by commas; by default they are all columns but the label. A further
+    column of the files is a number if all its values are, and otherwise a category.
+    """
     check_paths(spark, csv=csv_path, model=model_path)
-    with cached(route_model.fill_missing(good_lines(read_csv_lines(spark, csv_path)))) as rows:
-        model = route_model.fit_baseline(rows)
-        if model is None:
-            log.warning("%s has no good lines; the saved model stays as it is", csv_path)
-            return small_frame(spark, [], FIT_REPORT)
+    lines = good_lines(read_csv_lines(spark, csv_path, REQUIRED, numbered=False)).drop(*LINE_KEY)
+    with cached(route_model.fill_missing(lines)) as filled:
+        rows = with_inferred_numbers(filled, filled.columns[len(ROUTE_FEATURES) :])
+        model = route_model.fit_baseline(rows, _listed(features))
         error = F.col(LABEL) - F.col(PREDICTION)
         figures = F.count("*"), F.avg(F.abs(error)), F.sqrt(F.avg(error * error))
-        rows_seen, mae, rmse = model.predict(rows, PREDICTION).agg(*figures).first()
+        rows_seen, mae, rmse = route_search.with_prediction(model, rows, PREDICTION).agg(*figures).first()
+    if not rows_seen:
+        log.warning("%s has no good lines; the saved model stays as it is", csv_path)
+        return small_frame(spark, [], FIT_REPORT)
     model.save(model_path)
-    slopes = (model.slopes[name] for name in BASELINE_NUMBERS)
-    return small_frame(spark, [(rows_seen, *slopes, mae, rmse)], FIT_REPORT)
+    return small_frame(spark, [(rows_seen, *map(model.slopes.get, BASELINE_NUMBERS), mae, rmse)], FIT_REPORT)
 
 
-def train_route_model_on_gold(spark: SparkSession, features_path: str, model_path: str) -> bool:
-    """Fit the baseline route model to route gold and save it. Returns False if there was nothing to fit."""
+def train_route_model_on_gold(
+    spark: SparkSession, features_path: str, model_path: str, features: str | None = None
+) -> None:
+    """Fit the baseline route model to route gold and save it. Without rows, it predicts null for every line.
+
+    ``features`` names its inputs, separated by commas; by default they are all columns but the label.
+    """
     check_paths(spark, features=features_path, model=model_path)
-    model = route_model.fit_baseline(route_model.fill_missing(read_route_gold(spark, features_path)))
-    if model is not None:
-        model.save(model_path)
-    return model is not None
+    rows = route_model.fill_missing(read_route_gold(spark, features_path))
+    route_model.fit_baseline(rows, _listed(features)).save(model_path)
 
 
 def score_features(spark: SparkSession, csv_path: str, model_path: str, output_path: str) -> DataFrame:
     """Score feature CSV files, with or without the label, and replace the scored CSV output.
 
-    Each good line is written with its position, its filled values and ``predicted_avg_delay``.
+    Each good line is written with its position, its filled values, any further columns and ``predicted_avg_delay``.
     """
     check_paths(spark, csv=csv_path, model=model_path, output=output_path)
     model = route_search.load_route_model(spark, model_path)
-    rows = route_model.fill_missing(good_lines(read_csv_lines(spark, csv_path)))
-    return replace_csv(model.predict(rows, PREDICTION), output_path)
+    rows = route_model.fill_missing(good_lines(read_csv_lines(spark, csv_path, REQUIRED)))
+    return replace_csv(route_search.with_prediction(model, rows, PREDICTION), output_path)
+
+
+def export_train_and_score(
+    spark: SparkSession, features_path: str, csv_path: str, model_path: str, output_path: str, features: str | None = None
+) -> DataFrame:
+    """Export route gold with its time context as CSV, train on the files' own columns, and score the same files.
+
+    ``features`` names the model's inputs, separated by commas; by default they are all columns but the label.
+    Dates and routes are categories, and other columns get their type from their values. The scored output holds
+    every column, with its gaps filled, and ``predicted_avg_delay``.
+    """
+    check_paths(spark, features=features_path, csv=csv_path, model=model_path, output=output_path)
+    replace_csv(with_time_context(read_route_gold(spark, features_path)), csv_path)
+    with cached(read_csv_table(spark, csv_path)) as texts:
+        typed = with_inferred_numbers(texts, [name for name in texts.columns if name not in BASELINE_CATEGORIES])
+        rows = Features([], [LABEL]).fill(Features.choose(typed, LABEL).fill(typed))
+        route_model.fit_baseline(rows, _listed(features)).save(model_path)
+        return replace_csv(AdditiveModel.load(spark, model_path).predict(rows, PREDICTION), output_path)
+
+
+def _listed(names: str | None) -> list[str] | None:
+    return None if names is None else [name.strip() for name in names.split(",")]
 
 
 def select_route_model(
@@ -82,31 +119,35 @@ def select_route_model(
     warehouse: Warehouse | str,
     versions_path: str,
     run_time: dt.datetime | None = None,
+    span_days: int = TEST_DAYS,
+    min_rows: int = MIN_SPAN_ROWS,
     *,
     candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
 ) -> DataFrame:
     """Search for a better route model, and promote the winner only if it beats the saved one.
 
-    The last week of dates is held out, and the week before ranks the candidates. The winner is refitted to
-    all but the holdout, where it meets the model that the run log names last. Promotion saves a new version
-    and logs it. Returns the ranking, with the verdict in first place; it is empty with under three dates.
+    The last ``span_days`` calendar days are held out, and the span before ranks the candidates. Both, and the
+    time before them, need ``min_rows`` rows, or the job fails; stray later dates are passed over. The winner is
+    refitted to all earlier rows and meets its ``opponent`` on the holdout: the model that the run log names
+    last, or a stand-in if that is gone. Promotion saves a new version and logs it. Returns the ranking, with
+    the verdict in first place.
     """
     check_paths(spark, features=features_path, versions=versions_path)
     registry, now = open_warehouse(warehouse), utc_time(run_time)
     last_run = _last_route_run(spark, registry)
     labelled = route_model.fill_missing(route_model.labelled_hours(read_route_gold(spark, features_path)))
     with cached(labelled.hint("rebalance")) as rows:
-        dates = sorted(rows.agg(F.collect_set("event_date")).first()[0])
-        span = min(TEST_DAYS, len(dates) // 3)
-        if not span:
-            log.warning("%s has too few dates to select a model", features_path)
-            return small_frame(spark, [], SELECTION_REPORT)
-        known, holdout = _split(rows, dates[-span])
-        ranking = route_search.rank_candidates(candidates, *_split(known, dates[-2 * span]))
+        end = route_model.last_full_day(rows, span_days, min_rows)
+        if end is None:
+            raise ValueError(f"{features_path} has no two spans of {span_days} days with {min_rows} rows in and before")
+        known, holdout = _split(_split(rows, end)[0], end - span_days)
+        ranking = route_search.rank_candidates(candidates, *_split(known, end - 2 * span_days))
+        opponent, saved_model = _saved_model(last_run, known)
+        contest = dt.date(1970, 1, 1) + dt.timedelta(end), holdout.count(), opponent
         winner = route_search.fit_candidate(ranking[0][0], known)
         rows_seen, mean = known.agg(F.count("*"), F.avg(LABEL)).first()
         winner_mae = route_search.mean_absolute_error(winner, holdout, mean)
-        saved_mae = route_search.mean_absolute_error(_saved_model(last_run, known), holdout, mean)
+        saved_mae = route_search.mean_absolute_error(saved_model, holdout, mean)
         promoted = winner_mae < saved_mae
         path = f"{versions_path}/{now:%Y%m%dT%H%M%S%f}" if promoted else None
         if promoted:
@@ -116,7 +157,7 @@ def select_route_model(
             run.append_to_log(spark, registry)
 
     log.info("Holdout error %.2f s against %.2f s for the saved model; promoted: %s", winner_mae, saved_mae, promoted)
-    saved = (last_run.mae if last_run else None, saved_mae)
+    saved = (*contest, last_run.mae if last_run else None, saved_mae)
     report = []
     for place, (candidate, mae) in enumerate(ranking, 1):
         verdict = (winner_mae, promoted, path) if place == 1 else (None, False, None)
@@ -124,8 +165,8 @@ def select_route_model(
     return small_frame(spark, report, SELECTION_REPORT)
 
 
-def _split(rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
-    return rows.where(F.col("event_date") < date), rows.where(F.col("event_date") >= date)
+def _split(rows: DataFrame, last_day: int) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.unix_date("day") <= last_day), rows.where(F.unix_date("day") > last_day)
 
 
 def _last_route_run(spark: SparkSession, registry: Warehouse) -> Row | None:
@@ -134,9 +175,9 @@ def _last_route_run(spark: SparkSession, registry: Warehouse) -> Row | None:
     return runs.orderBy(F.desc("run_ts"), "mae").select("mae", "artifact_path").first()
 
 
-def _saved_model(last_run: Row | None, known: DataFrame) -> AdditiveModel | SearchedModel:
+def _saved_model(last_run: Row | None, known: DataFrame) -> tuple[str, AdditiveModel | SearchedModel]:
     """The model to beat. A logged error was measured on other rows, so a lost model gets a stand-in."""
     if last_run and last_run.artifact_path and filesystem.exists(known.sparkSession, last_run.artifact_path):
-        return route_search.load_route_model(known.sparkSession, last_run.artifact_path)
+        return "saved", route_search.load_route_model(known.sparkSession, last_run.artifact_path)
     log.warning("The run log names no route model that still exists; a linear model stands in for it")
-    return route_model.fit_without_maximum(known)
+    return "stand_in", route_model.fit_without_maximum(known)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.jobs import feeds
-from headway.operators.feature_lines import LINE_KEY, parse_lines
+from headway.operators.feature_lines import LINE_KEY, REQUIRED, parse_lines
 from headway.operators.merging import join_null_safe, latest_per_key
 from headway.operators.route_features import conform
 from headway.schemas import ROUTE_FEATURES, ROUTE_KEY
@@ -60,7 +60,7 @@ def upsert_route_features(
     check_paths(spark, csv=csv_path, bad_lines=bad_lines_path)
     destination = open_warehouse(warehouse)
     destination.create_if_missing(spark, table, ROUTE_FEATURES)
-    with cached(parse_lines(read_csv_lines(spark, csv_path))) as lines:
+    with cached(parse_lines(read_csv_lines(spark, csv_path, REQUIRED)).drop("fields", "places")) as lines:
         replace_layer(lines.where(~F.col("good")).select(*LINE_KEY, "line_text"), bad_lines_path)
         restated = conform(lines.where("good").withColumn("event_hour", F.col("hour_text")), *LINE_KEY)
         winners = spool(latest_per_key(restated, ROUTE_KEY, LINE_KEY).drop(*LINE_KEY))
@@ -83,7 +83,6 @@ def _insert_conformed(features: DataFrame, warehouse: Warehouse, table: str) ->
 
 
 def _append(rows: DataFrame, warehouse: Warehouse, table: str) -> int:
-    warehouse.append(rows, table)
-    loaded = rows.count()
+    loaded = warehouse.append(rows, table)
     log.info("Loaded %d rows into %s", loaded, table)
     return loaded

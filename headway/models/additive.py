@@ -1,36 +1,40 @@
 """Least squares on numbers and on categories with any number of levels, such as routes or stations.
 
 MLlib would gather every level into one vector, and solves exactly only up to 4,096 features. Here the
-effects stay in a table. The largest category is absorbed (the Frisch-Waugh-Lovell theorem): subtracting
-its group means leaves a small system for the other terms, which is solved exactly. If those other
-categories are large too, conjugate gradients find the same fit with all terms in a table.
+largest category is absorbed (the Frisch-Waugh-Lovell theorem), and its effects stay in a table. The rows are
+aggregated once, and the equations for the other terms are solved on those totals by enlarged conjugate
+gradients: each pass splits the gradient into `PARTS` directions and takes their best combination with the
+last steps. No matrix of all levels is ever formed, and up to `PARTS` levels the first pass is already exact.
 """
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.columns import named
 from headway.models.line import read_model
-from headway.operators.merging import join_null_safe
-from headway.schemas import DOUBLE, INT, TEXT, record
-from headway.sources.workspace import materialize, small_frame, spool
+from headway.schemas import DOUBLE, TEXT, record
+from headway.sources.workspace import small_frame, spool
 
-# The direct solver takes this many levels, and combinations of levels, beside the absorbed category.
-MAX_DENSE_LEVELS = 2_000
-MAX_DENSE_CELLS = 100_000
+PARTS = 96
+REMEMBERED_STEPS = 8
 
 # A direction that keeps less than this share of its variance is collinear, and gets no weight.
 COLLINEAR_SHARE = 1e-10
 
-# Conjugate gradients stop when the squared gradient has fallen to this share of its first value.
-CONVERGED_SHARE = 1e-24
-MAX_GRADIENT_STEPS = 5_000
+# The fit ends when a step can explain no more than this share of the label's variance.
+CONVERGED_SHARE = 1e-22
 
-# A number's slope has a null level.
+# The category, with one level, of a model that has no other.
+INTERCEPT = "(intercept)"
+
+# Every term has a row with a null level, which holds the slope of a number and null for a category.
 COEFFICIENT = record(term=TEXT, level=TEXT, coefficient=DOUBLE)
 
 
@@ -42,164 +46,150 @@ class AdditiveModel:
     effects: DataFrame
     slopes: Mapping[str, float]
 
+    @property
+    def numbers(self) -> list[str]:
+        """The names of the numbers."""
+        return list(self.slopes)
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as ``output``; it is null for a level that training did not see."""
-        scored = rows.withColumn(output, sum((slope * F.col(name) for name, slope in self.slopes.items()), F.lit(0.0)))
-        for name in self.categories:
-            effects = self.effects.where(F.col("term") == name).select("level", "coefficient")
-            scored = (
-                scored.join(effects, F.col(name).cast("string") == F.col("level"), "left")
-                .withColumn(output, F.col(output) + F.col("coefficient"))
-                .drop("level", "coefficient")
-            )
+        scored = rows.withColumn(output, sum((slope * named(name) for name, slope in self.slopes.items()), F.lit(0.0)))
+        level, effect = f"{output}_level", f"{output}_effect"
+        for name in self.categories or [INTERCEPT]:
+            effects = self.effects.where(F.col("term") == name).select("level", "coefficient").toDF(level, effect)
+            joined = scored.join(effects, _level(name) == F.col(level), "left")
+            scored = joined.withColumn(output, F.col(output) + F.col(effect)).drop(level, effect)
         return scored
 
     def save(self, path: str) -> None:
         """Store the model at ``path`` as one table of coefficients, over any earlier one."""
-        slopes = [(name, None, slope) for name, slope in self.slopes.items()]
-        table = self.effects.unionByName(small_frame(self.effects.sparkSession, slopes, COEFFICIENT))
+        terms = [(name, None, self.slopes.get(name)) for name in (*(self.categories or [INTERCEPT]), *self.slopes)]
+        table = self.effects.unionByName(small_frame(self.effects.sparkSession, terms, COEFFICIENT))
         table.hint("rebalance").write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
         """The model stored at ``path``."""
-        return cls.from_coefficients(read_model(spark, path, COEFFICIENT))
+        table, is_term = read_model(spark, path, COEFFICIENT), F.col("level").isNull()
+        terms = dict(sorted(table.where(is_term).select("term", "coefficient").collect()))
+        slopes = {term: slope for term, slope in terms.items() if slope is not None}
+        if len(slopes) == len(terms):
+            raise ValueError(f"The model at {path} does not list its categories; train it again")
+        return cls([term for term in terms if term not in (*slopes, INTERCEPT)], table.where(~is_term), slopes)
 
     @classmethod
-    def from_coefficients(cls, table: DataFrame) -> "AdditiveModel":
-        """The model with the `COEFFICIENT` rows of ``table``."""
-        is_slope = F.col("level").isNull()
-        terms = sorted(table.groupBy("term").agg(F.max(F.when(is_slope, F.col("coefficient")))).collect())
-        slopes = {term: slope for term, slope in terms if slope is not None}
-        return cls([term for term, _ in terms if term not in slopes], table.where(~is_slope), slopes)
+    def untrained(cls, spark: SparkSession, categories: Sequence[str], numbers: Sequence[str]) -> "AdditiveModel":
+        """The model of no rows. It knows no level, so all its predictions are null."""
+        return cls(categories, small_frame(spark, [], COEFFICIENT), dict.fromkeys(numbers, 0.0))
 
 
 def fit_additive(
-    rows: DataFrame,
-    label: str,
-    categories: Sequence[str],
-    numbers: Sequence[str] = (),
-    max_dense_levels: int = MAX_DENSE_LEVELS,
+    rows: DataFrame, label: str, categories: Sequence[str], numbers: Sequence[str] = ()
 ) -> AdditiveModel | None:
     """The unpenalized least-squares model of ``label``; None if there are no rows.
 
-    The first of ``categories`` should have the most levels; its effects hold the intercept. No value may
-    be null. ``rows`` is read several times, so cache it if it is costly.
+    The first of ``categories`` should have the most levels; its effects hold the intercept. The levels of the
+    others are collected, at a few kilobytes each. No value may be null. ``rows`` is read three times, so cache
+    it if it is costly.
     """
-    table = rows.select(*categories, *(F.col(name).cast("double") for name in (*numbers, label)))
-    sums = F.array(*(F.sum(name) for name in (*numbers, label)))
-    cells = (
-        table.groupBy(*categories[1:])
-        .agg(F.count("*").alias("rows"), sums.alias("sums"))
-        .where(F.col("rows") > 0)
-        .withColumns({name: F.col(name).cast("string") for name in categories[1:]})
-        .take(MAX_DENSE_CELLS + 1)
-    )
-    if not cells:
+    terms = categories or [INTERCEPT]
+    totals = spool(_totals(rows, terms, [*numbers, label]))
+    keys = totals.where(F.col("weight") > 0).select(F.explode_outer("mix.key")).distinct().toArrow().column(0)
+    if not len(keys):
         return None
-    levels = sorted({(name, cell[name]) for cell in cells for name in categories[1:]})
-    if len(cells) > MAX_DENSE_CELLS or len(levels) > max_dense_levels:
-        return _fit_iteratively(table, label, categories, numbers)
-    return _fit_directly(table, label, categories, numbers, levels, cells)
-
-
-def _fit_directly(
-    table: DataFrame,
-    label: str,
-    categories: Sequence[str],
-    numbers: Sequence[str],
-    levels: Sequence[tuple[str, str]],
-    cells: Sequence[Row],
-) -> AdditiveModel:
-    groups = materialize(_group_summaries(table, categories, [*numbers, label], levels))
-    products = _level_products(cells, categories[1:], levels)
-    corrections, mean_squares = _group_corrections(groups, len(levels), len(products))
-    scatter = products + corrections
-    # The size of a number's means sets a floor, so that one that is constant within groups stays negligible.
-    scale = np.maximum(products.diagonal(), scatter.diagonal()) + 1e-8 * mean_squares
-    solution = _solve(scatter[:-1, :-1], scatter[:-1, -1], scale[:-1])
-    level_effects, slopes = solution[: len(levels)], solution[len(levels) :].tolist()
-
-    effect_at = F.lit(np.append(level_effects, 0.0))
-    of_levels = F.aggregate("mix", F.lit(0.0), lambda total, part: total + part["share"] * effect_at[part["index"]])
-    explained = sum((slope * F.col("means")[at] for at, slope in enumerate(slopes)), of_levels)
-    level = F.col(categories[0]).cast("string")
-    absorbed = groups.select(F.lit(categories[0]), level, F.col("means")[len(numbers)] - explained)
-    others = [(*named, effect) for named, effect in zip(levels, level_effects.tolist(), strict=True)]
-    effects = absorbed.toDF(*COEFFICIENT.names).unionByName(small_frame(table.sparkSession, others, COEFFICIENT))
+    keys = keys.drop_null().sort().combine_chunks()
+    solution = _solve(totals, keys, len(numbers))
+
+    named_levels = (key.split(":", 1) for key in keys.to_pylist())
+    others = [(terms[int(term)], level, float(solution[place])) for place, (term, level) in enumerate(named_levels)]
+    slopes = solution[len(keys) :].tolist()
+    absorbed = _absorbed_effects(totals, keys, solution[: len(keys)], slopes).select(F.lit(terms[0]), "*")
+    effects = small_frame(rows.sparkSession, others, COEFFICIENT).union(absorbed)
     return AdditiveModel(categories, effects, dict(zip(numbers, slopes, strict=True)))
 
 
-def _entries(categories: Sequence[str], numbers: Sequence[str] = ()) -> Column:
-    """Generates the ``term``, ``level`` and ``value`` of each non-zero entry in a row of the design matrix."""
-    entries = [F.struct(F.lit(name), F.col(name), F.lit(1.0)) for name in categories]
-    entries += [F.struct(F.lit(name), F.lit(None), F.col(name)) for name in numbers]
-    entry = "struct<term: string, level: string, value: double>"
-    return F.inline(F.array(*(item.cast(entry) for item in entries)).cast(f"array<{entry}>"))
-
-
-def _group_summaries(
-    table: DataFrame, categories: Sequence[str], measures: Sequence[str], levels: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Per absorbed level: its rows, the means and covariances of ``measures``, and its ``mix`` of ``levels``."""
-    absorbed, *dense = categories
-    covariances = [F.covar_pop(*sorted((left, right))) for left in measures for right in measures]
-    moments = table.groupBy(absorbed).agg(
-        F.count("*").alias("rows"),
-        F.array(*(F.avg(name) for name in measures)).alias("means"),
-        F.array(*covariances).alias("covariances"),
-    )
-    numbered = [(*level, index) for index, level in enumerate(levels)]
-    mixes = (
-        table.groupingSets([[absorbed, name] for name in dense] or [[absorbed]], *categories)
-        .count()
-        .select(absorbed, "count", _entries(dense))
-        .join(small_frame(table.sparkSession, numbered, record(term=TEXT, level=TEXT, index=INT)), ["term", "level"])
-        .groupBy(absorbed)
-        .agg(F.collect_list(F.struct("index", "count")).alias("counts"))
-    )
-    mix = F.transform("counts", lambda part: part.withField("share", part["count"] / F.col("rows")))
-    return moments.join(mixes, absorbed, "left").withColumn("mix", F.coalesce(mix, F.array())).drop("counts")
-
-
-def _level_products(cells: Sequence[Row], dense: Sequence[str], levels: Sequence[tuple[str, str]]) -> np.ndarray:
-    """The sums of products of each level's indicator with the other levels' and with the measures."""
-    position, count = {level: index for index, level in enumerate(levels)}, len(levels)
-    products = np.zeros((count + len(cells[0].sums),) * 2)
-    for cell in cells:
-        present = [position[name, cell[name]] for name in dense]
-        products[np.ix_(present, present)] += cell.rows
-        products[present, count:] += cell.sums
-    products[count:, :count] = products[:count, count:].T
-    return products
-
-
-def _group_corrections(groups: DataFrame, levels: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """What turns `_level_products` into products within groups, and the weighted squares of group means."""
+def _level(category: str) -> Column:
+    return F.lit("") if category == INTERCEPT else named(category).cast("string")
+
+
+def _totals(rows: DataFrame, categories: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The mean row of each absorbed ``level``, and of each combination of the other categories' levels.
+
+    A mean row has the ``means`` of the measures and the ``mix`` of the other levels. Its ``weight`` is its number
+    of rows, negative for an absorbed level. The weighted outer products sum to the scatter within absorbed
+    levels, except among the measures, for which there are ``covariances``.
+    """
+    terms = [f"term_{place}" for place in range(1, len(categories))]
+    values = [f"value_{place}" for place in range(len(measures))]
+    table = rows.select(*map(_level, categories), *(named(name).cast("double") for name in measures))
+    table = table.toDF("level", *terms, *values)
+    count, means = F.count("*"), F.array(*map(F.avg, values)).alias("means")
+    keys = F.array(*(F.concat(F.lit(f"{place}:"), term) for place, term in enumerate(terms, 1))).cast("array<string>")
+
+    whole = F.transform(keys, lambda key: F.struct(key.alias("key"), F.col("weight").alias("count")))
+    cells = table.groupBy(*terms).agg(count.alias("weight"), means).withColumn("mix", whole).drop(*terms)
+    covariances = F.array(*(F.covar_pop(*sorted((left, right))) for left in values for right in values))
+    groups = table.groupBy("level").agg((-count).alias("weight"), means, covariances.alias("covariances"))
+    mixes = table.select("level", F.explode(keys).alias("key")).groupBy("level", "key").count()
+    mixes = mixes.groupBy("level").agg(F.collect_list(F.struct("key", "count")).alias("mix"))
+    return groups.join(mixes, "level", "left").unionByName(cells, allowMissingColumns=True)
+
+
+def _solve(totals: DataFrame, keys: pa.Array, numbers: int) -> np.ndarray:
+    """The effects of the levels in ``keys``, then the slopes. Each number is a part of its own."""
+    parts = np.append(np.arange(len(keys)) * PARTS // max(len(keys), 1), PARTS + np.arange(numbers))
+    split = parts[:, None] == np.unique(parts)
+    solution, history = np.zeros(len(parts)), deque(maxlen=REMEMBERED_STEPS)
+    directions = split.astype(float)
+    images, residual, scale, variance = _scatter_times(totals, keys, directions)
+    while True:
+        basis = np.column_stack([directions, *(step for step, _ in history)])
+        images = np.column_stack([images, *(image for _, image in history)])
+        mix = _least_squares(basis.T @ images, basis.T @ residual, scale @ basis**2)
+        step, image = basis @ mix, images @ mix
+        gain, solution, residual = step @ residual, solution + step, residual - image
+        gradient = residual / np.where(scale > 0, scale, 1.0)
+        if not min(gain, gradient @ residual) > CONVERGED_SHARE * variance:
+            return solution
+        history.append((step, image))
+        directions = split * gradient[:, None]
+        images = _scatter_times(totals, keys, directions)[0]
+
+
+def _scatter_times(totals: DataFrame, keys: pa.Array, directions: np.ndarray) -> tuple:
+    """One pass: the scatter of the terms times ``directions`` and with the label, and the scales of terms and label."""
+    levels, size, width = len(keys), len(directions) + 1, directions.shape[1] + 1
+    basis = np.zeros((size, width), order="F")
+    basis[:-1, :-1], basis[-1, -1] = directions, 1.0
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        between, within = np.zeros((size, size)), np.zeros((size - levels) ** 2)
+        sums = np.zeros((size, width + 1))
         for batch in batches:
-            rows, mix = batch["rows"].to_numpy(), batch["mix"].flatten()
-            means = np.zeros((len(rows), size))
-            owners = np.repeat(np.arange(len(rows)), batch["mix"].value_lengths())
-            means[owners, mix.field("index").to_numpy()] = mix.field("share").to_numpy()
-            means[:, levels:] = batch["means"].flatten().to_numpy().reshape(len(rows), size - levels)
-            between += (means.T * rows) @ means
-            within += rows @ batch["covariances"].flatten().to_numpy().reshape(len(rows), len(within))
-        totals = np.vstack([-between, between.diagonal()])
-        totals[levels:size, levels:] = within.reshape(size - levels, -1)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"position": used, "value": totals.ravel()[used]})
-
-    partial = groups.select("rows", "means", "covariances", "mix").mapInArrow(accumulate, "position long, value double")
+            weights, mix = batch["weight"].to_numpy(), batch["mix"].flatten()
+            owners, places = batch["mix"].value_parent_indices().to_numpy(), pc.index_in(mix.field("key"), keys)
+            places, shares = places.to_numpy(), mix.field("count").to_numpy() / np.abs(weights)[owners]
+            means = batch["means"].flatten().to_numpy().reshape(len(batch), -1)
+            for column, direction in enumerate(basis.T):
+                of_levels = np.bincount(owners, shares * direction[places], len(batch))
+                moves = of_levels + means @ direction[levels:]
+                sums[:levels, column] += np.bincount(places, shares * (weights * moves)[owners], levels)
+                sums[levels:, column] += weights * of_levels @ means
+            rows = -weights[weights < 0]
+            covariances = batch["covariances"].flatten().to_numpy().reshape(len(rows), size - levels, size - levels)
+            within = np.tensordot(rows, covariances, 1)
+            sums[levels:, :-1] += within @ basis[levels:]
+            sums[:levels, -1] += np.bincount(places, np.maximum(weights, 0)[owners], levels)
+            # The size of a number's means sets a floor, so that one that is constant within groups stays negligible.
+            sums[levels:, -1] += within.diagonal() + 1e-8 * rows @ means[weights < 0] ** 2
+        yield pa.record_batch({"position": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    partial = totals.drop("level").mapInArrow(accumulate, "position long, value double")
     summed = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    totals = np.zeros((size + 1, size))
-    totals.flat[summed["position"].to_numpy()] = summed["value"].to_numpy()
-    return totals[:size], totals[size]
+    sums = np.bincount(summed["position"].to_numpy(), summed["value"].to_numpy(), size * (width + 1)).reshape(size, -1)
+    return sums[:-1, :-2], sums[:-1, -2], sums[:-1, -1], sums[-1, -1]
 
 
-def _solve(gram: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _least_squares(gram: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """A solution of the normal equations that ignores collinear directions."""
     unit = np.sqrt(np.where(scale > 0, scale, 1.0))
     shares, directions = np.linalg.eigh(gram / np.outer(unit, unit))
@@ -207,43 +197,11 @@ def _solve(gram: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarra
     return directions[:, kept] @ (directions[:, kept].T @ (target / unit) / shares[kept]) / unit
 
 
-def _fit_iteratively(table: DataFrame, label: str, categories: Sequence[str], numbers: Sequence[str]) -> AdditiveModel:
-    """Conjugate gradients on the normal equations, preconditioned by their diagonal."""
-    centres = table.agg(
-        F.count("*"), *(F.greatest(F.min(name), F.least(F.avg(name), F.max(name))).alias(name) for name in numbers)
-    ).first()
-    centred = table.withColumns({name: F.col(name) - centres[name] for name in numbers})
-    value, direction, residual = F.col("value"), F.col("direction"), F.col("residual")
-    preconditioned = F.zeroifnull(F.try_divide(residual, "diagonal"))
-
-    def per_term(rows: DataFrame, *sums: Column) -> DataFrame:
-        return rows.select("*", _entries(categories, numbers)).groupBy("term", "level").agg(*sums)
-
-    def as_model(state: DataFrame, column: str) -> AdditiveModel:
-        return AdditiveModel.from_coefficients(state.select("term", "level", column).toDF(*COEFFICIENT.names))
-
-    def total(state: DataFrame, product: Column) -> float:
-        return state.agg(F.sum(product)).first()[0]
-
-    state = per_term(centred, F.sum(value * F.col(label)).alias("residual"), F.sum(value * value).alias("diagonal"))
-    state = spool(state.withColumns({"solution": F.lit(0.0), "direction": preconditioned}))
-    gradient = first_gradient = total(state, residual * preconditioned)
-    steps = 0
-    while gradient > CONVERGED_SHARE * first_gradient:
-        steps += 1
-        if steps > MAX_GRADIENT_STEPS:
-            raise ArithmeticError(f"The fit of {label} did not converge in {MAX_GRADIENT_STEPS} steps")
-        moved = as_model(state, "direction").predict(centred, "move")
-        image = per_term(moved, F.sum(value * F.col("move")).alias("image"))
-        state = spool(join_null_safe(state.drop("image"), image, ["term", "level"]))
-        stride = gradient / total(state, direction * F.col("image"))
-        state = state.withColumns(
-            {"solution": F.col("solution") + stride * direction, "residual": residual - stride * F.col("image")}
-        )
-        gradient, previous = total(state, residual * preconditioned), gradient
-        state = state.withColumn("direction", preconditioned + gradient / previous * direction)
-
-    model = as_model(state, "solution")
-    shift = sum(slope * centres[name] for name, slope in model.slopes.items())
-    uncentred = F.col("coefficient") - F.when(F.col("term") == categories[0], shift).otherwise(0.0)
-    return AdditiveModel(categories, model.effects.withColumn("coefficient", uncentred), model.slopes)
+def _absorbed_effects(totals: DataFrame, keys: pa.Array, effects: np.ndarray, slopes: Sequence[float]) -> DataFrame:
+    """Each absorbed ``level`` with the part of its mean label that the other terms leave unexplained."""
+    known = totals.sparkSession.createDataFrame(pa.table({"key": keys, "effect": effects}))
+    means = F.col("means")
+    remainder = means[len(slopes)] - sum(slope * means[place] for place, slope in enumerate(slopes))
+    mixes = totals.where(F.col("weight") < 0).select("level", "weight", remainder.alias("rest"), F.inline_outer("mix"))
+    of_levels = F.zeroifnull(F.sum(F.col("effect") * F.col("count") / -F.col("weight")))
+    return mixes.join(known, "key", "left").groupBy("level").agg(F.max("rest") - of_levels)

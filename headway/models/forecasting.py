@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,21 +76,24 @@ def late_trip_probabilities(events: DataFrame, test_days: int = 2) -> DataFrame:
     A logistic regression on the first delay and the time of day is trained on the earlier runs. Without
     both outcomes among them there is nothing to learn, and a run is expected to end as it began.
     """
-    runs = materialize(trip_runs(events)).withColumn("features", _first_sighting())
+    features = _first_sighting()
+    runs = materialize(trip_runs(events)).withColumn("features", array_to_vector(F.array(*features)))
     is_test = days_before_latest(runs, "event_date") < test_days
     training, test = runs.where(~is_test).withColumn("label", F.col("late").cast("double")), runs.where(is_test)
     if training.agg(F.min("late") < F.max("late")).first()[0]:
-        test = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(test)
-        probability = vector_to_array("probability")[1]
+        # The model's own transform would ship its session, which fails once that has used an Observation.
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+        terms = (weight * value for weight, value in zip(model.coefficients.toArray().tolist(), features, strict=True))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         probability = (F.col("first_delay") > LATE_SECONDS).cast("double")
     return test.select("trip_id", "event_date", "first_delay", "late", probability.alias("late_probability"))
 
 
-def _first_sighting() -> Column:
+def _first_sighting() -> list[Column]:
     pieces = [
         F.least(F.greatest("first_delay", F.lit(low)), F.lit(high)).cast("double")
         for low, high in zip(DELAY_KNOTS, DELAY_KNOTS[1:], strict=False)
     ]
     angle = utc_hour("first_seen") * (2 * math.pi / 24)
-    return array_to_vector(F.array(*pieces, *(wave(angle * peaks) for peaks in DAILY_WAVES for wave in (F.sin, F.cos))))
+    return [*pieces, *(wave(angle * peaks) for peaks in DAILY_WAVES for wave in (F.sin, F.cos))]

@@ -1,12 +1,15 @@
 """Linear models of a route's hourly mean delay."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.columns import is_finite
 from headway.functions.csv_fields import parse_integer
 from headway.functions.times import parse_date, parse_hour
 from headway.models.additive import AdditiveModel, fit_additive
+from headway.models.features import Features
 from headway.models.line import fit_lines_with_error
 from headway.sources.workspace import materialize
 
@@ -14,7 +17,7 @@ MODEL_NAME = "route_delay_model"
 LABEL, PREDICTION = "avg_delay_seconds", "predicted_avg_delay"
 COUNTS = ("tu_events", "alerts_count")
 
-# The baseline uses every other column. Its numbers, each with the name under which its slope is reported:
+# The numbers among the usual columns, each with the name under which its slope is reported:
 BASELINE_NUMBERS = {
     "event_hour": "hour_coef",
     "max_delay_seconds": "max_delay_coef",
@@ -25,26 +28,24 @@ BASELINE_CATEGORIES = ("route_id", "event_date")
 
 TEST_DAYS = 7
 
+# A date with less than this share of the rows of a typical date is a stray, such as a bad clock leaves.
+STRAY_SHARE = 0.1
+
 
 def fill_missing(features: DataFrame) -> DataFrame:
     """Model input: the hour as a number, 0 for a missing or non-finite number, and "0" for missing text."""
-    delays = (LABEL, "max_delay_seconds")
-    return features.withColumns(
-        {
-            "event_hour": F.zeroifnull(parse_integer(F.col("event_hour").cast("string"))),
-            **{name: F.coalesce(name, F.lit("0")) for name in BASELINE_CATEGORIES},
-            **{name: F.when(is_finite(name), F.col(name)).otherwise(0.0) for name in delays},
-            **{name: F.zeroifnull(name) for name in COUNTS},
-        }
-    )
+    hourly = features.withColumn("event_hour", parse_integer(F.col("event_hour").cast("string")))
+    return Features(BASELINE_CATEGORIES, [*BASELINE_NUMBERS, LABEL]).fill(hourly)
 
 
-def fit_baseline(filled: DataFrame) -> AdditiveModel | None:
-    """The mean delay explained by all six other columns; None if there are no rows.
+def fit_baseline(rows: DataFrame, names: Sequence[str] | None = None) -> AdditiveModel:
+    """The mean delay explained by the columns in ``names``, by default all others. No rows give an untrained model.
 
     The maximum delay gives much of the label away, so its training error flatters it; see `holdout_errors`.
     """
-    return fit_additive(filled, LABEL, BASELINE_CATEGORIES, list(BASELINE_NUMBERS))
+    features = Features.choose(rows, LABEL, names)
+    terms = sorted(features.categories, key=lambda name: name != "route_id"), features.numbers
+    return fit_additive(features.fill(rows), LABEL, *terms) or AdditiveModel.untrained(rows.sparkSession, *terms)
 
 
 def fit_without_maximum(rows: DataFrame) -> AdditiveModel | None:
@@ -68,6 +69,22 @@ def days_before_latest(rows: DataFrame, date: str) -> Column:
     return (latest or 0) - F.unix_date(date)
 
 
+def last_full_day(rows: DataFrame, span_days: int, min_rows: int) -> int | None:
+    """The last ``day`` of a holdout, in days since 1970; None if no date can end one.
+
+    It is the latest date that is no stray and has ``min_rows`` in the span that it ends, in the span before that
+    and before both. Only one row per date meets in the window.
+    """
+    count, calendar = F.col("count"), Window.orderBy("number")
+    spans = [(1 - span_days, 0), (1 - 2 * span_days, -span_days), (Window.unboundedPreceding, -2 * span_days)]
+    thinnest = F.least(*(F.zeroifnull(F.sum(count).over(calendar.rangeBetween(*span))) for span in spans))
+    every_day = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    typical = F.sum(F.pow(count, 2)).over(every_day) / F.sum(count).over(every_day)
+    days = rows.groupBy(F.unix_date("day").alias("number")).count()
+    full = days.withColumn("full", (thinnest >= min_rows) & (count >= STRAY_SHARE * typical)).where(F.col("full"))
+    return full.agg(F.max("number")).first()[0]
+
+
 def holdout_errors(route_hours: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Per date of the last ``test_days``: the error of `fit_without_maximum` and of the training mean."""
     rows = materialize(labelled_hours(route_hours))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from headway.functions.times import parse_date
 from headway.models.additive import AdditiveModel
+from headway.models.features import Features
 from headway.models.line import line_slope, require_model
 from headway.models.parallel import fit_each
-from headway.models.route_model import COUNTS, LABEL
+from headway.models.route_model import BASELINE_CATEGORIES, COUNTS, LABEL
 from headway.sources import filesystem
 from headway.sources.workspace import cached, materialize
 
@@ -69,6 +70,9 @@ class SearchedModel:
     traits: DataFrame
     regressor: PipelineModel
 
+    categories = BASELINE_CATEGORIES
+    numbers = ("event_hour", *COUNTS)
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction for filled features as ``output``. An unseen route counts as an average one."""
         scored = self.regressor.transform(with_inputs(rows, self.traits))
@@ -88,6 +92,11 @@ def load_route_model(spark: SparkSession, path: str) -> AdditiveModel | Searched
     return SearchedModel(spark.read.parquet(f"{path}/traits"), PipelineModel.load(f"{path}/regressor"))
 
 
+def with_prediction(model: AdditiveModel | SearchedModel, rows: DataFrame, output: str) -> DataFrame:
+    """``rows`` with the gaps in the inputs of ``model`` filled, and with its prediction as ``output``."""
+    return model.predict(Features(model.categories, model.numbers).fill(rows), output)
+
+
 def route_traits(training: DataFrame) -> DataFrame:
     """How far each route's mean delay lies above that of all ``training`` rows, and how it rises with alerts."""
     trust = F.count("*") / (F.count("*") + PRIOR_ROWS)
@@ -141,4 +150,4 @@ def rank_candidates(
 def mean_absolute_error(model: AdditiveModel | SearchedModel, rows: DataFrame, fallback: float) -> float:
     """The error of ``model`` on all ``rows``, with ``fallback`` standing in where it has no prediction."""
     predicted = F.coalesce("predicted", F.lit(fallback))
-    return model.predict(rows, "predicted").agg(F.avg(F.abs(F.col(LABEL) - predicted))).first()[0]
+    return with_prediction(model, rows, "predicted").agg(F.avg(F.abs(F.col(LABEL) - predicted))).first()[0]

@@ -1,7 +1,6 @@
 """The station delay model: a line that predicts a station's mean delay from its number of events."""
 
 import datetime as dt
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import DateType
 from headway.functions.columns import is_finite
 from headway.functions.times import utc_date
 from headway.models.absolute_line import fit_absolute_line
-from headway.models.line import LINE, Line, fit_line, fit_lines, fit_lines_with_error
+from headway.models.line import LINE, Line, fit_line, fit_lines_with_error
 from headway.operators.merging import join_null_safe
 from headway.operators.station_events import accepted_events, dated, has_plausible_delay
 from headway.schemas import DOUBLE, INT, LONG, STATION_EVENT_KEY, STATION_GOLD, record
@@ -23,7 +22,7 @@ FEATURE, LABEL = "num_events", "avg_delay"
 BASE_DATE = dt.date.min
 
 _ABSOLUTE_FIT = record(rows_seen=LONG, slope=DOUBLE, intercept=DOUBLE, mae=DOUBLE, least_squares_mae=DOUBLE)
-_CALENDAR = record(position=INT, day=DateType(), next_day=DateType())
+_CALENDAR = record(position=INT, day=DateType())
 
 
 def gold_columns(table: DataFrame) -> DataFrame:
@@ -144,10 +143,33 @@ def daily_models(bronze: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(F.min("day").alias("day"))
     )
     last_day = F.coalesce(F.when(F.col("day") > BASE_DATE.isoformat(), F.date_sub("next_day", 1)), "day")
-    lines = fit_lines(_gold_by_day(known), FEATURE, LABEL, ["day", "next_day"])
+    lines = _running_lines(known)
     return lines.select(F.explode(F.sequence("day", last_day)).alias("model_date"), *LINE.names)
 
 
+def _running_lines(events: DataFrame) -> DataFrame:
+    """The line through gold as it stood after each ``day`` that has events, with the ``next_day`` that has.
+
+    A station's events replace its point, which changes five sums. Their running totals give every line, so a
+    silent station costs nothing. The sums of counts are exact. Only one row per day meets in the last window.
+    """
+    totals = events.groupBy("station", "day").agg(F.count("*").alias("events"), F.sum("delay_minutes").alias("delay"))
+    history, calendar = Window.partitionBy("station").orderBy("day"), Window.orderBy("day")
+    count, delay = F.sum("events").over(history), F.sum("delay").over(history)
+
+    def point(events: Column, total_delay: Column) -> dict[str, Column]:
+        x, y = events.cast("decimal(18,0)"), F.zeroifnull(F.try_divide(total_delay, events))
+        return {"rows_seen": (events > 0).cast("long"), "x": x, "xx": x * x, "y": y, "xy": total_delay}
+
+    after, before = point(count, delay), point(count - F.col("events"), delay - F.col("delay"))
+    changes = totals.select("day", *((after[name] - before[name]).alias(name) for name in after))
+    sums = changes.groupBy("day").agg(*(F.sum(F.sum(name)).over(calendar).alias(name) for name in after))
+    rows, x, xx, y, xy = map(F.col, after)
+    slope = F.zeroifnull(F.try_divide(rows * xy.cast("double") - x * y, rows * xx - x * x))
+    line = {"slope": slope, "intercept": (y - slope * x) / rows, "next_day": F.lead("day").over(calendar)}
+    return sums.withColumns(line).select("day", "next_day", *LINE.names)
+
+
 def predict_by_date(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Answer each request that has a feature with the one of the `daily_models` that was then current."""
     is_base = F.col("model_date") == BASE_DATE.isoformat()
@@ -170,7 +192,7 @@ def _gold_by_day(events: DataFrame) -> DataFrame:
         events.groupBy("station", "day").agg(F.count("*").alias("events"), F.sum("delay_minutes").alias("delay"))
     )
     days = sorted(totals.agg(F.collect_set("day")).first()[0])
-    calendar = small_frame(events.sparkSession, list(zip_longest(range(len(days)), days, days[1:])), _CALENDAR)
+    calendar = small_frame(events.sparkSession, list(enumerate(days)), _CALENDAR)
     history = Window.partitionBy("station").orderBy("position")
     holds_through = F.lead("position", 1, len(days)).over(history) - 1
     return (
@@ -183,5 +205,5 @@ def _gold_by_day(events: DataFrame) -> DataFrame:
         )
         .withColumn("position", F.explode("positions"))
         .join(calendar, "position")
-        .select("day", "next_day", "station", LABEL, FEATURE)
+        .select("day", "station", LABEL, FEATURE)
     )

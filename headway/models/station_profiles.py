@@ -1,5 +1,7 @@
 """Models that compare stations: their own level of delay, and the time of day at which it peaks."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,10 @@ from headway.models.parallel import fit_each
 from headway.operators.station_events import dated, has_plausible_delay, station_metrics
 from headway.sources.workspace import cached, materialize
 
+log = logging.getLogger(__name__)
+
+KMEANS_STEPS = 1_000
+
 BAND_HOURS = 4
 BANDS = 24 // BAND_HOURS
 
@@ -78,7 +84,10 @@ def _best_kmeans(shapes: DataFrame, clusters: int, starts: int) -> KMeansModel:
     with cached(_with_features(shapes.hint("rebalance"))) as points:
 
         def fit(seed: int) -> KMeansModel:
-            kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=1_000, weightCol="count")
-            return kmeans.setPredictionCol("cluster").fit(points)
+            kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=KMEANS_STEPS)
+            return kmeans.setWeightCol("count").setPredictionCol("cluster").fit(points)
 
-        return min(fit_each(shapes.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        best = min(fit_each(shapes.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= KMEANS_STEPS:
+        log.warning("K-means was stopped after %d steps, so some stations may lie nearer another cluster", KMEANS_STEPS)
+    return best

@@ -10,6 +10,9 @@ from headway.schemas import ROUTE_FEATURES
 LINE_KEY = ("file_id", "line_no")
 LABEL = "avg_delay_seconds"
 
+# What every header must name; files that are only scored need no label.
+REQUIRED = tuple(name for name in ROUTE_FEATURES.names if name != LABEL)
+
 _NUMBERS = {
     "event_hour": parse_integer,
     "avg_delay_seconds": parse_decimal,
@@ -20,27 +23,29 @@ _NUMBERS = {
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``good`` and the seven typed features to each line after the first of its file.
+    """Add ``good``, the seven typed features and all ``fields`` to each line after the first of its file.
 
     A line is good if it has as many fields as its header and each number is well formed or missing;
     the features of any other line are null. ``hour_text`` keeps the hour as written, for use as a key.
+    Lines without ``places`` have the seven features in order. Without ``line_no``, a header is just a bad line.
     """
-    layout, fields = _layout(lines), F.col("fields")
-    texts = {
-        name: field_text(F.get(fields, (F.array_position(layout, name) - 1).cast("int")))
-        for name in ROUTE_FEATURES.names
-    }
+    if "places" not in lines.columns:
+        places = (F.lit(place).alias(name) for place, name in enumerate(ROUTE_FEATURES.names, 1))
+        lines = lines.withColumns({"places": F.struct(*places), "width": F.lit(len(ROUTE_FEATURES))})
+    texts = {name: _text_of(lines, name) for name in ROUTE_FEATURES.names}
     values = {name: _NUMBERS[name](F.col(name)) if name in _NUMBERS else F.col(name) for name in texts}
     readable = all_of(F.col(name).isNull() | F.col("typed")[name].isNotNull() for name in _NUMBERS)
     return (
-        lines.where(F.col("line_no") > 1)
+        lines.where(F.col("line_no").isNull() | (F.col("line_no") > 1))
         .withColumn("fields", once(split_fields(F.col("line_text"))))
         .withColumns(texts)
         .withColumn("typed", once(F.struct(*(value.alias(name) for name, value in values.items()))))
-        .withColumn("good", F.array_size(fields).eqNullSafe(F.array_size(layout)) & readable)
+        .withColumn("good", F.array_size("fields").eqNullSafe(F.col("width")) & readable)
         .select(
             *LINE_KEY,
             "line_text",
+            "fields",
+            "places",
             "good",
             F.col("event_hour").alias("hour_text"),
             *(F.when(F.col("good"), F.col("typed")[name]).alias(name) for name in texts),
@@ -48,16 +53,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layout(lines: DataFrame) -> Column:
-    """The names of a line's fields: those of its ``header``, which may lack the label, or all seven."""
-    if "header" not in lines.columns:
-        return F.lit(ROUTE_FEATURES.names)
-    names = F.split(F.translate("header", '"\ufeff', ""), ",")
-    lacking = F.array_except(F.lit([name for name in ROUTE_FEATURES.names if name != LABEL]), names)
-    complaint = F.format_string("The header of %s lacks %s", "file_id", F.array_join(lacking, ", "))
-    return F.when(F.size(lacking) == 0, names).otherwise(F.raise_error(complaint))
+def good_lines(lines: DataFrame) -> DataFrame:
+    """The position and the typed features of each good line, then any further columns of the files, as text."""
+    parsed, known = parse_lines(lines).where("good"), [*LINE_KEY, *ROUTE_FEATURES.names]
+    further = [name for name in parsed.schema["places"].dataType.names if name.lower() not in known]
+    return parsed.select(*known, *(_text_of(parsed, name).alias(name) for name in further))
 
 
-def good_lines(lines: DataFrame) -> DataFrame:
-    """The position and the typed features of each good line."""
-    return parse_lines(lines).where("good").select(*LINE_KEY, *ROUTE_FEATURES.names)
+def _text_of(lines: DataFrame, name: str) -> Column:
+    """The text of the column ``name`` among a line's ``fields``; null if it is missing or its file lacks it."""
+    if name not in lines.schema["places"].dataType.names:
+        return F.lit(None).cast("string")
+    return field_text(F.get("fields", (F.col("places")[name] - 1).cast("int")))

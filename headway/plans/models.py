@@ -7,8 +7,8 @@ from headway.jobs import route_training, station_training
 from headway.jobs.station_training import RUN_LOG
 from headway.models import forecasting, route_model, station_model
 from headway.models.line import Line, fit_line
-from headway.operators.feature_lines import good_lines
-from headway.schemas import DOUBLE, LONG, TEXT, TIME, record
+from headway.operators.feature_lines import REQUIRED
+from headway.schemas import DOUBLE, LONG, ROUTE_FEATURES, TEXT, TIME, record
 from headway.sources.tables import read_table, table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import new_paths, small_frame
@@ -102,10 +102,17 @@ def fit_formula_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature files as scored by a baseline route model that was fitted to route gold and saved."""
     model, scored = new_paths(spark, "model", "scored")
-    if route_training.train_route_model_on_gold(spark, table_path(sf_dir, "route_hours"), model):
-        return route_training.score_features(spark, table_path(sf_dir, "feature_csv"), model, scored)
-    unscored = route_model.fill_missing(good_lines(read_table(spark, sf_dir, "feature_csv")))
-    return unscored.withColumn(route_model.PREDICTION, F.lit(None).cast("double"))
+    route_training.train_route_model_on_gold(spark, table_path(sf_dir, "route_hours"), model, ",".join(REQUIRED))
+    return route_training.score_features(spark, table_path(sf_dir, "feature_csv"), model, scored)
+
+
+def route_gold_to_scored_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Route gold with the part of day and the previous hour's delay, after export, training and scoring as CSV."""
+    outputs = new_paths(spark, "export", "model", "scored")
+    scored = route_training.export_train_and_score(spark, table_path(sf_dir, "route_hours"), *outputs)
+    types = {field.name: field.dataType for field in ROUTE_FEATURES}
+    types |= {"event_hour": LONG, "day_part": TEXT, "previous_delay": DOUBLE, route_model.PREDICTION: DOUBLE}
+    return scored.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
 
 def route_model_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +126,12 @@ def route_alert_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def route_model_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Candidate route models by validation error, and whether the winner replaced the saved model."""
+    """Candidate route models by validation error, and whether the winner replaced the saved model.
+
+    Without any labelled hour there is nothing to rank.
+    """
+    if route_model.labelled_hours(read_table(spark, sf_dir, "route_hours")).isEmpty():
+        return small_frame(spark, [], route_training.SELECTION_REPORT)
     features, registry = table_path(sf_dir, "route_hours"), _copy_of_run_log(spark, sf_dir)
     return route_training.select_route_model(spark, features, registry, *new_paths(spark, "versions"))
 

@@ -1,12 +1,11 @@
 """Single steps of the jobs, each on its own, to see what a job has in hand at that point."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import schemas
 from headway.models import route_model, station_model
+from headway.models.features import Features
 from headway.models.line import Line, fit_line, fit_lines
 from headway.models.station_model import FEATURE, LABEL
 from headway.operators import feed_events, quality, route_features, station_events
@@ -28,6 +27,11 @@ def _drained(stream: DataFrame) -> DataFrame:
     return read_layer(spark, sink, stream.schema)
 
 
+def _stored_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze with the columns that its files have. The declared schema would supply a missing one."""
+    return spark.read.parquet(table_path(sf_dir, "bronze_events"))
+
+
 def message_stream_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The position and size of each message that a new subscriber to the station topic receives."""
     messages = stream_messages(spark, table_path(sf_dir, "station_messages"))
@@ -72,13 +76,13 @@ def expect_column_exists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether bronze has each column of a station event, and how many rows fill it."""
     rules = [quality.column_exists(name) for name in schemas.STATION_EVENT.names]
     rules += [quality.values_not_null(name) for name in schemas.STATION_EVENT.names]
-    return quality.evaluate(layer_scan(spark, sf_dir), rules)
+    return quality.evaluate(_stored_bronze(spark, sf_dir), rules)
 
 
 def expect_values_between(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows of bronze, copies included, have a delay outside the plausible range."""
     rule = quality.values_between("delay_minutes", schemas.MIN_DELAY_MINUTES, schemas.MAX_DELAY_MINUTES)
-    return quality.evaluate(layer_scan(spark, sf_dir), [rule])
+    return quality.evaluate(_stored_bronze(spark, sf_dir), [rule])
 
 
 def stamp_fetch_time(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,10 +135,10 @@ def warehouse_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feature vector and label of each training row, in the form that MLlib estimators take."""
+    """Each training row split into its label, its categories and a vector of all its other columns."""
     rows = station_model.training_rows(warehouse_scan(spark, sf_dir))
-    assembled = VectorAssembler(inputCols=[FEATURE], outputCol="vector").transform(rows)
-    return assembled.select("station", vector_to_array("vector").alias("features"), F.col(LABEL).alias("label"))
+    features = Features.choose(rows, LABEL)
+    return rows.select(*features.categories, features.vector().alias("features"), F.col(LABEL).alias("label"))
 
 
 def fit_delay_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ _COLUMN_RULES = "\nUNION ALL".join(
     SELECT 'values_not_null' AS rule, '{name}' AS column_name, count(*) AS checked_rows,
         count(*) - count("{name}") AS unexpected_rows, unexpected_rows = 0 AS success
     FROM bronze_events
-    UNION ALL SELECT 'column_exists', '{name}', NULL, NULL, true"""
+    UNION ALL SELECT 'column_exists', '{name}', NULL, NULL, bool_or(column_name = '{name}')
+    FROM (DESCRIBE bronze_events)"""
     for name in STATION_EVENT.names
 )
 EXPECT_COLUMN_EXISTS = f"SELECT *, bool_and(success) OVER () AS suite_success FROM ({_COLUMN_RULES})"

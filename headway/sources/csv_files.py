@@ -1,60 +1,77 @@
 """CSV files with a header: feature exports going in, scored rows coming out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway import schemas
-from headway.sources.workspace import materialize
+from headway.functions.columns import named
+from headway.functions.csv_fields import MISSING, field_text, split_fields
+from headway.sources.workspace import spool
 
 # Standard quoting and no trimming, so that text comes back exactly as it was written.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, required: Sequence[str] = (), numbered: bool = True) -> DataFrame:
     """The ``file_id``, ``line_no`` and ``line_text`` of every line of the CSV files at ``path``.
 
-    Spark's CSV reader drops blank lines and forgets positions, which are needed to trace a bad line and
-    to let later lines win. A file's id is its path, and each line also carries its file's ``header``.
+    Spark's CSV reader drops blank lines and forgets positions, which are needed to trace a bad line and to let
+    later lines win. Numbering stores the lines; unless they are ``numbered``, ``line_no`` is null and the files
+    are only scanned. A file's id is its path. Its header is resolved once, into its ``width`` and a struct with
+    the ``places``, from 1, of all columns that any file has. A header without the ``required`` ones is an error.
+
     A ``path`` ending in ``.parquet`` is an archive that already holds the lines, with numeric ids.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.CSV_LINE).parquet(path)
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
-    # A large file is read in many splits; only one row for each passes through the window.
+    lines = spool(lines) if numbered else lines
+    splits, names = spool(_splits(lines)), F.col("names")
+    lacking = F.array_except(F.lit(list(required)).cast("array<string>"), names).alias("lacking")
+    if faulty := splits.select("file_id", lacking).where(F.size("lacking") > 0).first():
+        raise ValueError(f"The header of {faulty.file_id} lacks {', '.join(faulty.lacking)}")
+    in_order = splits.select(F.posexplode(names)).dropna().groupBy("col").agg(F.min("pos")).collect()
+    places = [F.array_position(names, name).alias(name) for name, _ in sorted(in_order, key=lambda row: row[::-1])]
+    layouts = splits.select("file_id", "split", "shift", F.size(names).alias("width"), F.struct(*places).alias("places"))
+    line_no = F.when(F.lit(numbered), F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(layouts, ["file_id", "split"]).select("file_id", line_no, "line_text", "width", "places")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """For each split of a file: the ``names`` in the file's header, and the ``shift`` from serial to line number."""
     earlier = Window.partitionBy("file_id").orderBy("split")
-    splits = (
+    header = F.ltrim(F.first("first_line").over(earlier), F.lit("﻿"))
+    ends = F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    return (
         lines.groupBy("file_id", "split")
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("serial").alias("last_serial"),
-            F.min_by("line_text", "serial").alias("first_line"),
-        )
-        .select(
-            "file_id",
-            "split",
-            (F.sum("lines").over(earlier) - F.col("last_serial")).alias("shift"),
-            F.first("first_line").over(earlier).alias("header"),
-        )
-    )
-    return lines.join(splits, ["file_id", "split"]).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "header"
+        .agg(*ends, F.min_by("line_text", "serial").alias("first_line"))
+        .withColumns({"shift": F.sum("lines").over(earlier) - F.col("last_serial"), "header": header})
+        .withColumn("names", F.coalesce(F.transform(split_fields(F.col("header")), field_text), F.array()))
+        .select("file_id", "split", "shift", "names")
     )
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of well-formed CSV files with one header, as text that is null where missing and may span lines."""
+    table = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return table.select(*(F.when(~named(name).isin(*MISSING), named(name)).alias(name) for name in table.columns))
+
+
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with CSV files that have a header, and return the rows as written."""
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
     # Under the default null value, the reader would turn quoted empty text into null as well.
-    return rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, nullValue="\0").csv(path)
+    return rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, multiLine=True, nullValue="\0").csv(path)

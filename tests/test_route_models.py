@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from headway import schemas
 from headway.jobs import route_training
 from headway.jobs.station_training import ModelRun
-from headway.models import forecasting
+from headway.models import additive, forecasting
 from headway.models.additive import AdditiveModel, fit_additive
 from headway.models.line import Line
 from headway.models.route_model import BASELINE_CATEGORIES, BASELINE_NUMBERS, COUNTS, LABEL
 from headway.models.route_search import Candidate
 from headway.plans import models
-from headway.plans.common_sql import TIMED_TRIPS
+from headway.plans.common_sql import TIMED_TRIPS, is_finite
 from headway.plans.steps_sql import FILL_MISSING_FEATURES
 from headway.sources.tables import read_table, table_path
 from headway.sources.warehouse import FolderWarehouse
@@ -69,6 +69,32 @@ def test_batch_score(spark, tables_dir):
     assert_rows(models.batch_score(spark, tables_dir), expected, tolerance=1e-7)
 
 
+def test_route_gold_to_scored_csv(spark, tables_dir):
+    sql = f"""WITH keyed AS (
+            SELECT *, try_cast(event_date || ' ' || event_hour || ':00' AS TIMESTAMP) AS start,
+                if({is_finite(LABEL)}, avg_delay_seconds, NULL) AS delay
+            FROM route_hours WHERE strftime(start, '%Y-%m-%d %H') = event_date || ' ' || event_hour AND route_id NOT NULL)
+        SELECT event_date, hour(start) AS event_hour, if(route_id IN ('', 'NA', 'NaN'), '0', route_id) AS route_id,
+            coalesce(delay, 0) AS {LABEL}, if({is_finite("max_delay_seconds")}, max_delay_seconds, 0) AS peak,
+            coalesce(COLUMNS('tu_events|alerts_count'), 0),
+            ['night', 'morning', 'afternoon', 'evening'][hour(start) // 6 + 1] AS day_part,
+            (SELECT coalesce(avg(delay), 0) FROM keyed AS prior
+                WHERE prior.route_id = now.route_id AND prior.start + INTERVAL 1 HOUR = now.start) AS previous
+        FROM keyed AS now"""
+    rows = run_sql(sql, tables_dir).to_pandas()
+    _, predict = least_squares(rows, [*BASELINE_CATEGORIES, "day_part"], ["event_hour", "peak", *COUNTS, "previous"])
+    expected = rows.assign(predicted=predict(rows)).to_dict("records")
+    assert_rows(models.route_gold_to_scored_csv(spark, tables_dir), expected, tolerance=1e-7)
+
+
+def test_odd_route_names_survive_export_training_and_scoring(spark, tmp_path):
+    routes = {'a,"b"\n c': 'a,"b"\n c', "07": "07", "7": "7", "NA": "0"}
+    hours = [("2025-09-01", "07", route, float(len(route)), awkward.INF, None, 1) for route in routes]
+    scored = models.route_gold_to_scored_csv(spark, awkward.write_tables(tmp_path, route_hours=hours))
+    expected = [(read, 0.0, float(len(written))) for written, read in routes.items()]
+    assert_rows(scored.select("route_id", "max_delay_seconds", "predicted_avg_delay"), expected)
+
+
 def test_route_model_holdout(spark, tables_dir):
     rows = run_sql(LABELLED_HOURS, tables_dir).to_pandas()
     training, test = rows[~rows.is_test], rows[rows.is_test]
@@ -82,11 +108,12 @@ def test_route_model_holdout(spark, tables_dir):
 
 
 @pytest.mark.parametrize(
-    ("categories", "max_dense_levels"),
+    ("categories", "parts"),
     [(["route", "day"], 10), (["route", "day"], 1), (["route"], 10)],
-    ids=["direct", "iterative", "one category"],
+    ids=["one pass", "several passes", "one category"],
 )
-def test_additive_fit_with_collinear_numbers(spark, at, categories, max_dense_levels):
+def test_additive_fit_with_collinear_numbers(spark, at, monkeypatch, categories, parts):
+    monkeypatch.setattr(additive, "PARTS", parts)
     rng = np.random.default_rng(0)
     rows = pd.DataFrame({"route": rng.choice(3, 60), "day": rng.choice(2, 60), "free": rng.normal(500, 3, 60)})
     rows = rows.assign(twice=2 * rows.free, constant=0.1, of_route=0.7 * rows.route, of_day=rows.day + 0.3)
@@ -94,11 +121,46 @@ def test_additive_fit_with_collinear_numbers(spark, at, categories, max_dense_le
     numbers = ["free", "twice", "constant", "of_route", "of_day"]
     rows["expected"] = least_squares(rows, categories, numbers)[1](rows)
     table = spark.createDataFrame(rows)
-    fit_additive(table, LABEL, categories, numbers, max_dense_levels).save(*at("model"))
+    fit_additive(table, LABEL, categories, numbers).save(*at("model"))
     scored = AdditiveModel.load(spark, *at("model")).predict(table, "predicted").toPandas()
     assert np.allclose(scored.predicted, scored.expected, rtol=0, atol=1e-6)
 
 
+def test_additive_fit_on_years_of_dates(spark):
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"route": rng.choice(40, 7_000), "day": np.arange(7_000) % 2_100, "x": rng.normal(9, 2, 7_000)})
+    rows[LABEL] = rows.route % 7 + np.sin(rows.day) + 3 * rows.x + rng.normal(size=7_000)
+    slopes, predict = least_squares(rows, ["route", "day"], ["x"])
+    table = spark.createDataFrame(rows.assign(expected=predict(rows)))
+    model = fit_additive(table, LABEL, ["route", "day"], ["x"])
+    assert model.slopes["x"] == pytest.approx(slopes[0], abs=1e-9)
+    assert model.predict(table, "predicted").agg(F.expr("max(abs(expected - predicted))")).first()[0] < 1e-7
+
+
+def test_further_columns_are_features_unless_left_out_and_survive_scoring(spark, at):
+    training, scoring, model, output = at("training.csv", "scoring.csv", "model", "scored")
+    cases = [(wind, level) for wind in (0, 1, 2) for level in ("low", "high")]
+    lines = [f"d,1,R,{4 * wind + 10 * (level == 'high')},1,1,1,{wind or 'NA'},{level}" for wind, level in cases]
+    Path(training).write_text("\n".join([f"{awkward.HEADER},wind.speed,level", *lines]))
+    Path(scoring).write_text(f'note,level,wind.speed,{awkward.HEADER}\n"a, b",high,5,d,1,R,0,1,1,1\n')
+    for features, wind, predicted in [(None, 5.0, 30.0), ("wind.speed", 5.0, 25.0), ("route_id, level", "5", 14.0)]:
+        route_training.train_route_model(spark, training, model, features)
+        scored = route_training.score_features(spark, scoring, model, output)
+        assert scored.columns[9:] == ["note", "level", "wind.speed", "predicted_avg_delay"]
+        assert_rows([scored.first()[9:]], [("a, b", "high", wind, predicted)])
+    with pytest.raises(ValueError, match="lacks the columns rain"):
+        route_training.train_route_model(spark, training, model, "rain")
+
+
+def test_a_model_of_no_rows_still_writes_every_good_line(spark, tmp_path, at):
+    scoring, model, output = at("scoring.csv", "model", "scored")
+    Path(scoring).write_text(f"{awkward.HEADER}\nd,1,R,0,1,1,1\n")
+    folder = awkward.write_tables(tmp_path / "input", route_hours=[])
+    route_training.train_route_model_on_gold(spark, table_path(folder, "route_hours"), model)
+    route_training.score_features(spark, scoring, model, output)
+    assert_rows(spark.read.csv(output, header=True).select("route_id", "predicted_avg_delay"), [("R", None)])
+
+
 def test_additive_fit_has_no_limit_on_absorbed_levels(spark):
     rows = spark.range(40_000).selectExpr("id % 10000 AS route", "id % 7 AS day", "double(id % 13) AS x")
     rows = rows.withColumn("y", F.expr("route % 97 + 3 * day + 2 * x"))
@@ -167,6 +229,20 @@ def test_a_first_selection_needs_no_run_log(spark, awkward_dir, at):
     assert_rows(report.select("saved_model_logged_mae", "promoted"), [(None, False)])
 
 
+def test_stray_dates_do_not_become_the_holdout(spark, tmp_path, at):
+    def select(name: str, dates: list[str]):
+        hours = [(date, "08", "R", float(number % 5), 9.0, 1, 0) for number, date in enumerate(dates)]
+        features = table_path(awkward.write_tables(tmp_path / name, route_hours=hours), "route_hours")
+        candidates = [Candidate("ridge", "calendar", 1e4)]
+        return route_training.select_route_model(spark, features, *at("warehouse", "versions"), candidates=candidates)
+
+    weeks, strays = [f"2025-09-{day:02}" for day in range(1, 22)], [f"2035-01-0{day}" for day in range(1, 8)]
+    report = select("three weeks", weeks * 20 + strays).select("holdout_end", "holdout_rows", "opponent")
+    assert_rows(report, [(dt.date(2025, 9, 21), 140, "stand_in")])
+    with pytest.raises(ValueError, match="no two spans of 7 days"):
+        select("two weeks", weeks[:14] * 20 + strays)
+
+
 def test_a_station_model_is_not_taken_for_a_route_model(spark, at):
     Line(1, 0.0, 0.0).save(spark, *at("model"))
     with pytest.raises(ValueError, match="another kind of model"):

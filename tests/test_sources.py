@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from headway import schemas
 from headway.jobs import feeds
 from headway.jobs import warehouse as loading
-from headway.operators.feature_lines import good_lines
+from headway.operators.feature_lines import REQUIRED, good_lines
+from headway.plans import steps
 from headway.plans.feeds_sql import ROUTE_HOURLY_FEATURES
 from headway.sources import channels, workspace
 from headway.sources.csv_files import read_csv_lines
@@ -107,7 +109,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     expected = [(f"file:{tmp_path}/{name}", *line) for name in ("a.csv", "b.csv") for line in enumerate(lines, 1)]
-    assert_rows(read_csv_lines(session, str(tmp_path)), [(*line, awkward.HEADER) for line in expected])
+    lines = read_csv_lines(session, str(tmp_path)).select("file_id", "line_no", "line_text", "width", "places.route_id")
+    assert_rows(lines, [(*line, 7, 3) for line in expected])
 
 
 def test_columns_are_found_by_the_header(spark, at):
@@ -115,10 +118,113 @@ def test_columns_are_found_by_the_header(spark, at):
     header = ",".join(f'"{name}"' for name in [*reversed(schemas.ROUTE_FEATURES.names), "note"])
     Path(reordered).write_text(f'{header}\n1,2,3.5,NA," R ""1"", b",07,d,x\n', encoding="utf-8-sig")
     rows = good_lines(read_csv_lines(spark, reordered)).drop("file_id")
-    assert_rows(rows, [(2, "d", 7, ' R "1", b', None, 3.5, 2, 1)])
+    assert_rows(rows, [(2, "d", 7, ' R "1", b', None, 3.5, 2, 1, "x")])
     Path(foreign).write_text("a,b\n1,2\n")
-    with pytest.raises(PySparkException, match="foreign.csv lacks event_date"):
-        good_lines(read_csv_lines(spark, foreign)).collect()
+    with pytest.raises(ValueError, match="foreign.csv lacks event_date"):
+        read_csv_lines(spark, foreign, REQUIRED)
+
+
+def test_unnumbered_lines_come_straight_from_their_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{awkward.HEADER}\nd,7,R,1,2,3,4\n")
+    rows = good_lines(read_csv_lines(spark, str(tmp_path), numbered=False)).drop("file_id")
+    assert_rows(rows, [(None, "d", 7, "R", 1.0, 2.0, 3, 4)])
+    assert (tmp_path / "a.csv").as_uri() in rows.inputFiles()
+
+
+def test_line_breaks_survive_the_scored_csv(spark, tmp_path):
+    stations = ["A\nB", "A\r\nB", "A\rB", '"', "", None]
+    folder = awkward.write_tables(tmp_path, warehouse_stations=[(station, 2.0, 1) for station in stations])
+    assert_rows(steps.scored_csv_sink(spark, folder), [(station, 2.0, 1, 2.0) for station in stations])
+
+
+def test_a_column_that_bronze_lacks_is_reported(spark, tmp_path):
+    bronze = small_frame(spark, [("Hub", 1, 1.5, None)], schemas.STATION_EVENT)
+    bronze.drop("station").write.parquet(table_path(tmp_path, "bronze_events"))
+    report = steps.expect_column_exists(spark, str(tmp_path)).where("rule = 'column_exists'")
+    expected = [("station", False), ("delay_minutes", True), ("timestamp", True), ("event_time", True)]
+    assert_rows(report.select("column_name", "success"), expected)
+
+
+def test_a_batch_that_is_published_again_keeps_its_positions(spark, at):
+    messages, (topic,) = small_frame(spark, [("k", b"1"), ("k", b"1")], schemas.OUTGOING_MESSAGE), at("topic")
+    assert channels.publish(messages, topic, "first") == 2
+    received = channels.read_messages(spark, topic).toArrow()
+    assert channels.publish(messages, topic, "first") == channels.publish(messages.limit(0), topic, "second") == 0
+    assert_rows(channels.read_messages(spark, f"{topic}?tasks=3"), received)
+
+
+def test_messages_without_positions_are_refused(spark, at):
+    small_frame(spark, [("k", b"1")], schemas.OUTGOING_MESSAGE).write.parquet(*at("topic"))
+    with pytest.raises(PySparkException, match="without partition, offset and arrival time"):
+        channels.read_messages(spark, *at("topic")).where("broker_time IS NOT NULL").collect()
+
+
+@pytest.fixture
+def connector_calls(spark, monkeypatch) -> list[tuple]:
+    """Records the format, mode, options and rows of each generic load and save, in place of connecting."""
+    calls, chosen = [], {}
+
+    def options(self, **options):
+        chosen[self] = options
+        return self
+
+    def load(self, format):
+        calls.append((format, "load", chosen[self]))
+        return spark.range(2)
+
+    def save(self, format, mode, **options):
+        calls.append((format, mode, chosen.get(self, options), [row.asDict() for row in self._df.collect()]))
+
+    for kind, method in [(DataFrameReader, load), (DataFrameWriter, save)]:
+        monkeypatch.setattr(kind, "options", options)
+        monkeypatch.setattr(kind, method.__name__, method)
+    return calls
+
+
+@pytest.mark.parametrize(
+    ("address", "connector", "options"),
+    [
+        ("connector:bigquery?dataset=rail", "bigquery", {"dataset": "rail", "table": "gold"}),
+        ("connector:snowflake?sfSchema=rail", "snowflake", {"sfSchema": "rail", "dbtable": "gold"}),
+        (
+            "jdbc:postgresql://db.example/t?ssl=true#fetchsize=9&gold/partitionColumn=id&runs/numPartitions=4",
+            "jdbc",
+            {"url": "jdbc:postgresql://db.example/t?ssl=true", "fetchsize": "9", "partitionColumn": "id", "dbtable": "gold"},
+        ),
+    ],
+)
+def test_each_warehouse_operation_reaches_its_connector(spark, connector_calls, address, connector, options):
+    warehouse = open_warehouse(address)
+    warehouse.create_if_missing(spark, "gold", spark.range(0).schema)
+    assert warehouse.append(spark.range(5, 6), "gold") == 1
+    warehouse.upsert(spark.range(1, 3), "gold", ["id"])
+    connector_calls[-1][3].sort(key=lambda row: row["id"])
+    assert connector_calls == [
+        (connector, "ignore", options, []),
+        (connector, "append", options, [{"id": 5}]),
+        (connector, "load", options),
+        (connector, "overwrite", options, [{"id": 0}, {"id": 1}, {"id": 2}]),
+    ]
+
+
+def test_messages_reach_the_kafka_writer_with_their_keys(spark, connector_calls):
+    assert channels.publish(small_frame(spark, [("k", b"{}")], schemas.OUTGOING_MESSAGE), "kafka://a.example/t") == 1
+    options = {"topic": "t", "kafka.bootstrap.servers": "a.example"}
+    assert connector_calls == [("kafka", "append", options, [{"key": "k", "value": b"{}"}])]
+
+
+def test_an_upsert_leaves_the_files_of_other_dates_alone(spark, warehouse):
+    schema = schemas.record(event_date=schemas.TEXT, figure=schemas.LONG)
+    warehouse.append(small_frame(spark, [("2025-09-01", 1), ("2025-09-02", 2)], schema), "figures")
+    before = set(warehouse.read(spark, "figures").inputFiles())
+    warehouse.upsert(small_frame(spark, [("2025-09-02", 3)], schema), "figures", ["event_date"])
+    assert len(before & set(warehouse.read(spark, "figures").inputFiles())) == 1
+    assert_rows(warehouse.read(spark, "figures"), [("2025-09-01", 1), ("2025-09-02", 3)])
+
+
+def test_a_load_of_no_rows_reports_none(spark, tmp_path, warehouse):
+    folder = awkward.write_tables(tmp_path / "input", route_hours=[])
+    assert loading.append_gold(spark, table_path(folder, "route_hours"), warehouse) == 0
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
