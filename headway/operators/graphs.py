@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.operators.merging import join_null_safe, join_summary
-from headway.sources.workspace import materialize, spool
+from headway.sources.workspace import ScratchTables, materialize, spool
 
-# How many steps a walk or a search takes between two checkpoints.
+# How many steps a walk takes between two checkpoints, and a search before it merges its levels.
 STEPS_PER_CYCLE = 6
 
 # Loops are partitioned by the size of the graph: on a small one, scheduling tasks would be all of the cost.
@@ -35,12 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour")
     merges: list[DataFrame] = []
     remaining = edges.select("src", "dst")
-    while not merges or not remaining.isEmpty():
-        lowest = F.min(F.least(_ranked("node", len(merges)), _ranked("neighbour", len(merges))))
-        merged = spool(remaining.select(both_ways).groupBy("node").agg(lowest["id"].alias("label")))
-        merges.append(merged)
-        remaining = spool(_undirected(_relabel(_relabel(remaining, "src", merged), "dst", merged)))
-    return reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(merges))
+    with ScratchTables() as scratch:
+        while not merges or not remaining.isEmpty():
+            lowest = F.min(F.least(_ranked("node", len(merges)), _ranked("neighbour", len(merges))))
+            merged = scratch.store(remaining.select(both_ways).groupBy("node").agg(lowest["id"].alias("label")))
+            merges.append(merged)
+            contracted = scratch.store(_undirected(_relabel(_relabel(remaining, "src", merged), "dst", merged)))
+            scratch.free(remaining)
+            remaining = contracted
+        return spool(reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(merges)))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -58,28 +61,40 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from any ``node`` of ``sources`` to each node that can be reached."""
-    moves = spool(_moves(edges.select("src", "dst"), sources))
-    size, stays = moves.count(), F.col("stays")
-    nearest = F.min(F.col("hops") + F.when(stays, 0).otherwise(1)).alias("hops")
-    newly_reached = F.bool_and(~stays).alias("frontier")
-    reached = sources.select("node", F.lit(0).alias("hops"), F.lit(True).alias("frontier"))
-    while not reached.where("frontier").isEmpty():
-        reached = _partitioned(reached, size)
-        for _ in range(STEPS_PER_CYCLE):
-            taken = join_null_safe(reached, moves, ["node"]).where(stays | F.col("frontier"))
-            reached = taken.groupBy(F.col("dst").alias("node")).agg(nearest, newly_reached)
-        reached = materialize(reached)
-    return reached.drop("frontier")
-
-
-def _moves(edges: DataFrame, *more_nodes: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from any ``node`` of ``sources`` to each node that can be reached.
+
+    Only the frontier meets the edges. It is stored, so Spark knows its size, and while it is small the edges
+    are scanned where they lie. The levels found so far are merged into one table every few hops.
+    """
+    with ScratchTables() as scratch:
+        links = scratch.store(edges.select("src", "dst"))
+        frontier = scratch.store(sources.select("node", F.lit(0).alias("hops")).distinct())
+        levels = [frontier]
+        while not frontier.isEmpty():
+            reached = reduce(DataFrame.union, levels)
+            frontier = scratch.store(next_level(frontier, links, reached))
+            if len(levels) >= STEPS_PER_CYCLE:
+                merged = scratch.store(reached.hint("rebalance"))
+                scratch.free(*levels)
+                levels = [merged]
+            levels.append(frontier)
+        return spool(reduce(DataFrame.union, levels))
+
+
+def next_level(frontier: DataFrame, edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The nodes one hop beyond ``frontier`` that are not yet ``reached``."""
+    taken = join_null_safe(edges, frontier.withColumnRenamed("node", "src"), ["src"])
+    arrivals = taken.select(F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
+    return arrivals.distinct().join(reached, "node", "left_anti")
+
+
+def _moves(edges: DataFrame) -> DataFrame:
     """A move from a ``node`` to ``dst`` along each of ``edges``, and for each node a move on which it ``stays``.
 
     Staying moves carry a node's state through a step. A union would do the same, but would use the state
     twice and so double the plan with every step.
     """
-    nodes = reduce(DataFrame.unionByName, more_nodes, edges.select(F.explode(F.array("src", "dst")).alias("node")))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     in_place = nodes.distinct().withColumns({"dst": F.col("node"), "stays": F.lit(True)})
     along = edges.withColumnRenamed("src", "node").withColumn("stays", F.lit(False))
     return along.unionByName(in_place, allowMissingColumns=True)

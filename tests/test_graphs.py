@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -59,3 +60,11 @@ def test_hop_counts_follow_direction_and_take_shortcuts(spark, many_tasks):
     edges = small_frame(spark, [(*link, 1) for link in links], EDGE)
     hops = graphs.hop_counts(edges, small_frame(spark, [(0,), (500,)], record(node=LONG)))
     assert_rows(hops, [(500, 0), *((node, node if node < 6 else node - 3) for node in range(20))])
+
+
+def test_loops_leave_only_their_result_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    edges, before = small_frame(spark, [(*link, 1) for link in pairwise(range(9))], EDGE), set(shared.iterdir())
+    graphs.connected_components(edges)
+    graphs.hop_counts(edges, small_frame(spark, [(0,)], record(node=LONG)))
+    assert len(set(shared.iterdir()) - before) == 2

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from headway.operators import quality
+from headway.jobs.feeds import events_and_rejects
+from headway.jobs.incremental import stamped_near
+from headway.operators import graphs, quality
 from headway.plans import audits, feeds, models, network, stations
-from headway.sources.tables import read_table
+from headway.sources.tables import read_table, read_topic
+from headway.sources.workspace import spool
 
 REPORTS = [
     audits.layer_reconciliation,
@@ -80,3 +83,28 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, plan_of):
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, awkward_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(stations.worst_stations_daily(spark, awkward_dir)))
+
+
+def test_a_small_file_gets_the_plan_of_a_large_one(spark, awkward_dir, plan_of):
+    assert "Exchange" not in plan_of(read_topic(spark, awkward_dir, "station_messages"))
+
+
+def test_a_restatement_reads_only_around_its_dates(spark, awkward_dir, plan_of):
+    plan = plan_of(read_table(spark, awkward_dir, "feed_events").where(stamped_near([0, 20_388])), "formatted")
+    pushed = re.findall(r"\d{4}-\d\d-\d\dT\d\d", re.search("PushedFilters.*", plan)[0])
+    assert pushed == ["1969-12-31T00", "1970-01-02T24", "2025-10-26T00", "2025-10-28T24"]
+
+
+def test_rejects_are_picked_out_before_snapshots_are_unpacked(spark, awkward_dir, plan_of):
+    with events_and_rejects(read_table(spark, awkward_dir, "feed_snapshots")) as (events, rejects):
+        assert "json_object_keys" not in plan_of(events).lower() and "jsonObjectKeys" not in plan_of(events)
+        assert re.search("Filter.*fetched_at", plan_of(rejects).partition("Generate explode(entity")[2])
+
+
+def test_only_the_frontier_meets_the_edges(spark, plan_of):
+    edges = spool(spark.range(50_000).selectExpr("id AS src", "id + 1 AS dst"))
+    frontier = spool(spark.range(7, 8).selectExpr("id AS node", "7 AS hops"))
+    level = graphs.next_level(frontier, edges, spool(spark.range(8).selectExpr("id AS node", "int(id) AS hops")))
+    plan = plan_of(level)
+    assert plan.count("Inner") == 1 and "hashpartitioning(coalesce(src" not in plan
+    assert level.collect() == [(8, 8)]
