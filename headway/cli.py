@@ -38,8 +38,11 @@ JOBS: tuple[Callable, ...] = (
     layers.compact_bronze,
     incremental.seed_silver,
     incremental.merge_into_silver,
+    incremental.recover_dead_letters,
+    incremental.compact_silver,
     incremental.seed_gold,
     incremental.upsert_gold,
+    incremental.read_gold,
     station_streams.feed_silver,
     station_streams.maintain_gold,
     station_streams.maintain_delay_board,
@@ -49,10 +52,13 @@ JOBS: tuple[Callable, ...] = (
     feed_streams.land_events,
     feed_streams.maintain_route_features,
     feed_streams.maintain_trip_status,
+    feed_streams.read_trip_status,
     feed_streams.track_alert_episodes,
+    feed_streams.read_alert_episodes,
     feed_streams.match_delays_with_alerts,
     feeds.archive_snapshots,
     feeds.backfill_events,
+    feeds.build_change_feed,
     feeds.extract_events,
     feeds.sort_out_messages,
     feeds.build_route_features,
@@ -71,6 +77,7 @@ JOBS: tuple[Callable, ...] = (
     route_training.train_route_model,
     route_training.train_route_model_on_gold,
     route_training.score_features,
+    route_training.export_train_and_score,
     route_training.select_route_model,
     query,
 )

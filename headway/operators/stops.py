@@ -1,6 +1,6 @@
 """Analyses of the whole stop lists in decoded snapshots, and of the network that they trace."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.times import utc_date
@@ -16,7 +16,7 @@ def _stop_lists(decoded: DataFrame) -> DataFrame:
         .select("fetched_at", F.explode("entity.trip_update").alias("update"))
         .select(
             "fetched_at",
-            "update.trip.trip_id",
+            "update.trip.*",
             F.col("update.stop_time_update.stop_id").alias("stops"),
             F.col("update.stop_time_update.arrival.delay").alias("delays"),
         )
@@ -44,6 +44,33 @@ def stop_steps(decoded: DataFrame) -> DataFrame:
     )
 
 
+def route_patterns(decoded: DataFrame) -> DataFrame:
+    """Each route's full stop sequences: those of its lists of stops ahead that are not the ending of a longer one.
+
+    ``full_sightings`` counts the lists that equal a pattern, and ``sightings`` also its shorter endings. Lists
+    are counted first, and endings are matched by digest, so no two sequences of a route are ever compared.
+    """
+    stops = F.col("stops")
+    named = (F.col("route_id") != "") & (F.array_size(stops) > 0) & F.forall(stops, lambda stop: stop != "")
+    sequence = F.filter(stops, lambda stop, place: ~stop.eqNullSafe(F.get(stops, place - 1))).alias("stop_ids")
+    counted = _stop_lists(decoded).where(named).groupBy("route_id", sequence).agg(F.count("*").alias("full_sightings"))
+
+    def ending(first: Column) -> Column:
+        return F.unhex(F.sha2(F.to_json(F.struct("route_id", F.slice("stop_ids", first, F.size("stop_ids")))), 256))
+
+    sequences = spool(counted.withColumn("whole", ending(F.lit(1))))
+    starts = sequences.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("stop_ids"))))
+    sighted = sequences.select(F.col("whole").alias("ending"), "full_sightings")
+    endings = spool(join_summary(starts.select("whole", ending(F.col("first")).alias("ending")), sighted, ["ending"]))
+    shorter = endings.where(F.col("whole") != F.col("ending")).select(F.col("ending").alias("whole")).distinct()
+    number = F.row_number().over(Window.partitionBy("route_id").orderBy(F.desc("full_sightings"), "stop_ids"))
+    return (
+        sequences.join(shorter, "whole", "left_anti")
+        .join(endings.groupBy("whole").agg(F.sum("full_sightings").alias("sightings")), "whole")
+        .select("route_id", number.alias("pattern_no"), "stop_ids", "full_sightings", "sightings")
+    )
+
+
 def segment_gain(decoded: DataFrame) -> DataFrame:
     """Per stretch between neighbouring stops, how much delay trips gain on it; negative if they recover."""
     return (

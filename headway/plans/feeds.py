@@ -34,6 +34,12 @@ def normalize_decoded_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feeds.backfill_events(spark, table_path(sf_dir, "decoded_snapshots"), *new_paths(spark, "events"))
 
 
+def snapshot_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The entities that each poll added, changed or removed, without their content."""
+    changes = feeds.build_change_feed(spark, table_path(sf_dir, "decoded_snapshots"), *new_paths(spark, "changes"))
+    return changes.drop("trip_update", "alert")
+
+
 def validate_event_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each feed message meets the event schema, and which fields do not."""
     outputs = new_paths(spark, "events", "rejects")

@@ -75,3 +75,25 @@ WITH latest AS (
 )
 SELECT * EXCLUDE (key), if(key IN (SELECT key FROM stored), 'updated', 'inserted') AS change FROM winners
 UNION ALL SELECT * EXCLUDE (key), 'unchanged' FROM stored ANTI JOIN winners USING (key)"""
+
+SNAPSHOT_CHANGE_FEED = """
+WITH polls AS (
+    SELECT feed, fetched_at, arg_max(entity, snapshot_id) AS entity, row_number() OVER feeds AS poll,
+        lag(fetched_at) OVER feeds AS previous_fetched_at
+    FROM decoded_snapshots WHERE feed IN ('trips', 'alerts') AND entity IS NOT NULL GROUP BY feed, fetched_at
+    WINDOW feeds AS (PARTITION BY feed ORDER BY fetched_at)
+), entities AS (
+    SELECT feed, poll, e.id AS entity_id, if(feed = 'trips', to_json(e.trip_update), to_json(e.alert)) AS content,
+        if(feed = 'trips', len(e.trip_update.stop_time_update), NULL)::INTEGER AS stops
+    FROM (SELECT feed, poll, unnest(entity) AS e, generate_subscripts(entity, 1) AS place FROM polls)
+    WHERE e.id != '' AND content IS NOT NULL
+    QUALIFY place = max(place) OVER (PARTITION BY feed, poll, e.id)
+), differences AS (
+    SELECT feed, poll, entity_id, if(now.content IS NULL, prior.stops, now.stops) AS stops_ahead,
+        CASE WHEN prior.content IS NULL THEN 'added' WHEN now.content IS NULL THEN 'removed' ELSE 'changed' END AS change
+    FROM entities AS now FULL JOIN (SELECT * REPLACE (poll + 1 AS poll) FROM entities) AS prior
+        USING (feed, poll, entity_id)
+    WHERE now.content IS DISTINCT FROM prior.content
+)
+SELECT feed, fetched_at, entity_id, change, previous_fetched_at, stops_ahead
+FROM differences JOIN polls USING (feed, poll)"""

@@ -84,6 +84,13 @@ def silver_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incremental.merge_into_silver(spark, table_path(sf_dir, "station_messages"), silver)
 
 
+def dead_letter_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each rejected station message: whether a lenient reading wins back an event, and whether that is new."""
+    silver, dead_letters = new_paths(spark, "silver", "dead_letters")
+    incremental.seed_silver(spark, table_path(sf_dir, "bronze_events"), silver)
+    return incremental.recover_dead_letters(spark, table_path(sf_dir, "station_messages"), silver, dead_letters)
+
+
 def gold_incremental_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold after an upsert of the topic's new events, with what that changed for each station."""
     silver, gold = new_paths(spark, "silver", "gold")

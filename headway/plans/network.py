@@ -48,6 +48,11 @@ def alert_onset_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.onset_impact(read_table(spark, sf_dir, "feed_events"))
 
 
+def route_stop_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full stop sequences of each route, recovered from the feed's shrinking lists of stops ahead."""
+    return stops.route_patterns(read_table(spark, sf_dir, "decoded_snapshots"))
+
+
 def segment_delay_gain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much delay trips gain or recover between each pair of neighbouring stops."""
     return stops.segment_gain(read_table(spark, sf_dir, "decoded_snapshots"))

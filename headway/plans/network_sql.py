@@ -101,3 +101,20 @@ WITH RECURSIVE links AS (
     WHERE hops < (SELECT count(DISTINCT stop_id) FROM links)
 )
 SELECT stop_id, source_stop, min(hops) AS hops FROM walks GROUP BY ALL"""
+
+ROUTE_STOP_PATTERNS = """
+WITH lists AS (
+    SELECT e.trip_update.trip.route_id, [s.stop_id FOR s IN e.trip_update.stop_time_update] AS stops
+    FROM (SELECT unnest(entity) AS e FROM decoded_snapshots WHERE feed = 'trips')
+), sequences AS (
+    SELECT route_id, list_filter(stops, lambda stop, i: i = 1 OR stop != stops[i - 1]) AS stop_ids, count(*) AS seen
+    FROM lists WHERE route_id != '' AND len(stops) > 0 AND len([s FOR s IN stops IF s != '']) = len(stops) GROUP BY ALL
+), endings AS (
+    SELECT route_id, a.stop_ids, a.seen, b.stop_ids AS ending, b.seen AS ending_seen
+    FROM sequences a JOIN sequences b USING (route_id) WHERE a.stop_ids[-len(b.stop_ids):] = b.stop_ids
+)
+SELECT route_id, (row_number() OVER (PARTITION BY route_id ORDER BY seen DESC, stop_ids))::INTEGER AS pattern_no,
+    stop_ids, seen AS full_sightings, sum(ending_seen)::BIGINT AS sightings
+FROM endings ANTI JOIN (SELECT route_id, ending AS stop_ids FROM endings WHERE ending != endings.stop_ids)
+    USING (route_id, stop_ids)
+GROUP BY route_id, stop_ids, seen"""
