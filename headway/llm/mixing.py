@@ -5,7 +5,7 @@ the number of words in its queue up to its own end, divided by the source's weig
 interleaves the sources in proportion to their weights, and the mix is the part that fits the budget. A
 source that runs out of epochs leaves its share to the others.
 
-Only sizes and hashes are shuffled, and by ranges, so neither a huge source nor a huge number of sources
+Planning shuffles only sizes and hashes, and by ranges, so neither a huge source nor a huge number of sources
 meets in one task.
 """
 
@@ -21,6 +21,8 @@ from headway.sources.workspace import ScratchTables, spool
 
 MAX_EPOCHS = 3
 
+_ITEM = ["source", "doc_id", "identity"]
+
 
 def cycling_weights(*weights: float) -> Column:
     """Deal ``weights`` to the sources in their order, starting again after the last."""
@@ -42,18 +44,16 @@ class Mix:
 
     def report(self) -> DataFrame:
         """For each input row: its ``size``, its source's size and target, and the words and ``copies`` taken."""
-        rows = self._with_copies(self.sizes).withColumn("taken", F.col("size") * F.col("copies"))
-        return rows.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
-
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The planned ``docs`` with all their columns, each as often as it is taken, in no particular order."""
-        rows = self._with_copies(docs.select(F.struct("*").alias("row"), "source", _identity(self.seed)))
-        return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
-
-    def _with_copies(self, rows: DataFrame) -> DataFrame:
         last = F.col("last_turn")
         copies = F.when(last.isNull(), 0).otherwise(last["epoch"] + (_turn(last["epoch"]) <= last).cast("int"))
-        return join_summary(rows, self.sources, ["source"]).withColumn("copies", copies)
+        figures = {"taken": F.col("size") * copies, "copies": copies}
+        rows = join_summary(self.sizes, self.sources, ["source"]).withColumns(figures)
+        return rows.select("doc_id", "size", "source_size", "target", *figures, "source")
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The planned ``docs`` with all their columns, each as often as it is taken, in the order of the mix."""
+        rows = docs.select(F.struct("*").alias("row"), "source", "doc_id", _identity(self.seed))
+        return join_null_safe(rows, self.schedule, _ITEM).orderBy("position").select("row.*")
 
 
 def plan_mix(
@@ -115,10 +115,10 @@ def _water_level(sources: DataFrame, supply: Column, budget: float, all_weight:
 
 
 def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, scratch: ScratchTables) -> DataFrame:
-    items = sizes.groupBy("source", "doc_id", "identity").agg(F.sum("size").alias("size"))
+    items = sizes.groupBy(*_ITEM).agg(F.sum("size").alias("size"))
     turns = F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), _turn)).alias("turn")
-    queues = items.select("source", "doc_id", "size", turns)
+    queues = items.select(*_ITEM, "size", turns)
     lined_up = totals_before(queues, [F.asc_nulls_last("source"), "turn"], {"ahead": F.col("size")}, scratch)
     served = F.col("ahead") + F.col("size") - max_epochs * F.col("earlier_sources")
     weighted = join_summary(lined_up, sources.where(F.col("weight") > 0), ["source"])
-    return weighted.select("doc_id", "source", "rank", "turn", "size", (served / F.col("weight")).alias("finish"))
+    return weighted.select(*_ITEM, "rank", "turn", "size", (served / F.col("weight")).alias("finish"))

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.tokenizing import SEQUENCE_TOKENS, token_pieces
+from headway.llm.tokenizing import SEQUENCE_TOKENS
 from headway.sources.workspace import spool
 
 OPEN_BINS = 512
@@ -59,24 +59,28 @@ class OpenBins:
         self.by_space[space].append(number)
 
 
-def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_TOKENS,
-    open_bins: int = OPEN_BINS,
-    pieces_per_task: int = PIECES_PER_TASK,
-) -> DataFrame:
+def deal_pieces(pieces: DataFrame, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+    """``pieces`` in a random order and in even partitions, so that how they were stored does not affect packing.
+
+    The order is stored first, so a task that is run again gets the same one.
+    """
+    arrival = F.xxhash64(F.monotonically_increasing_id()).alias("arrival")
+    stored = spool(pieces.select(F.struct("*").alias("piece"), arrival))
+    dealt = stored.repartition(stored.count() // pieces_per_task + 1, "arrival")
+    return dealt.sortWithinPartitions("arrival").select("piece.*")
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
     """Give each of ``pieces`` a ``sequence_id`` and a gapless ``offset`` there, according to its ``length``.
 
-    Pieces are dealt to the tasks in a random order that is stored first, so a task that is run again packs
-    the same way, and a hot source or a repeated document is spread evenly. Every row is placed, repeated
-    ones too. Of equally tight bins the one used last is taken. Other columns are carried along whatever they
-    hold, except that the two new ones replace their namesakes. No rows give no rows.
+    Each partition is packed as it arrives, without a shuffle, so a mix keeps its order. That order must be the
+    same when a task is run again, as it is from stored files and from `deal_pieces`.
+
+    Every row is placed, repeated ones too. Of equally tight bins the one used last is taken. Other columns are
+    carried along whatever they hold, except that the two new ones replace their namesakes. No rows give no rows.
     """
     if open_bins < 1:
         raise ValueError("Packing needs at least one open bin")
-    arrival = F.xxhash64(F.monotonically_increasing_id()).alias("arrival")
-    stored = spool(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), arrival))
-    dealt = stored.repartition(stored.count() // pieces_per_task + 1, "arrival").sortWithinPartitions("arrival")
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,16 +89,11 @@ def pack_pieces(
             places = np.array([bins.place(length) for length in lengths.fill_null(0).to_pylist()], np.int64)
             yield pa.StructArray.from_arrays([first_id + places[:, 0], places[:, 1]], ["sequence_id", "offset"])
 
-    placed = dealt.select("piece", place.asNondeterministic()(F.col("piece.length")).alias("place"))
+    rows = pieces.drop("sequence_id", "offset")
+    placed = rows.select(F.struct("*").alias("piece"), place.asNondeterministic()("length").alias("place"))
     return placed.select("piece.*", "place.*")
 
 
-def pack_layout(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize and pack ``docs``, carrying the checksum ``ids_crc32`` of each piece in place of its tokens."""
-    pieces = token_pieces(docs, tokenizer_path, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each sequence with its concatenated ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

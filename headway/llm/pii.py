@@ -43,7 +43,8 @@ class SpanClassifier:
 
     def probability(self) -> Column:
         """How likely a candidate with these ``features`` is to be personal data."""
-        return _sigmoid(sum(F.get(F.lit(values), F.col("features")[place]) for place, values in enumerate(self.weights)))
+        terms = (F.get(F.lit(values), F.col("features")[place]) for place, values in enumerate(self.weights))
+        return _sigmoid(sum(terms))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

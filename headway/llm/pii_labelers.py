@@ -17,7 +17,7 @@ BASE_PATTERNS = {
 FURTHER_PATTERNS = {
     "local_phone": Pattern(r"[(0-9](?<![0-9+].)[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     "national_id": Pattern(r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-"),
-    "birth_date": Pattern(r"[0-9](?<![0-9]{2})(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})(?![0-9])"),
+    "birth_date": Pattern(r"\d(?<!\d{2})(?:\d{3}-\d{2}-\d{2}|\d?[./]\d{1,2}[./]\d{4})(?!\d)"),
     "address": Pattern(r"[0-9](?<![0-9]{2})[0-9]{0,4}(?: \p{Lu}\p{Ll}++){2,4}+"),
     "person": Pattern(r"\p{Lu}(?<!\p{L}.)\p{Ll}++ \p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll})"),
 }

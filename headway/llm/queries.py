@@ -13,9 +13,10 @@ from headway.llm.language_id import fit_language_model, identify_languages
 from headway.llm.lm_scoring import fit_ngram_model, score_texts
 from headway.llm.mixing import cycling_weights, plan_mix
 from headway.llm.near_dedup import ChosenPaths, near_duplicates
-from headway.llm.packing import pack_layout
+from headway.llm.packing import deal_pieces, pack_pieces
 from headway.llm.pii import find_personal_data
 from headway.llm.spans import span_text
+from headway.llm.tokenizing import token_pieces
 from headway.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
@@ -64,7 +65,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    return pack_layout(read_corpus_table(spark, sf_dir, "documents"))
+    pieces = token_pieces(read_corpus_table(spark, sf_dir, "documents"))
+    return pack_pieces(deal_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

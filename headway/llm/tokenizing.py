@@ -44,7 +44,8 @@ def token_pieces(
             encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
             for part in text_slices(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -25,6 +25,7 @@ THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 20_000
 LEXICON_TERMS = 20_000
 STEM_LENGTHS = range(4, 9)
+LONG_TEXT_WORDS = 1_000
 
 # An abusive term has so many times the usual odds of being in a toxic text, and this share of terms is abusive.
 ENRICHMENT = 60.0
@@ -87,8 +88,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_documents: int
     """
     characters = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs))
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    sample = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = sample.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_documents)
+    known = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
+    sample = known.orderBy(F.xxhash64("doc_id")).limit(sample_documents)
     with ScratchTables() as scratch:
         chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         restored = chosen.select(_restored(F.col("text"), characters).alias("text"), "toxic")
@@ -128,7 +129,8 @@ def _restored(text: Column, characters: Broadcast) -> Column:
 def _features(words: Words, lexicon: Lexicon, labels: np.ndarray | None = None) -> np.ndarray:
     """A constant, the evidence, and the evidence by length: in a long text a stray hit means less."""
     evidence = np.log1p(lexicon.evidence(words, labels))
-    return np.column_stack([np.ones(len(evidence)), evidence, np.tanh(evidence) * np.tanh(np.diff(words.offsets) / 1000)])
+    length = np.tanh(np.diff(words.offsets) / LONG_TEXT_WORDS)
+    return np.column_stack([np.ones(len(evidence)), evidence, np.tanh(evidence) * length])
 
 
 def _fit_lexicon(examples: DataFrame, scratch: ScratchTables) -> Lexicon:

@@ -37,7 +37,7 @@ def words_of(text: str | None) -> list[str]:
 
 def odd_rows(first_id: int = 10_000) -> list[tuple]:
     """Nulls in each column, blank and very long texts, unusual characters, and repeated rows and ids."""
-    texts = [None, "", " \t\n", "123 ... 456", "thing", "Thing", "😀 É x\x0bthe\x1cend\x00", prose(-1, 60_000)]
+    texts = [None, "", " \t\n", "123 ... 456", "thing", "Thing", "😀 É\u00a0x\x0bthe\x1cend\x00", prose(-1, 60_000)]
     rows = [(first_id + number, text, "en", "odd") for number, text in enumerate(texts)]
     rows += [(first_id + 20, prose(-20_001, 40), "en", "odd")] * 3 + [(first_id + 20, prose(-20_002, 40), "en", "odd")]
     return rows + [(None, prose(-20_003, 30), None, None), (None, prose(-20_004, 30), "en", None), (None,) * 4]

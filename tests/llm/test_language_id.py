@@ -34,7 +34,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
 
 def test_whole_texts_decide(spark, model):
-    rows = [(1, prose(90, 15, "de"), "es"), (2, prose(91, 15, "es")), (3, prose(92, 900) + " " + prose(93, 9_000, "de"))]
+    late_turn = prose(92, 900) + " " + prose(93, 9_000, "de")
+    rows = [(1, prose(90, 15, "de"), "es"), (2, prose(91, 15, "es")), (3, late_turn)]
     result = records(identify_languages(documents(spark, rows), model).orderBy("doc_id"))
     assert [row["lang_pred"] for row in result] == ["de", "es", "de"]
     assert 0.05 < dict(result[2]["probabilities"])["en"] < 0.15
@@ -68,7 +69,8 @@ def test_the_filter_drops_mixed_and_unwanted_texts(spark, model):
 def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     untrained = fit_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), untrained).collect() == []
-    assert_rows(identify_languages(documents(spark, [(1, "thing")]), untrained).drop("probabilities"), [(1, "und", 0.0)])
+    result = identify_languages(documents(spark, [(1, "thing")]), untrained)
+    assert_rows(result.drop("probabilities"), [(1, "und", 0.0)])
 
 
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):

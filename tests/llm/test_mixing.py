@@ -15,7 +15,8 @@ from tests.llm.samples import documents, odd_rows, prose, words_of
 
 def test_running_totals_span_ranges(spark):
     rows = spark.range(1_000, numPartitions=3)
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), ScratchTables() as scratch:
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, many_ranges), ScratchTables() as scratch:
         totals = totals_before(rows, ["id"], {"earlier": F.col("id")}, scratch)
         assert_rows(totals, [(number, number * (number - 1) // 2) for number in range(1_000)])
 
@@ -24,7 +25,9 @@ def test_the_excess_of_small_sources_is_shared_by_weight(spark):
     # In order, "B", "a", "é" and null weigh 5, 2, 1 and 5. Of 3,000 words "B" can give 300 and then null 1,500.
     sources = ["B"] * 10 + ["a"] * 90 + ["é"] * 150 + [None] * 50
     docs = documents(spark, [(number, prose(number, 10), "en", source) for number, source in enumerate(sources)])
-    report = plan_mix(docs, cycling_weights(5, 2, 1)).report()
+    mix = plan_mix(docs, cycling_weights(5, 2, 1))
+    assert Counter(row.source for row in mix.apply(docs).collect()[:26]) == {"B": 10, "a": 4, "é": 2, None: 10}
+    report = mix.report()
     totals = report.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
     wanted = [("B", 100, 300.0, 300, 3, 3), (None, 500, 1500.0, 1500, 3, 3)]
     assert_rows(totals, wanted + [("a", 900, 800.0, 800, 0, 1), ("é", 1500, 400.0, 400, 0, 1)])

@@ -77,13 +77,15 @@ def test_a_branch_keeps_a_pair_together_as_often_as_the_recall_assumes(monkeypat
 
 def test_intersections_are_exact_across_chunks(monkeypatch):
     monkeypatch.setattr(shingles, "CELLS", 40)
-    sets = [np.unique(np.random.default_rng(seed).integers(60, size=8 * seed + 1, dtype=np.uint64)) for seed in range(6)]
+    chooser = np.random.default_rng(0)
+    sets = [np.unique(chooser.integers(60, size=size, dtype=np.uint64)) for size in range(1, 48, 8)]
     sizes = shingles.intersection_sizes(sets, np.arange(3), np.arange(3, 6))
     assert sizes.tolist() == [[len(np.intersect1d(one, other)) for other in sets[3:]] for one in sets[:3]]
 
 
 def test_each_probe_meets_each_member_in_exactly_one_bounded_tile(spark):
-    tiles = tiled(spark.range(200).select(F.lit(0).alias("group"), "id", (F.col("id") < 50).alias("probe")), F.lit(0.05))
+    members = spark.range(200).select(F.lit(0).alias("group"), "id", (F.col("id") < 50).alias("probe"))
+    tiles = tiled(members, F.lit(0.05))
     left, right = (tiles.where(F.col(side)).select(*TILE, F.col("id").alias(side)) for side in ("left", "right"))
     assert_rows(left.join(right, list(TILE)).select("left", "right"), list(product(range(50), range(200))))
     assert tiles.groupBy(*TILE).count().agg(F.max("count")).first()[0] < 70

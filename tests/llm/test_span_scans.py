@@ -43,8 +43,8 @@ PERSONAL = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits_of(match)) <= 15),
 }
 
-SECRET_PARTS = ["token", "API_KEY", "Secret", "=", " : ", '"', " ", "😀", "\n", "abc", "0123456789ab", "AKIA", "QWERTY12"]
-PERSONAL_PARTS = ["a", "@", "@b.c", "_", ".", "-", " ", "😀", "+", "1", "0255", "1.2.3", "4111 1111 ", "1111 1111", "(555)"]
+SECRET_PARTS = 'token|API_KEY|Secret|=| : |"| |😀|\n|abc|0123456789ab|AKIA|QWERTY12'.split("|")
+PERSONAL_PARTS = "a|@|@b.c|_|.|-| |😀|+|1|0255|1.2.3|4111 1111 |1111 1111|(555)".split("|")
 
 
 def jumbles(parts: list[str]) -> list[tuple]:
@@ -69,7 +69,8 @@ def base_report(rows: list[tuple], kinds: dict, by_start: bool) -> list[tuple]:
 )
 def test_base_spans_equal_plain_matching(spark, sample_dir, tmp_path, query, kinds, parts, by_start):
     sample = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    rows = odd_rows() + jumbles(parts) + [tuple(row) for row in sample] + [(30_000, "token=abcdef a@b.c 1.2.3.4, " * 3_000)]
+    rows = odd_rows() + jumbles(parts) + [tuple(row) for row in sample]
+    rows += [(30_000, "token=abcdef a@b.c 1.2.3.4, " * 3_000)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result, expected = query(spark, str(tmp_path)), base_report(rows, kinds, by_start)
     assert all(any(row[place] for row in expected) for place in range(1, len(kinds) + 1))
@@ -93,7 +94,8 @@ def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark):
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, private = "ghp_" + "Tq7Lm2Vx9Rb4Kw8Zn3Hs6", "ghp_" + "Yd5Pj1Gc8Nu3Wf7Xk2Mv9"
     rows = [(number, f"use {copied}", "en", owner) for number, owner in enumerate(["a", "b", None])]
-    rows += [(number, f"{private} {private}", "en", "a") for number in (3, 4, 5, 5)] + [(6, "token: changeme", "en", "a")]
+    rows += [(number, f"{private} {private}", "en", "a") for number in (3, 4, 5, 5)]
+    rows += [(6, "token: changeme", "en", "a")]
     found = scan_secrets(documents(spark, rows)).select("doc_id", F.inline("findings"))
     expected = [(number, 3, 3, "example") for number in range(3)] + [(6, 1, 1, "placeholder")]
     expected += [(number, 1, 3, "live") for number in (3, 4, 5, 5)] * 2
@@ -119,7 +121,8 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
         "he was born 1984-02-29": "1984-02-29",
         "call +1 (212) 555-0147 today": "+1 (212) 555-0147",
     }
-    harmless = ["under the Apache License", "it rained on 2020-05-01", "The The", "order 1234567890123", "Green Tea is hot"]
+    harmless = ["under the Apache License", "it rained on 2020-05-01", "The The", "order 1234567890123"]
+    harmless += ["Green Tea is hot"]
     texts = [*personal, *harmless]
     found = records(find_personal_data(documents(spark, list(enumerate(texts)))).select("doc_id", F.inline("findings")))
     spans = [(texts[row["doc_id"]], texts[row["doc_id"]][row["start"] : row["end"]]) for row in found]

@@ -32,7 +32,8 @@ def labels(spark, rows):
 def model(spark):
     rows = [(number, f"{prose(number, 40)} {INSULTS[number % 4]} {INSULTS[number // 4 % 4]}") for number in range(40)]
     rows += [(number, prose(number, 40)) for number in range(40, 300)]
-    marks = [(number, int(number < 40)) for number in range(300)] + [(None, 1), (50, None), (1, 1), (999, 1), (10_000, 0)]
+    marks = [(number, int(number < 40)) for number in range(300)]
+    marks += [(None, 1), (50, None), (1, 1), (999, 1), (10_000, 0)]
     return fit_toxicity_model(documents(spark, rows + odd_rows()), labels(spark, marks))
 
 
@@ -68,7 +69,8 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 def test_odd_rows_are_clean(spark, model):
     rows = odd_rows() + [(1, "a1" * 50_000), (2, "x " * 5_000)]
     result = score_toxicity(documents(spark, rows), model)
-    assert_rows(result.select("doc_id", F.col("score").between(0, 0.1), "predicted"), [(row[0], True, 0) for row in rows])
+    verdicts = result.select("doc_id", F.col("score").between(0, 0.1), "predicted")
+    assert_rows(verdicts, [(row[0], True, 0) for row in rows])
 
 
 def test_without_labels_every_score_is_even(spark):
