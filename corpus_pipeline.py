@@ -6,13 +6,15 @@ tables are treated as the stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from headway.llm.exact_dedup import drop_exact_duplicates
 from headway.llm.language_id import fit_language_model, keep_identified
 from headway.llm.mixing import cycling_weights, plan_mix
 from headway.llm.near_dedup import drop_near_duplicates
-from headway.llm.packing import pack_layout
+from headway.llm.packing import pack_pieces
+from headway.llm.tokenizing import token_pieces
 from headway.sources.workspace import ScratchTables, spool
 
 
@@ -42,15 +44,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row 0 to 3 times, for as many words as before, with sources weighing 5, 2, 1 in turn.
 
-    A null source comes last. Repeated rows are taken equally often.
+    The rows come in the order of the mix. A null source is weighed last. Repeated rows are taken equally often.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return plan_mix(docs, cycling_weights(5, 2, 1)).apply(docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence. A null text is the end token alone."""
-    return pack_layout(docs)
+    """Place every piece of every row, with its token ids and their checksum, in a sequence.
+
+    Repeated rows are placed each time, and a null text is the end token alone.
+    """
+    return pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
