@@ -69,7 +69,8 @@ def recover_dead_letters(
     check_paths(spark, silver=silver_path, dead_letter=dead_letter_path)
     silver, messages = silver_table(spark, silver_path), read_messages(spark, source)
     rejected = station_events.rejection_reason().isNotNull()
-    with cached(station_events.parse_messages(messages).withColumn("value", F.when(rejected, F.col("value")))) as parsed:
+    parsed = station_events.parse_messages(messages).withColumn("value", F.when(rejected, F.col("value")))
+    with cached(parsed):
         silver.insert_unseen(station_events.with_event_time(parsed.where(~rejected)), STATION_EVENT_KEY, "accepted")
         repaired = spool(repair_messages(parsed.where(rejected).select(*messages.columns)))
     dead_letters = InsertOnlyTable(spark, dead_letter_path, schemas.MESSAGE, by_clock("broker_time"))

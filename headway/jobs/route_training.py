@@ -92,7 +92,12 @@ def score_features(spark: SparkSession, csv_path: str, model_path: str, output_p
 
 
 def export_train_and_score(
-    spark: SparkSession, features_path: str, csv_path: str, model_path: str, output_path: str, features: str | None = None
+    spark: SparkSession,
+    features_path: str,
+    csv_path: str,
+    model_path: str,
+    output_path: str,
+    features: str | None = None,
 ) -> DataFrame:
     """Export route gold with its time context as CSV, train on the files' own columns, and score the same files.
 

@@ -16,7 +16,8 @@ def polls(decoded: DataFrame) -> DataFrame:
     usable = decoded.where(F.col("feed").isin(TRIPS_FEED, ALERTS_FEED) & F.col("entity").isNotNull())
     latest = usable.groupBy("feed", "fetched_at").agg(F.max("snapshot_id").alias("snapshot_id"))
     timed = latest.withColumn("hour", hour_start("fetched_at"))
-    within, across = Window.partitionBy("feed", "hour").orderBy("fetched_at"), Window.partitionBy("feed").orderBy("hour")
+    within = Window.partitionBy("feed", "hour").orderBy("fetched_at")
+    across = Window.partitionBy("feed").orderBy("hour")
     neighbours = timed.groupBy("feed", "hour").agg(
         F.lag(F.max("fetched_at")).over(across).alias("before"), F.lead(F.min("fetched_at")).over(across).alias("after")
     )

@@ -21,8 +21,8 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     ASCII case, and the delay may be any exactly whole number or a string of digits.
     """
     unwrapped = F.regexp_replace(F.try_validate_utf8(F.col("value").cast("string")), _IN_BRACKETS, "$1")
-    bodies = json.with_body(messages.select(F.struct("*").alias("message"), unwrapped.alias("value")), exact_numbers=True)
-    members = bodies.select("message", once(json.all_members()).alias("members"))
+    texts = messages.select(F.struct("*").alias("message"), unwrapped.alias("value"))
+    members = json.with_body(texts, exact_numbers=True).select("message", once(json.all_members()).alias("members"))
     tokens = members.select("message", once_each({name: _token(name) for name in STATION_EVENT_KEY}))
     readers = {"station": json.text_value, "delay_minutes": _whole_minutes, "timestamp": json.number_value}
     fields = tokens.select("message.*", once_each({name: read(F.col(name)) for name, read in readers.items()}))

@@ -90,7 +90,8 @@ WITH polls AS (
     QUALIFY place = max(place) OVER (PARTITION BY feed, poll, e.id)
 ), differences AS (
     SELECT feed, poll, entity_id, if(now.content IS NULL, prior.stops, now.stops) AS stops_ahead,
-        CASE WHEN prior.content IS NULL THEN 'added' WHEN now.content IS NULL THEN 'removed' ELSE 'changed' END AS change
+        CASE WHEN prior.content IS NULL THEN 'added' WHEN now.content IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
     FROM entities AS now FULL JOIN (SELECT * REPLACE (poll + 1 AS poll) FROM entities) AS prior
         USING (feed, poll, entity_id)
     WHERE now.content IS DISTINCT FROM prior.content

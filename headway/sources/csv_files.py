@@ -45,7 +45,7 @@ def read_csv_lines(spark: SparkSession, path: str, required: Sequence[str] = (),
         raise ValueError(f"The header of {faulty.file_id} lacks {', '.join(faulty.lacking)}")
     in_order = splits.select(F.posexplode(names)).dropna().groupBy("col").agg(F.min("pos")).collect()
     places = [F.array_position(names, name).alias(name) for name, _ in sorted(in_order, key=lambda row: row[::-1])]
-    layouts = splits.select("file_id", "split", "shift", F.size(names).alias("width"), F.struct(*places).alias("places"))
+    layouts = splits.withColumns({"width": F.size(names), "places": F.struct(*places)})
     line_no = F.when(F.lit(numbered), F.col("serial") + F.col("shift")).alias("line_no")
     return lines.join(layouts, ["file_id", "split"]).select("file_id", line_no, "line_text", "width", "places")
 
@@ -53,7 +53,7 @@ def read_csv_lines(spark: SparkSession, path: str, required: Sequence[str] = (),
 def _splits(lines: DataFrame) -> DataFrame:
     """For each split of a file: the ``names`` in the file's header, and the ``shift`` from serial to line number."""
     earlier = Window.partitionBy("file_id").orderBy("split")
-    header = F.ltrim(F.first("first_line").over(earlier), F.lit("﻿"))
+    header = F.ltrim(F.first("first_line").over(earlier), F.lit("\ufeff"))
     ends = F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     return (
         lines.groupBy("file_id", "split")

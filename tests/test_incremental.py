@@ -102,7 +102,7 @@ def test_the_rows_that_a_load_scans_stay_flat_as_its_day_fills(spark, at):
     silver, scanned = incremental.silver_table(spark, *at("silver")), []
     for batch in range(6):
         seconds = spark.range(1_762_000_000 + 100 * batch, 1_762_000_100 + 100 * batch)
-        events = seconds.selectExpr("'Hub' station", "1 delay_minutes", "double(id) timestamp", "timestamp(id) event_time")
+        events = seconds.selectExpr("'Hub'", "1", "double(id)", "timestamp(id)").toDF(*silver.schema.names)
         inserted = silver.insert_unseen(events, STATION_EVENT_KEY, "one name, so that only times can be skipped by")
         with forced_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             assert len(inserted.collect()) == 100
@@ -171,8 +171,9 @@ def test_events_are_won_back_once_from_badly_written_messages(spark, tmp_path, a
         report = incremental.recover_dead_letters(spark, table_path(folder, "station_messages"), silver, dead_letters)
         expected = [(offset, *case[1:]) for offset, case in enumerate(cases) if case[1]]
         assert_rows(report.select("msg_offset", "outcome", "delay_minutes"), expected)
-    assert_rows(incremental.silver_table(spark, silver).read(), [awkward.event("A", delay, 9.5) for delay in (1, 2, -3)])
-    assert_rows(spark.read.parquet(dead_letters).select("value"), [case[:1] for case in cases if "unrepairable" in case])
+    stored, kept = incremental.silver_table(spark, silver).read(), spark.read.parquet(dead_letters)
+    assert_rows(stored, [awkward.event("A", delay, 9.5) for delay in (1, 2, -3)])
+    assert_rows(kept.select("value"), [case[:1] for case in cases if "unrepairable" in case])
 
 
 def test_a_gold_upsert_recovers_and_counts_no_message_twice(spark, awkward_dir, at, monkeypatch):
@@ -194,7 +195,8 @@ def test_stamps_at_the_ends_of_the_calendar_leave_stored_history_intact(spark, t
     stamps = ["2025-10-27T08:00:00Z", "9999-12-31T23:30:00-01:00", "0001-01-01T00:30:00+01:00"]
     event = {"event_type": "TRIP_UPDATE", "entity_id": "e", "route_id": "R", "raw": {}}
     messages = [awkward.message(offset, {**event, "feed_timestamp_utc": stamp}) for offset, stamp in enumerate(stamps)]
-    lake = [("TRIP_UPDATE", stamp, "e", None, "R", *[None] * 4, "{}") for stamp in [*stamps, "2025-10-26T23:00:00-09:00"]]
+    stamps.append("2025-10-26T23:00:00-09:00")
+    lake = [("TRIP_UPDATE", stamp, "e", None, "R", *[None] * 4, "{}") for stamp in stamps]
     folder = awkward.write_tables(tmp_path / "input", feed_events=lake * 2, feed_messages=messages)
     events, (late, features) = table_path(folder, "feed_events"), at("late", "features")
     feeds.build_route_features(spark, events, features)

@@ -73,7 +73,8 @@ def test_route_gold_to_scored_csv(spark, tables_dir):
     sql = f"""WITH keyed AS (
             SELECT *, try_cast(event_date || ' ' || event_hour || ':00' AS TIMESTAMP) AS start,
                 if({is_finite(LABEL)}, avg_delay_seconds, NULL) AS delay
-            FROM route_hours WHERE strftime(start, '%Y-%m-%d %H') = event_date || ' ' || event_hour AND route_id NOT NULL)
+            FROM route_hours
+            WHERE strftime(start, '%Y-%m-%d %H') = event_date || ' ' || event_hour AND route_id NOT NULL)
         SELECT event_date, hour(start) AS event_hour, if(route_id IN ('', 'NA', 'NaN'), '0', route_id) AS route_id,
             coalesce(delay, 0) AS {LABEL}, if({is_finite("max_delay_seconds")}, max_delay_seconds, 0) AS peak,
             coalesce(COLUMNS('tu_events|alerts_count'), 0),

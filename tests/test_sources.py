@@ -187,9 +187,9 @@ def connector_calls(spark, monkeypatch) -> list[tuple]:
         ("connector:bigquery?dataset=rail", "bigquery", {"dataset": "rail", "table": "gold"}),
         ("connector:snowflake?sfSchema=rail", "snowflake", {"sfSchema": "rail", "dbtable": "gold"}),
         (
-            "jdbc:postgresql://db.example/t?ssl=true#fetchsize=9&gold/partitionColumn=id&runs/numPartitions=4",
+            "jdbc:mysql://db.example/t?ssl=true#fetchsize=9&gold/partitionColumn=id&runs/numPartitions=4",
             "jdbc",
-            {"url": "jdbc:postgresql://db.example/t?ssl=true", "fetchsize": "9", "partitionColumn": "id", "dbtable": "gold"},
+            {"url": "jdbc:mysql://db.example/t?ssl=true", "fetchsize": "9", "partitionColumn": "id", "dbtable": "gold"},
         ),
     ],
 )
