@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.components import component_labels, lowest_connected, relabel
+from headway.llm.corpus import small_batches
 from headway.llm.shingles import child_nodes, intersection_sizes, path_hashes, shingle_sets
 from headway.llm.sieve import mark_suspects
 from headway.llm.tiles import TILE, tiled
@@ -99,8 +100,8 @@ def _text_key() -> Column:
 
 def _classified(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     sketched = docs.select("doc_id", _text_key(), _sketch(paths).alias("sketch")).select(*_ROW_KEY, "sketch.*")
-    rows = spool(sketched.withColumn("id", F.monotonically_increasing_id()))
-    with ScratchTables() as scratch:
+    with small_batches(docs.sparkSession), ScratchTables() as scratch:
+        rows = spool(sketched.withColumn("id", F.monotonically_increasing_id()))
         first = F.min(F.struct("id", *_ROW_KEY, "n_shingles", "nodes")).alias("first")
         equal = rows.where(F.col("n_shingles") > 0).groupBy("set_hash")
         equal = equal.agg(first, F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
@@ -165,7 +166,7 @@ def _leaves(level: DataFrame, shingles: DataFrame, paths: ChosenPaths, scratch:
     leaves, small = [], F.col("size") <= paths.leaf_size
     while not (large := level.where(~small)).isEmpty():
         by_set = large.groupBy("id", "n_shingles").agg(F.collect_list(F.struct("node", "size")).alias("parents"))
-        below = by_set.join(shingles, "id").withColumn("children", branched("shingles", "parents.node"))
+        below = by_set.join(_sets_of(large, shingles), "id").withColumn("children", branched("shingles", "parents.node"))
         below = below.select("id", "n_shingles", "parents", F.posexplode("children").alias("branch", "node"))
         parent = F.get("parents", (F.col("branch") / BRANCHES).cast("int")).alias("parent")
         children = scratch.store(_in_company(scratch.store(below.select("id", "n_shingles", "node", parent))))
@@ -190,14 +191,14 @@ def _link(members: DataFrame, shingles: DataFrame, paths: ChosenPaths, scratch:
     members = members.withColumn("label", F.col("id"))
     is_pivot = F.col("id") == F.col("pivot")
     stars = members.select(F.col("pivot").alias("group"), "id", "label", "n_shingles", is_pivot.alias("probe"))
-    by_pivot = scratch.store(component_labels(_confirmed(stars.distinct(), shingles, paths), scratch))
+    by_pivot = scratch.store(component_labels(_confirmed(stars.distinct(), shingles, paths, scratch), scratch))
     rest = relabel(relabel(members.where(~is_pivot), "label", by_pivot), "pivot", by_pivot)
     outside = (F.col("label") != F.col("pivot")).alias("probe")
     rest = scratch.store(rest.select(F.col("node").alias("group"), "id", "label", "n_shingles", outside))
-    return [by_pivot, component_labels(_confirmed(rest, shingles, paths), scratch)]
+    return [by_pivot, component_labels(_confirmed(rest, shingles, paths, scratch), scratch)]
 
 
-def _confirmed(members: DataFrame, shingles: DataFrame, paths: ChosenPaths) -> DataFrame:
+def _confirmed(members: DataFrame, shingles: DataFrame, paths: ChosenPaths, scratch: ScratchTables) -> DataFrame:
     """Links between labels that connect every probe with every member of its group that is similar enough."""
     threshold = Fraction(paths.threshold).limit_denominator(10**6)
 
@@ -211,7 +212,14 @@ def _confirmed(members: DataFrame, shingles: DataFrame, paths: ChosenPaths) -> D
         return pa.table({"src": nodes[nodes != roots], "dst": roots[nodes != roots]})
 
     load = F.greatest(F.lit(1 / paths.leaf_size), F.col("n_shingles") / BLOCK_SHINGLES)
-    return tiled(members, load).join(shingles, "id").groupBy(*TILE).applyInArrow(compare, "src long, dst long")
+    tiles = scratch.store(tiled(members, load))
+    return tiles.join(_sets_of(tiles, shingles), "id").groupBy(*TILE).applyInArrow(compare, "src long, dst long")
+
+
+def _sets_of(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``shingles`` of ``members`` and of few others, so that a join does not shuffle the rest."""
+    key = F.xxhash64("id").alias("key")
+    return mark_suspects(shingles.select("*", key), members.select(key), "key").where("suspect").select("id", "shingles")
 
 
 def _unpacked(sets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
