@@ -5,11 +5,9 @@ Every n-gram of every training text is counted. Tasks sum their counts before th
 makes no hot key.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm import log_bloom
-from headway.llm.batches import Words, ranges, scramble, split_words, text_slices
+from headway.llm.batches import Words, first_of_run, ranges, scramble, split_words, text_slices
+from headway.llm.corpus import small_batches
 from headway.operators.merging import join_summary
 from headway.sources.workspace import spool
 
@@ -32,9 +31,8 @@ TRUST = 0.4
 EVIDENCE = 4.0
 
 MAX_BROADCAST_BYTES = 256 * 2**20
-BROADCAST_WORDS = 2**20
 
-_SCORES = "n_tokens long, n_known long, log_counts double, score double, rare array<long>"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -52,6 +50,11 @@ class NgramModel:
         """The denominator of smoothed word probabilities."""
         return self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
 
+    @property
+    def size(self) -> int:
+        """The bytes that the filter and the vocabulary take in memory."""
+        return self.ngrams.size + 16 * self.distinct_tokens
+
 
 def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the n-grams of every ``text``. Null is the end token alone, and repeated rows count each time."""
@@ -59,95 +62,108 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
         raise ValueError("The order of an n-gram model is at least 1")
     texts = docs.select("text")
     counted = texts.mapInArrow(lambda batches: map(_word_counts, _tokenized(batches)), "token long, count long")
-    vocabulary = spool(counted.groupBy("token").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        vocabulary = spool(counted.groupBy("token").agg(F.sum("count").alias("count")))
     tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     shards = log_bloom.shards_for(order * tokens)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _tokenized(batches):
-            keys, whole = _ngram_keys(words, words.vocabulary_hashes(), order)
-            yield log_bloom.partial_counts(keys[whole], shards)
+            yield log_bloom.partial_counts(_all_ngrams(words, order), shards)
 
-    ngrams = log_bloom.build_filter(texts.mapInArrow(count_ngrams, log_bloom.PARTIAL_COUNTS), shards)
+    with small_batches(docs.sparkSession):
+        ngrams = log_bloom.build_filter(texts.mapInArrow(count_ngrams, log_bloom.PARTIAL_COUNTS), shards)
     return NgramModel(order, ngrams, vocabulary, tokens, distinct_tokens)
 
 
-def score_texts(
-    docs: DataFrame,
-    model: NgramModel,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    broadcast_words: int = BROADCAST_WORDS,
-) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """For each row: the model's log10 probability of its text as ``score``, and an exact unigram ``base_score``.
 
     The other columns are ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``perplexity``. The filter
     errs upward, so ``score`` ranks texts but its probabilities do not sum exactly to one.
 
-    A filter of up to ``max_broadcast_bytes`` is broadcast; for a larger one the n-grams travel to its shards.
-    Exact counts are broadcast for the ``broadcast_words`` most frequent words and joined for the others.
-    Neither limit changes a result.
+    A model of up to ``max_broadcast_bytes`` is broadcast. For a larger one, blocks of texts send their distinct
+    n-grams to its shards. Both ways probe the same bits and give the same result.
 
     Texts count in full, and a null or empty one is the end token alone. A model of no text gives scores of 0.
     Null ids are carried along, repeated rows score alike, other columns are ignored and no rows give no rows.
     """
-    scored = _scored(docs.select("doc_id", "text"), model, max_broadcast_bytes, broadcast_words)
-    rows = spool(scored.select("doc_id", "result.*", F.monotonically_increasing_id().alias("serial")))
-    rare = join_summary(rows.select("serial", F.explode("rare").alias("token")), model.vocabulary, ["token"])
-    rare = rare.groupBy("serial").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_gain")
-    )
-    log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
-    return rows.join(rare, "serial", "left").select(
+    score = _score_by_broadcast if model.size <= max_broadcast_bytes else _score_by_routing
+    with small_batches(docs.sparkSession):
+        scores = spool(score(docs.select(F.col("doc_id").cast("long"), "text"), model))
+    return scores.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * math.log10(model.mass)).alias("base_score"),
+        "base_score",
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _scored(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int, broadcast_words: int) -> DataFrame:
+def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     context, order, mass = docs.sparkSession.sparkContext, model.order, model.mass
-    top = model.vocabulary.orderBy(F.desc("count"), "token").limit(broadcast_words).toArrow()
-    frequent = context.broadcast(_sorted_table(top["token"].to_numpy(), top["count"].to_numpy()))
+    vocabulary, ngrams = context.broadcast(_gather_vocabulary(model)), context.broadcast(model.ngrams.gather())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            levels_of = partial(log_bloom.probe, *ngrams.value)
+            yield _score(block["doc_id"], _tokens(block["text"]), levels_of, vocabulary.value, order, mass)
+
+    return docs.mapInArrow(score, _SCORES)
+
+
+def _gather_vocabulary(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
+    """Fetched in packed pieces, so that no more than one partition is on its way at a time."""
 
-    if model.ngrams.size <= max_broadcast_bytes:
-        gathered = context.broadcast(model.ngrams.gather())
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"pairs": [np.column_stack(batch.columns).tobytes()]}) for batch in batches)
 
-        @F.arrow_udf(_SCORES)
-        def probed(texts: pa.Array) -> pa.Array:
-            return _score(texts, partial(log_bloom.probe, *gathered.value), frequent.value, order, mass)
+    pieces = model.vocabulary.select("token", "count").mapInArrow(pack, "pairs binary").toLocalIterator()
+    return _sorted_table(*np.frombuffer(b"".join(piece.pairs for piece in pieces), np.int64).reshape(-1, 2).T)
 
-        return docs.withColumn("result", probed("text"))
 
-    @F.arrow_udf(_SCORES)
-    def answered(texts: pa.Array, answers: pa.Array) -> pa.Array:
-        levels = _sorted_table(*(field.to_numpy() for field in answers.flatten().flatten()))
-        return _score(texts, partial(_look_up, *levels), frequent.value, order, mass)
+def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
+    order, mass, shards = model.order, model.mass, model.ngrams.shards
 
-    return _with_answers(docs, model).withColumn("result", answered("text", "answers"))
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, len(block)], block.to_struct_array())})
 
+    def ask(blocks: Iterator[pa.RecordBatch], questions: Callable[[Words], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks:
+            for number, rows in zip(batch["block"], batch["rows"], strict=True):
+                asked = questions(_tokens(rows.values.field("text")))
+                yield asked.append_column("block", pa.repeat(number, len(asked)))
 
-def _with_answers(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Each row with the ``answers`` of the filter's shards to its distinct n-grams."""
-    order = model.order
+    def ngrams_by_shard(words: Words) -> pa.RecordBatch:
+        return log_bloom.partial_counts(_all_ngrams(words, order), shards).drop_columns("counts")
 
-    @F.arrow_udf("array<long>")
-    def distinct_ngrams(texts: pa.Array) -> pa.Array:
-        asked = []
-        for part in text_slices(texts):
-            words = _tokens(texts[part])
-            keys, whole = _ngram_keys(words, words.vocabulary_hashes(), order)
-            asked += [np.unique(keys[:, start:end][whole[:, start:end]]) for start, end in pairwise(words.offsets)]
-        return pa.array([keys.view(np.int64) for keys in asked], pa.list_(pa.int64()))
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        doc_ids, texts = block["rows"][0].values.flatten()
+        words = _tokens(texts)
+        asked = np.sort(log_bloom.addresses(_all_ngrams(words, order), shards))
+        asked, found = asked[first_of_run(asked)], answers.select(["shard", "levels"]).drop_null().sort_by("shard")
+        levels = np.frombuffer(b"".join(found["levels"].to_pylist()), np.int8)
+        vocabulary = _sorted_table(*(answers[name].drop_null().to_numpy() for name in ("token", "count")))
 
-    rows = spool(docs.withColumn("serial", F.monotonically_increasing_id()))
-    asked = rows.select("serial", distinct_ngrams("text").alias("keys")).select("serial", F.explode("keys").alias("key"))
-    found = join_summary(asked, model.ngrams.route(asked), ["key"])
-    answers = found.groupBy("serial").agg(F.collect_list(F.struct("key", "level")).alias("answers"))
-    return rows.join(answers, "serial", "left")
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            return levels[np.searchsorted(asked, log_bloom.addresses(keys, shards))]
+
+        return pa.table(_score(doc_ids, words, levels_of, vocabulary, order, mass))
+
+    bundled = docs.mapInArrow(bundle, "rows array<struct<doc_id: long, text: string>>")
+    blocks = spool(bundled.withColumn("block", F.monotonically_increasing_id()))
+    ngrams = blocks.mapInArrow(partial(ask, questions=ngrams_by_shard), "shard long, keys binary, block long")
+    words = blocks.mapInArrow(partial(ask, questions=_word_counts), "token long, count long, block long")
+    counts = join_summary(words.drop("count"), model.vocabulary, ["token"])
+    answers = model.ngrams.answer(ngrams).unionByName(counts, allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -158,7 +174,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return (_tokens(batch["text"][part]) for batch in batches for part in text_slices(batch["text"]))
+    return (_tokens(block["text"]) for block in _blocks(batches))
 
 
 def _word_counts(words: Words) -> pa.RecordBatch:
@@ -177,6 +193,11 @@ def _ngram_keys(words: Words, hashes: np.ndarray, order: int) -> tuple[np.ndarra
     return np.stack(keys), ranges(np.zeros_like(lengths), lengths) >= np.arange(order)[:, None] - 1
 
 
+def _all_ngrams(words: Words, order: int) -> np.ndarray:
+    keys, whole = _ngram_keys(words, words.vocabulary_hashes(), order)
+    return keys[whole]
+
+
 def _sorted_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys.view(np.uint64))
     return np.append(keys.view(np.uint64)[order], ~np.uint64(0)), np.append(values[order], 0)
@@ -188,24 +209,19 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
 
 
 def _score(
-    texts: pa.Array, levels_of: Callable, frequent: tuple[np.ndarray, np.ndarray], order: int, mass: float
-) -> pa.Array:
-    parts = []
-    for part in text_slices(texts):
-        words = _tokens(texts[part])
-        hashes, starts = words.vocabulary_hashes(), words.offsets[:-1]
-        counts = _look_up(*frequent, hashes)[words.codes]
-        rare = np.flatnonzero(counts == 0)
-        probabilities = _probabilities(*_ngram_keys(words, hashes, order), levels_of, mass)
-        fields = {
-            "n_tokens": np.diff(words.offsets),
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "log_counts": np.add.reduceat(np.log10(counts + PSEUDO_COUNT), starts),
-            "score": np.add.reduceat(np.log10(probabilities), starts),
-            "rare": pa.ListArray.from_arrays(rare.searchsorted(words.offsets), hashes[words.codes[rare]].view(np.int64)),
-        }
-        parts.append(pa.record_batch(fields).to_struct_array())
-    return pa.concat_arrays(parts)
+    doc_ids: pa.Array, words: Words, levels_of: Callable, vocabulary: tuple, order: int, mass: float
+) -> pa.RecordBatch:
+    hashes, starts = words.vocabulary_hashes(), words.offsets[:-1]
+    counts = _look_up(*vocabulary, hashes)
+    probabilities = _probabilities(*_ngram_keys(words, hashes, order), levels_of, mass)
+    fields = {
+        "doc_id": doc_ids,
+        "n_tokens": np.diff(words.offsets),
+        "n_known": np.add.reduceat((counts > 0)[words.codes], starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10((counts + PSEUDO_COUNT) / mass)[words.codes], starts),
+        "score": np.add.reduceat(np.log10(probabilities), starts),
+    }
+    return pa.record_batch(fields)
 
 
 def _probabilities(keys: np.ndarray, whole: np.ndarray, levels_of: Callable, mass: float) -> np.ndarray:

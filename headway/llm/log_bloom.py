@@ -9,9 +9,11 @@ The filter is built in shards, each sized for its own keys. It grows with the da
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +50,14 @@ class LogBloomFilter:
             bits[starts[shard] : starts[shard + 1]] = np.frombuffer(part, np.uint8)
         return bits, starts
 
-    def route(self, keys: DataFrame) -> DataFrame:
-        """The ``level`` of each distinct ``key``, found by sending it to its shard. Absent keys are left out."""
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The packed ``levels`` for each row of ``block``, ``shard`` and packed ``keys``, probed where the shard is.
 
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            bits = np.frombuffer(shard["bits"][0].as_buffer() if len(shard) else bytes(1), np.uint8)
-            levels = probe(bits, offsets_of([len(bits)]), asked["key"].to_numpy().view(np.uint64))
-            return pa.table({"key": asked["key"], "level": levels}).filter(levels > 0)
-
-        asked = keys.select("key").distinct().withColumn("shard", F.shiftrightunsigned("key", 32) % self.shards)
-        return asked.groupBy("shard").cogroup(self.table.groupBy("shard")).applyInArrow(answer, "key long, level byte")
+        A shard is sorted in front of its requests, which stream past it however many they are.
+        """
+        rows = self.table.drop("size").unionByName(requests, allowMissingColumns=True)
+        in_order = rows.repartition("shard").sortWithinPartitions("shard", F.col("bits").isNull())
+        return in_order.mapInArrow(_answer, "block long, shard long, levels binary")
 
 
 def shards_for(occurrences: int) -> int:
@@ -65,9 +65,14 @@ def shards_for(occurrences: int) -> int:
     return occurrences // SHARD_COUNTS + 1
 
 
+def addresses(keys: np.ndarray, shards: int) -> np.ndarray:
+    """64-bit ``keys`` as the filter knows them: the high half picks the shard, and the low half is kept."""
+    return (keys >> 32) % shards << 32 | keys & 0xFFFFFFFF
+
+
 def partial_counts(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Count 64-bit ``keys`` and pack them by shard. The high half of a key picks the shard; the low half is kept."""
-    distinct, counts = np.unique((keys >> 32) % shards << 32 | keys & 0xFFFFFFFF, return_counts=True)
+    """Count ``keys`` and pack them by shard, in the order of their `addresses`."""
+    distinct, counts = np.unique(addresses(keys, shards), return_counts=True)
     heads = np.flatnonzero(first_of_run(distinct >> 32))
     packed = [binary_runs(values.astype(np.uint32), np.append(heads, len(distinct))) for values in (distinct, counts)]
     return pa.record_batch([(distinct[heads] >> 32).view(np.int64), *packed], ["shard", "keys", "counts"])
@@ -120,6 +125,21 @@ def _places(keys: np.ndarray, levels: np.ndarray, width: np.ndarray | int) -> It
         place += stride
 
 
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(first_of_run(shards)), len(batch)]):
+            shard, first = shards[start], batch["bits"][start]
+            if first.is_valid:
+                held = {shard: np.frombuffer(first.as_py(), np.uint8)}
+            asked, bits = batch[start + first.is_valid : end], held.get(shard, np.zeros(1, np.uint8))
+            keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint32)
+            bounds = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
+            levels = binary_runs(probe(bits, offsets_of([len(bits)]), keys.astype(np.uint64)), bounds)
+            yield asked.select(["block", "shard"]).append_column("levels", levels)
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     return [distinct], [np.bincount(places, np.concatenate(counts))]

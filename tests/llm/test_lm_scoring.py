@@ -52,7 +52,7 @@ def test_base_scores_use_exact_counts(spark, model):
         counts = [COUNTS[ending[0]] for ending in ngrams_of(text)]
         base_score = sum(math.log10((count + 0.1) / MASS) for count in counts)
         expected.append((doc_id, len(counts), sum(map(bool, counts)), sum(WORDS), base_score))
-    result = score_texts(documents(spark, TRAINING + UNSEEN), model, broadcast_words=50)
+    result = score_texts(documents(spark, TRAINING + UNSEEN), model)
     assert_rows(result.drop("score", "perplexity"), expected)
 
 
