@@ -86,7 +86,7 @@ def compact_silver(spark: SparkSession, silver_path: str) -> int:
     """
     check_paths(spark, silver=silver_path)
     silver = silver_table(spark, silver_path)
-    return len(silver.compact(silver.stored_partitions(), spare_files=1))
+    return len(silver.compact(list(silver.stored_partitions()), spare_files=1))
 
 
 def _add_to_gold(events: DataFrame, silver: InsertOnlyTable, gold: ChangeTable) -> str:

@@ -1,6 +1,6 @@
 """Graph algorithms on an edge table with ``src`` and ``dst``, as joins and aggregates.
 
-Each runs until it has converged, and cuts its lineage with checkpoints on the way. Neighbours are only
+Each runs until it has converged, and cuts its lineage with scratch tables on the way. Neighbours are only
 ever aggregated, never listed, and joins are null-safe so that Spark can split a hub (see `join_summary`).
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.operators.merging import join_null_safe, join_summary
-from headway.sources.workspace import ScratchTables, materialize, spool
+from headway.sources.workspace import ScratchTables, spool
 
-# How many steps a walk takes between two checkpoints, and a search before it merges its levels.
+# How many steps a walk takes between two stored states, and a search before it merges its levels.
 STEPS_PER_CYCLE = 6
 
 # Loops are partitioned by the size of the graph: on a small one, scheduling tasks would be all of the cost.
@@ -112,13 +112,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = join_summary(edges, outflow, ["src"]).select("src", "dst", share)
-    moves = spool(_moves(shares).fillna(0.0, ["share"]))
+    with ScratchTables() as scratch:
+        visits = _solve_visits(scratch.store(_moves(shares).fillna(0.0, ["share"])), damping, tolerance, scratch)
+        return spool(visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score")))
+
+
+def _solve_visits(moves: DataFrame, damping: float, tolerance: float, scratch: ScratchTables) -> DataFrame:
     size = moves.count()
     state = moves.where("stays").select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
     steps = [F.col(f"step_{index}") for index in range(STEPS_PER_CYCLE + 1)]
-    allowance = 1.0
+    allowance, walk = 1.0, None
     while True:
-        walk = materialize(_walk(moves, _partitioned(state, size)))
+        earlier, walk = walk, scratch.store(_walk(moves, _partitioned(state, size)))
+        scratch.free(earlier)
         gram, mean_residual, largest = _measure(walk, steps)
         finished = largest <= tolerance / 2
         mix = np.ones(STEPS_PER_CYCLE) if finished or mean_residual > allowance else _best_mix(gram)
@@ -129,7 +135,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
             sum((share * (after - step) for share, step, after in terms), steps[0]).alias("residual"),
         )
         if finished:
-            return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
+            return state
         allowance *= damping**STEPS_PER_CYCLE
 
 

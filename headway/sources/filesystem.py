@@ -48,12 +48,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside the folder ``path``; none if it does not exist."""
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside the folder ``path``, fetched as they are needed; none if it does not exist."""
     storage, location = _locate(spark, path)
-    if not storage.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(location))
+    if storage.exists(location):
+        statuses = storage.listStatusIterator(location)
+        while statuses.hasNext():
+            yield statuses.next().getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -74,13 +74,14 @@ class PartitionedTable:
         """All rows, or those of ``partitions`` without listing the files of any other."""
         return self._stored(partitions).select(*self.schema.names)
 
-    def stored_partitions(self) -> set[str]:
+    def stored_partitions(self) -> Iterator[str]:
         """The partitions that the table has. Any other data in its folder would go unseen, so it is refused."""
-        names = [name for name in filesystem.child_names(self.spark, self.path) if not name.startswith(("_", "."))]
         prefix = f"{self.layout.column}="
-        if not all(name.startswith(prefix) for name in names):
-            raise ValueError(f"{self.path} is not laid out by {self.layout.column}")
-        return {name.removeprefix(prefix) for name in names}
+        for name in filesystem.child_names(self.spark, self.path):
+            if name.startswith(prefix):
+                yield name.removeprefix(prefix)
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{self.path} is not laid out by {self.layout.column}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -121,7 +122,13 @@ class PartitionedTable:
     def _stored(self, partitions: Collection[str] | None) -> DataFrame:
         if partitions is None:
             return read_layer(self.spark, self.path, self._stored_schema())
-        return self._read_folders([self._folder(name) for name in sorted(self.stored_partitions() & set(partitions))])
+        return self._read_folders([self._folder(name) for name in self._existing(partitions)])
+
+    def _existing(self, partitions: Collection[str]) -> list[str]:
+        """Those of ``partitions`` that are stored. Of all others, one is looked at to check the layout."""
+        if next(self.stored_partitions(), None) is None:
+            return []
+        return [name for name in sorted(partitions) if filesystem.exists(self.spark, self._folder(name))]
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.column}={partition}"
@@ -157,8 +164,7 @@ class LoadedTable(PartitionedTable):
     def compact(self, partitions: Collection[str], spare_files: int, open_load: str | None = None) -> list[str]:
         """Merge the files of those ``partitions`` that have more than ``spare_files`` to spare, and name them."""
         self.recover()
-        stored = sorted(self.stored_partitions() & set(partitions))
-        sizes = {name: filesystem.folder_size(self.spark, self._folder(name)) for name in stored}
+        sizes = {name: filesystem.folder_size(self.spark, self._folder(name)) for name in self._existing(partitions)}
         crowded = [name for name, (files, size) in sizes.items() if files > spare_files + size / BYTES_PER_FILE]
         for name in crowded:
             self._rewrite(self._compacted(self._stored([name]), open_load))

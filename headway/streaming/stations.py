@@ -27,14 +27,7 @@ from headway.sources.channels import Channel, stream_messages, stream_table
 from headway.sources.layers import check_paths, read_layer, replace_layer
 from headway.sources.partitioned import ChangeTable, InsertOnlyTable, PartitionedTable, by_clock, by_day, by_hour_of
 from headway.sources.workspace import cached
-from headway.streaming.running import (
-    DEFAULT_TRIGGER,
-    batch_writer,
-    parquet_writer,
-    run_stream,
-    upsert_writer,
-    write_batch,
-)
+from headway.streaming.running import DEFAULT_TRIGGER, batch_writer, parquet_writer, run_stream, upsert_writer
 
 WINDOW_TOTALS = record(
     hour=TIME, station=TEXT, window_start=TIME, window_end=TIME, num_events=LONG, total_delay=LONG, max_delay=INT
@@ -109,6 +102,8 @@ def maintain_delay_board(
     checkpoint, and a batch replaces only the hours of the board that it changes.
     """
     check_paths(spark, board=board_path, untimely=untimely_path, checkpoint=checkpoint_path)
+    events = accepted_events(stream_messages(spark, source), *MESSAGE_KEY, "broker_time")
+    untimely = InsertOnlyTable(spark, untimely_path, events.schema, by_clock("broker_time"))
     counted = silver_table(spark, f"{checkpoint_path}/counted")
     key = ["station", "window_start"]
     totals = ChangeTable(spark, f"{checkpoint_path}/totals", WINDOW_TOTALS, by_clock("hour"), key, sum_windows)
@@ -116,12 +111,11 @@ def maintain_delay_board(
 
     def handle(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            write_batch(rows.where(~topic_audits.is_timely()), untimely_path, batch)
+            untimely.insert_unseen(rows.where(~topic_audits.is_timely()), MESSAGE_KEY, batch)
             new = counted.insert_unseen(rows.where(topic_audits.is_timely()), STATION_EVENT_KEY, batch)
         hours = totals.add(sliding_windows(new).withColumn("hour", hour_start("window_start")), batch)
         board.replace_partitions(hours.withColumn("avg_delay", F.col("total_delay") / F.col("num_events")))
 
-    events = accepted_events(stream_messages(spark, source), *MESSAGE_KEY, "broker_time")
     run_stream(spark, batch_writer(events, handle), f"{checkpoint_path}/stream", trigger)
     return board.read()
 
