@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from headway.functions.columns import named
 from headway.models.line import read_model
 from headway.schemas import DOUBLE, TEXT, record
-from headway.sources.workspace import small_frame, spool
+from headway.sources.workspace import ScratchTables, small_frame, spool
 
 PARTS = 96
 REMEMBERED_STEPS = 8
@@ -93,18 +93,18 @@ def fit_additive(
     it if it is costly.
     """
     terms = categories or [INTERCEPT]
-    totals = spool(_totals(rows, terms, [*numbers, label]))
-    keys = totals.where(F.col("weight") > 0).select(F.explode_outer("mix.key")).distinct().toArrow().column(0)
-    if not len(keys):
-        return None
-    keys = keys.drop_null().sort().combine_chunks()
-    solution = _solve(totals, keys, len(numbers))
-
+    with ScratchTables() as scratch:
+        totals = scratch.store(_totals(rows, terms, [*numbers, label]))
+        keys = totals.where(F.col("weight") > 0).select(F.explode_outer("mix.key")).distinct().toArrow().column(0)
+        if not len(keys):
+            return None
+        keys = keys.drop_null().sort().combine_chunks()
+        solution = _solve(totals, keys, len(numbers))
+        slopes = solution[len(keys) :].tolist()
+        absorbed = spool(_absorbed_effects(totals, keys, solution[: len(keys)], slopes))
     named_levels = (key.split(":", 1) for key in keys.to_pylist())
     others = [(terms[int(term)], level, float(solution[place])) for place, (term, level) in enumerate(named_levels)]
-    slopes = solution[len(keys) :].tolist()
-    absorbed = _absorbed_effects(totals, keys, solution[: len(keys)], slopes).select(F.lit(terms[0]), "*")
-    effects = small_frame(rows.sparkSession, others, COEFFICIENT).union(absorbed)
+    effects = small_frame(rows.sparkSession, others, COEFFICIENT).union(absorbed.select(F.lit(terms[0]), "*"))
     return AdditiveModel(categories, effects, dict(zip(numbers, slopes, strict=True)))
 
 
@@ -204,4 +204,4 @@ def _absorbed_effects(totals: DataFrame, keys: pa.Array, effects: np.ndarray, sl
     remainder = means[len(slopes)] - sum(slope * means[place] for place, slope in enumerate(slopes))
     mixes = totals.where(F.col("weight") < 0).select("level", "weight", remainder.alias("rest"), F.inline_outer("mix"))
     of_levels = F.zeroifnull(F.sum(F.col("effect") * F.col("count") / -F.col("weight")))
-    return mixes.join(known, "key", "left").groupBy("level").agg(F.max("rest") - of_levels)
+    return mixes.join(known, "key", "left").groupBy("level").agg((F.max("rest") - of_levels).alias("coefficient"))
