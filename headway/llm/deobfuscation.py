@@ -30,6 +30,7 @@ LOOKALIKES = {
 SUBSTITUTION = 0.02
 WORD_BREAK = 0.05
 INSERTED_SEPARATOR = 0.02
+SPACING = 0.9
 DOUBLING = 1e-4
 STRETCHING = 0.5
 
@@ -87,11 +88,17 @@ def symbol_of(char: str) -> int:
     return DIGIT + 1 + ord(char) % 4 if category in "LM" else DIGIT if category == "N" else BOUNDARY
 
 
-def readings(char: str, run: int) -> list[tuple[str, float]]:
-    """What ``char`` may stand for, with the chance of each. ``run`` is the length of the run that it continues."""
+def readings(char: str, run: int, spaced: bool) -> list[tuple[str, float]]:
+    """What ``char`` may stand for, with the chance of each.
+
+    ``run`` is the length of the run that it continues. It is ``spaced`` if it recurs beyond the next or last character.
+    """
     options = [(letter, SUBSTITUTION) for letter in LOOKALIKES.get(char, "")]
+    if char == "\n":
+        return [(char, 1.0)]
     if symbol_of(char) == BOUNDARY:
-        return [("", STRETCHING), *options] if run else [(" ", WORD_BREAK), ("", INSERTED_SEPARATOR), *options]
+        first = [(" ", WORD_BREAK), ("", SPACING if spaced else INSERTED_SEPARATOR)]
+        return ([("", STRETCHING)] if run else first) + options
     return [(char, 1.0), *options] + [("", STRETCHING if run > 2 else DOUBLING)] * bool(run)
 
 
@@ -139,8 +146,12 @@ class _Lattice:
         first = first_of_run(chars)
         run_lengths = np.diff(np.flatnonzero(first), append=len(chars))
         runs = np.repeat(np.minimum(run_lengths, 3), run_lengths) * ~first
-        kinds, self.kinds = _distinct(4 * chars + runs)
-        options = [[("\n", 1.0)] if chr(kind // 4) == "\n" else readings(chr(kind // 4), kind % 4) for kind in kinds]
+        recurs = (chars[:-2] == chars[2:]) & (chars[1:-1] != chars[2:]) & (chars[1:-1] != ord("\n"))
+        spaced = np.zeros(len(chars), bool)
+        spaced[:-2] = recurs
+        spaced[2:] |= recurs
+        kinds, self.kinds = _distinct(8 * chars + 4 * spaced + runs)
+        options = [readings(chr(kind // 8), kind % 4, bool(kind & 4)) for kind in kinds]
         arcs = [arc for choices in options for arc in choices]
         self.counts = np.array([len(choices) for choices in options])
         self.firsts = offsets_of(self.counts)[:-1]

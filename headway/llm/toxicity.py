@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.batches import Words, split_words, text_slices
@@ -27,9 +27,13 @@ LEXICON_TERMS = 20_000
 STEM_LENGTHS = range(4, 9)
 LONG_TEXT_WORDS = 1_000
 
-# An abusive term has so many times the usual odds of being in a toxic text, and this share of terms is abusive.
+# Examples are taken for copies if any of so many minwise hashes of their runs of words agree.
+COPY_HASHES = 4
+COPY_WORDS = 5
+
+# An abusive term has so many times the usual odds of being in a toxic text, and beforehand so many are expected.
 ENRICHMENT = 60.0
-ABUSIVE_SHARE = 3e-4
+EXPECTED_TERMS = 6
 MIN_LOG_ODDS = -1.0
 
 
@@ -84,7 +88,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_documents: int
     """Learn spelling from all ``docs``, and toxicity from at most ``sample_documents`` that ``labels`` marks ``toxic``.
 
     Labels with a null id or value teach nothing. A repeated text counts once, and is toxic if any label says
-    so. Without any label every score is 0.5.
+    so; near copies mostly count once too. Without any label every score is 0.5.
     """
     characters = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs))
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
@@ -94,6 +98,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_documents: int
         chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         restored = chosen.select(_restored(F.col("text"), characters).alias("text"), "toxic")
         examples = scratch.store(restored.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        examples = scratch.store(_independent(examples))
         lexicon = _fit_lexicon(examples, scratch)
         return ToxicityModel(characters, lexicon, _fit_curve(examples, lexicon, sample_documents))
 
@@ -133,17 +138,34 @@ def _features(words: Words, lexicon: Lexicon, labels: np.ndarray | None = None)
     return np.column_stack([np.ones(len(evidence)), evidence, np.tanh(evidence) * length])
 
 
+def _independent(examples: DataFrame) -> DataFrame:
+    """Thin out near copies. Many copies of one toxic text would make all its rare words look abusive."""
+    words = F.col("words")
+    runs = F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, COPY_WORDS)))
+    hashed = examples.select(F.xxhash64("text").alias("draw"), "toxic", F.split("text", " ").alias("words"))
+    seeded = hashed.withColumn("runs", runs).withColumn("seed", F.explode(F.lit(list(range(COPY_HASHES)))))
+    least = F.array_min(F.transform("runs", lambda run: F.xxhash64(run, "seed"))).alias("least")
+    earliest = F.min("draw").over(Window.partitionBy("toxic", "least")).alias("earliest")
+    later = seeded.select("draw", "toxic", least).select("draw", earliest).where(F.col("draw") > F.col("earliest"))
+    return examples.join(F.broadcast(later), F.xxhash64("text") == F.col("draw"), "left_anti")
+
+
 def _fit_lexicon(examples: DataFrame, scratch: ScratchTables) -> Lexicon:
-    word = F.col("word")
-    uses = examples.select(F.explode(F.array_distinct(F.split("text", " "))).alias("word"), "toxic").where(word != "")
+    """A term needs two toxic texts, since one alone can hold any number of words with the same beginning."""
+    word, witness = F.col("word"), F.when(F.col("toxic") == 1, F.xxhash64("text"))
+    texts = examples.withColumns({"clean": 1 - F.col("toxic"), "first": witness, "last": witness})
+    uses = texts.withColumn("word", F.explode(F.array_distinct(F.split("text", " ")))).where(word != "")
     counts = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    words = scratch.store(uses.withColumn("clean", 1 - F.col("toxic")).groupBy("word").agg(*counts))
-    clean, toxic = (total or 1 for total in words.agg(*counts).first())
+    witnesses = F.min("first").alias("first"), F.max("last").alias("last")
+    words = scratch.store(uses.groupBy("word").agg(*counts, *witnesses))
+    clean, toxic, distinct = (total or 1 for total in words.agg(*counts, F.count("*")).first())
+    prior = math.log(EXPECTED_TERMS / max(distinct, 100 * EXPECTED_TERMS))
     shifts = np.log(np.array([1, ENRICHMENT]) * (clean + toxic) / (clean + ENRICHMENT * toxic))
     stems = [F.when(F.length(word) >= length, F.substring(word, 1, length)) for length in STEM_LENGTHS]
-    terms = words.withColumn("term", F.explode(F.array(F.concat(word, F.lit(" ")), *stems))).dropna()
-    log_odds = math.log(ABUSIVE_SHARE) + F.col("clean") * float(shifts[0]) + F.col("toxic") * float(shifts[1])
-    likely = terms.groupBy("term").agg(*counts).where(log_odds >= MIN_LOG_ODDS).withColumn("log_odds", log_odds)
+    terms = words.withColumn("term", F.explode(F.array(F.concat(word, F.lit(" ")), *stems))).dropna(subset="term")
+    log_odds = prior + F.col("clean") * float(shifts[0]) + F.col("toxic") * float(shifts[1])
+    attested = terms.groupBy("term").agg(*counts, *witnesses).where(F.col("first") < F.col("last"))
+    likely = attested.where(log_odds >= MIN_LOG_ODDS).withColumn("log_odds", log_odds)
     table = likely.orderBy(F.desc("log_odds"), "term").limit(LEXICON_TERMS).toArrow()
     return Lexicon(table["term"].combine_chunks(), table["log_odds"].to_numpy(), shifts)
 

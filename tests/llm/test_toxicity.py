@@ -4,6 +4,7 @@ The insults and their disguises are made up for these tests.
 """
 
 import math
+import re
 from itertools import groupby, product
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ def model(spark):
     rows = [(number, f"{prose(number, 40)} {INSULTS[number % 4]} {INSULTS[number // 4 % 4]}") for number in range(40)]
     rows += [(number, prose(number, 40)) for number in range(40, 300)]
     marks = [(number, int(number < 40)) for number in range(300)]
+    rows += [(number, f"{prose(400, 80, 'de')} idiot moron {number}") for number in range(400, 420)]
+    marks += [(number, 1) for number in range(400, 420)]
     marks += [(None, 1), (50, None), (1, 1), (999, 1), (10_000, 0)]
     return fit_toxicity_model(documents(spark, rows + odd_rows()), labels(spark, marks))
 
@@ -43,9 +46,10 @@ def test_decoding_finds_the_best_path(model, segments):
     log_probabilities = model.characters.value
     decoded = deobfuscation._decode(pa.array(segments), log_probabilities).to_pylist()
     for segment, restored in zip(segments, decoded, strict=True):
-        runs = [(char, len(list(run))) for char, run in groupby(segment)]
-        scores = {}
-        for path in product(*(readings(char, length * bool(at)) for char, length in runs for at in range(length))):
+        lengths = [len(list(run)) for _, run in groupby(segment)]
+        runs, scores = [length * bool(at) for length in lengths for at in range(length)], {}
+        spaced = {match.start() + step for match in re.finditer(r"(?=(.)(?!\1).\1)", segment) for step in (0, 2)}
+        for path in product(*(readings(char, runs[at], at in spaced) for at, char in enumerate(segment))):
             text, score, context = "".join(output for output, _ in path), sum(math.log(arc[1]) for arc in path), 0
             for symbol in map(symbol_of, text + " "):
                 score += float(log_probabilities[context * SYMBOLS + symbol]) if context or symbol else 0
@@ -66,6 +70,10 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert_rows(result.drop("score"), [(0, 0), (1, 1), (2, 1)])
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
+    assert_rows(score_toxicity(documents(spark, [(1, prose(400, 80, "de"))]), model).drop("score"), [(1, 0)])
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = odd_rows() + [(1, "a1" * 50_000), (2, "x " * 5_000)]
     result = score_toxicity(documents(spark, rows), model)
