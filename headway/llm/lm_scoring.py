@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm import log_bloom
-from headway.llm.batches import Words, first_of_run, ranges, scramble, split_words, text_slices
+from headway.llm.batches import SLICE_BYTES, Words, first_of_run, ranges, scramble, split_words, text_slices
 from headway.llm.corpus import small_batches
 from headway.operators.merging import join_summary
-from headway.sources.workspace import spool
+from headway.sources.workspace import ScratchTables, spool
 
 ORDER = 3
 
@@ -32,6 +32,9 @@ EVIDENCE = 4.0
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# Beside its copy of a broadcast model, a worker has room for the arrays of only this much text.
+SCORING_BYTES = 2**20
+
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -90,7 +93,7 @@ def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = M
     """
     score = _score_by_broadcast if model.size <= max_broadcast_bytes else _score_by_routing
     with small_batches(docs.sparkSession):
-        scores = spool(score(docs.select(F.col("doc_id").cast("long"), "text"), model))
+        scores = score(docs.select(F.col("doc_id").cast("long"), "text"), model)
     return scores.select(
         "doc_id",
         "n_tokens",
@@ -107,11 +110,16 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     vocabulary, ngrams = context.broadcast(_gather_vocabulary(model)), context.broadcast(model.ngrams.gather())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        pa.default_memory_pool().release_unused()
+        for block in _blocks(batches, SCORING_BYTES):
             levels_of = partial(log_bloom.probe, *ngrams.value)
             yield _score(block["doc_id"], _tokens(block["text"]), levels_of, vocabulary.value, order, mass)
 
-    return docs.mapInArrow(score, _SCORES)
+    try:
+        return spool(docs.mapInArrow(score, _SCORES))
+    finally:
+        vocabulary.destroy()
+        ngrams.destroy()
 
 
 def _gather_vocabulary(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
@@ -154,16 +162,17 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table(_score(doc_ids, words, levels_of, vocabulary, order, mass))
 
     bundled = docs.mapInArrow(bundle, "rows array<struct<doc_id: long, text: string>>")
-    blocks = spool(bundled.withColumn("block", F.monotonically_increasing_id()))
-    ngrams = blocks.mapInArrow(partial(ask, questions=ngrams_by_shard), "shard long, keys binary, block long")
-    words = blocks.mapInArrow(partial(ask, questions=_word_counts), "token long, count long, block long")
-    counts = join_summary(words.drop("count"), model.vocabulary, ["token"])
-    answers = model.ngrams.answer(ngrams).unionByName(counts, allowMissingColumns=True)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    with ScratchTables() as scratch:
+        blocks = scratch.store(bundled.withColumn("block", F.monotonically_increasing_id()))
+        ngrams = blocks.mapInArrow(partial(ask, questions=ngrams_by_shard), "shard long, keys binary, block long")
+        words = blocks.mapInArrow(partial(ask, questions=_word_counts), "token long, count long, block long")
+        counts = join_summary(words.drop("count"), model.vocabulary, ["token"])
+        answers = model.ngrams.answer(ngrams).unionByName(counts, allowMissingColumns=True)
+        return spool(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def _blocks(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -200,7 +209,8 @@ def _all_ngrams(words: Words, order: int) -> np.ndarray:
 
 def _sorted_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys.view(np.uint64))
-    return np.append(keys.view(np.uint64)[order], ~np.uint64(0)), np.append(values[order], 0)
+    narrow = np.append(values[order], 0).astype(np.min_scalar_type(values.max(initial=0)))
+    return np.append(keys.view(np.uint64)[order], ~np.uint64(0)), narrow
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

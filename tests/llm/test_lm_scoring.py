@@ -84,5 +84,6 @@ def test_a_model_of_no_text(spark):
 
 
 def test_query_beats_unigrams_on_held_out_documents(spark, sample_dir):
-    score, base = queries.lm_scoring(spark, sample_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    held_out = queries.lm_scoring(spark, sample_dir).where("held_out")
+    score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
     assert base < score < 0
