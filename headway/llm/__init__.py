@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's functions with them, so executors do not need it installed.
+# Tasks carry this package's functions with them, so executors do not need it installed. Such a function must
+# name other functions directly: through their module, it would carry all that module's imports too.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

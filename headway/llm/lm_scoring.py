@@ -15,9 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm import log_bloom
 from headway.llm.batches import SLICE_BYTES, Words, first_of_run, ranges, scramble, split_words, text_slices
 from headway.llm.corpus import small_batches
+from headway.llm.log_bloom import (
+    MAX_LEVEL,
+    PARTIAL_COUNTS,
+    LogBloomFilter,
+    addresses,
+    build_filter,
+    partial_counts,
+    probe,
+    shards_for,
+    typical_counts,
+)
 from headway.operators.merging import join_summary
 from headway.sources.workspace import ScratchTables, spool
 
@@ -43,7 +53,7 @@ class NgramModel:
     """The quantised counts of all ``ngrams``, and the exact ``count`` of each ``token`` in ``vocabulary``."""
 
     order: int
-    ngrams: log_bloom.LogBloomFilter
+    ngrams: LogBloomFilter
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
@@ -68,14 +78,14 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
     with small_batches(docs.sparkSession):
         vocabulary = spool(counted.groupBy("token").agg(F.sum("count").alias("count")))
     tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    shards = log_bloom.shards_for(order * tokens)
+    shards = shards_for(order * tokens)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _tokenized(batches):
-            yield log_bloom.partial_counts(_all_ngrams(words, order), shards)
+            yield partial_counts(_all_ngrams(words, order), shards)
 
     with small_batches(docs.sparkSession):
-        ngrams = log_bloom.build_filter(texts.mapInArrow(count_ngrams, log_bloom.PARTIAL_COUNTS), shards)
+        ngrams = build_filter(texts.mapInArrow(count_ngrams, PARTIAL_COUNTS), shards)
     return NgramModel(order, ngrams, vocabulary, tokens, distinct_tokens)
 
 
@@ -112,7 +122,7 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
         for block in _blocks(batches, SCORING_BYTES):
-            levels_of = partial(log_bloom.probe, *ngrams.value)
+            levels_of = partial(probe, *ngrams.value)
             yield _score(block["doc_id"], _tokens(block["text"]), levels_of, vocabulary.value, order, mass)
 
     try:
@@ -146,18 +156,18 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
                 yield asked.append_column("block", pa.repeat(number, len(asked)))
 
     def ngrams_by_shard(words: Words) -> pa.RecordBatch:
-        return log_bloom.partial_counts(_all_ngrams(words, order), shards).drop_columns("counts")
+        return partial_counts(_all_ngrams(words, order), shards).drop_columns("counts")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, texts = block["rows"][0].values.flatten()
         words = _tokens(texts)
-        asked = np.sort(log_bloom.addresses(_all_ngrams(words, order), shards))
+        asked = np.sort(addresses(_all_ngrams(words, order), shards))
         asked, found = asked[first_of_run(asked)], answers.select(["shard", "levels"]).drop_null().sort_by("shard")
         levels = np.frombuffer(b"".join(found["levels"].to_pylist()), np.int8)
         vocabulary = _sorted_table(*(answers[name].drop_null().to_numpy() for name in ("token", "count")))
 
         def levels_of(keys: np.ndarray) -> np.ndarray:
-            return levels[np.searchsorted(asked, log_bloom.addresses(keys, shards))]
+            return levels[np.searchsorted(asked, addresses(keys, shards))]
 
         return pa.table(_score(doc_ids, words, levels_of, vocabulary, order, mass))
 
@@ -239,14 +249,14 @@ def _probabilities(keys: np.ndarray, whole: np.ndarray, levels_of: Callable, mas
 
     No n-gram is more frequent than its two parts. That spares most probes and removes most false positives.
     """
-    levels, probabilities = np.full(keys.shape[1], log_bloom.MAX_LEVEL, np.int8), None
+    levels, probabilities = np.full(keys.shape[1], MAX_LEVEL, np.int8), None
     for ngrams, inside in zip(keys, whole, strict=True):
         context_levels = np.roll(levels, 1) * inside
         levels = np.minimum(levels, context_levels)
         possible = np.flatnonzero(levels)
         distinct, places = np.unique(ngrams[possible], return_inverse=True)
         levels[possible] = np.minimum(levels[possible], levels_of(distinct)[places])
-        counts, contexts = log_bloom.typical_counts(levels), log_bloom.typical_counts(context_levels)
+        counts, contexts = typical_counts(levels), typical_counts(context_levels)
         if probabilities is None:
             probabilities = np.minimum((counts + PSEUDO_COUNT) / mass, 1.0)
         else:
