@@ -125,10 +125,12 @@ class PartitionedTable:
         return self._read_folders([self._folder(name) for name in self._existing(partitions)])
 
     def _existing(self, partitions: Collection[str]) -> list[str]:
-        """Those of ``partitions`` that are stored. Of all others, one is looked at to check the layout."""
-        if next(self.stored_partitions(), None) is None:
-            return []
-        return [name for name in sorted(partitions) if filesystem.exists(self.spark, self._folder(name))]
+        wanted = [] if self._is_empty() else sorted(partitions)
+        return [name for name in wanted if filesystem.exists(self.spark, self._folder(name))]
+
+    def _is_empty(self) -> bool:
+        """Looks at one partition only, which also checks the layout."""
+        return next(self.stored_partitions(), None) is None
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.column}={partition}"
@@ -178,6 +180,11 @@ class LoadedTable(PartitionedTable):
 
     def _load(self, rows: DataFrame, load: str, unseen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append ``unseen(stored rows near rows)``, and return the rows near ``rows`` as they are afterwards."""
+        self.recover()
+        if self._is_empty():
+            # A first load may be all of history. It has nothing to be compared with, so it is not cached.
+            self._write(rows.withColumn("load", F.lit(load)), "append")
+            return self._stored(None)
         with cached(rows):
             partitions, near = self._surroundings(rows)
             self.compact(partitions, SPARE_FILES, load)
