@@ -31,10 +31,14 @@ class Words(NamedTuple):
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole ``texts`` that hold about ``limit`` bytes each."""
+    """Consecutive ranges of whole ``texts`` that hold about ``limit`` bytes each.
+
+    Arrow's spare memory goes back to the system after the last, since a worker lives on between tasks.
+    """
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(first_of_run(starts // limit)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

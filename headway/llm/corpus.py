@@ -13,6 +13,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` in ``folder``, with the columns that it was stored with."""
@@ -24,6 +26,15 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python one slice at a time, unless the user has chosen a batch size.
+
+    Both sides keep buffers as large as a batch. The setting stays, because results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def whole_text() -> Column:
     """The ``text`` column, in which null counts as empty."""
     return F.coalesce(F.col("text"), F.lit(""))

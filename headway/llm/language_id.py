@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.batches import first_of_run, offsets_of, ranges, text_slices
 from headway.llm.byte_gru import PADDING, SYMBOLS, Weights, initial_weights, position_probabilities, train
+from headway.llm.corpus import prefer_small_batches
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -119,6 +120,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0. A tie goes to the first language by code point. Null ids are carried along, repeated rows are
     answered alike, other columns are ignored and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("result")).select("doc_id", "result.*")
     return predicted.withColumn("probabilities", F.map_from_arrays(F.lit(list(model.languages)), "probabilities"))
 
@@ -127,6 +129,7 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, in one of ``languages`` (by default any that was learned) with at least ``min_score``."""
+    prefer_small_batches(docs.sparkSession)
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
     judged = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("result"))
     return judged.where(F.col("result.lang_pred").isin(wanted) & (F.col("result.score") >= min_score)).select("row.*")

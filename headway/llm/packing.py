@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from headway.llm.tokenizing import SEQUENCE_TOKENS
+from headway.llm.tokenizing import END_ID, PIECE, SEQUENCE_TOKENS, piece_cutter
 from headway.sources.workspace import spool
 
 OPEN_BINS = 512
@@ -17,11 +18,15 @@ OPEN_BINS = 512
 # Each task ends with some bins that are not full, so it gets enough pieces to make those few.
 PIECES_PER_TASK = 50_000
 
+_PLACE = "sequence_id long, offset long"
+
 
 class OpenBins:
     """At most ``limit`` open bins. Bit ``n`` of a bitset tells that some bin has exactly ``n`` free places."""
 
     def __init__(self, capacity: int, limit: int) -> None:
+        if limit < 1:
+            raise ValueError("Packing needs at least one open bin")
         self.capacity, self.limit = capacity, limit
         self.bitset = self.open = self.opened = 0
         self.by_space: defaultdict[int, list[int]] = defaultdict(list)
@@ -79,19 +84,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
     Every row is placed, repeated ones too. Of equally tight bins the one used last is taken. Other columns are
     carried along whatever they hold, except that the two new ones replace their namesakes. No rows give no rows.
     """
-    if open_bins < 1:
-        raise ValueError("Packing needs at least one open bin")
-
-    @F.arrow_udf("sequence_id long, offset long")
-    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bins, first_id = OpenBins(capacity, open_bins), TaskContext.get().partitionId() << 32
-        for lengths in batches:
-            places = np.array([bins.place(length) for length in lengths.fill_null(0).to_pylist()], np.int64)
-            yield pa.StructArray.from_arrays([first_id + places[:, 0], places[:, 1]], ["sequence_id", "offset"])
-
     rows = pieces.drop("sequence_id", "offset")
-    placed = rows.select(F.struct("*").alias("piece"), place.asNondeterministic()("length").alias("place"))
-    return placed.select("piece.*", "place.*")
+    schema = StructType([*rows.schema, *StructType.fromDDL(_PLACE)])
+    return rows.mapInArrow(lambda batches: _placed(batches, OpenBins(capacity, open_bins)), schema)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+    open_bins: int = OPEN_BINS,
+) -> DataFrame:
+    """`pack_pieces` of `token_pieces` in one Python worker per task, so that the tokens cross to Spark only once."""
+    texts, cut = piece_cutter(docs, tokenizer_path, capacity, end_id)
+    return texts.mapInArrow(lambda batches: _placed(cut(batches), OpenBins(capacity, open_bins)), f"{PIECE}, {_PLACE}")
+
+
+def _placed(batches: Iterator[pa.RecordBatch], bins: OpenBins) -> Iterator[pa.RecordBatch]:
+    first_id = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        numbers, offsets = np.array([bins.place(length) for length in batch["length"].fill_null(0).to_pylist()]).T
+        yield batch.append_column("sequence_id", first_id + numbers).append_column("offset", offsets)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

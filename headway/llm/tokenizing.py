@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that are no longer than a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headway.llm.batches import binary_runs, offsets_of, ranges, split_words, substitute, text_slices
-from headway.llm.corpus import whole_text
+from headway.llm.corpus import prefer_small_batches, whole_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
+PIECE = "doc_id long, piece int, start long, length long, ids binary"
+
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 2_000
 
@@ -35,6 +37,13 @@ def token_pieces(
     The tokenizer is a ``tokenizers`` JSON file, by default in the folder that ``TOKENIZER_DIR`` names. It is
     broadcast, so executors need no copy.
     """
+    texts, cut = piece_cutter(docs, tokenizer_path, capacity, end_id)
+    return texts.mapInArrow(cut, PIECE)
+
+
+def piece_cutter(docs: DataFrame, tokenizer_path: str | None, capacity: int, end_id: int) -> tuple[DataFrame, Callable]:
+    """The texts of ``docs``, and the function that turns their batches into those of `token_pieces`."""
+    prefer_small_batches(docs.sparkSession)
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
 
@@ -47,8 +56,7 @@ def token_pieces(
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")), cut
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.batches import Words, split_words, text_slices
+from headway.llm.corpus import prefer_small_batches
 from headway.llm.deobfuscation import fit_character_model, restore_words
 from headway.sources.workspace import ScratchTables
 
@@ -90,6 +91,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_documents: int
     Labels with a null id or value teach nothing. A repeated text counts once, and is toxic if any label says
     so; near copies mostly count once too. Without any label every score is 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     characters = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs))
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     known = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
@@ -109,6 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Only the text decides, all of it, however long. A null or empty one scores as a text without evidence.
     Null ids are carried along, repeated rows score alike, other columns are ignored and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from headway.llm import queries, tokenizing
 from headway.llm.corpus import read_corpus_table
-from headway.llm.packing import OpenBins, assemble_sequences, deal_pieces, pack_pieces
+from headway.llm.packing import OpenBins, assemble_sequences, deal_pieces, pack_documents, pack_pieces
 from headway.llm.tokenizing import TOKENIZER_FILE, token_pieces
 from tests.comparing import assert_rows, records
 from tests.llm.samples import documents, odd_rows, prose
@@ -45,10 +45,10 @@ def test_bins_choose_like_a_scan_of_the_open_ones(lengths, limit):
 @pytest.mark.parametrize(("name", "dealt"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_every_token_once(spark, monkeypatch, name, dealt):
     monkeypatch.setattr(tokenizing, "WORDS_PER_CALL", 50)
-    rows = odd_rows() + [(1, "It's  e\u0301 \u0301x ΟΔΟΣ <|endoftext|>y 3.14\u2003z")]
+    rows = odd_rows() + [(1, "It's  e\u0301 \u0301x ΟΔΟΣ a\x07b <|endoftext|>y 3.14\u2003z")]
     rows += [(number, prose(number, number)) for number in range(2, 120)]
-    pieces = token_pieces(documents(spark, rows), os.path.join(os.environ["TOKENIZER_DIR"], name), capacity=128)
-    packed = pack_pieces(deal_pieces(pieces, 500) if dealt else pieces, capacity=128, open_bins=8)
+    arguments = documents(spark, rows), os.path.join(os.environ["TOKENIZER_DIR"], name), 128
+    packed = pack_pieces(deal_pieces(token_pieces(*arguments), 500), 128, 8) if dealt else pack_documents(*arguments)
     assert_rows(packed.drop("sequence_id", "offset"), whole_text_pieces(rows, name, 128))
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     assert max(map(len, sequences.values())) == 4 * 128
