@@ -13,8 +13,7 @@ from headway.llm.exact_dedup import drop_exact_duplicates
 from headway.llm.language_id import fit_language_model, keep_identified
 from headway.llm.mixing import cycling_weights, plan_mix
 from headway.llm.near_dedup import drop_near_duplicates
-from headway.llm.packing import pack_pieces
-from headway.llm.tokenizing import token_pieces
+from headway.llm.packing import pack_documents
 from headway.sources.workspace import ScratchTables, spool
 
 
@@ -55,7 +54,7 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Repeated rows are placed each time, and a null text is the end token alone.
     """
-    return pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
