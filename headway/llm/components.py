@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.batches import first_of_run
 from headway.operators.merging import join_null_safe
 from headway.sources.workspace import ScratchTables
 
@@ -57,6 +58,20 @@ def lowest_connected(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarr
     return nodes, nodes[roots]
 
 
+def tile_components(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`lowest_connected` for a matrix of links between two lists of nodes, without listing the links of a dense one."""
+    rows = np.flatnonzero(linked.any(axis=1))
+    if not len(rows):
+        return left[:0], left[:0]
+    # Rows with the same first partner are connected through it, so they need only the union of their links.
+    firsts = linked[rows].argmax(axis=1)
+    order = np.argsort(firsts)
+    heads = np.flatnonzero(first_of_run(firsts[order]))
+    groups, columns = np.nonzero(np.logical_or.reduceat(linked[rows[order]], heads))
+    sources, targets = [left[rows], right[firsts[order[heads[groups]]]]], [right[firsts], right[columns]]
+    return lowest_connected(np.concatenate(sources), np.concatenate(targets))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:

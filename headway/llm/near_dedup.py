@@ -6,7 +6,8 @@
 3. In each leaf, all members are compared with the most central one. That settles a group of near copies in
    linear time. Members that are still outside its component are then compared with the whole leaf.
 
-Every link is confirmed on the full sets, in tiles of bounded size, and a tile returns only a spanning forest.
+Comparisons run in tiles of bounded size. Parity sketches first rule out members that cannot have a link there.
+Every link is then confirmed on the full sets, and a tile returns only a spanning forest.
 """
 
 import math
@@ -20,18 +21,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.components import component_labels, lowest_connected, relabel
+from headway.llm.components import component_labels, relabel, tile_components
 from headway.llm.corpus import small_batches
-from headway.llm.shingles import child_nodes, intersection_sizes, path_hashes, shingle_sets
+from headway.llm.shingles import (
+    child_nodes,
+    fewest_differences,
+    intersection_sizes,
+    parity_sketch,
+    path_hashes,
+    shingle_sets,
+)
 from headway.llm.sieve import mark_suspects
-from headway.llm.tiles import TILE, tiled
+from headway.llm.tiles import TILE, sides, tiled
 from headway.operators.merging import join_null_safe, join_summary
 from headway.sources.workspace import ScratchTables, spool
 
 BRANCHES = 3
 
-# One side of a tile holds about this many shingles, or one leaf of sets, whichever is reached first.
+# One side of a tile holds about this many shingles, or the sets of this many leaves, whichever is less.
 BLOCK_SHINGLES = 500_000
+BLOCK_LEAVES = 4
 
 # Together these identify a row's text without carrying it, even where ids repeat or are null.
 _ROW_KEY = ["doc_id", "text_key"]
@@ -115,7 +124,8 @@ def _classified(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
         labelled = spool(labelled)
     groups = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("group_size"))
     classes = join_summary(labelled, groups, ["label"])
-    wordless = rows.where(F.col("n_shingles") == 0).withColumns({"component_id": F.col("doc_id"), "group_size": F.lit(1)})
+    alone = {"component_id": F.col("doc_id"), "group_size": F.lit(1)}
+    wordless = rows.where(F.col("n_shingles") == 0).withColumns(alone)
     return join_summary(rows, classes, ["set_hash"]).unionByName(wordless, allowMissingColumns=True)
 
 
@@ -138,15 +148,16 @@ def _sketch(paths: ChosenPaths) -> Column:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The ``shingles`` of the ``wanted`` sets, from a second scan that shuffles no other texts."""
+    """The ``shingles`` and ``parity`` of the ``wanted`` sets, from a second scan that shuffles no other texts."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("shingles binary, parity binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.tobytes() for shingles in shingle_sets(texts, paths.shingle_words)], pa.binary())
+        sets = shingle_sets(texts, paths.shingle_words)
+        return pa.array([{"shingles": shingles.tobytes(), "parity": parity_sketch(shingles)} for shingles in sets])
 
     suspects = mark_suspects(docs.select("doc_id", _text_key(), "text"), wanted, "text_key").where("suspect")
     texts = join_null_safe(suspects.distinct(), wanted.select(*_ROW_KEY, "id"), _ROW_KEY)
-    return texts.select("id", packed("text").alias("shingles"))
+    return texts.select("id", packed("text").alias("set")).select("id", "set.*")
 
 
 def _in_company(members: DataFrame) -> DataFrame:
@@ -166,8 +177,10 @@ def _leaves(level: DataFrame, shingles: DataFrame, paths: ChosenPaths, scratch:
     leaves, small = [], F.col("size") <= paths.leaf_size
     while not (large := level.where(~small)).isEmpty():
         by_set = large.groupBy("id", "n_shingles").agg(F.collect_list(F.struct("node", "size")).alias("parents"))
-        below = by_set.join(_sets_of(large, shingles), "id").withColumn("children", branched("shingles", "parents.node"))
-        below = below.select("id", "n_shingles", "parents", F.posexplode("children").alias("branch", "node"))
+        below = by_set.join(_sets_of(large, shingles), "id")
+        below = below.withColumn("children", branched("shingles", "parents.node"))
+        # A plain explode would add a filter that calls the Python function a second time.
+        below = below.select("id", "n_shingles", "parents", F.posexplode_outer("children").alias("branch", "node"))
         parent = F.get("parents", (F.col("branch") / BRANCHES).cast("int")).alias("parent")
         children = scratch.store(_in_company(scratch.store(below.select("id", "n_shingles", "node", parent))))
         pairs = children.groupBy("parent").agg(F.sum(F.col("size").cast("double")).alias("pairs"))
@@ -183,18 +196,22 @@ def _with_pivots(leaves: DataFrame) -> DataFrame:
     pivot = F.max(F.struct("company", "id"))["id"].alias("pivot")
     heads = ranked.groupBy("node").agg(pivot, F.bit_xor(F.xxhash64("id")).alias("membership"))
     distinct = heads.groupBy("pivot", "membership").agg(F.min("node").alias("node")).drop("membership")
-    return join_summary(leaves.drop("size"), distinct, ["node"])
+    return join_summary(leaves, distinct, ["node"])
 
 
 def _link(members: DataFrame, shingles: DataFrame, paths: ChosenPaths, scratch: ScratchTables) -> list[DataFrame]:
-    """Two relabellings: by the links with pivots, then by all further links between those components."""
+    """Two relabellings: by the links with pivots, then by all further links between those components.
+
+    Dense leaves with one pivot are the same crowd as seen by several trees, so they are searched as one group.
+    """
     members = members.withColumn("label", F.col("id"))
     is_pivot = F.col("id") == F.col("pivot")
     stars = members.select(F.col("pivot").alias("group"), "id", "label", "n_shingles", is_pivot.alias("probe"))
     by_pivot = scratch.store(component_labels(_confirmed(stars.distinct(), shingles, paths, scratch), scratch))
-    rest = relabel(relabel(members.where(~is_pivot), "label", by_pivot), "pivot", by_pivot)
-    outside = (F.col("label") != F.col("pivot")).alias("probe")
-    rest = scratch.store(rest.select(F.col("node").alias("group"), "id", "label", "n_shingles", outside))
+    group = F.when(F.col("size") > paths.leaf_size, F.col("pivot")).otherwise(F.col("node")).alias("group")
+    rest = members.where(~is_pivot).select(group, "id", "label", "n_shingles", "pivot").distinct()
+    rest = relabel(relabel(rest, "label", by_pivot), "pivot", by_pivot)
+    rest = scratch.store(rest.withColumn("probe", F.col("label") != F.col("pivot")).drop("pivot"))
     return [by_pivot, component_labels(_confirmed(rest, shingles, paths, scratch), scratch)]
 
 
@@ -202,24 +219,35 @@ def _confirmed(members: DataFrame, shingles: DataFrame, paths: ChosenPaths, scra
     """Links between labels that connect every probe with every member of its group that is similar enough."""
     threshold = Fraction(paths.threshold).limit_denominator(10**6)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-        sizes, labels = tile["n_shingles"].to_numpy(), tile["label"].to_numpy()
-        common = intersection_sizes(_unpacked(tile["shingles"]), left, right)
+    def similar(tile: pa.Table, common: np.ndarray) -> np.ndarray:
+        (left, right), sizes, labels = sides(tile), tile["n_shingles"].to_numpy(), tile["label"].to_numpy()
         union = sizes[left, None] + sizes[right] - common
-        rows, columns = np.nonzero(threshold.denominator * common >= threshold.numerator * union)
-        nodes, roots = lowest_connected(labels[left[rows]], labels[right[columns]])
+        return (threshold.denominator * common >= threshold.numerator * union) & (labels[left, None] != labels[right])
+
+    def screen(tile: pa.Table) -> pa.Table:
+        (left, right), sizes = sides(tile), tile["n_shingles"].to_numpy()
+        sketches = np.frombuffer(b"".join(tile["parity"].to_numpy()), np.uint64).reshape(len(tile), -1)
+        differences = fewest_differences(sketches[left], sketches[right]).reshape(len(left), len(right))
+        smaller = np.minimum(sizes[left, None], sizes[right])
+        possible = similar(tile, np.minimum((sizes[left, None] + sizes[right] - differences) // 2, smaller))
+        return tile.drop("parity").take(np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)]))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        (left, right), labels = sides(tile), tile["label"].to_numpy()
+        linked = similar(tile, intersection_sizes(_unpacked(tile["shingles"]), left, right))
+        nodes, roots = tile_components(linked, labels[left], labels[right])
         return pa.table({"src": nodes[nodes != roots], "dst": roots[nodes != roots]})
 
-    load = F.greatest(F.lit(1 / paths.leaf_size), F.col("n_shingles") / BLOCK_SHINGLES)
-    tiles = scratch.store(tiled(members, load))
+    tiles = tiled(members, F.greatest(F.lit(1 / BLOCK_LEAVES / paths.leaf_size), F.col("n_shingles") / BLOCK_SHINGLES))
+    tiles = scratch.store(tiles.join(shingles.drop("shingles"), "id").groupBy(*TILE).applyInArrow(screen, tiles.schema))
     return tiles.join(_sets_of(tiles, shingles), "id").groupBy(*TILE).applyInArrow(compare, "src long, dst long")
 
 
 def _sets_of(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """The ``shingles`` of ``members`` and of few others, so that a join does not shuffle the rest."""
     key = F.xxhash64("id").alias("key")
-    return mark_suspects(shingles.select("*", key), members.select(key), "key").where("suspect").select("id", "shingles")
+    marked = mark_suspects(shingles.select("*", key), members.select(key), "key")
+    return marked.where("suspect").select("id", "shingles")
 
 
 def _unpacked(sets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

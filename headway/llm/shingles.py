@@ -13,6 +13,8 @@ from headway.llm.batches import first_of_run, scramble, split_words, text_slices
 # Dense intermediate arrays hold about this many cells, however long a text is.
 CELLS = 2**21
 
+PARITY_BITS = 2_048
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, lower-cased in A to Z, its distinct runs of ``width`` words; fewer words make one run."""
@@ -44,6 +46,16 @@ def child_nodes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return scramble(minima ^ multipliers).sum(axis=1).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of `PARITY_BITS` classes of hashes, whether the set has an odd number of them."""
+    return np.packbits(np.bincount((shingles % PARITY_BITS).view(np.int64), minlength=PARITY_BITS) % 2).tobytes()
+
+
+def fewest_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For two matrices of parity sketches, a sure lower bound on the elements that only one set of a pair has."""
+    return np.array([np.bitwise_count(right ^ sketch).sum(axis=1) for sketch in left], np.int64)
+
+
 def intersection_sizes(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many elements each of the sets at ``left`` shares with each other one at ``right``, as a matrix product."""
     owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])

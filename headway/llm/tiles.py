@@ -1,5 +1,7 @@
 """Cutting the comparisons within a group into tiles that each fit a task, however large the group is."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def tiled(members: DataFrame, load: Column) -> DataFrame:
     copies = shaped.withColumn("tile", F.explode(F.when(F.col("probe"), F.array_union(down, across)).otherwise(down)))
     sides = {"left": F.col("probe") & (tile - tile % width == row * width), "right": tile % width == column}
     return copies.withColumns(sides).drop("height", "width", "members", "probe")
+
+
+def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the left and of the right rows of one tile."""
+    return np.flatnonzero(tile["left"].to_numpy()), np.flatnonzero(tile["right"].to_numpy())
