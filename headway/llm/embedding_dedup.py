@@ -1,8 +1,7 @@
-"""Near-duplicate embeddings by randomly rotated binary codes (RaBitQ; Gao and Long, 2024).
+"""Near-duplicate embeddings, screened by binary codes and confirmed in double precision.
 
-A vector's code is the signs of its rotated direction, and its correction factor is the cosine between code and
-direction. A query's product with the code, divided by that factor, estimates their cosine without bias. Only
-pairs whose upper confidence bound reaches the threshold are recomputed, in double precision.
+Only the codes, a sixth of a vector's size, travel to wherever it may have a partner. The vector itself follows
+only where the upper confidence bound of some pair reaches the threshold.
 
 Equal vectors collapse first. A label's vectors then meet in the buckets of several random-hyperplane tables.
 The bits of a table grow with the label, so buckets keep their size, and the tables with the target recall.
@@ -20,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.batches import binary_runs
-from headway.llm.components import component_labels, lowest_connected, relabel
-from headway.llm.tiles import TILE, tiled
+from headway.llm.binary_codes import error_bounds, estimate_cosines, quantize, quantize_queries, random_rotation
+from headway.llm.components import component_labels, relabel, tile_components
+from headway.llm.tiles import TILE, sides, tiled
 from headway.operators.merging import join_summary
 from headway.sources.workspace import ScratchTables, spool
 
@@ -29,9 +29,6 @@ THRESHOLD = 0.98
 RECALL = 0.99999
 BUCKET_VECTORS = 1_024
 
-# The chance that a pair at the threshold falls outside its confidence bound.
-BOUND_FAILURE = 1e-9
-
 
 def embedding_duplicates(
     embeddings: DataFrame,
@@ -58,7 +55,8 @@ def embedding_duplicates(
         equal = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         vectors = scratch.store(equal.withColumn("id", F.monotonically_increasing_id()))
         index = scratch.store(_indexed(vectors, threshold, recall, bucket_vectors, seed))
-        found = scratch.store(_search(index, threshold, bucket_vectors, seed))
+        candidates = scratch.store(_screened(index, threshold, bucket_vectors))
+        found = scratch.store(_confirmed(candidates, vectors, threshold))
         labels = component_labels(found.where("src != dst"), scratch)
         degrees = found.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -70,31 +68,6 @@ def embedding_duplicates(
     return results.union(apart).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def random_rotation(dimensions: int, seed: int) -> np.ndarray:
-    """An orthogonal matrix drawn uniformly."""
-    basis, triangle = np.linalg.qr(np.random.default_rng([seed, 0]).normal(size=(dimensions, dimensions)))
-    return (basis * np.sign(np.diag(triangle))).astype(np.float32)
-
-
-def quantize(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed sign bits and the correction factors of rotated unit vectors."""
-    return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
-
-
-def estimate_cosines(rotated: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Unbiased cosines of rotated unit queries (rows) with quantized vectors (columns)."""
-    dimensions = rotated.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dimensions).astype(np.float32) * 2 - 1
-    return rotated @ (signs.T / (factors * math.sqrt(dimensions)))
-
-
-def error_bounds(factors: np.ndarray, dimensions: int, cosine: float) -> np.ndarray:
-    """How far an estimate can fall short, but for `BOUND_FAILURE`, if the true value is at least ``cosine``."""
-    spread = math.sqrt(-2 * math.log(BOUND_FAILURE) * (1 - cosine**2) / max(dimensions - 1, 1))
-    rounding = 8 * dimensions * np.finfo(np.float32).eps
-    return spread * np.sqrt(np.maximum(factors**-2 - 1, 0)) + rounding
-
-
 def _comparable() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -112,9 +85,9 @@ def _directions(vectors: np.ndarray, squares: np.ndarray) -> np.ndarray:
 
 
 def _indexed(vectors: DataFrame, threshold: float, recall: float, bucket_vectors: int, seed: int) -> DataFrame:
-    """Each vector with its ``code``, its correction ``factor`` and its bucket in each table of its label."""
+    """Each vector's ``code`` and ``factor``, its ``query`` and ``step``, and its bucket in each table of its label."""
 
-    @F.arrow_udf("code binary, factor float, buckets array<long>")
+    @F.arrow_udf("code binary, factor float, query binary, step float, buckets array<long>")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         rotation = cache(random_rotation)
         for embeddings, bits, tables in batches:
@@ -133,53 +106,66 @@ def _indexed(vectors: DataFrame, threshold: float, recall: float, bucket_vectors
     layouts = vectors.groupBy("label", "dimensions").agg(bits.alias("bits"), tables.alias("tables"))
     entry = encoded("embedding", "bits", "tables").alias("entry")
     coded = join_summary(vectors, layouts, ["label", "dimensions"]).select("*", entry)
-    return coded.select("id", "copies", "label", "dimensions", "embedding", "entry.*")
+    return coded.select("id", "label", "dimensions", "entry.*")
 
 
 def _encode(embeddings: pa.Array, rotation: np.ndarray, bits: int, tables: int, seed: int) -> pa.Array:
     rotated = _directions(*_scaled(embeddings)) @ rotation
-    codes, factors = quantize(rotated)
     planes = np.random.default_rng([seed, 1]).normal(size=(len(rotation), tables * bits)).astype(np.float32)
     buckets = (rotated @ planes > 0).reshape(len(rotated), tables, bits) @ (1 << np.arange(bits))
-    rows = np.arange(len(rotated) + 1)
-    fields = [binary_runs(codes.ravel(), rows * codes.shape[1]), pa.array(factors, pa.float32())]
+    rows, fields = np.arange(len(rotated) + 1), []
+    for packed, scale in (quantize(rotated), quantize_queries(rotated, seed)):
+        fields += [binary_runs(packed.ravel(), rows * packed.shape[1]), pa.array(scale, pa.float32())]
     fields.append(pa.ListArray.from_arrays(rows * tables, buckets.ravel()))
-    return pa.StructArray.from_arrays(fields, ["code", "factor", "buckets"])
+    return pa.StructArray.from_arrays(fields, ["code", "factor", "query", "step", "buckets"])
+
+
+def _screened(index: DataFrame, threshold: float, bucket_vectors: int) -> DataFrame:
+    """The rows of each tile for which the codes leave a link there possible."""
+    entries = index.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    group = F.struct("label", "dimensions", "table", "bucket").alias("group")
+    earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
+    tiles = tiled(entries.select(group, "id", F.lit(True).alias("probe"), earlier), F.lit(0.5 / bucket_vectors))
+
+    def screen(tile: pa.Table) -> pa.Table:
+        left, right = sides(tile)
+        queries, codes = (np.frombuffer(b"".join(tile[name].to_numpy()), np.uint8) for name in ("query", "code"))
+        queries, codes = queries.reshape(len(tile), -1)[left], codes.reshape(len(tile), -1)[right]
+        steps, factors = tile["step"].to_numpy()[left], tile["factor"].to_numpy()[right]
+        dimensions = tile["dimensions"][0].as_py()
+        lowest = threshold - error_bounds(steps.max(initial=0), factors, dimensions, threshold)
+        possible = (estimate_cosines(queries, steps, codes, factors, dimensions) >= lowest) & (left[:, None] != right)
+        rows, columns = possible.any(axis=1), possible.any(axis=0)
+        left, right = left[rows], right[columns]
+        possible = possible[np.ix_(rows, columns)] & _first_meetings(tile, left, right)
+        return tile.select(kept).take(np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)]))
 
+    kept = tiles.columns
+    return tiles.join(index.drop("label", "buckets"), "id").groupBy(*TILE).applyInArrow(screen, tiles.schema)
 
-def _search(index: DataFrame, threshold: float, bucket_vectors: int, seed: int) -> DataFrame:
+
+def _confirmed(candidates: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """For each linked vector ``src`` of each tile: a vector ``dst`` that stands for its component there, and the
-    number of rows that it ``links`` with. A pair counts only in the first table that puts it in one bucket.
+    number of rows that it ``links`` with.
     """
-    rotations: dict[int, np.ndarray] = {}
 
     def compare(tile: pa.Table) -> pa.Table:
-        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-        ids, factors = tile["id"].to_numpy(), tile["factor"].to_numpy()[right]
-        vectors, squares = _scaled(tile["embedding"])
-        dimensions = vectors.shape[1]
-        if dimensions not in rotations:
-            rotations[dimensions] = random_rotation(dimensions, seed)
-        queries = _directions(vectors[left], squares[left]) @ rotations[dimensions]
-        codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)[right]
-        possible = estimate_cosines(queries, codes, factors) >= threshold - error_bounds(factors, dimensions, threshold)
-        possible &= ids[left, None] != ids[right]
-
-        rows, columns = possible.any(axis=1), possible.any(axis=0)
-        left, right, linked = left[rows], right[columns], possible[np.ix_(rows, columns)]
-        for buckets in pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1).T:
-            linked &= buckets[left, None] != buckets[right]
-        linked &= vectors[left] @ vectors[right].T / np.sqrt(squares[left, None] * squares[right]) >= threshold
-
-        rows, columns = np.nonzero(linked)
-        nodes, roots = lowest_connected(left[rows], right[columns])
+        (left, right), ids = sides(tile), tile["id"].to_numpy()
+        scaled, squares = _scaled(tile["embedding"])
+        cosines = scaled[left] @ scaled[right].T / np.sqrt(squares[left, None] * squares[right])
+        linked = (cosines >= threshold) & _first_meetings(tile, left, right)
+        nodes, roots = tile_components(linked, left, right)
         links = np.zeros(len(tile), np.int64)
         links[left] = linked @ tile["copies"].to_numpy()[right]
         return pa.table({"src": ids[nodes], "dst": ids[roots], "links": links[nodes]})
 
-    entries = index.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    group = F.struct("label", "dimensions", "table", "bucket").alias("group")
-    earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
-    members = entries.select(group, "id", F.lit(True).alias("probe"), earlier)
-    tiles = tiled(members, F.lit(0.5 / bucket_vectors)).join(index.drop("label", "dimensions", "buckets"), "id")
+    tiles = candidates.join(vectors.select("id", "copies", "embedding"), "id")
     return tiles.groupBy(*TILE).applyInArrow(compare, "src long, dst long, links long")
+
+
+def _first_meetings(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether two different rows shared no bucket in an earlier table, so that each pair counts once."""
+    first = left[:, None] != right
+    for buckets in pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1).T:
+        first &= buckets[left, None] != buckets[right]
+    return first

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from headway.llm import queries, queries_sql
-from headway.llm.embedding_dedup import embedding_duplicates, error_bounds, estimate_cosines, quantize, random_rotation
+from headway.llm.binary_codes import error_bounds, estimate_cosines, quantize, quantize_queries, random_rotation
+from headway.llm.embedding_dedup import embedding_duplicates
 from headway.schemas import DOUBLE, INT, LONG, record
 from headway.sources.workspace import small_frame
 from tests.comparing import assert_matches_sql, assert_rows
@@ -20,7 +21,8 @@ EMBEDDING = record(vec_id=LONG, embedding=ArrayType(DOUBLE), label=INT)
 def hard_rows() -> list[tuple]:
     random = np.random.default_rng(0)
     centres = random.normal(size=(6, 32))
-    vectors = [*(centres[number % 6] + random.normal(0, 0.14, 32) for number in range(240)), *random.normal(size=(99, 32))]
+    vectors = [centres[number % 6] + random.normal(0, 0.14, 32) for number in range(240)]
+    vectors += list(random.normal(size=(99, 32)))
     rows = [(number, vector.tolist(), number % 5 // 4) for number, vector in enumerate(vectors + [vectors[0]] * 60)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows += [(500 + number, vector, 0) for number, vector in enumerate(unusable * 2)]
@@ -52,8 +54,9 @@ def test_estimates_are_unbiased_and_within_bounds_that_exclude_unrelated_vectors
     vectors[1, :2] = 0.98, math.sqrt(1 - 0.98**2)
     for seed in range(300):
         rotated = vectors @ random_rotation(64, seed)
-        codes, factors = quantize(rotated[:1])
-        (near, unrelated), bound = estimate_cosines(rotated[1:], codes, factors)[:, 0], error_bounds(factors, 64, 0.98)[0]
+        (codes, factors), (levels, steps) = quantize(rotated[:1]), quantize_queries(rotated[1:], seed)
+        near, unrelated = estimate_cosines(levels, steps, codes, factors, 64)[:, 0]
+        (bound,) = error_bounds(steps.max(), factors, 64, 0.98)
         assert unrelated < 0.98 - bound < near
         errors.append(near - 0.98)
     assert abs(np.mean(errors)) < 3 * np.std(errors) / math.sqrt(len(errors))
