@@ -22,7 +22,9 @@ END_ID = 1
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 2_000
+
+# A call costs more than a word, so words are encoded as one text and told apart by their offsets.
+WORDS_PER_CALL = 100
 
 
 def token_pieces(
@@ -91,7 +93,9 @@ class _Encoder:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         words = split_words(texts)
-        places = pc.index_in(words.vocabulary, self.known).fill_null(-1).to_numpy().copy()
+        # Looking the many known words up among the few new ones needs only a small hash table.
+        codes, places = pc.index_in(self.known, words.vocabulary), np.full(len(words.vocabulary), -1)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known) + np.arange(len(new))
         self._learn(words.vocabulary.take(new))
@@ -101,14 +105,15 @@ class _Encoder:
         self.known, self.ids, self.lengths = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self.ids], [self.lengths]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            chunk = words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
+        texts, starts = words.to_numpy(zero_copy_only=False), offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        ids, places = [self.ids], [np.empty(0, np.int64)]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            encoding = self.tokenizer.encode(" ".join(texts[first : first + WORDS_PER_CALL]), add_special_tokens=False)
             ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunk)))
+            places.append(starts[first] + np.array([start for start, _ in encoding.offsets], np.int64))
+        lengths = np.bincount(np.searchsorted(starts[1:], np.concatenate(places), side="right"), minlength=len(words))
         self.known = pa.concat_arrays([self.known, words.cast(pa.string())])
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.ids, self.lengths = np.concatenate(ids), np.append(self.lengths, lengths)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
