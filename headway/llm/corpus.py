@@ -1,12 +1,9 @@
 """The corpus tables, and the column expressions that all operators share."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.batches import SLICE_BYTES
-from headway.session import default_settings
 from headway.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -21,11 +18,6 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, hand texts to Python one slice at a time. Both sides keep buffers as large as a batch."""
-    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
-
-
 def prefer_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python one slice at a time, unless the user has chosen a batch size.
 
