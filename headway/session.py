@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds code to its session. Isolated, every stream would compile its code and start its workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every expression slows the building of plans, which streams repeat in each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
