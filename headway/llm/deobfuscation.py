@@ -1,8 +1,8 @@
 """Restoring disguised words by noisy-channel decoding.
 
-A writer may swap letters for lookalikes (``h3ll0``), put separators between them (``h.e.l.l.o``, ``h e l l o``)
-or repeat them (``heeello``). So each character has several readings, which together form a lattice. The
-Viterbi algorithm finds the path that is likeliest under that channel and a character language model.
+A writer may swap letters for lookalikes (``h3ll0``), put separators between them (``h.e.l.l.o``, ``h e l l o``,
+``hel lo``) or repeat them (``heeello``). So each character has several readings, which together form a lattice.
+The Viterbi algorithm finds the path that is likeliest under that channel and a character language model.
 
 Restored text is lower-case words without punctuation.
 """
@@ -31,6 +31,7 @@ SUBSTITUTION = 0.02
 WORD_BREAK = 0.05
 INSERTED_SEPARATOR = 0.02
 SPACING = 0.9
+CUT_WORD = 1e-3
 DOUBLING = 1e-4
 STRETCHING = 0.5
 
@@ -75,7 +76,8 @@ def restore_words(texts: pa.Array, model: np.ndarray) -> Words:
     """The restored words of ``texts``. Each distinct segment is decoded once."""
     words = split_words(pc.utf8_lower(texts))
     trimmed = pc.utf8_trim(words.vocabulary, SENTENCE_PUNCTUATION).dictionary_encode()
-    segments = _join_spaced_letters(Words(trimmed.dictionary, trimmed.indices.to_numpy()[words.codes], words.offsets))
+    words = Words(trimmed.dictionary, trimmed.indices.to_numpy()[words.codes], words.offsets)
+    segments = _segments(words, np.union1d(_spaced_letters(words), _cut_off_parts(words, model)))
     decoded = split_words(_decode(segments.vocabulary, model))
     return Words(decoded.vocabulary, *substitute(segments, decoded.codes, decoded.offsets))
 
@@ -113,29 +115,69 @@ def _distinct(values: np.ndarray) -> tuple[list[int], np.ndarray]:
     return np.flatnonzero(present).tolist(), (np.cumsum(present) - 1)[values]
 
 
-def _count_grams(words: Words) -> np.ndarray:
-    chars, kinds = _distinct(_code_points(words.vocabulary))
-    symbols = np.array([symbol_of(chr(char)) for char in chars], np.int32)[kinds]
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """Each of ``symbols`` with its context, which ends at the start of its word."""
     grams, within_word = symbols.copy(), np.ones(len(symbols), bool)
     for distance in range(1, ORDER):
         earlier = np.roll(symbols, distance)
         within_word &= earlier != BOUNDARY
         grams += earlier * within_word * SYMBOLS**distance
+    return grams
+
+
+def _count_grams(words: Words) -> np.ndarray:
+    chars, kinds = _distinct(_code_points(words.vocabulary))
+    grams = _grams(np.array([symbol_of(chr(char)) for char in chars], np.int32)[kinds])
     weights = np.repeat(np.bincount(words.codes), pc.utf8_length(words.vocabulary).to_numpy() + 1)
     return np.bincount(grams, weights * (grams != 0), SYMBOLS**ORDER)
 
 
-def _join_spaced_letters(words: Words) -> Words:
-    """Make one segment of each run of single characters, so that its spaces become part of a lattice."""
+def _spaced_letters(words: Words) -> np.ndarray:
+    """The places of the single characters that continue a long enough run of them."""
     single = np.flatnonzero((pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes])
     runs = single - np.arange(len(single)) + np.searchsorted(words.offsets, single, side="right")
     heads = np.flatnonzero(first_of_run(runs))
     lengths = np.diff(heads, append=len(single))
-    starts, lengths = single[heads[lengths >= MIN_SPACED_LETTERS]], lengths[lengths >= MIN_SPACED_LETTERS]
-    letters = pa.ListArray.from_arrays(offsets_of(lengths), words.vocabulary.take(words.codes[ranges(starts, lengths)]))
-    codes, absorbed = words.codes.copy(), ranges(starts + 1, lengths - 1)
+    long_enough = lengths >= MIN_SPACED_LETTERS
+    return ranges(single[heads[long_enough]] + 1, lengths[long_enough] - 1)
+
+
+def _cut_off_parts(words: Words, model: np.ndarray) -> np.ndarray:
+    """The places of the words that are likelier to be the rest of the word before them than words of their own.
+
+    A space changes only the probabilities of the symbols whose context reaches across it, so only those are compared.
+    """
+    if len(words.codes) < 2:
+        return np.empty(0, np.int64)
+    chars, kinds = _distinct(_code_points(words.vocabulary))
+    symbols = np.array([symbol_of(LOOKALIKES.get(char, char)[0]) for char in map(chr, chars)], np.int32)[kinds]
+    bounds = offsets_of(pc.utf8_length(words.vocabulary).to_numpy() + 1)
+    openings = [symbols[np.minimum(bounds[:-1] + step, bounds[1:] - 1)] for step in range(ORDER - 1)]
+    endings = _grams(symbols)[bounds[1:] - 1] // SYMBOLS
+    boundary, left, right = np.zeros_like(endings), words.codes[:-1], words.codes[1:]
+    apart = _log_probability(endings, [boundary], model)[left] + _log_probability(boundary, openings, model)[right]
+    together = _log_probability(endings[left], [opening[right] for opening in openings], model)
+    return np.setdiff1d(np.flatnonzero(together + math.log(CUT_WORD) > apart) + 1, words.offsets)
+
+
+def _log_probability(context: np.ndarray, symbols: list[np.ndarray], model: np.ndarray) -> np.ndarray:
+    """For each ``context``, the log probability that its ``symbols`` follow in turn."""
+    total = np.zeros(len(context), np.float32)
+    for symbol in symbols:
+        gram = context * SYMBOLS + symbol
+        total += model[gram] * (gram != 0)
+        context = gram % CONTEXTS * (symbol != BOUNDARY)
+    return total
+
+
+def _segments(words: Words, absorbed: np.ndarray) -> Words:
+    """Attach the words at the sorted places ``absorbed`` to those before them, so that the spaces enter a lattice."""
+    heads = np.flatnonzero(first_of_run(absorbed - np.arange(len(absorbed))))
+    starts, lengths = absorbed[heads] - 1, np.diff(heads, append=len(absorbed)) + 1
+    parts = pa.ListArray.from_arrays(offsets_of(lengths), words.vocabulary.take(words.codes[ranges(starts, lengths)]))
+    codes = words.codes.copy()
     codes[starts] = len(words.vocabulary) + np.arange(len(starts))
-    vocabulary = pa.concat_arrays([words.vocabulary, pc.binary_join(letters, " ")])
+    vocabulary = pa.concat_arrays([words.vocabulary, pc.binary_join(parts, " ")])
     return Words(vocabulary, np.delete(codes, absorbed), words.offsets - np.searchsorted(absorbed, words.offsets))
 
 

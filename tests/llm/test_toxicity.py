@@ -64,6 +64,14 @@ def test_disguises_are_undone(spark, model):
     assert_rows(docs.select(model.restore(F.col("text"))), [("idiot moron",)] * 4)
 
 
+def test_cut_words_are_rejoined_within_a_text_only(model):
+    plain = prose(7, 40)
+    texts = {"idi ot mor on": "idiot moron", "5tu p1d": "stupid", "the stu": "the stu", "pid": "pid", plain: plain}
+    words = deobfuscation.restore_words(pa.array(list(texts)), model.characters.value)
+    restored = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes)).to_pylist()
+    assert list(map(" ".join, restored)) == list(texts.values())
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     texts = [prose(500, 40), f"{prose(501, 40)} $tup1d l o s e r", f"{prose(502, 30_000)} 1d10t mooooron l0s3r 5tup1d"]
     result = score_toxicity(documents(spark, list(enumerate(texts))), model)
