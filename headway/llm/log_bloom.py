@@ -21,10 +21,12 @@ from headway.llm.batches import binary_runs, first_of_run, offsets_of, ranges, s
 from headway.sources.workspace import spool
 
 BASE = 2.0
-BITS_PER_ENTRY = 6
-PROBES = 4
 MAX_LEVEL = 64
 
+# Together these make fewer than one in a hundred absent entries look present.
+BITS_PER_ENTRY = 10
+PROBES = 7
+
 # A shard is built in one task, from about this many counts.
 SHARD_COUNTS = 2**19
 

@@ -42,8 +42,8 @@ def test_the_filter_never_returns_too_little(spark):
     partial = spark.createDataFrame(pa.Table.from_batches([log_bloom.partial_counts(part, 5) for part in parts]))
     gathered = log_bloom.build_filter(partial, 5).gather()
     excess = log_bloom.probe(*gathered, keys) - (1 + np.floor(np.log2(counts)))
-    assert excess.min() == 0 and np.mean(excess > 0) < 0.07
-    assert np.mean(log_bloom.probe(*gathered, random.integers(2**64, size=20_000, dtype=np.uint64)) > 0) < 0.07
+    assert excess.min() == 0 and np.mean(excess > 0) < 0.012
+    assert np.mean(log_bloom.probe(*gathered, random.integers(2**64, size=20_000, dtype=np.uint64)) > 0) < 0.012
 
 
 def test_base_scores_use_exact_counts(spark, model):
