@@ -128,7 +128,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, in one of ``languages`` (by default any that was learned) with at least ``min_score``."""
+    """The rows, unchanged, in one of ``languages`` (by default any that was learned) with at least ``min_score``.
+
+    A model that learned nothing has no grounds to reject a text: unless ``languages`` are asked for, only the rows
+    without a letter go.
+    """
+    if model.languages == (UNDETERMINED,) and not languages:
+        return docs.where(_has_letter(F.col("text")))
     prefer_small_batches(docs.sparkSession)
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
     judged = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("result"))

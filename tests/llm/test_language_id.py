@@ -73,6 +73,13 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     assert_rows(result.drop("probabilities"), [(1, "und", 0.0)])
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = documents(spark, [(1, prose(1, 30)), (2, "12 34"), (3, None)])
+    untrained = fit_language_model(docs)
+    assert_rows(keep_identified(docs, untrained), docs.where("doc_id = 1"))
+    assert keep_identified(docs, untrained, languages=["en"]).isEmpty()
+
+
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
     joined = queries.language_id(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id")
     assert joined.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
