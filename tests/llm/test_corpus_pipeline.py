@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from headway.llm.corpus import DOCUMENT_COLUMNS
 from headway.sources.workspace import spool
@@ -26,6 +28,34 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == mixed
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.language_id, [10_000, 10_001, 10_002, 10_003, None]),
+        (corpus_pipeline.exact_dedup, [10_000, 10_020, 10_020, None]),
+        (corpus_pipeline.near_dedup, [10_005, 10_020, 10_020]),
+    ],
+)
+def test_filters_on_odd_rows(spark, tmp_path, stage, dropped):
+    kept = stage(spark, documents(spark, odd_rows()), str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(row[0] for row in odd_rows()) - Counter(dropped)
+    assert {row[:4] for row in kept} <= set(odd_rows())
+
+
+def test_mixing_odd_rows_takes_the_small_source_three_times(spark, tmp_path):
+    mixed = corpus_pipeline.source_mix(spark, documents(spark, odd_rows()), str(tmp_path)).collect()
+    given, taken = Counter(odd_rows()), Counter(row[:4] for row in mixed)
+    assert all(copies in (given[row], 2 * given[row], 3 * given[row]) for row, copies in taken.items())
+    assert [taken[row] for row in given if row[3] is None] == [3, 3, 3]
+
+
+def test_packing_places_every_odd_row(spark, tmp_path):
+    packed = corpus_pipeline.sequence_packing(spark, documents(spark, odd_rows()), str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row[0] for row in odd_rows())
+    assert {row.doc_id for row in packed if row.piece == 0 and row.length == 1} == {10_000, 10_001, 10_002, None}
+    assert {row.doc_id for row in packed if row.piece > 0} == {10_007}
+
+
 def test_no_rows_run_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
