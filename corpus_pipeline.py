@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the rows that its predecessor kept and the folder of tables. All but the last
-return the columns of ``documents`` and drop any others. Nulls, very long texts, ties, repeated rows and empty
-tables are treated as the stage's operator describes.
+return the columns of ``documents``. In every stage other columns are dropped whatever their names, texts count in
+full however long, nulls in columns that it does not use are carried along, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +20,26 @@ from headway.sources.workspace import ScratchTables, spool
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one language, as learned from their own ``lang`` labels.
 
-    Texts that are null or have no letter go, and so does everything if no row has a label. Repeated rows are
-    judged alike.
+    Texts that are null, empty or without a letter go; if no row has a label, all others stay. A row without a
+    label is judged like any other, repeated rows are judged alike, and a score equal to the threshold stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null equals empty, and repeated rows leave one."""
+    """Keep one row of each text, that with the largest id.
+
+    A null text equals the empty one, and a null id is the smallest. Repeated rows and tied ids leave one row.
+    """
     return drop_exact_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group whose five-word shingles overlap by 0.8 or more.
 
-    Texts without a word all stay. Other repeated rows leave one.
+    Null, empty and blank texts all stay. Other repeated rows and tied ids leave one row, which has a null id only
+    if its group has no other.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
@@ -43,7 +47,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row 0 to 3 times, for as many words as before, with sources weighing 5, 2, 1 in turn.
 
-    The rows come in the order of the mix. A null source is weighed last. Repeated rows are taken equally often.
+    The rows come in the order of the mix. A null source is weighed last, and a tie goes to the earlier source.
+    Null and empty texts are taken in their turn at no cost. Repeated rows are taken equally often.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return plan_mix(docs, cycling_weights(5, 2, 1)).apply(docs)
@@ -52,7 +57,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, with its token ids and their checksum, in a sequence.
 
-    Repeated rows are placed each time, and a null text is the end token alone.
+    Repeated rows are placed each time, a null or empty text is the end token alone, and a text longer than a
+    sequence is cut into pieces. Of sequences that fit equally well, the one used last is taken.
     """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
