@@ -223,7 +223,9 @@ def _sorted_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(keys, wanted)
+    """Searched in order, so that each search finds most of its way through a large table in the cache."""
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
     return np.where(keys[places] == wanted, values[places], 0)
 
 

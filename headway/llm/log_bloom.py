@@ -4,6 +4,7 @@ A count is quantised to a level, one more than its logarithm, and the key is ins
 to that. A lookup probes level after level until one is absent, so it never returns too little.
 
 The filter is built in shards, each sized for its own keys. It grows with the data at a constant error rate.
+All bits of an entry lie in one block, so a lookup goes to memory once for each level, however large the filter is.
 """
 
 import math
@@ -23,9 +24,14 @@ from headway.sources.workspace import spool
 BASE = 2.0
 MAX_LEVEL = 64
 
-# Together these make fewer than one in a hundred absent entries look present.
+# Together these make about one in a hundred absent entries look present.
 BITS_PER_ENTRY = 10
 PROBES = 7
+PLACE_BITS = 9
+BLOCK_BYTES = 2**PLACE_BITS // 8
+
+# The blocks of so many keys fit a processor's cache.
+KEYS_AT_ONCE = 8_192
 
 # A shard is built in one task, from about this many counts.
 SHARD_COUNTS = 2**19
@@ -43,7 +49,7 @@ class LogBloomFilter:
 
     def gather(self) -> tuple[np.ndarray, np.ndarray]:
         """All bytes of the filter, and where each shard starts in them. Check ``size`` first."""
-        sizes = np.ones(self.shards, np.int64)
+        sizes = np.full(self.shards, BLOCK_BYTES)
         for shard, size in self.table.select("shard", "size").collect():
             sizes[shard] = size
         starts = offsets_of(sizes)
@@ -89,14 +95,21 @@ def build_filter(counts: DataFrame, shards: int) -> LogBloomFilter:
 def probe(bits: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each of ``keys`` in a gathered filter; 0 if it is absent."""
     shard = ((keys >> 32) % (len(starts) - 1)).view(np.int64)
-    first_bit, width = 8 * starts[shard].view(np.uint64), 8 * np.diff(starts)[shard].view(np.uint64)
+    blocks, bounds = bits.reshape(-1, BLOCK_BYTES), starts // BLOCK_BYTES
+    firsts, widths = bounds[shard], np.diff(bounds)[shard].view(np.uint64)
+
+    def present(asked: np.ndarray, level: int) -> np.ndarray:
+        block, places = _places(keys[asked], np.uint64(level), widths[asked])
+        fetched, rows = blocks.take(firsts[asked] + block, axis=0), np.arange(len(asked)) * BLOCK_BYTES
+        found = np.ones(len(asked), np.uint8)
+        for place in places:
+            found &= fetched.take(rows + (place >> 3)) >> (place.astype(np.uint8) & 7)
+        return asked[found.view(bool)]
+
     levels, rising = np.zeros(len(keys), np.int8), np.arange(len(keys))
     for level in range(1, MAX_LEVEL + 1):
-        present, offset = np.ones(len(rising), np.uint8), first_bit[rising]
-        for place in _places(keys[rising], np.uint64(level), width[rising]):
-            place += offset
-            present &= bits.take((place >> 3).view(np.int64)) >> (place.astype(np.uint8) & 7)
-        rising = rising[present.view(bool)]
+        parts = np.array_split(rising, len(rising) // KEYS_AT_ONCE + 1)
+        rising = np.concatenate([present(part, level) for part in parts])
         if not len(rising):
             break
         levels[rising] = level
@@ -118,13 +131,12 @@ def _lowest_counts() -> np.ndarray:
     return BASE ** np.arange(MAX_LEVEL + 1)
 
 
-def _places(keys: np.ndarray, levels: np.ndarray, width: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits of a shard that stand for a key at a level, by double hashing."""
+def _places(keys: np.ndarray, levels: np.ndarray, blocks: np.ndarray | int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Which of a shard's ``blocks`` stands for a key at a level, and the bit within it for each probe."""
     hashed = scramble(keys & 0xFFFFFFFF | levels << 32)
-    place, stride = (hashed >> 32).astype(np.uint32), hashed.astype(np.uint32)
-    for _ in range(PROBES):
-        yield place.astype(np.uint64) * width >> 32
-        place += stride
+    fields = scramble(hashed).view(np.int64)
+    places = (fields >> PLACE_BITS * number & 2**PLACE_BITS - 1 for number in range(PROBES))
+    return ((hashed >> 32) * blocks >> 32).view(np.int64), places
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +147,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, first = shards[start], batch["bits"][start]
             if first.is_valid:
                 held = {shard: np.frombuffer(first.as_py(), np.uint8)}
-            asked, bits = batch[start + first.is_valid : end], held.get(shard, np.zeros(1, np.uint8))
+            asked, bits = batch[start + first.is_valid : end], held.get(shard, np.zeros(BLOCK_BYTES, np.uint8))
             keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint32)
             bounds = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
             levels = binary_runs(probe(bits, offsets_of([len(bits)]), keys.astype(np.uint64)), bounds)
@@ -157,8 +169,9 @@ def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     (distinct,), (totals,) = _summed(keys, counts)
     levels = level_of(totals)
     entries = np.repeat(distinct.astype(np.uint64), levels), ranges(np.ones_like(levels), levels).view(np.uint64)
-    bits = np.zeros(8 * max(64, math.ceil(levels.sum() * BITS_PER_ENTRY / 8)), bool)
-    for place in _places(*entries, len(bits)):
-        bits[place.view(np.int64)] = True
+    bits = np.zeros((math.ceil(levels.sum() * BITS_PER_ENTRY / 2**PLACE_BITS), 2**PLACE_BITS), bool)
+    block, places = _places(*entries, len(bits))
+    for place in places:
+        bits[block, place] = True
     packed = np.packbits(bits, bitorder="little").tobytes()
     yield pa.record_batch({"shard": batch["shard"][:1], "size": [len(packed)], "bits": [packed]})
