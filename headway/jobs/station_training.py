@@ -14,7 +14,7 @@ from headway.models.line import Line, fit_line
 from headway.models.station_model import FEATURE, LABEL
 from headway.schemas import DOUBLE, LONG, MODEL_RUN, PREDICTION_REQUEST, STATION_EVENT, TEXT, record
 from headway.sources.channels import Channel, read_messages
-from headway.sources.layers import check_paths, read_layer, replace_layer
+from headway.sources.layers import check_paths, fresh_attempt, read_layer, replace_layer
 from headway.sources.warehouse import Warehouse, open_warehouse
 from headway.sources.workspace import small_frame
 
@@ -124,5 +124,5 @@ def store_daily_models(
     last_date = (through or utc_time(None).date()).isoformat()
     models = station_model.daily_models(bronze, read_messages(spark, source)).where(F.col("model_date") <= last_date)
     new = models.join(read_layer(spark, models_path, DAILY_MODEL), "model_date", "left_anti")
-    new.hint("rebalance").write.mode("append").parquet(models_path)
+    new.hint("rebalance").write.mode("append").options(**fresh_attempt()).parquet(models_path)
     return read_layer(spark, models_path, DAILY_MODEL)

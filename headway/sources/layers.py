@@ -1,5 +1,6 @@
 """Parquet folders in the lake that are read and replaced as a whole, or partition by partition."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from itertools import permutations
 
@@ -29,6 +30,15 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def fresh_attempt() -> dict[str, int]:
+    """Writer options with which an append publishes only its own files.
+
+    Hadoop commits every finished task under a job's attempt number, which is 0 unless it is set. After a crash,
+    the next append would publish the dead job's files along with its own.
+    """
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+
+
 def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     """``save`` ``rows`` as files, and return how many passed through the writer."""
     written = Observation()

@@ -16,7 +16,7 @@ from headway.functions.columns import in_ranges
 from headway.functions.times import FIRST_SECOND, HOUR, LAST_SECOND, from_epoch, utc_date, utc_hour
 from headway.operators.merging import join_null_safe, upserted
 from headway.sources import filesystem
-from headway.sources.layers import read_layer
+from headway.sources.layers import fresh_attempt, read_layer
 from headway.sources.workspace import cached, small_frame
 
 DAY_PARTITION, HOUR_PARTITION, UNDATED = "partition_day", "partition_hour", "undated"
@@ -144,7 +144,7 @@ class PartitionedTable:
         column = self.layout.column
         laid_out = rows.select(*self._stored_schema().names, self.layout.value.alias(column)).hint("rebalance", column)
         writer = laid_out.sortWithinPartitions(column, self.layout.clock or column).write.partitionBy(column)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode(mode).options(partitionOverwriteMode="dynamic", **fresh_attempt()).parquet(self.path)
 
 
 class LoadedTable(PartitionedTable):

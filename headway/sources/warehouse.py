@@ -13,7 +13,7 @@ from headway.functions.times import parse_date
 from headway.operators.merging import upserted
 from headway.session import forced_settings
 from headway.sources import filesystem
-from headway.sources.layers import send_counted, write_counted
+from headway.sources.layers import fresh_attempt, send_counted, write_counted
 from headway.sources.partitioned import DAY_PARTITION, UNDATED, Layout, PartitionedTable, by_day
 from headway.sources.tables import table_path
 from headway.sources.workspace import ScratchTables, small_frame
@@ -83,7 +83,8 @@ class FolderWarehouse(Warehouse):
                 self._check_columns(rows, table)
             self._by_day(spark, table, rows.schema).recover()
         stored, by = _laid_out(rows)
-        count = write_counted(stored, lambda writer: writer.save(path, "parquet", mode, by, **_WHOLE_TABLE))
+        options = _WHOLE_TABLE | fresh_attempt()
+        count = write_counted(stored, lambda writer: writer.save(path, "parquet", mode, by, **options))
         if not self._exists(spark, table):
             # Without rows there is no partition, so an empty file has to carry the schema.
             small_frame(spark, [], rows.schema).write.parquet(f"{path}/{DAY_PARTITION}={UNDATED}")

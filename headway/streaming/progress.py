@@ -15,7 +15,7 @@ from headway.operators.station_events import accepted_events
 from headway.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, record
 from headway.sources import filesystem
 from headway.sources.channels import KAFKA, Channel, open_channel, stream_messages
-from headway.sources.layers import check_paths, read_layer
+from headway.sources.layers import check_paths, fresh_attempt, read_layer
 from headway.sources.workspace import small_frame
 from headway.streaming.running import DEFAULT_TRIGGER, parquet_writer, running
 
@@ -112,7 +112,7 @@ class IngestMonitor:
             log.log(level, "Bronze ingestion: %s", reading)
         if readings:
             rows = small_frame(self._spark, [astuple(reading) for reading in readings], PROGRESS)
-            rows.hint("rebalance").write.mode("append").parquet(self._path)
+            rows.hint("rebalance").write.mode("append").options(**fresh_attempt()).parquet(self._path)
             self._quiet_since = readings[-1].recorded_at
 
     def _committed(self, progress: StreamingQueryProgress, landed: int | None) -> Reading:

@@ -60,6 +60,18 @@ def test_a_change_that_was_stored_in_part_is_completed(spark, tally):
     assert_rows(tally.current(), [("a", 11), ("b", 11)])
 
 
+def test_the_finished_tasks_of_a_dead_job_are_not_published_by_its_retry(spark, tally):
+    changes, earlier = small_frame(spark, [("a", 10)], TALLY), data_files(tally.path)
+    tally.add(changes, "ten")
+    # This is where a task leaves its file until the job commits.
+    pending = Path(tally.path, "_temporary/0/task_202510290000_0001_m_000000/part=a")
+    pending.mkdir(parents=True)
+    shutil.move((data_files(tally.path) - earlier).pop(), pending)
+    assert_rows(tally.current(), [("a", 1), ("b", 1)])
+    tally.add(changes, "ten")
+    assert_rows(tally.current(), [("a", 11), ("b", 1)])
+
+
 def test_compaction_bounds_files_and_rows_even_if_every_load_is_repeated(spark, tally, monkeypatch):
     monkeypatch.setattr(partitioned, "SPARE_FILES", 2)
     for load in sorted([*"uvwxyz"] * 2):
