@@ -204,6 +204,22 @@ class LoadedTable(PartitionedTable):
         return {name for span in spans for name in span[3]}, near
 
 
+class LogTable(LoadedTable):
+    """A table that keeps every row of every load, repeated ones too. It needs no keys."""
+
+    def put(self, rows: DataFrame, partition: str, load: str) -> None:
+        """Append ``rows``, which all fall into ``partition``. Run again, the latest ``load`` replaces its rows."""
+        self.recover()
+        named, marker = rows.withColumn("load", F.lit(load)), f"{self.path}/_latest_loads/{partition}"
+        if filesystem.read_text(self.spark, marker) == load:
+            self._rewrite(self._stored([partition]).where(F.col("load") != load).unionByName(named))
+            return
+        self.compact([partition], SPARE_FILES)
+        filesystem.write_text(self.spark, marker, load)
+        writer = named.withColumn(self.layout.column, self.layout.value).write.partitionBy(self.layout.column)
+        writer.mode("append").options(**fresh_attempt()).parquet(self.path)
+
+
 class InsertOnlyTable(LoadedTable):
     """A table that admits each key once."""
 

@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from headway.session import default_settings
-from headway.sources.partitioned import PartitionedTable
+from headway.sources.partitioned import Layout, LogTable, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# At the default trigger, these are the batches of one hour.
+BATCHES_PER_PARTITION = 720
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -53,8 +57,10 @@ def upsert_writer(aggregate: DataFrame, table: PartitionedTable, keys: Sequence[
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Append ``rows`` to a Parquet table as the folder of ``batch``, which a second attempt replaces."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    """Append the ``rows`` of ``batch`` to a Parquet table, which is compacted. A second attempt replaces them."""
+    stream, _, number = batch.rpartition("-")
+    partition = f"{stream}-{int(number) // BATCHES_PER_PARTITION}"
+    LogTable(rows.sparkSession, path, rows.schema, Layout("batches", F.lit(partition))).put(rows, partition, batch)
 
 
 @contextmanager

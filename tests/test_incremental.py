@@ -15,6 +15,7 @@ from headway.sources.partitioned import ChangeTable, InsertOnlyTable, Layout, Pa
 from headway.sources.tables import table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import small_frame
+from headway.streaming.running import write_batch
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_rows, records, run_sql
 
@@ -81,6 +82,15 @@ def test_compaction_bounds_files_and_rows_even_if_every_load_is_repeated(spark,
     assert_rows(tally.current(), [("a", 61), ("b", 1)])
 
 
+def test_stream_output_stays_compact_and_takes_each_batch_once(spark, at, monkeypatch):
+    monkeypatch.setattr(partitioned, "SPARE_FILES", 1)
+    (path,), batches = at("log"), [[("a", 1)] * 2, [], [(None, 2)], [("a", 1)], [("b", 3)]]
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        write_batch(small_frame(spark, batches[number], TALLY).coalesce(1), path, f"stream-{number}")
+        assert len(data_files(path)) <= 2
+    assert_rows(spark.read.parquet(path).select(*TALLY.names), [row for batch in batches for row in batch])
+
+
 def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(spark, tally, monkeypatch):
     changes = small_frame(spark, [("a", 10), ("b", 10)], TALLY)
     with monkeypatch.context() as patch, pytest.raises(Crash):
