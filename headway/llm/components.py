@@ -36,7 +36,9 @@ def component_labels(links: DataFrame, scratch: ScratchTables, chunk_links: int
         lowest, roots = F.min_by("root", "rank").alias("label"), F.collect_set("root").alias("roots")
         merges.append(scratch.store(forest.groupBy("node").agg(lowest, roots)))
         links = merges[-1].select(F.col("label").alias("src"), F.explode("roots").alias("dst")).where("src != dst")
-    return reduce(lambda later, earlier: relabel(earlier, "label", later), reversed(merges)).select("node", "label")
+    # A broadcast of these narrow rows would take many times the size of their files.
+    labels = reduce(lambda later, earlier: relabel(earlier, "label", later.hint("merge")), reversed(merges))
+    return labels.select("node", "label")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ only where the upper confidence bound of some pair reaches the threshold.
 Equal vectors collapse first. A label's vectors then meet in the buckets of several random-hyperplane tables.
 The bits of a table grow with the label, so buckets keep their size, and the tables with the target recall.
 A bucket that is large all the same is cut into tiles, never capped.
+
+Spark chooses broadcasts by the size of compressed files, and does not count the rows that exploding adds. So every
+join here names its strategy, and only summaries whose rows have been counted are broadcast.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,21 @@ from pyspark.sql import functions as F
 from headway.llm.batches import binary_runs
 from headway.llm.binary_codes import error_bounds, estimate_cosines, quantize, quantize_queries, random_rotation
 from headway.llm.components import component_labels, relabel, tile_components
-from headway.llm.tiles import TILE, sides, tiled
-from headway.operators.merging import join_summary
+from headway.llm.tiles import TILE, sides, tiled_by_shape
+from headway.operators.merging import join_null_safe, join_summary
+from headway.session import default_settings
 from headway.sources.workspace import ScratchTables, spool
 
 THRESHOLD = 0.98
 RECALL = 0.99999
 BUCKET_VECTORS = 1_024
+MAX_BROADCAST_ROWS = 2**16
+
+# All tables are searched, this many at a time, so that the codes on disk take about as much room as the vectors.
+TABLES_PER_PASS = 4
+
+# Each step's result is stored, so its shuffle files need not wait for a garbage collection.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def embedding_duplicates(
@@ -50,20 +61,25 @@ def embedding_duplicates(
     content = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
     rows = embeddings.select("vec_id", "label", "embedding", F.when(_comparable(), content).alias("content"))
     usable = rows.where(F.col("content").isNotNull())
-    with ScratchTables() as scratch:
+    with ScratchTables() as scratch, default_settings(embeddings.sparkSession, _STEP_SETTINGS):
         equal = usable.groupBy("content", "label", "embedding")
         equal = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         vectors = scratch.store(equal.withColumn("id", F.monotonically_increasing_id()))
-        index = scratch.store(_indexed(vectors, threshold, recall, bucket_vectors, seed))
-        candidates = scratch.store(_screened(index, threshold, bucket_vectors))
+        layouts = scratch.store(_layouts(vectors, threshold, recall, bucket_vectors))
+        entries = _entries(scratch.store(_indexed(vectors, _broadcast_if_few(layouts), seed)))
+        crowded = _broadcast_if_few(scratch.store(_crowded(entries, bucket_vectors)))
+        firsts = range(0, layouts.agg(F.max("tables")).first()[0] or 1, TABLES_PER_PASS)
+        passes = (entries.where(F.col("group.table").between(first, first + TABLES_PER_PASS - 1)) for first in firsts)
+        candidates = reduce(DataFrame.union, [scratch.store(_screened(part, crowded, threshold)) for part in passes])
         found = scratch.store(_confirmed(candidates, vectors, threshold))
         labels = component_labels(found.where("src != dst"), scratch)
         degrees = found.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        counted = vectors.join(degrees, "id", "left").select("content", "least_id", n_links, "id")
-        linked = spool(relabel(counted, "id", labels))
-    named = join_summary(linked, linked.groupBy("id").agg(F.min("least_id").alias("component_id")), ["id"])
-    results = join_summary(usable, named, ["content"]).select("vec_id", "n_links", "component_id")
+        counted = vectors.join(degrees.hint("merge"), "id", "left").select("content", "least_id", n_links, "id")
+        linked = spool(relabel(counted, "id", labels.hint("merge")))
+    names = linked.groupBy("id").agg(F.min("least_id").alias("component_id"))
+    named = join_summary(linked, names.hint("merge"), ["id"])
+    results = join_summary(usable, named.hint("merge"), ["content"]).select("vec_id", "n_links", "component_id")
     apart = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0), "vec_id")
     return results.union(apart).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -84,7 +100,20 @@ def _directions(vectors: np.ndarray, squares: np.ndarray) -> np.ndarray:
     return (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
 
 
-def _indexed(vectors: DataFrame, threshold: float, recall: float, bucket_vectors: int, seed: int) -> DataFrame:
+def _broadcast_if_few(stored: DataFrame) -> DataFrame:
+    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
+def _layouts(vectors: DataFrame, threshold: float, recall: float, bucket_vectors: int) -> DataFrame:
+    """The number of ``tables`` and their ``bits``, for each ``label`` and ``dimensions`` with a pair to compare."""
+    bits = F.ceil(F.log2(F.greatest(F.col("count") / bucket_vectors, F.lit(1.0))))
+    collision = F.pow(1 - math.acos(threshold) / math.pi, bits)
+    tables = F.when(collision < 1, F.ceil(math.log(1 - recall) / F.log1p(-collision))).otherwise(1)
+    sizes = vectors.groupBy("label", F.size("embedding").alias("dimensions")).count().where(F.col("count") > 1)
+    return sizes.select("label", "dimensions", bits.alias("bits"), tables.alias("tables"))
+
+
+def _indexed(vectors: DataFrame, layouts: DataFrame, seed: int) -> DataFrame:
     """Each vector's ``code`` and ``factor``, its ``query`` and ``step``, and its bucket in each table of its label."""
 
     @F.arrow_udf("code binary, factor float, query binary, step float, buckets array<long>")
@@ -100,10 +129,6 @@ def _indexed(vectors: DataFrame, threshold: float, recall: float, bucket_vectors
             yield pa.concat_arrays(parts).take(np.argsort(np.argsort(kinds, kind="stable")))
 
     vectors = vectors.withColumn("dimensions", F.size("embedding"))
-    bits = F.ceil(F.log2(F.greatest(F.count("*") / bucket_vectors, F.lit(1.0))))
-    collision = F.pow(1 - math.acos(threshold) / math.pi, bits)
-    tables = F.when(collision < 1, F.ceil(math.log(1 - recall) / F.log1p(-collision))).otherwise(1)
-    layouts = vectors.groupBy("label", "dimensions").agg(bits.alias("bits"), tables.alias("tables"))
     entry = encoded("embedding", "bits", "tables").alias("entry")
     coded = join_summary(vectors, layouts, ["label", "dimensions"]).select("*", entry)
     return coded.select("id", "label", "dimensions", "entry.*")
@@ -120,28 +145,41 @@ def _encode(embeddings: pa.Array, rotation: np.ndarray, bits: int, tables: int,
     return pa.StructArray.from_arrays(fields, ["code", "factor", "query", "step", "buckets"])
 
 
-def _screened(index: DataFrame, threshold: float, bucket_vectors: int) -> DataFrame:
-    """The rows of each tile for which the codes leave a link there possible."""
+def _entries(index: DataFrame) -> DataFrame:
+    """Each vector's codes once for each table, with its bucket there as ``group`` and those of ``earlier`` tables."""
     entries = index.select("*", F.posexplode("buckets").alias("table", "bucket"))
     group = F.struct("label", "dimensions", "table", "bucket").alias("group")
     earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
-    tiles = tiled(entries.select(group, "id", F.lit(True).alias("probe"), earlier), F.lit(0.5 / bucket_vectors))
+    return entries.select(group, "id", earlier, "code", "factor", "query", "step")
+
+
+def _crowded(entries: DataFrame, bucket_vectors: int) -> DataFrame:
+    """The number of ``blocks`` of each ``group`` that is too large for one tile."""
+    sizes = entries.groupBy("group").agg(F.ceil(F.count("*") / (2 * bucket_vectors)).alias("blocks"))
+    return sizes.where(F.col("blocks") > 1)
+
+
+def _screened(entries: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The rows of each tile for which the codes leave a link there possible."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    shape = {"height": blocks, "width": blocks, "probe": F.lit(True)}
+    tiles = tiled_by_shape(join_null_safe(entries, crowded, ["group"], "left").withColumns(shape).drop("blocks"))
 
     def screen(tile: pa.Table) -> pa.Table:
         left, right = sides(tile)
         queries, codes = (np.frombuffer(b"".join(tile[name].to_numpy()), np.uint8) for name in ("query", "code"))
         queries, codes = queries.reshape(len(tile), -1)[left], codes.reshape(len(tile), -1)[right]
         steps, factors = tile["step"].to_numpy()[left], tile["factor"].to_numpy()[right]
-        dimensions = tile["dimensions"][0].as_py()
+        dimensions = tile["group"][0]["dimensions"].as_py()
         lowest = threshold - error_bounds(steps.max(initial=0), factors, dimensions, threshold)
         possible = (estimate_cosines(queries, steps, codes, factors, dimensions) >= lowest) & (left[:, None] != right)
         rows, columns = possible.any(axis=1), possible.any(axis=0)
         left, right = left[rows], right[columns]
         possible = possible[np.ix_(rows, columns)] & _first_meetings(tile, left, right)
-        return tile.select(kept).take(np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)]))
+        return tile.select(kept.names).take(np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)]))
 
-    kept = tiles.columns
-    return tiles.join(index.drop("label", "buckets"), "id").groupBy(*TILE).applyInArrow(screen, tiles.schema)
+    kept = tiles.drop("code", "factor", "query", "step").schema
+    return tiles.groupBy(*TILE).applyInArrow(screen, kept)
 
 
 def _confirmed(candidates: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -159,7 +197,7 @@ def _confirmed(candidates: DataFrame, vectors: DataFrame, threshold: float) -> D
         links[left] = linked @ tile["copies"].to_numpy()[right]
         return pa.table({"src": ids[nodes], "dst": ids[roots], "links": links[nodes]})
 
-    tiles = candidates.join(vectors.select("id", "copies", "embedding"), "id")
+    tiles = candidates.join(vectors.select("id", "copies", "embedding").hint("merge"), "id")
     return tiles.groupBy(*TILE).applyInArrow(compare, "src long, dst long, links long")
 
 

@@ -22,12 +22,17 @@ def tiled(members: DataFrame, load: Column) -> DataFrame:
         F.count("*").alias("members"),
     )
     shaped = join_summary(members, shape.where((F.col("height") > 0) & (F.col("members") > 1)), ["group"])
+    return tiled_by_shape(shaped.drop("members"))
+
+
+def tiled_by_shape(shaped: DataFrame) -> DataFrame:
+    """`tiled` for members that carry their group's blocks: ``height`` of them for probes, ``width`` for members."""
     height, width, tile = F.col("height"), F.col("width"), F.col("tile")
     row, column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
     down, across = F.sequence(column, height * width - 1, width), F.sequence(row * width, (row + 1) * width - 1)
     copies = shaped.withColumn("tile", F.explode(F.when(F.col("probe"), F.array_union(down, across)).otherwise(down)))
     sides = {"left": F.col("probe") & (tile - tile % width == row * width), "right": tile % width == column}
-    return copies.withColumns(sides).drop("height", "width", "members", "probe")
+    return copies.withColumns(sides).drop("height", "width", "probe")
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

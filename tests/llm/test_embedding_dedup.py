@@ -49,6 +49,28 @@ def test_links_and_components_equal_brute_force(spark, bucket_vectors):
     assert_rows(embedding_duplicates(embeddings, bucket_vectors=bucket_vectors), expected)
 
 
+def test_a_small_file_of_many_vectors_causes_no_large_broadcast(spark, tmp_path):
+    session, path, pairs = spark.newSession(), str(tmp_path / "embeddings"), 15_000
+    session.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    signs = np.random.default_rng(0).choice([-1.0, 1.0], size=(pairs, 48))
+    rows = [(number, vector, 0) for number, vector in enumerate(np.concatenate([signs, 2 * signs]).tolist())]
+    small_frame(session, rows, EMBEDDING).write.parquet(path)
+    expected = [(number, 1, number % pairs, number < pairs) for number in range(2 * pairs)]
+    assert_rows(embedding_duplicates(session.read.parquet(path)), expected)
+
+
+def test_labels_and_crowded_buckets_too_many_to_broadcast_give_the_same_rows(spark, monkeypatch):
+    embeddings = small_frame(spark, hard_rows(), EMBEDDING)
+    expected = embedding_duplicates(embeddings, bucket_vectors=16)
+    monkeypatch.setattr("headway.llm.embedding_dedup.MAX_BROADCAST_ROWS", 0)
+    assert_rows(embedding_duplicates(embeddings, bucket_vectors=16), expected)
+
+
+def test_a_vector_alone_in_its_label_links_only_with_its_copies(spark):
+    embeddings = small_frame(spark, [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 1), (3, [1.0, 2.0], 1)], EMBEDDING)
+    assert_rows(embedding_duplicates(embeddings), [(1, 0, 1, True), (2, 1, 2, True), (3, 1, 2, False)])
+
+
 def test_estimates_are_unbiased_and_within_bounds_that_exclude_unrelated_vectors():
     vectors, errors = np.eye(64, dtype=np.float32)[:3], []
     vectors[1, :2] = 0.98, math.sqrt(1 - 0.98**2)
