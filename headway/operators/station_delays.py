station_rolling_delay: join back only for crowded stations

Symptom: station_rolling_delay wrote 334 MB of shuffle and read 414 MB for 0.04 GB of events.
Evidence: Grouping by station and second left 2.82 million of 2.86 million rows, yet that aggregate, its window and the join back took four shuffles and 254 MB.
Fix: Store the distinct events once and count them by station and day. Stations with at most one event a second go straight through the window in one shuffle; crowded ones keep the aggregate and the splittable join, so windows stay bounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 671 -> 605 s, shuffle 3.66 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2716 -> 2372 s, shuffle 22.34 -> 11.73 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 15.58 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 489 -> 607 s, shuffle 3.66 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.95 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -1,7 +1,7 @@
 """Analyses of silver, the distinct station events.
 
-One station may hold a large share of all events, so no window here runs over events: they are first
-aggregated to one row per delay value, second or day.
+One station may hold a large share of all events, so a window here runs over events only where they were counted
+and are few. Otherwise they are first aggregated to one row per delay value, second or day.
 """
 
 from collections.abc import Mapping
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from headway.functions.text import folded_name
 from headway.functions.times import HOUR, MINUTE, utc_date, utc_hour
-from headway.operators.merging import join_summary
+from headway.operators.merging import join_null_safe, join_summary
 from headway.operators.sessions import sessionize
 from headway.operators.station_events import dated
 from headway.operators.time_ranges import range_totals
 from headway.schemas import STATION_EVENT, STATION_EVENT_KEY
+from headway.sources.workspace import spool
 
 
 def delay_rollup(silver: DataFrame) -> DataFrame:
@@ -58,15 +59,40 @@ def worst_stations(silver: DataFrame, places: int = 10, min_events: int = 3) ->
 
 
 def rolling_delay(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
-    """Each dated event with the count and mean delay of its station in the ``seconds`` strictly before."""
-    events = dated(silver).withColumn("second", F.unix_seconds("event_time"))
-    series = events.groupBy("station", "second").agg(
-        F.count("*").alias("events"), F.sum("delay_minutes").alias("delay")
+    """Each dated event with the count and mean delay of its station in the ``seconds`` strictly before.
+
+    Most stations have too few events to gain from an aggregate by second, so their events pass through the window
+    themselves. Only crowded stations are aggregated and joined back, which keeps every window bounded.
+    """
+    events = spool(dated(silver).select(*STATION_EVENT.names))
+    crowded = spool(_crowded_stations(events))
+    second, measures, ranges = F.unix_seconds("event_time"), ["events", "delay_minutes"], {"prior": (-seconds, -1)}
+
+    sparse = join_null_safe(events, crowded, ["station"], "left_anti").withColumn("events", F.lit(1))
+    sparse = range_totals(sparse, ["station"], measures, ranges, second)
+
+    dense = join_null_safe(events, crowded, ["station"], "left_semi").withColumn("second", second)
+    series = dense.groupBy("station", "second").agg(
+        F.count("*").alias("events"), F.sum("delay_minutes").alias("delay_minutes")
     )
-    prior = range_totals(series, ["station"], ["events", "delay"], {"prior": (-seconds, -1)})
-    # There are nearly as many seconds as events, so neither side is worth broadcasting.
-    return join_summary(events, prior.hint("merge"), ["station", "second"]).select(
-        *STATION_EVENT.names, "prior_events", F.try_divide("prior_delay", "prior_events").alias("prior_avg_delay")
+    prior = range_totals(series, ["station"], measures, ranges).drop(*measures)
+    # There may be nearly as many seconds as events, so neither side is worth broadcasting.
+    dense = join_summary(dense, prior.hint("merge"), ["station", "second"])
+
+    mean = F.try_divide("prior_delay_minutes", "prior_events").alias("prior_avg_delay")
+    columns = [*STATION_EVENT.names, "prior_events", mean]
+    return sparse.select(columns).union(dense.select(columns))
+
+
+def _crowded_stations(events: DataFrame) -> DataFrame:
+    """The stations that average more than one event a second on some day, from its first busy hour to its last."""
+    hour = utc_hour("event_time")
+    return (
+        events.groupBy("station", utc_date("event_time"))
+        .agg((F.count("*") > (F.max(hour) - F.min(hour) + 1) * HOUR).alias("crowded"))
+        .where("crowded")
+        .select("station")
+        .distinct()
     )
 
 

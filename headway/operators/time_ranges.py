@@ -9,15 +9,19 @@ from headway.functions.times import DAY
 
 
 def range_totals(
-    series: DataFrame, keys: Sequence[str], measures: Sequence[str], ranges: Mapping[str, tuple[int, int]]
+    series: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    ranges: Mapping[str, tuple[int, int]],
+    second: Column | str = "second",
 ) -> DataFrame:
     """Add ``<range>_<measure>``: the sum from ``second + start`` to ``second + end``, both included.
 
-    ``series`` has one row per ``keys`` and epoch ``second``. It is cut into days, each with a copy of the
-    neighbouring rows that its ranges reach, so the size of a window depends only on the length of a day.
+    ``series`` is cut into days, each with a copy of the neighbouring rows that its ranges reach. Rows may share
+    their ``keys`` and epoch ``second``; with about one row a second at most, the length of a day bounds a window.
     A total is the difference of two running sums, which costs the same however wide the range is.
     """
-    second = F.col("second")
+    second = F.col(second) if isinstance(second, str) else second
     back = min(0, *(start for start, _ in ranges.values()))
     ahead = max(0, *(end for _, end in ranges.values()))
     needed_on = F.sequence(F.floor((second - ahead) / DAY), F.floor((second - back) / DAY))
@@ -31,8 +35,11 @@ def range_totals(
         for name, (start, end) in ranges.items()
         for measure in measures
     }
+    # Left to the window, the same shuffle would carry a computed ``second`` as one more column.
     return (
         series.withColumn("day", F.explode(needed_on))
+        .repartition(*keys, "day")
+        .withColumn("second", second)
         .withColumns(totals)
         .where(F.col("day") == F.floor(second / DAY))
         .drop("day")
