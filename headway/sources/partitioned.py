stream_station_metrics: load the backlog with one shuffle

Symptom: stream_station_metrics wrote and read 174 MB of shuffle for 0.04 GB of events.
Evidence: Each event was shuffled twice on its way into silver: 80 MB to drop copies, then 92 MB to lay out the days. The station totals took 1 MB.
Fix: Partition the first batch once, by ranges of time, and drop copies in the sort that orders the files. A row hash divides a busy second, and events repeated en masse are merged beforehand. Later batches and other jobs keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 455 -> 384 s, shuffle 1.80 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.26 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1694 -> 1316 s, shuffle 10.88 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 8.63 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 453 -> 423 s, shuffle 1.80 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.26 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,9 @@ DAY_PARTITION, HOUR_PARTITION, UNDATED = "partition_day", "partition_hour", "und
 SPARE_FILES = 32
 BYTES_PER_FILE = 8 * 2**20
 
+# Rows are counted in this many hash slots for each task, which shows any row whose copies fill a quarter of a task.
+SLOTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -143,7 +146,10 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         column = self.layout.column
         laid_out = rows.select(*self._stored_schema().names, self.layout.value.alias(column)).hint("rebalance", column)
-        writer = laid_out.sortWithinPartitions(column, self.layout.clock or column).write.partitionBy(column)
+        self._save(laid_out.sortWithinPartitions(column, self.layout.clock or column), mode)
+
+    def _save(self, laid_out: DataFrame, mode: str) -> None:
+        writer = laid_out.write.partitionBy(self.layout.column)
         writer.mode(mode).options(partitionOverwriteMode="dynamic", **fresh_attempt()).parquet(self.path)
 
 
@@ -223,13 +229,22 @@ class LogTable(LoadedTable):
 class InsertOnlyTable(LoadedTable):
     """A table that admits each key once."""
 
-    def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+    def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: str, rescan: bool = False) -> DataFrame:
         """Append one row for each key that the table lacks. ``keys`` are never null, and identify copies.
 
         Whatever part of a failed attempt was stored counts as seen, so any load can be run again. Returns
         those of ``rows`` that ``load`` has inserted, in this attempt or an earlier one.
+
+        With ``rescan``, a first load reads ``rows`` three times in order to shuffle them once instead of twice.
+        That pays if they come straight from files, but not if they must be parsed again.
         """
-        distinct = rows.select(*self.schema.names).distinct()
+        rows = rows.select(*self.schema.names)
+        if rescan:
+            self.recover()
+            if self._is_empty():
+                self._append_distinct(rows, load)
+                return self.read()
+        distinct = rows.distinct()
 
         def unseen(stored: DataFrame) -> DataFrame:
             # Narrowing the table to the load's keys spares it a shuffle whenever the load can be broadcast.
@@ -237,6 +252,28 @@ class InsertOnlyTable(LoadedTable):
 
         return self._load(distinct, load, unseen).where(F.col("load") == load).drop("load")
 
+    def _append_distinct(self, rows: DataFrame, load: str) -> None:
+        """One shuffle and one sort both bring copies together and lay out the files.
+
+        Each task takes a range of time, so it writes to few partitions. A hash of the row divides a busy second.
+        """
+        column, clock = self.layout.column, self.layout.clock
+        ranges = F.col(clock).try_cast("long") if clock else self.layout.value, F.hash(*rows.columns)
+        ranged = _without_floods(rows).repartitionByRange(*ranges).withColumn(column, self.layout.value)
+        copies = Window.partitionBy(column, clock or column, *ranges, *rows.columns).orderBy(column)
+        firsts = ranged.withColumn("copy_number", F.row_number().over(copies)).where(F.col("copy_number") == 1)
+        self._save(firsts.select(*rows.columns, F.lit(load).alias("load"), column), "append")
+
+
+def _without_floods(rows: DataFrame) -> DataFrame:
+    """Drop the copies of those ``rows`` that are repeated so often that they would pile up in one task."""
+    slots = SLOTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.hash(*rows.columns), slots)
+    counts = dict(rows.groupBy(slot).count().collect())
+    mean = sum(counts.values()) / slots
+    flooded = slot.isin([number for number, count in counts.items() if count > 2 * mean])
+    return rows.where(~flooded).union(rows.where(flooded).distinct())
+
 
 @dataclass(frozen=True)
 class ChangeTable(LoadedTable):

@@ -81,7 +81,7 @@ def maintain_gold(
     silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path)
 
     def handle(events: DataFrame, batch: str) -> None:
-        gold.add(station_totals(silver.insert_unseen(events, STATION_EVENT_KEY, batch)), batch)
+        gold.add(station_totals(silver.insert_unseen(events, STATION_EVENT_KEY, batch, rescan=True)), batch)
 
     run_stream(spark, batch_writer(stream_table(spark, bronze, STATION_EVENT), handle), checkpoint_path, trigger)
     return read_gold(spark, gold_path)

@@ -1,21 +1,24 @@
 """Incremental jobs can be repeated, and recover from a failure at any step."""
 
 import shutil
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from headway.jobs import feeds, incremental, layers, warehouse
 from headway.plans import feeds_sql, layers_sql
-from headway.schemas import LONG, STATION_EVENT_KEY, TEXT, record
+from headway.schemas import LONG, STATION_EVENT, STATION_EVENT_KEY, TEXT, record
 from headway.session import forced_settings
 from headway.sources import partitioned
 from headway.sources.partitioned import ChangeTable, InsertOnlyTable, Layout, PartitionedTable, undivided
 from headway.sources.tables import table_path
 from headway.sources.warehouse import FolderWarehouse
 from headway.sources.workspace import small_frame
-from headway.streaming.running import write_batch
+from headway.streaming.running import CATCH_UP, write_batch
+from headway.streaming.stations import maintain_gold
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_rows, records, run_sql
 
@@ -143,6 +146,49 @@ def test_copies_with_absurd_clocks_are_recognised(spark, at):
     assert [silver.insert_unseen(events, STATION_EVENT_KEY, load).count() for load in "ab"] == [69, 0]
 
 
+def test_the_first_batch_of_gold_is_shuffled_and_sorted_once(spark, at, monkeypatch, capsys):
+    bronze, *outputs = at("bronze", "silver", "gold", "checkpoint")
+    second = "1762000000 + id % 19000 * 10"
+    columns = "string(id % 5)", "1", f"double({second})", f"timestamp({second})"
+    spark.range(20_000).selectExpr(*columns).toDF(*STATION_EVENT.names).write.parquet(bronze)
+
+    def explained(table, laid_out, mode):
+        laid_out.explain()
+        PartitionedTable._save(table, laid_out, mode)
+
+    monkeypatch.setattr(InsertOnlyTable, "_save", explained)
+    gold = maintain_gold(spark, bronze, *outputs, CATCH_UP)
+    assert_rows(gold.drop("last_event_time"), [(str(station), 1.0, 3_800) for station in range(5)])
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_a_busy_second_is_divided_evenly_despite_a_flood_of_copies(spark, at):
+    silver = incremental.silver_table(spark, *at("silver"))
+    columns = "'Hub'", "1", "1762000000 + least(id, 7999) / 1e4", "timestamp(1762000000)"
+    events = spark.range(80_000).selectExpr(*columns).toDF(*silver.schema.names)
+    with forced_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert silver.insert_unseen(events, STATION_EVENT_KEY, "first", rescan=True).count() == 8_000
+    for path in data_files(silver.path):
+        clocks = pq.read_table(path)["timestamp"].to_pylist()
+        assert clocks == sorted(clocks) and len(clocks) < 2_000
+
+
+@pytest.mark.parametrize("clock", ["timestamp", None])
+def test_a_rescanned_load_stores_the_same_rows(spark, at, clock):
+    layout = partitioned.by_clock(clock) if clock else undivided()
+    clocks = [None, -awkward.INF, -4e27, -0.5, -0.0, 0.0, 1_762_000_000.25, 1_762_000_000.5, 1.7e12, float("nan")]
+    rows = list(product(["Hub", "hub", "", None], [1, None], clocks, [None, 0]))
+    stored = []
+    for rescan, path in enumerate(at("plain", "rescanned")):
+        table = InsertOnlyTable(spark, path, STATION_EVENT, layout)
+        for load, offered, new in (("empty", [], 0), ("first", rows * 2, 144)):
+            events = small_frame(spark, offered, STATION_EVENT)
+            assert table.insert_unseen(events, STATION_EVENT_KEY, load, bool(rescan)).count() == new
+        stored.append(spark.read.parquet(path))
+    assert stored[0].exceptAll(stored[1]).isEmpty()
+
+
 def test_messages_are_not_merged_into_a_silver_that_was_not_seeded_for_it(spark, awkward_dir, at):
     layers.build_silver(spark, table_path(awkward_dir, "bronze_events"), *at("silver"))
     with pytest.raises(ValueError, match="not laid out by partition_day"):
