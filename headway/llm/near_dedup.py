@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from headway.llm.components import component_labels, relabel, tile_components
 from headway.llm.corpus import prefer_small_batches
 from headway.llm.shingles import (
+    PARITY_BITS,
     child_nodes,
     fewest_differences,
     intersection_sizes,
@@ -117,7 +118,8 @@ def _classified(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
         equal = equal.agg(first, F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
         sets = scratch.store(equal.select("set_hash", "first.*", "least_id", "copies"))
         entered = scratch.store(_in_company(sets.select("id", "n_shingles", F.explode("nodes").alias("node"))))
-        shingles = scratch.store(_full_sets(docs, scratch.store(sets.join(entered, "id", "left_semi")), paths))
+        wanted = scratch.store(sets.select("id", *_ROW_KEY, "n_shingles").join(entered, "id", "left_semi"))
+        shingles = _full_sets(docs, wanted, paths, scratch)
         members = scratch.store(_with_pivots(_leaves(entered, shingles, paths, scratch)))
         labelled = sets.select("set_hash", "least_id", "copies", F.col("id").alias("label"))
         for labels in _link(members, shingles, paths, scratch):
@@ -148,8 +150,11 @@ def _sketch(paths: ChosenPaths) -> Column:
     return sketch("text")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The ``shingles`` and ``parity`` of the ``wanted`` sets, from a second scan that shuffles no other texts."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, paths: ChosenPaths, scratch: ScratchTables) -> DataFrame:
+    """The ``shingles`` and ``parity`` of the ``wanted`` sets, from a second scan that shuffles no other texts.
+
+    One shuffle by ``origin``, the key of a text's row, drops repeated rows, finds the ``id`` and fills the buckets.
+    """
 
     @F.arrow_udf("shingles binary, parity binary")
     def packed(texts: pa.Array) -> pa.Array:
@@ -157,8 +162,13 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, paths: ChosenPaths) -> DataFr
         return pa.array([{"shingles": shingles.tobytes(), "parity": parity_sketch(shingles)} for shingles in sets])
 
     suspects = mark_suspects(docs.select("doc_id", _text_key(), "text"), wanted, "text_key").where("suspect")
-    texts = join_null_safe(suspects.distinct(), wanted.select(*_ROW_KEY, "id"), _ROW_KEY)
-    return texts.select("id", packed("text").alias("set")).select("id", "set.*")
+    ids = wanted.select(F.struct(*_ROW_KEY).alias("origin"), "id")
+    # Keys that differ in nullability would be cast for the join, and the texts shuffled again.
+    origin = F.struct(*_ROW_KEY).cast(ids.schema["origin"].dataType).alias("origin")
+    texts = suspects.select(origin, "text").dropDuplicates(["origin"]).join(ids, "origin")
+    sets = texts.select("id", "origin", packed("text").alias("set")).select("id", "origin", "set.*")
+    size = wanted.agg(F.sum(8 * F.col("n_shingles") + PARITY_BITS // 8)).first()[0]
+    return scratch.store_buckets(sets, "origin", size or 0)
 
 
 def _in_company(members: DataFrame) -> DataFrame:
@@ -178,7 +188,7 @@ def _leaves(level: DataFrame, shingles: DataFrame, paths: ChosenPaths, scratch:
     leaves, small = [], F.col("size") <= paths.leaf_size
     while not (large := level.where(~small)).isEmpty():
         by_set = large.groupBy("id", "n_shingles").agg(F.collect_list(F.struct("node", "size")).alias("parents"))
-        below = by_set.join(_sets_of(large, shingles), "id")
+        below = by_set.join(shingles.select("id", "origin"), "id").join(_sets_of(large, shingles), "origin")
         below = below.withColumn("children", branched("shingles", "parents.node"))
         # A plain explode would add a filter that calls the Python function a second time.
         below = below.select("id", "n_shingles", "parents", F.posexplode_outer("children").alias("branch", "node"))
@@ -240,15 +250,17 @@ def _confirmed(members: DataFrame, shingles: DataFrame, paths: ChosenPaths, scra
         return pa.table({"src": nodes[nodes != roots], "dst": roots[nodes != roots]})
 
     tiles = tiled(members, F.greatest(F.lit(1 / BLOCK_LEAVES / paths.leaf_size), F.col("n_shingles") / BLOCK_SHINGLES))
-    tiles = scratch.store(tiles.join(shingles.drop("shingles"), "id").groupBy(*TILE).applyInArrow(screen, tiles.schema))
-    return tiles.join(_sets_of(tiles, shingles), "id").groupBy(*TILE).applyInArrow(compare, "src long, dst long")
+    tiles = tiles.join(shingles.drop("shingles"), "id")
+    tiles = scratch.store(tiles.groupBy(*TILE).applyInArrow(screen, tiles.drop("parity").schema))
+    tiles = tiles.join(_sets_of(tiles, shingles), "origin").drop("origin")
+    return tiles.groupBy(*TILE).applyInArrow(compare, "src long, dst long")
 
 
 def _sets_of(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The ``shingles`` of ``members`` and of few others, so that a join does not shuffle the rest."""
+    """The ``shingles`` of ``members`` and of few others. A join on ``origin`` leaves them in their buckets."""
     key = F.xxhash64("id").alias("key")
     marked = mark_suspects(shingles.select("*", key), members.select(key), "key")
-    return marked.where("suspect").select("id", "shingles")
+    return marked.where("suspect").select("origin", "shingles")
 
 
 def _unpacked(sets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from headway.session import default_settings
+from headway.session import default_settings, forced_settings
 from headway.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,6 +20,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Lets adaptive execution size the partitions of a cached result, which every pass over it pays for.
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# A task writes or joins a whole bucket, so their number follows the data, up to Spark's own limit.
+BUCKET_BYTES = 8 * 2**20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -82,6 +89,21 @@ class ScratchTables(ExitStack):
         self._folders[table] = folder
         return table
 
+    def store_buckets(self, rows: DataFrame, key: str, size: int) -> DataFrame:
+        """Compute about ``size`` bytes of ``rows`` now, into buckets that a join on ``key`` reads without a shuffle.
+
+        There is a bucket for each shuffle partition, so each is one file if ``rows`` were last shuffled by ``key``.
+        Spark knows of buckets only through its catalog, which lists the table until the block ends.
+        """
+        spark, name = rows.sparkSession, f"headway_scratch_{uuid.uuid4().hex}"
+        tasks = min(max(size // BUCKET_BYTES, spark.sparkContext.defaultParallelism), int(spark.conf.get(_MAX_BUCKETS)))
+        folder = filesystem.qualified(spark, self.enter_context(scratch_folder(spark)))
+        with forced_settings(spark, {_PARTITIONS: str(tasks), _COALESCING: "false"}):
+            writer = rows.write.bucketBy(int(spark.conf.get(_PARTITIONS)), key)
+            writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
+        self.callback(spark.sql, f"DROP TABLE {name}")
+        return spark.table(name)
+
     def free(self, *tables: DataFrame) -> None:
         """Remove those of ``tables`` that `store` returned."""
         for table in tables:

@@ -1,10 +1,12 @@
 """The chosen-path join and its helpers against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from headway.llm import queries, queries_sql, shingles
@@ -12,6 +14,7 @@ from headway.llm.components import component_labels
 from headway.llm.near_dedup import ChosenPaths, drop_near_duplicates, near_duplicates
 from headway.llm.tiles import TILE, tiled
 from headway.schemas import LONG, record
+from headway.session import forced_settings
 from headway.sources.workspace import ScratchTables, small_frame
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.samples import components, documents, least_id, odd_rows, prose, words_of
@@ -51,6 +54,26 @@ def test_deep_trees_and_many_tiles_lose_no_link(spark):
     assert_rows(near_duplicates(documents(spark, rows), ChosenPaths(leaf_size=12)), expected)
 
 
+def test_without_broadcasts_texts_are_shuffled_once_and_sets_only_to_their_tiles(spark, monkeypatch, capsys):
+    rows = hard_rows() + [(None, prose(1_004, 60))] * 2 + [(None, f"{prose(1_004, 60)} more")]
+    docs, expected = documents(spark, rows), []
+    for row, elements, group in zip(rows, *compared_pairwise(rows), strict=True):
+        expected.append((row[0], len(elements), least_id(rows[member][0] for member in group), len(group)))
+
+    def explained(frame):
+        frame.explain("formatted")
+        return DataFrameWriter(frame)
+
+    monkeypatch.setattr(type(docs), "write", property(explained))
+    with forced_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(near_duplicates(docs, ChosenPaths(leaf_size=40)).drop("kept"), expected)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (hash.*)", capsys.readouterr().out)
+    texts = [keys for columns, keys in shuffles if re.search(r"\b(text|first)#", columns) and "set_hash" not in keys]
+    sets = [keys for columns, keys in shuffles if re.search(r"\bshingles#", columns)]
+    assert len(texts) == 1 and sets and all("tile#" in keys for keys in sets)
+    assert not spark.catalog.listTables(pattern="headway_scratch*")
+
+
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
     rows = hard_rows()
     groups = {frozenset(group) for group in compared_pairwise(rows)[1]}
